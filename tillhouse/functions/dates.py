@@ -1,5 +1,8 @@
 """Date expressions. None of them depends on the session's time zone or fails on bad input."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,12 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def is_one_of(day: Column, dates: Collection[date | None]) -> Column:
+    """Whether a date is among the given ones, where None stands for null. Never null itself."""
+    listed = day.isin([value for value in dates if value is not None])
+    return day.isNull() | listed if None in dates else day.isNotNull() & listed
+
+
 def floor_time(instant: Column, seconds: int) -> Column:
     """The start of the slot that holds an instant, with slots counted from 1970 in UTC."""
     micros = F.unix_micros(instant)

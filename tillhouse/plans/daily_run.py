@@ -24,6 +24,7 @@ from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, MARTS, REGION_SALES
 from tillhouse.plans.run_lock import exclusive_run
 from tillhouse.plans.silver import rebuild_enriched, update_silver
+from tillhouse.session import many_small_files
 from tillhouse.sources.extract import read_product_file
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import Table
@@ -63,7 +64,8 @@ class DailyRun:
     def execute(self) -> list[StepReport]:
         """Run the steps that aren't finished yet. A stage starts once the one before succeeded."""
         reports = []
-        with exclusive_run(self.lake), ThreadPoolExecutor() as pool:
+        spark = self.lake.spark
+        with exclusive_run(self.lake), many_small_files(spark), ThreadPoolExecutor() as pool:
             for stage in STAGES:
                 started = [pool.submit(self._in_this_session(), step) for step in stage]
                 reports += [step.result() for step in started]

@@ -5,7 +5,9 @@ it, ``replace_mart_dates`` keeps it only if its whole day is empty, and ``refres
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import is_one_of
 from tillhouse.functions.rules import all_present
 from tillhouse.periods import Period
 from tillhouse.plans.lakehouse import Lakehouse
@@ -56,7 +58,12 @@ def merge_mart(lake: Lakehouse, mart: Mart) -> int:
     dates = source.dates_changed_since(table.snapshot().progress.get("merged_source", 0))
     groups = materialize(mart.aggregate(source.read(dates)))
     keyed = all_present(mart.keys)
-    unkeyed_groups(lake, mart).replace_dates(groups.where(~keyed), clear=dates)
+
+    aside, unkeyed = unkeyed_groups(lake, mart), groups.where(~keyed)
+    if aside.exists():
+        unkeyed = unkeyed.union(aside.read().where(~is_one_of(F.col("event_date"), dates)))
+    aside.overwrite(unkeyed.hint("rebalance"))
+
     rows = upsert(table, groups.where(keyed), mart.keys, distinct_keys=True, progress=progress)
     compact(table)
     return rows
@@ -64,4 +71,4 @@ def merge_mart(lake: Lakehouse, mart: Mart) -> int:
 
 def unkeyed_groups(lake: Lakehouse, mart: Mart) -> Table:
     """The groups without a day or a dimension value that ``merge_mart`` set aside."""
-    return Table(lake.spark, f"{lake.root}/quarantine_{mart.name}", "event_date")
+    return Table(lake.spark, f"{lake.root}/quarantine_{mart.name}")

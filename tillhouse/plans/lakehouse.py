@@ -20,6 +20,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._tables: dict[tuple, Table] = {}
 
         self.staging = Table(spark, f"{self.root}/staging_transactions")
         self.rejected_posts = Table(spark, f"{self.root}/quarantine_posts")
@@ -42,6 +43,11 @@ class Lakehouse:
 
     def table(self, name: str, partition_by: str | None = None, *cluster_by: str) -> Table:
         """A table of this lakehouse, in the catalog if the lakehouse has a namespace."""
-        if self.namespace:
-            return NamedTable(self.spark, self.namespace, name, self.root, partition_by, cluster_by)
-        return Table(self.spark, f"{self.root}/{name}", partition_by, cluster_by)
+        key = name, partition_by, cluster_by
+        if key not in self._tables:
+            self._tables[key] = (
+                NamedTable(self.spark, self.namespace, name, self.root, partition_by, cluster_by)
+                if self.namespace
+                else Table(self.spark, f"{self.root}/{name}", partition_by, cluster_by)
+            )
+        return self._tables[key]

@@ -21,6 +21,7 @@ from tillhouse.plans.merging import AmbiguousMergeError, upsert
 from tillhouse.plans.silver import KEY, current_rows, current_sales
 from tillhouse.plans.staging import distinct_requests, stage_posts
 from tillhouse.schemas import SOURCE_FIELDS
+from tillhouse.session import many_small_files
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.posts import fault_list, validate_posts
 from tillhouse.sources.tables import Table
@@ -138,11 +139,12 @@ def catalog_run(
 ) -> DataFrame:
     """The category mart after two runs through named tables, with the marts kept by merges."""
     lake = Lakehouse.scratch(spark, named=True)
-    for load, instant in zip(Extract(spark, folder).bronze_split(cutoff), (cutoff, run_at)):
-        lake.bronze.append(load)
-        silver.update_silver(lake, instant)
-        gold.merge_mart(lake, REGION_SALES)
-        gold.merge_mart(lake, CATEGORY_SALES)
+    with many_small_files(spark):
+        for load, instant in zip(Extract(spark, folder).bronze_split(cutoff), (cutoff, run_at)):
+            lake.bronze.append(load)
+            silver.update_silver(lake, instant)
+            gold.merge_mart(lake, REGION_SALES)
+            gold.merge_mart(lake, CATEGORY_SALES)
     return CATEGORY_SALES.table(lake).read()
 
 

@@ -13,7 +13,7 @@ from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, REGION_SALES,
 from tillhouse.plans.silver import update_silver
 from tillhouse.serving import sql_reports
 from tillhouse.serving.date_ranges import ENDPOINTS, answer_requests, deliver, mart_range
-from tillhouse.session import materialize, scratch_folder
+from tillhouse.session import many_small_files, materialize, scratch_folder
 from tillhouse.sources.catalog import describe_namespace
 from tillhouse.sources.extract import Extract
 
@@ -74,10 +74,11 @@ def adhoc_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_list_tables(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """What SQL users find in a namespace once bronze, silver and the sales marts are published."""
     lake = Lakehouse.scratch(spark, named=True)
-    lake.bronze.append(Extract(spark, folder).bronze())
-    update_silver(lake, run_at)
-    refresh_mart(lake, REGION_SALES)
-    refresh_mart(lake, CATEGORY_SALES)
+    with many_small_files(spark):
+        lake.bronze.append(Extract(spark, folder).bronze())
+        update_silver(lake, run_at)
+        refresh_mart(lake, REGION_SALES)
+        refresh_mart(lake, CATEGORY_SALES)
     return describe_namespace(spark, lake.namespace)
 
 

@@ -29,11 +29,20 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings within a block, except those that the session's owner has chosen."""
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within a block, spread the listing and writing of partition folders evenly over the cores.
+
+    Left alone, Spark starts a task for each folder that it lists, and has one task create all the
+    files of a result that has few bytes. Settings that the session's owner has chosen are kept.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, str(settings[key]))
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -1,15 +1,16 @@
 """Tables that SQL users can reach by name, as external tables of Spark's catalog."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import is_one_of
 from tillhouse.sources.files import Folder
-from tillhouse.sources.tables import Day, Progress, Snapshot, Table, day_of
+from tillhouse.sources.tables import Day, Part, Progress, Snapshot, Table
 
 _PATH_PROPERTY = "tillhouse.path"
 _SNAPSHOT_PROPERTY = "tillhouse.snapshot"
@@ -42,89 +43,90 @@ class NamedTable(Table):
         self._root = Folder(spark, root).full_path()
         self._namespace = _identifier(namespace)
         self.name = f"{self._namespace}.{_identifier(name)}"
+        self._registered = 0
         super().__init__(spark, f"{self._root}/{name}", partition_by, cluster_by)
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """The table by its name. Unlike a read by path, the result follows later writes."""
         self.register()
-        rows = self.spark.table(self.name).select(*self._schema().names)
-        if dates is None:
+        rows = self.spark.table(self.name).select(*self.snapshot().schema.names)
+        if dates is None or self.dates() <= set(dates):
             return rows
-        day = F.col(self.partition_by)
-        wanted = day.isin([value for value in dates if value is not None])
-        return rows.where(wanted | day.isNull() if None in dates else wanted)
+        return rows.where(is_one_of(F.col(self.partition_by), dates))
 
     def register(self) -> None:
         """Bring the catalog up to date with what is stored. Safe to repeat after a failure."""
+        if self._registered == self._existing_snapshot().number:
+            return
         self._join_split_partitions()
         current = self.snapshot()
-        if not self.spark.catalog.tableExists(self.name):
-            self._create_entry()
-        registered = self._registered_snapshot()
-        if registered == current.number:
-            return
-        if set(self.spark.table(self.name).schema) != set(current.schema):
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._create_entry()
+        registered = self._snapshot_in_catalog()
+        if not registered or self._columns_differ(current.schema):
+            self._create_entry(current.schema)
             registered = 0
-        if self.partition_by:
-            self._repoint_partitions(self.dates_changed_since(registered))
-        else:
-            (folder,) = self.folders() or [self._empty_location()]
-            self._alter(f"SET LOCATION {_string(folder)}")
-        self._alter(f"SET TBLPROPERTIES ('{_SNAPSHOT_PROPERTY}' = '{current.number}')")
+        if registered != current.number:
+            self._point_to(current, registered)
+            self._alter(f"SET TBLPROPERTIES ('{_SNAPSHOT_PROPERTY}' = '{current.number}')")
         self.spark.catalog.refreshTable(self.name)
+        self._registered = current.number
 
     def _publish(
-        self, before: Snapshot, schema: StructType, folders: list[str], progress: Progress | None
+        self, before: Snapshot, schema: StructType, parts: Iterable[Part], progress: Progress | None
     ) -> None:
-        super()._publish(before, schema, folders, progress)
+        super()._publish(before, schema, parts, progress)
         self.register()
 
     def _join_split_partitions(self) -> None:
-        by_path = Table(self.spark, self.path, self.partition_by, self.cluster_by)
-        folders = self.snapshot().folders
-        if self.partition_by:
-            split = {day for day, count in Counter(map(day_of, folders)).items() if count > 1}
-            if split:
-                by_path.replace_dates(by_path.read(split))
-        elif len(folders) > 1:
-            by_path.overwrite(by_path.read())
+        folders = Counter(part.day for part in self.snapshot().parts)
+        if split := {day for day, count in folders.items() if count > 1}:
+            by_path = Table(self.spark, self.path, self.partition_by, self.cluster_by)
+            rewrite = by_path.replace_dates if self.partition_by else by_path.overwrite
+            rewrite(by_path.read(split))
 
-    def _empty_location(self) -> str:
-        location = f"{self.path}/_catalog/empty"
-        Folder(self.spark, location).touch("_keep")
-        return location
+    def _snapshot_in_catalog(self) -> int:
+        if not self.spark.catalog.tableExists(self.name):
+            return 0
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get(_PATH_PROPERTY) != self.path:
+            raise ValueError(f"the name {self.name} belongs to another table")
+        return int(properties.get(_SNAPSHOT_PROPERTY, 0))
 
-    def _create_entry(self) -> None:
-        columns = self._schema().toDDL()
+    def _columns_differ(self, schema: StructType) -> bool:
+        stored = {(column.name, column.dataType.simpleString()) for column in schema}
+        return set(self.spark.table(self.name).dtypes) != stored
+
+    def _create_entry(self, schema: StructType) -> None:
         partition = self.partition_by and f"PARTITIONED BY ({_identifier(self.partition_by)})"
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} LOCATION {_string(self._root)}"
         )
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {partition or ''}"
+            f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet {partition or ''}"
             f" LOCATION {_string(self._empty_location())}"
             f" TBLPROPERTIES ('{_PATH_PROPERTY}' = {_string(self.path)})"
         )
 
-    def _registered_snapshot(self) -> int:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get(_PATH_PROPERTY) != self.path:
-            raise ValueError(f"the name {self.name} belongs to another table")
-        return int(properties.get(_SNAPSHOT_PROPERTY, 0))
+    def _point_to(self, current: Snapshot, registered: int) -> None:
+        folders = {part.day: _string(self._folder(part)) for part in current.parts}
+        if not self.partition_by:
+            self._alter(f"SET LOCATION {folders.get(None) or _string(self._empty_location())}")
+            return
 
-    def _repoint_partitions(self, dates: Collection[Day]) -> None:
         def spec(day: Day) -> str:
-            value = "NULL" if day is None else _string(day)
-            return f"PARTITION ({_identifier(self.partition_by)} = {value})"
+            return f"PARTITION ({_identifier(self.partition_by)} = {_string(day) if day else 'NULL'})"
 
-        if dates:
-            self._alter("DROP IF EXISTS " + ", ".join(map(spec, dates)))
-        added = [f"{spec(day_of(path))} LOCATION {_string(path)}" for path in self.folders(dates)]
-        if added:
+        changed = self.dates_changed_since(registered)
+        if changed and registered:
+            self._alter("DROP IF EXISTS " + ", ".join(map(spec, changed)))
+        if added := [f"{spec(day)} LOCATION {folders[day]}" for day in changed & folders.keys()]:
             self._alter("ADD " + " ".join(added))
 
+    def _empty_location(self) -> str:
+        location = f"{self.path}/_catalog/empty"
+        Folder(self.spark, location).touch("_keep")
+        return location
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 

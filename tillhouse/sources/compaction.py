@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import many_small_files
 from tillhouse.sources.tables import Day, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -47,9 +48,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     The other partitions are left alone, so compacting twice does the work once. Readers keep
     seeing the old files until the new ones are complete.
     """
-    partitions = len(table.dates()) if table.partition_by else 1
-    if len(table.read().inputFiles()) <= partitions:
-        return 0
+    with many_small_files(table.spark):
+        if len(table.read().inputFiles()) <= len(table.dates()):
+            return 0
     sizes = {
         day: layout.size
         for day, layout in layout_by_date(table, table.cluster_by).items()

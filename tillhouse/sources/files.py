@@ -11,8 +11,8 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -67,4 +67,4 @@ class Folder:
             self._fs.delete(self._child(name), False)
 
     def _child(self, name: str):
-        return self._hadoop.fs.Path(self._path, name)
+        return self._path_class(self._path, name)

@@ -15,15 +15,18 @@ what a retention policy may take away. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import struct_of
-from tillhouse.session import default_settings
+from tillhouse.session import many_small_files
 from tillhouse.sources.files import Folder
 
 Day = date | None
@@ -32,23 +35,14 @@ Day = date | None
 Progress = Mapping[str, int]
 """How far each named input has been taken into a table, such as a stream's last batch id."""
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def day_of(folder: str) -> Day:
-    """The date in a partition folder's name."""
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else date.fromisoformat(value)
+class Part(NamedTuple):
+    """The folder in which one write put one date. An unpartitioned write has a single part."""
 
-
-def widen(stored: StructType, arriving: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column may not change its type."""
-    types = {column.name: column.dataType for column in stored}
-    for column in arriving:
-        known = types.setdefault(column.name, column.dataType).simpleString()
-        if known != column.dataType.simpleString():
-            raise ValueError(f"{column.name} is {known}, not {column.dataType.simpleString()}")
-    return struct_of(**types)
+    write: str
+    day: Day
 
 
 @dataclass(frozen=True)
@@ -57,7 +51,7 @@ class Snapshot:
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
-    folders: Sequence[str] = ()
+    parts: frozenset[Part] = frozenset()
     progress: Progress = field(default_factory=dict)
 
 
@@ -79,63 +73,52 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        self._last_snapshot = Snapshot()
+        self._last_read: tuple[tuple, DataFrame | None] = ((), None)
 
     def exists(self) -> bool:
-        return bool(self._snapshot_files().names())
+        return self.snapshot().number > 0
 
-    def snapshot(self, number: int | None = None) -> Snapshot:
-        """The current snapshot, or an earlier one by its number."""
-        files = self._snapshot_files()
-        if number is None:
-            number = max((int(name.removesuffix(".json")) for name in files.names()), default=0)
-        if number == 0:
-            return Snapshot()
-        stored = json.loads(files.read_text(f"{number:08}.json"))
-        if stored["partition_by"] != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {stored['partition_by']}")
-        schema = StructType.fromJson(stored["schema"])
-        return Snapshot(number, schema, stored["folders"], stored["progress"])
+    def snapshot(self) -> Snapshot:
+        """What the table consists of now."""
+        names = self._snapshot_files.names()
+        number = int(names[-1].removesuffix(".json")) if names else 0
+        if self._last_snapshot.number != number:
+            self._last_snapshot = self._load_snapshot(number)
+        return self._last_snapshot
 
     def dates(self) -> set[Day]:
-        """The dates for which a partitioned table has rows."""
-        return {day_of(folder) for folder in self.snapshot().folders}
+        """The dates for which the table has rows."""
+        return {part.day for part in self.snapshot().parts}
 
     def dates_changed_since(self, number: int) -> set[Day]:
-        """The dates added to, replaced or emptied after the given snapshot."""
-        changed = set(self.snapshot().folders) ^ set(self.snapshot(number).folders)
-        return {day_of(folder) for folder in changed}
+        """The dates added to, replaced or emptied after the snapshot with that number."""
+        return {part.day for part in self.snapshot().parts ^ self._load_snapshot(number).parts}
 
     def has_taken(self, progress: Progress) -> bool:
         """Whether the write that carries this progress has happened already."""
         return progress.items() <= self.snapshot().progress.items()
 
-    def folders(self, dates: Collection[Day] | None = None) -> list[str]:
-        """Full paths of the folders that hold the table, or the given dates of it."""
-        current = self.snapshot().folders
-        return [f"{self.path}/{name}" for name in current if dates is None or day_of(name) in dates]
-
     def unused_folders(self) -> list[str]:
-        """Full paths of replaced folders and of those that failed writes left behind."""
-        writes = Folder(self.spark, self.path).names()
-        written = {f"{self.path}/{name}" for write in writes for name in self._folders_of(write)}
-        return sorted(written - set(self.folders()))
+        """The folders that were replaced, and those that failed writes left behind."""
+        writes = (name.removeprefix("write_id=") for name in Folder(self.spark, self.path).names())
+        written = {part for write in writes for part in self._parts_of(write)}
+        return sorted(map(self._folder, written - self.snapshot().parts))
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """The table as it is now, or only the given dates. Later writes don't affect the result."""
-        schema = self._schema()
-        folders = self.folders(dates)
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
-        cores = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with default_settings(self.spark, listing):
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return reader.parquet(*folders).select(*schema.names)
+        current = self._existing_snapshot()
+        parts = {part for part in current.parts if dates is None or part.day in dates}
+        # Folders never change, so reading the same ones again needs no second listing.
+        wanted, (known, rows) = (current.schema, parts), self._last_read
+        if known != wanted:
+            rows = self._scan(*wanted)
+            self._last_read = wanted, rows
+        return rows
 
     def read_stream(self) -> DataFrame:
         """Appended rows as a stream. An append that failed at its very end may show up twice."""
-        schema = self._schema()
+        schema = self._existing_snapshot().schema
         reader = self.spark.readStream.schema(schema).option("basePath", self.path)
         return reader.parquet(f"{self.path}/write_id=append-*").select(*schema.names)
 
@@ -143,17 +126,19 @@ class Table:
         self, rows: DataFrame, *, progress: Progress | None = None, as_is: bool = False
     ) -> int:
         """Add rows, creating the table or widening its schema as needed."""
-        added, count = self._write(rows, "append", as_is)
         before = self.snapshot()
-        self._publish(before, widen(before.schema, rows.schema), [*before.folders, *added], progress)
+        schema = _widen(before.schema, rows.schema)
+        added, count = self._write(rows, "append", as_is)
+        self._publish(before, schema, before.parts | added, progress)
         return count
 
     def overwrite(
         self, rows: DataFrame, *, progress: Progress | None = None, as_is: bool = False
     ) -> int:
         """Replace all rows, and the schema with them."""
+        before = self.snapshot()
         added, count = self._write(rows, "rewrite", as_is)
-        self._publish(self.snapshot(), widen(StructType(), rows.schema), added, progress)
+        self._publish(before, _widen(StructType(), rows.schema), added, progress)
         return count
 
     def replace_dates(
@@ -167,28 +152,23 @@ class Table:
         """Replace the dates that occur in ``rows``, and empty the other dates in ``clear``."""
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        added, count = self._write(rows, "rewrite", as_is)
-        replaced = {*clear, *map(day_of, added)}
         before = self.snapshot()
-        kept = [folder for folder in before.folders if day_of(folder) not in replaced]
-        self._publish(before, widen(before.schema, rows.schema), [*kept, *added], progress)
+        schema = _widen(before.schema, rows.schema)
+        added, count = self._write(rows, "rewrite", as_is)
+        replaced = {*clear, *(part.day for part in added)}
+        kept = {part for part in before.parts if part.day not in replaced}
+        self._publish(before, schema, kept | added, progress)
         return count
 
-    def _snapshot_files(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_snapshots")
-
-    def _schema(self) -> StructType:
-        current = self.snapshot()
-        if current.number == 0:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return current.schema
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]
+    def _scan(self, schema: StructType, parts: Collection[Part]) -> DataFrame:
+        if not parts:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        with many_small_files(self.spark):
+            return reader.parquet(*sorted(map(self._folder, parts))).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, as_is: bool) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, kind: str, as_is: bool) -> tuple[set[Part], int]:
         partition = [self.partition_by] if self.partition_by else []
         if partition and not as_is:
             # A rebalance brings a small date into one file and splits a large one over many tasks.
@@ -198,21 +178,74 @@ class Table:
         if partition or self.cluster_by:
             rows = rows.sortWithinPartitions(*partition, *self.cluster_by)
 
-        # Few bytes can still be hundreds of files, which one task would create one by one.
-        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        write = f"write_id={kind}-{uuid.uuid4().hex}"
-        with default_settings(rows.sparkSession, spread if partition else {}):
-            rows.write.partitionBy(*partition).parquet(f"{self.path}/{write}")
+        write = f"{kind}-{uuid.uuid4().hex}"
+        with many_small_files(rows.sparkSession) if partition else nullcontext():
+            rows.write.partitionBy(*partition).parquet(f"{self.path}/write_id={write}")
         count = written.get["rows"]
-        return (self._folders_of(write) if count else []), count
+        return (self._parts_of(write) if count else set()), count
+
+    def _parts_of(self, write: str) -> set[Part]:
+        if not self.partition_by:
+            return {Part(write, None)}
+        names = Folder(self.spark, f"{self.path}/write_id={write}").names()
+        return {Part(write, _parse_day(name.rpartition("=")[2])) for name in names}
+
+    def _folder(self, part: Part) -> str:
+        folder = f"{self.path}/write_id={part.write}"
+        return f"{folder}/{self.partition_by}={_name_day(part.day)}" if self.partition_by else folder
+
+    @cached_property
+    def _snapshot_files(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_snapshots")
+
+    def _existing_snapshot(self) -> Snapshot:
+        current = self.snapshot()
+        if current.number == 0:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return current
+
+    def _load_snapshot(self, number: int) -> Snapshot:
+        if number == 0:
+            return Snapshot()
+        stored = json.loads(self._snapshot_files.read_text(f"{number:08}.json"))
+        if stored["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {stored['partition_by']}")
+        writes = stored["writes"]
+        parts = frozenset(Part(write, _parse_day(day)) for write in writes for day in writes[write])
+        return Snapshot(number, StructType.fromJson(stored["schema"]), parts, stored["progress"])
 
     def _publish(
-        self, before: Snapshot, schema: StructType, folders: list[str], progress: Progress | None
+        self, before: Snapshot, schema: StructType, parts: Iterable[Part], progress: Progress | None
     ) -> None:
-        after = {
+        """Make a write visible. Fails if another writer has published since ``before``."""
+        progress = {**before.progress, **(progress or {})}
+        after = Snapshot(before.number + 1, schema, frozenset(parts), progress)
+        writes = {}
+        for write, day in sorted((part.write, _name_day(part.day)) for part in after.parts):
+            writes.setdefault(write, []).append(day)
+        stored = {
             "partition_by": self.partition_by,
             "schema": schema.jsonValue(),
-            "folders": folders,
-            "progress": {**before.progress, **(progress or {})},
+            "writes": writes,
+            "progress": progress,
         }
-        self._snapshot_files().create_text(f"{before.number + 1:08}.json", json.dumps(after))
+        self._snapshot_files.create_text(f"{after.number:08}.json", json.dumps(stored))
+        self._last_snapshot = after
+
+
+def _name_day(day: Day) -> str:
+    return day.isoformat() if day else _NULL_PARTITION
+
+
+def _parse_day(name: str) -> Day:
+    return None if name == _NULL_PARTITION else date.fromisoformat(name)
+
+
+def _widen(stored: StructType, arriving: StructType) -> StructType:
+    """The stored columns followed by the new ones. A column may not change its type."""
+    types = {column.name: column.dataType for column in stored}
+    for column in arriving.toNullable():
+        known = types.setdefault(column.name, column.dataType).simpleString()
+        if known != column.dataType.simpleString():
+            raise ValueError(f"{column.name} is {known}, not {column.dataType.simpleString()}")
+    return struct_of(**types)
