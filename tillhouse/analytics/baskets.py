@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rules import all_present
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import lookup
-from tillhouse.functions.rules import all_present
 from tillhouse.session import materialize
 
 BASKET = ("customer_id", "store_id", "event_date")
@@ -15,9 +15,8 @@ BASKET = ("customer_id", "store_id", "event_date")
 def basket_items(sales: DataFrame) -> DataFrame:
     """One stored row for each ``basket`` and the product, as ``item``, in it."""
     complete = sales.where(all_present([*BASKET, "product_id"])).select(*BASKET, "product_id")
-    return materialize(
-        complete.distinct().select(F.struct(*BASKET).alias("basket"), F.col("product_id").alias("item"))
-    )
+    basket, item = F.struct(*BASKET).alias("basket"), F.col("product_id").alias("item")
+    return materialize(complete.distinct().select(basket, item))
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -65,7 +64,8 @@ def _shared_baskets(items: DataFrame, min_baskets: int) -> DataFrame:
     )
     holding = items.groupBy("item").count()
     for side in "ab":
-        pairs = lookup(pairs, holding.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
+        product = f"product_{side}"
+        pairs = lookup(pairs, holding.toDF(product, f"baskets_{side}"), [product])
     return pairs
 
 

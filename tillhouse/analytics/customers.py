@@ -31,7 +31,8 @@ def rfm_scores(sales: DataFrame, period: Period) -> DataFrame:
     Equal values get equal scores. Scores are a step function of the values, so it is enough to
     find the four steps of each measure; customers themselves are never sorted.
     """
-    customers = materialize(customer_activity(sales, period).withColumn("spend", F.round("spend", 2)))
+    activity = customer_activity(sales, period)
+    customers = materialize(activity.withColumn("spend", F.round("spend", 2)))
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("frequency"),

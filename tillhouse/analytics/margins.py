@@ -14,7 +14,8 @@ _HALF_A_CENT = 0.005
 def supplier_margins(enriched: DataFrame) -> DataFrame:
     """Monthly margin for each supplier, and the number of sales whose missing cost inflates it."""
     uncosted = F.count_if(~all_present(["cost_price", "quantity"])).alias("uncosted_sales")
-    return active_sales(enriched).groupBy(sales_month(), "supplier").agg(*margin_measures(), uncosted)
+    months = active_sales(enriched).groupBy(sales_month(), "supplier")
+    return months.agg(*margin_measures(), uncosted)
 
 
 def discount_impact(enriched: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sales_month
 from tillhouse.functions.numbers import sum_or_zero, sum_to_cents
-from tillhouse.functions.rules import PAYMENT_METHODS, holds
+from tillhouse.functions.rules import PAYMENT_METHODS, all_present, holds
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
-from tillhouse.functions.rules import all_present
 from tillhouse.operators.ranking import running_totals
 from tillhouse.periods import Period
 
@@ -114,8 +113,9 @@ def payment_mix(sales: DataFrame) -> DataFrame:
     def takings(paid_so: Column) -> Column:
         return sum_or_zero(F.when(paid_so, F.col("total_amount")))
 
+    columns = {name: name.lower().replace(" ", "_") for name in PAYMENT_METHODS}
     return sales.groupBy("store_id", "event_date").agg(
-        *(takings(method == name).alias(name.lower().replace(" ", "_")) for name in PAYMENT_METHODS),
+        *(takings(method == name).alias(column) for name, column in columns.items()),
         takings(~holds(method.isin(*PAYMENT_METHODS))).alias("other_methods"),
         F.sum("total_amount").alias("revenue"),
     )

@@ -7,5 +7,6 @@ SELECT *,
     sum(revenue) OVER (PARTITION BY region ORDER BY event_date ROWS 6 PRECEDING) AS revenue_7d,
     sum(revenue) OVER (PARTITION BY region, date_trunc('month', event_date) ORDER BY event_date)
         AS month_to_date,
-    revenue / nullif(lag(revenue, 7) OVER (PARTITION BY region ORDER BY event_date), 0) AS week_ratio
+    revenue / nullif(lag(revenue, 7) OVER (PARTITION BY region ORDER BY event_date), 0)
+        AS week_ratio
 FROM calendar

@@ -1,4 +1,6 @@
-"""Fixed-size summaries of distinct values, which can be stored and combined later."""
+"""Fixed-size summaries of values, which are cheap to shuffle, store and compare."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +15,8 @@ def distinct_sketch(value: Column) -> Column:
     Hashing first admits every type, and the empty string, which the sketch itself would skip.
     """
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's fields. Where the nulls are counts too, which a plain hash skips."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -5,7 +5,8 @@ WITH deliveries AS (
 chosen AS (
     SELECT * FROM product_snapshots JOIN deliveries USING (snapshot_date)
     WHERE product_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY product_id, delivery ORDER BY launch_date DESC NULLS LAST,
+    QUALIFY row_number() OVER (PARTITION BY product_id, delivery
+        ORDER BY launch_date DESC NULLS LAST,
         cost_price DESC NULLS LAST, is_active DESC NULLS LAST, supplier DESC NULLS LAST) = 1
 ),
 stretches AS (

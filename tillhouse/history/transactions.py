@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_date
+from tillhouse.functions.sketches import fingerprint
 from tillhouse.operators.latest import latest
 from tillhouse.plans.merging import rewrite_matching
-from tillhouse.plans.silver import KEY, identified
+from tillhouse.plans.silver import KEY, VERSION_ORDER, identified
 from tillhouse.schemas import SOURCE_FIELDS
 from tillhouse.sources.tables import Table
 
@@ -29,15 +30,19 @@ def change_feed(bronze: DataFrame) -> DataFrame:
     update = F.array(image("update_preimage", "previous"), image("update_postimage", "fields"))
     images = F.when(F.col("effect") == "inserted", F.array(image("insert", "fields")))
     images = images.when(F.col("effect") == "updated", update)
-    changes = _effects(bronze).select(F.col("_ingested_at").alias("changed_at"), F.inline(images))
+    steps = _effects(bronze, F.struct(*SOURCE_FIELDS))
+    changes = steps.select(F.col("_ingested_at").alias("changed_at"), F.inline(images))
     return changes.select("changed_at", "change_type", "image.*")
 
 
 def merge_metrics(bronze: DataFrame) -> DataFrame:
-    """For each run, how its rows split into null keys, duplicates, inserts, updates and no-ops."""
+    """For each run, how its rows split into null keys, duplicates, inserts, updates and no-ops.
+
+    Versions are only compared, so a fingerprint of their fields is shuffled in their place.
+    """
     effects = ("inserted", "updated", "unchanged")
     arrival = F.when(F.col("transaction_id").isNull(), "null_key").otherwise("keyed")
-    events = _effects(bronze).select("_ingested_at", "effect")
+    events = _effects(bronze, fingerprint(SOURCE_FIELDS)).select("_ingested_at", "effect")
     events = events.union(bronze.select("_ingested_at", arrival))
 
     def count(*kinds: str) -> Column:
@@ -58,7 +63,7 @@ def affected_dates(bronze: DataFrame) -> DataFrame:
     )
     before = F.lag(F.struct("event_date")).over(_versions_by("_ingested_at"))
     steps = versions.withColumn("before", before)
-    moved = F.col("before").isNotNull() & ~F.col("before.event_date").eqNullSafe(F.col("event_date"))
+    moved = F.col("before").isNotNull() & ~F.equal_null("before.event_date", "event_date")
     own = F.struct("event_date", F.lit(False).alias("moved"))
     left = F.struct("before.event_date", F.lit(True).alias("moved"))
     touched = F.when(moved, F.array(own, left)).otherwise(F.array(own))
@@ -114,15 +119,14 @@ def _chain(rows: DataFrame) -> DataFrame:
     )
 
 
-def _effects(bronze: DataFrame) -> DataFrame:
+def _effects(bronze: DataFrame, fields: Column) -> DataFrame:
     """Each version's ``fields``, the ``previous`` version's, and its ``effect`` on silver."""
     effect = (
         F.when(F.col("previous").isNull(), "inserted")
         .when(F.col("previous") == F.col("fields"), "unchanged")
         .otherwise("updated")
     )
-    fields = F.struct(*SOURCE_FIELDS)
-    steps = run_versions(bronze).select(*KEY, "_ingested_at", fields.alias("fields"))
+    steps = run_versions(bronze.select(*KEY, *VERSION_ORDER, fields.alias("fields")))
     steps = steps.withColumn("previous", F.lag("fields").over(_versions_by("_ingested_at")))
     return steps.withColumn("effect", effect)
 

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.periods import Period
@@ -24,16 +24,21 @@ def churn_scores(sales: DataFrame, history_from: date, outlook: Period) -> DataF
     )
     rehearsal = Period(outlook.first - (outlook.day_after - outlook.first), outlook.day_before)
     training, customers = _examples(visits, rehearsal), _examples(visits, outlook)
+    return customers.select("customer_id", _learn_score(training).alias("churn_score"), "churned")
 
+
+def _learn_score(training: DataFrame) -> Column:
+    """The fitted probability as an expression over ``habits``, which needs no model to apply."""
     examples, churners = training.agg(F.count("*"), F.count_if("churned")).first()
-    if 0 < churners < examples:
-        regression = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
-        model = regression.fit(training.withColumn("label", F.col("churned").cast("double")))
-        customers, score = model.transform(customers), vector_to_array("probability")[1]
-    else:
+    if churners in (0, examples):
         # With one outcome or none there is nothing to tell customers apart by.
-        score = F.lit((churners + 1) / (examples + 2))
-    return customers.select("customer_id", score.alias("churn_score"), "churned")
+        return F.lit((churners + 1) / (examples + 2))
+    labelled = training.select(
+        array_to_vector("habits").alias("features"), F.col("churned").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(labelled)
+    terms = (F.col("habits")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _examples(visits: DataFrame, outlook: Period) -> DataFrame:
@@ -48,7 +53,5 @@ def _examples(visits: DataFrame, outlook: Period) -> DataFrame:
     active_for = F.date_diff(F.array_max("past"), F.array_min("past"))
     # Visits per day while active; the extra month keeps a single visit from looking like a habit.
     pace = count / (active_for + 30)
-    features = F.array(F.log(count), F.log(silence), F.log(pace), F.log1p(pace * silence))
-    return known.where(count > 0).select(
-        "customer_id", array_to_vector(features).alias("features"), "churned"
-    )
+    habits = F.array(F.log(count), F.log(silence), F.log(pace), F.log1p(pace * silence))
+    return known.where(count > 0).select("customer_id", habits.alias("habits"), "churned")

@@ -28,7 +28,9 @@ def smoothed_demand(sales: DataFrame, period: Period, alpha: float = 0.1) -> Dat
         )
 
     unknown = F.lit(None).cast("double")
-    start = F.struct(F.lit(period.day_before).alias("day"), unknown.alias("size"), unknown.alias("gap"))
+    start = F.struct(
+        F.lit(period.day_before).alias("day"), unknown.alias("size"), unknown.alias("gap")
+    )
     series = F.sort_array(F.collect_list(F.struct("day", "units")))
     return (
         sales.where(period.covers() & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
@@ -75,7 +77,10 @@ def revenue_forecast(
         return F.try_divide(F.avg(known).over(Window.partitionBy(group)), F.avg(known).over(chain))
 
     days = days.withColumns(
-        {"weekday_factor": factor(F.weekday("event_date")), "region_factor": factor(F.col("region"))}
+        {
+            "weekday_factor": factor(F.weekday("event_date")),
+            "region_factor": factor(F.col("region")),
+        }
     )
     recent = F.col("event_date") > learning.last - timedelta(weeks=trend_weeks)
     level = F.when(recent, F.try_divide(known, "weekday_factor"))

@@ -10,7 +10,7 @@ from tillhouse.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``component``, named for its least node, and that component's ``size``.
+    """Each ``node`` with its ``component``, named for its least node, and that one's ``size``.
 
     ``edges`` link the nodes ``a`` and ``b``. In every pass each node takes the name of its
     neighbour with the least hash, and edges inside a merged node disappear. A fresh hash per pass

@@ -1,8 +1,8 @@
-"""SQL's MERGE as a join: update the rows that match and insert the rest."""
+"""SQL's MERGE as joins: update the rows that match and insert the rest."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import all_present
@@ -16,47 +16,38 @@ def merge_rows(
     update_columns: Sequence[str] | None = None,
     action_column: str | None = None,
 ) -> DataFrame:
-    """The target after the source has been merged into it.
+    """The target after the source has been merged into it. A null key matches nothing.
 
     A matched row takes the source's values in ``update_columns``, by default all that the source
     has. Other source rows are inserted whole and other target rows stay. ``action_column`` is set
     to ``updated`` or ``inserted`` on the rows concerned. Check ``ambiguous_keys`` first unless
     the source's keys are known to be distinct.
 
-    A null key matches nothing, so such rows go around the join instead of piling up in one task.
+    Spark can neither broadcast a full outer join nor split its frequent keys. A left join and an
+    anti join allow both, and with a small source the target's rows are not shuffled at all.
     """
-    updated = set(source.columns if update_columns is None else update_columns)
-    if unknown := updated - set(source.columns):
+    updated = source.columns if update_columns is None else update_columns
+    if unknown := set(updated) - set(source.columns):
         raise ValueError(f"the source lacks the columns to update: {sorted(unknown)}")
-    if action_column:
-        source = source.withColumn(action_column, F.lit("inserted"))
-    target = target.unionByName(source.limit(0), allowMissingColumns=True)
-    source = target.limit(0).unionByName(source, allowMissingColumns=True)
-
-    keyed = all_present(keys)
-    old = target.where(keyed).withColumn("_in_target", F.lit(True)).alias("old")
-    new = source.where(keyed).withColumn("_in_source", F.lit(True)).alias("new")
-    only_old, only_new = F.col("_in_source").isNull(), F.col("_in_target").isNull()
+    changes = {name: F.col(name) for name in updated if name not in keys}
 
-    def merged(name: str) -> Column:
-        if name in keys:
-            return F.col(name)
-        before, after = F.col(f"old.`{name}`"), F.col(f"new.`{name}`")
-        if name == action_column:
-            return F.when(only_old, before).when(only_new, after).otherwise("updated")
-        if name in updated:
-            return F.when(only_old, before).otherwise(after)
-        return F.when(only_new, after).otherwise(before)
+    inserted = lookup(source, target.select(*keys).distinct(), keys, "left_anti")
+    if action_column:
+        inserted = inserted.withColumn(action_column, F.lit("inserted"))
+        changes[action_column] = F.lit("updated")
+    target = target.unionByName(inserted.limit(0), allowMissingColumns=True)
 
-    joined = old.join(new, list(keys), "full")
-    result = joined.select(*(merged(name).alias(name) for name in target.columns))
-    return result.union(target.where(~keyed)).union(source.where(~keyed))
+    change = F.struct(*(value.alias(name) for name, value in changes.items())).alias("_change")
+    merged = lookup(target, source.select(*keys, change), keys, "left").withColumns(
+        {name: F.nvl2("_change", F.col("_change")[name], name) for name in changes}
+    )
+    return merged.drop("_change").unionByName(inserted, allowMissingColumns=True)
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target's keys that several source rows would update."""
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return lookup(repeated, target.select(*keys), keys, "left_semi")
+    return lookup(target.select(*keys), repeated, keys, "left_semi").distinct()
 
 
 def merge_conflicts(
@@ -81,5 +72,5 @@ def merge_conflicts(
         )
         .where(F.col("source_rows") > 1)
     )
-    known = target.select(*keys, F.lit("ambiguous_match").alias("conflict")).distinct()
-    return lookup(repeated, known, keys, "left").fillna({"conflict": "duplicate_insert"})
+    matched = ambiguous_keys(target, source, keys).withColumn("conflict", F.lit("ambiguous_match"))
+    return lookup(repeated, matched, keys, "left").fillna({"conflict": "duplicate_insert"})

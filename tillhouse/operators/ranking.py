@@ -15,7 +15,8 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
     into ranges of that order, each range is summed on its own, and only one row per range goes
     through a single task and is broadcast.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
 
     by_range = Window.orderBy("_range")
     before = by_range.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,13 +1,13 @@
 """The daily run: from the product file, till files and staging to all three marts.
 
 Steps hand over through stored tables only, and each is safe to repeat. ``DailyRun.execute`` runs
-them all; a workflow tool can instead call ``run_step`` once for each, in the order of ``STAGES``.
+them all; a workflow tool can instead call it once for each step, in the order of ``STEPS``.
 """
 
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -39,6 +39,12 @@ STAGES = (
 )
 """Steps, named for the table they write. Those of one stage run side by side."""
 
+STEPS = tuple(step for stage in STAGES for step in stage)
+
+
+class StepOrderError(RuntimeError):
+    """A step was asked for before the steps that it depends on had succeeded."""
+
 
 @dataclass(frozen=True)
 class StepReport:
@@ -61,30 +67,34 @@ class DailyRun:
     retries: int = 2
     retry_delay_seconds: float = 180
 
-    def execute(self) -> list[StepReport]:
-        """Run the steps that aren't finished yet. A stage starts once the one before succeeded."""
+    def execute(self, steps: Collection[str] = STEPS) -> list[StepReport]:
+        """Run those of the steps that aren't finished yet, and report on all of them."""
         reports = []
         spark = self.lake.spark
         with exclusive_run(self.lake), many_small_files(spark), ThreadPoolExecutor() as pool:
             for stage in STAGES:
-                started = [pool.submit(self._in_this_session(), step) for step in stage]
+                started = [
+                    pool.submit(inheritable_thread_target(spark)(self._run_step), step, stage)
+                    for step in stage
+                    if step in steps
+                ]
                 reports += [step.result() for step in started]
         return reports
 
-    def run_step(self, step: str) -> StepReport:
-        """Run one step from the stored tables, with retries, unless this run has finished it."""
+    def _run_step(self, step: str, stage: tuple[str, ...]) -> StepReport:
         run_id = f"{self.run_at.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"
         finished = Folder(self.lake.spark, f"{self.lake.root}/_runs/{run_id}")
-        if f"{step}.json" in finished.names():
+        if finished.holds(f"{step}.json"):
             return StepReport(**json.loads(finished.read_text(f"{step}.json")))
+        for earlier in STEPS[: STEPS.index(stage[0])]:
+            if not finished.holds(f"{earlier}.json"):
+                raise StepOrderError(f"{step} cannot start before {earlier} has succeeded")
+
         report = self._attempt(step, self._jobs()[step])
         finished.create_text(f"{step}.json", json.dumps(asdict(report)))
         log.info("%s: %d rows in %.1f s", step, report.rows, report.seconds)
         return report
 
-    def _in_this_session(self) -> Callable[[str], StepReport]:
-        return inheritable_thread_target(self.lake.spark)(self.run_step)
-
     def _jobs(self) -> dict[str, Callable[[], int]]:
         lake, run_at = self.lake, self.run_at
         this_run = {"daily_run": int(run_at.timestamp() * 1_000_000)}

@@ -7,10 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.plans.gold import replace_mart_dates
+from tillhouse.plans.gold import merge_mart, replace_mart_dates
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.plans.marts import Mart
+from tillhouse.plans.marts import SALES_MARTS, Mart
 from tillhouse.plans.silver import update_silver
+from tillhouse.schemas import BIGINT, DOUBLE, INT, struct_of
+from tillhouse.session import many_small_files, report_of
+
+_LOAD_REPORT = struct_of(
+    load_no=INT, bronze_rows=BIGINT, silver_rows=BIGINT, mart_rows=BIGINT, mart_revenue=DOUBLE
+)
+
+
+def merge_load(lake: Lakehouse, load: DataFrame, run_at: datetime) -> None:
+    """Carry a load through bronze and silver, and merge what it changes into both sales marts."""
+    with many_small_files(lake.spark):
+        lake.bronze.append(load)
+        update_silver(lake, run_at)
+        for mart in SALES_MARTS:
+            merge_mart(lake, mart)
 
 
 def apply_loads(
@@ -20,7 +35,7 @@ def apply_loads(
 
     A load that is given twice adds to bronze and changes nothing beyond it.
     """
-    reports = []
+    sizes = []
     for number, load in enumerate(loads, start=1):
         silver_before = lake.silver.snapshot().number
         lake.bronze.append(load)
@@ -28,15 +43,6 @@ def apply_loads(
         changed = lake.silver.read(lake.silver.dates_changed_since(silver_before))
         replace_mart_dates(lake, mart, changed)
 
-        stored = mart.table(lake).read()
-        mart_rows, revenue = stored.agg(F.count("*"), sum_or_zero("total_revenue")).first()
-        reports.append(
-            F.struct(
-                F.lit(number).alias("load_no"),
-                F.lit(lake.bronze.read().count()).cast("bigint").alias("bronze_rows"),
-                F.lit(lake.silver.read().count()).cast("bigint").alias("silver_rows"),
-                F.lit(mart_rows).cast("bigint").alias("mart_rows"),
-                F.lit(revenue).alias("mart_revenue"),
-            )
-        )
-    return lake.spark.tvf.inline(F.array(*reports))
+        totals = mart.table(lake).read().agg(F.count("*"), sum_or_zero("total_revenue")).first()
+        sizes.append((number, lake.bronze.read().count(), lake.silver.read().count(), *totals))
+    return report_of(lake.spark, _LOAD_REPORT, sizes)

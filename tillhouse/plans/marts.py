@@ -78,4 +78,5 @@ class Mart:
 REGION_SALES = Mart("daily_sales_by_region", "region", sales_by_region)
 CATEGORY_SALES = Mart("daily_sales_by_category", "category", sales_by_category)
 CATEGORY_MARGIN = Mart("daily_margin_by_category", "category", margin_by_category, True)
-MARTS = (REGION_SALES, CATEGORY_SALES, CATEGORY_MARGIN)
+SALES_MARTS = (REGION_SALES, CATEGORY_SALES)
+MARTS = (*SALES_MARTS, CATEGORY_MARGIN)

@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest
 from tillhouse.operators.merge import ambiguous_keys, merge_rows
+from tillhouse.session import materialize
 from tillhouse.sources.tables import Day, Progress, Table
 
 
@@ -32,6 +34,8 @@ def upsert(
     if not table.exists():
         inserted = {action_column: F.lit("inserted")} if action_column else {}
         return table.overwrite(source.withColumns(inserted), progress=progress)
+    # The source is read several times, and its measured size decides whether it is broadcast.
+    source = materialize(source)
     if not distinct_keys:
         example = ambiguous_keys(table.read(), source, keys).first()
         if example is not None:
@@ -79,20 +83,21 @@ def rewrite_matching(
     merge: Callable[[DataFrame], DataFrame],
     progress: Progress | None = None,
 ) -> int:
-    """Replace the stored dates that the source concerns by what ``merge`` makes of their rows."""
-    if not table.partition_by:
-        return table.overwrite(merge(table.read()), progress=progress)
-    dates = _concerned_dates(table, source, keys)
-    return table.replace_dates(merge(table.read(dates)), clear=dates, progress=progress)
+    """Exchange the dates that hold keys of the source for what ``merge`` makes of their rows.
+
+    A date that only gains new keys is added to and not rewritten.
+    """
+    dates = _matching_dates(table, source, keys)
+    return table.exchange(dates, merge(table.read(dates)), progress=progress)
 
 
-def _concerned_dates(table: Table, source: DataFrame, keys: Sequence[str]) -> set[Day]:
-    """The source's own dates and those its keys are stored under: a correction can move a row.
+def _matching_dates(table: Table, source: DataFrame, keys: Sequence[str]) -> set[Day]:
+    """The dates that the source's keys may be stored under, which need not be the source's own.
 
     Only the keys and the date are scanned, and one value per partition comes back.
     """
-    dates = source.select(table.partition_by)
+    if not table.partition_by:
+        return table.dates()
     if table.partition_by not in keys:
-        matched = table.read().join(source.select(*keys).distinct(), list(keys), "left_semi")
-        dates = dates.union(matched.select(table.partition_by))
-    return {day for (day,) in dates.distinct().collect()}
+        source = lookup(table.read(), source.select(*keys).distinct(), keys, "left_semi")
+    return {day for (day,) in source.select(table.partition_by).distinct().collect()}

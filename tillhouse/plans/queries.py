@@ -16,14 +16,13 @@ from tillhouse.periods import CUTOFF, RUN_AT, Period
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.from_extract import store_mart
 from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.loads import merge_load
 from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, REGION_SALES
 from tillhouse.plans.merging import AmbiguousMergeError, upsert
 from tillhouse.plans.silver import KEY, current_rows, current_sales
-from tillhouse.plans.staging import distinct_requests, stage_posts
+from tillhouse.plans.staging import post_faults, stage_posts
 from tillhouse.schemas import SOURCE_FIELDS
-from tillhouse.session import many_small_files
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.posts import fault_list, validate_posts
 from tillhouse.sources.tables import Table
 
 AMOUNT_FIELDS = ("quantity", "unit_price", "discount_pct", "discount_amount", "total_amount")
@@ -69,7 +68,7 @@ def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Which field of which post broke which rule."""
-    return fault_list(validate_posts(distinct_requests(Extract(spark, folder).posts())))
+    return post_faults(Extract(spark, folder).posts())
 
 
 def silver_transform(
@@ -139,12 +138,8 @@ def catalog_run(
 ) -> DataFrame:
     """The category mart after two runs through named tables, with the marts kept by merges."""
     lake = Lakehouse.scratch(spark, named=True)
-    with many_small_files(spark):
-        for load, instant in zip(Extract(spark, folder).bronze_split(cutoff), (cutoff, run_at)):
-            lake.bronze.append(load)
-            silver.update_silver(lake, instant)
-            gold.merge_mart(lake, REGION_SALES)
-            gold.merge_mart(lake, CATEGORY_SALES)
+    for load, instant in zip(Extract(spark, folder).bronze_split(cutoff), (cutoff, run_at)):
+        merge_load(lake, load, instant)
     return CATEGORY_SALES.table(lake).read()
 
 

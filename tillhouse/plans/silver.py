@@ -1,5 +1,6 @@
 """Silver: the current version of every transaction, typed, and flagged if it is no valid sale."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from tillhouse.plans.merging import upsert_latest
 from tillhouse.schemas import BRONZE
 from tillhouse.sources.tables import Progress, Table
 
+log = logging.getLogger(__name__)
+
 KEY = ("transaction_id",)
 
 VERSION_ORDER = ("_ingested_at", "row_id")
@@ -87,7 +90,9 @@ def merge_into_silver(
     if with_id < rows_read or not lake.silver_rejects.exists():
         _set_aside(lake.silver_rejects, bronze.where(F.col("transaction_id").isNull()))
     rows_merged = merge_versions(lake.silver, silver_versions(bronze, run_at), progress)
-    return MergeReport(rows_read, rows_read - with_id, rows_merged)
+    report = MergeReport(rows_read, rows_read - with_id, rows_merged)
+    log.info("silver: %s", report)
+    return report
 
 
 def update_silver(lake: Lakehouse, run_at: datetime) -> MergeReport:

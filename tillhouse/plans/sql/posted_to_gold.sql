@@ -1,6 +1,7 @@
 WITH posted AS (
     SELECT * FROM accepted_posts
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY staged_at DESC, request_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY staged_at DESC, request_id DESC) = 1
 ),
 all_sales AS (
     SELECT try_cast(event_date AS DATE) AS event_date, region, total_amount, quantity, discount_pct

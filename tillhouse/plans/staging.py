@@ -1,9 +1,13 @@
 """Staging: where accepted posts wait for the next run."""
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest
-from tillhouse.sources.posts import accepted, validate_posts
+from tillhouse.sources.posts import accepted, fault_list, validate_posts
 from tillhouse.sources.tables import Table
 
 
@@ -11,15 +15,31 @@ class StagingError(RuntimeError):
     """The posts could not be stored. None of them is staged, so they can be sent again."""
 
 
-def distinct_requests(posts: DataFrame) -> DataFrame:
-    """One row for each request, however often the log repeats it."""
-    return latest(posts, ["request_id"], ["received_at"])
-
-
 def stage_posts(staging: Table, posts: DataFrame) -> int:
-    """Validate a log of posts and append the accepted ones to staging; return their number."""
-    rows = accepted(validate_posts(distinct_requests(posts)))
+    """Validate a log of posts and append the accepted ones to staging; return their number.
+
+    A request is staged once, however often the log repeats it.
+    """
+    rows = latest(accepted(validate_posts(posts)), ["request_id"], ["staged_at"])
     try:
         return staging.append(rows)
     except Exception as error:
         raise StagingError(f"could not stage transactions in {staging.path}") from error
+
+
+def post_faults(posts: DataFrame) -> DataFrame:
+    """Which field of which request broke which rule. Only the faults are shuffled."""
+    return fault_list(validate_posts(posts)).distinct()
+
+
+def submit(staging: Table, body: str, received_at: datetime) -> dict[str, str]:
+    """Stage a single post if it is acceptable; return the reason for each faulty field."""
+    post = staging.spark.range(1).select(
+        F.lit(uuid.uuid4().int % 2**63).cast("bigint").alias("request_id"),
+        F.lit(received_at).alias("received_at"),
+        F.lit(body).alias("body"),
+    )
+    faults = {fault.field_name: fault.reason for fault in post_faults(post).collect()}
+    if not faults:
+        stage_posts(staging, post)
+    return faults

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import rules
 from tillhouse.functions.numbers import is_finite, sum_to_cents
 from tillhouse.operators.joins import lookup
-from tillhouse.functions.rules import all_present
 from tillhouse.periods import Period
 
 AMOUNT_TOLERANCE = 0.011
@@ -18,7 +17,7 @@ _MAD_TO_SIGMA = 1.4826
 
 
 def store_scorecard(silver: DataFrame) -> DataFrame:
-    """For each store, how many transactions break each rule, those that only posts face included."""
+    """For each store, how many transactions break each rule, the rules for posts included."""
     requirements = {
         "bad_customer": rules.has_customer(),
         "bad_amount": rules.has_amount(),
@@ -40,10 +39,8 @@ def wrong_amounts(sales: DataFrame, tolerance: float = AMOUNT_TOLERANCE) -> Data
     discount, total = F.col("discount_amount"), F.col("total_amount")
     gross = F.col("quantity") * F.col("unit_price")
     expected_discount, expected_total = gross * F.col("discount_pct") / 100, gross - discount
-    checkable = (
-        all_present(["quantity", "discount_pct"]) & is_finite(F.col("unit_price")) & is_finite(discount)
-    )
-    checked = sales.where(checkable).select(
+    priced = is_finite(F.col("unit_price")) & is_finite(discount)
+    checked = sales.where(priced & rules.all_present(["quantity", "discount_pct"])).select(
         "transaction_id",
         discount,
         expected_discount.alias("expected_discount"),
@@ -82,7 +79,8 @@ def double_charges(sales: DataFrame) -> DataFrame:
 
     Copies are tied to their set's original and never to each other, so a huge set stays linear.
     """
-    comparable = sales.where(all_present(SAME_PURCHASE)).select("transaction_id", *SAME_PURCHASE)
+    complete = rules.all_present(SAME_PURCHASE)
+    comparable = sales.where(complete).select("transaction_id", *SAME_PURCHASE)
     sets = (
         comparable.groupBy(*SAME_PURCHASE)
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("set_size"))

@@ -1,5 +1,6 @@
 WITH takings AS (
-    SELECT store_id, event_date, isodow(event_date) AS weekday, round(sum(total_amount), 2) AS revenue
+    SELECT store_id, event_date, isodow(event_date) AS weekday,
+        round(sum(total_amount), 2) AS revenue
     FROM period_sales WHERE store_id IS NOT NULL GROUP BY ALL
 ),
 usual AS (

@@ -72,9 +72,8 @@ def answer_requests(requests: DataFrame, marts: Mapping[str, DataFrame]) -> Data
 
     def daily_totals(endpoint: str) -> DataFrame:
         dated = marts[endpoint].where(F.col("event_date").isNotNull())
-        return dated.groupBy(F.lit(endpoint).alias("endpoint"), F.col("event_date").alias("day")).agg(
-            F.count("*").alias("row_count"), F.sum("total_revenue").alias("revenue")
-        )
+        days = dated.groupBy(F.lit(endpoint).alias("endpoint"), F.col("event_date").alias("day"))
+        return days.agg(F.count("*").alias("row_count"), F.sum("total_revenue").alias("revenue"))
 
     answered, measures = F.col("status") == OK, ["row_count", "revenue"]
     daily = reduce(DataFrame.union, map(daily_totals, marts))

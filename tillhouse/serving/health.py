@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import MARTS
+from tillhouse.schemas import BIGINT, BOOLEAN, TEXT, struct_of
+from tillhouse.session import report_of
 from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_HEALTH = struct_of(table_name=TEXT, available=BOOLEAN, row_count=BIGINT, status=TEXT)
+
 
 def readable_rows(table: Table) -> int | None:
     """The table's rows if every value in it can be decoded, else None.
@@ -31,13 +35,5 @@ def check_marts(lake: Lakehouse) -> DataFrame:
     """One row for each mart. ``status`` is ``ok`` if all are available, else ``degraded``."""
     counts = {mart.name: readable_rows(mart.table(lake)) for mart in MARTS}
     status = "degraded" if None in counts.values() else "ok"
-    report = (
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(count is not None).alias("available"),
-            F.lit(count).cast("bigint").alias("row_count"),
-            F.lit(status).alias("status"),
-        )
-        for name, count in counts.items()
-    )
-    return lake.spark.tvf.inline(F.array(*report))
+    lines = [(name, count is not None, count, status) for name, count in counts.items()]
+    return report_of(lake.spark, _HEALTH, lines)

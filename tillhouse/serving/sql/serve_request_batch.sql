@@ -11,7 +11,8 @@ asked AS (
         CASE WHEN end_date IS NULL THEN today
             WHEN regexp_full_match(end_date, '\d{4}-\d{2}-\d{2}') AND end_date >= '0001'
             THEN try_cast(end_date AS DATE) END AS last_day,
-        CASE WHEN endpoint NOT IN ('/sales/by-region', '/sales/by-category', '/sales/margin') THEN 404
+        CASE WHEN endpoint NOT IN ('/sales/by-region', '/sales/by-category', '/sales/margin')
+            THEN 404
             WHEN first_day IS NULL OR last_day IS NULL THEN 422 ELSE 200 END AS status
     FROM report_requests
 )

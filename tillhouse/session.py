@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -81,3 +83,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def report_of(spark: SparkSession, schema: StructType, lines: Iterable[tuple]) -> DataFrame:
+    """A few figures as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
+    rows = (
+        F.struct(*(F.lit(value).cast(column.dataType) for value, column in zip(line, schema)))
+        for line in lines
+    )
+    return spark.tvf.inline(F.array(*rows).cast(ArrayType(schema)))

@@ -114,7 +114,8 @@ class NamedTable(Table):
             return
 
         def spec(day: Day) -> str:
-            return f"PARTITION ({_identifier(self.partition_by)} = {_string(day) if day else 'NULL'})"
+            value = _string(day) if day else "NULL"
+            return f"PARTITION ({_identifier(self.partition_by)} = {value})"
 
         changed = self.dates_changed_since(registered)
         if changed and registered:

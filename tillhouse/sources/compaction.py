@@ -25,11 +25,11 @@ class Layout:
 
 def layout_by_date(table: Table, cluster_by: Sequence[str] = ()) -> dict[Day, Layout]:
     """The layout of every partition; an unpartitioned table is one partition without a date."""
-    cluster = F.struct(*cluster_by) if cluster_by else F.lit(0)
+    key = F.struct(*cluster_by) if cluster_by else F.lit(0)
     day = F.col(table.partition_by) if table.partition_by else F.lit(None).cast("date")
     files = (
         table.read()
-        .select(day.alias("day"), cluster.alias("key"), "_metadata.file_path", "_metadata.file_size")
+        .select(day.alias("day"), key.alias("key"), "_metadata.file_path", "_metadata.file_size")
         .groupBy("day", "file_path", "file_size")
         .agg(F.min("key").alias("low"), F.max("key").alias("high"))
     )

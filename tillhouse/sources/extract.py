@@ -15,6 +15,11 @@ def read_product_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PRODUCTS).parquet(path)
 
 
+def write_product_file(products: DataFrame, path: str) -> None:
+    """Write a delivery of the product file to a new path. A value unfit for its column fails."""
+    products.to(schemas.PRODUCTS).write.parquet(path)
+
+
 @dataclass(frozen=True)
 class Extract:
     """The inputs that the ready-made queries read."""

@@ -15,8 +15,8 @@ class Folder:
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def full_path(self) -> str:
         """The absolute path, with its file system's scheme."""
@@ -24,7 +24,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """What the folder holds, sorted, without the entries that Spark treats as hidden."""
-        if not self.exists():
+        if not self._fs.exists(self._path):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -13,6 +13,7 @@ what a retention policy may take away. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import nullcontext
@@ -29,6 +30,8 @@ from tillhouse.schemas import struct_of
 from tillhouse.session import many_small_files
 from tillhouse.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 Day = date | None
 """The value of a date partition. Rows without a date have a partition of their own."""
 
@@ -54,6 +57,9 @@ class Snapshot:
     parts: frozenset[Part] = frozenset()
     progress: Progress = field(default_factory=dict)
 
+    def parts_except(self, dates: Collection[Day]) -> set[Part]:
+        return {part for part in self.parts if part.day not in dates}
+
 
 class Table:
     """A table at a path, optionally partitioned by a date and sorted within its files.
@@ -81,8 +87,11 @@ class Table:
 
     def snapshot(self) -> Snapshot:
         """What the table consists of now."""
-        names = self._snapshot_files.names()
-        number = int(names[-1].removesuffix(".json")) if names else 0
+        files, number = self._snapshot_files, self._last_snapshot.number
+        if number == 0:
+            number = max((int(name.removesuffix(".json")) for name in files.names()), default=0)
+        while files.holds(_snapshot_name(number + 1)):
+            number += 1
         if self._last_snapshot.number != number:
             self._last_snapshot = self._load_snapshot(number)
         return self._last_snapshot
@@ -156,8 +165,17 @@ class Table:
         schema = _widen(before.schema, rows.schema)
         added, count = self._write(rows, "rewrite", as_is)
         replaced = {*clear, *(part.day for part in added)}
-        kept = {part for part in before.parts if part.day not in replaced}
-        self._publish(before, schema, kept | added, progress)
+        self._publish(before, schema, before.parts_except(replaced) | added, progress)
+        return count
+
+    def exchange(
+        self, dates: Collection[Day], rows: DataFrame, *, progress: Progress | None = None
+    ) -> int:
+        """Take the given dates out and put rows in. Rows of any other date are added to it."""
+        before = self.snapshot()
+        schema = _widen(before.schema, rows.schema)
+        added, count = self._write(rows, "rewrite", as_is=False)
+        self._publish(before, schema, before.parts_except(dates) | added, progress)
         return count
 
     def _scan(self, schema: StructType, parts: Collection[Part]) -> DataFrame:
@@ -182,6 +200,7 @@ class Table:
         with many_small_files(rows.sparkSession) if partition else nullcontext():
             rows.write.partitionBy(*partition).parquet(f"{self.path}/write_id={write}")
         count = written.get["rows"]
+        log.info("wrote %d rows to %s", count, self.path)
         return (self._parts_of(write) if count else set()), count
 
     def _parts_of(self, write: str) -> set[Part]:
@@ -191,8 +210,8 @@ class Table:
         return {Part(write, _parse_day(name.rpartition("=")[2])) for name in names}
 
     def _folder(self, part: Part) -> str:
-        folder = f"{self.path}/write_id={part.write}"
-        return f"{folder}/{self.partition_by}={_name_day(part.day)}" if self.partition_by else folder
+        partition = f"/{self.partition_by}={_name_day(part.day)}" if self.partition_by else ""
+        return f"{self.path}/write_id={part.write}{partition}"
 
     @cached_property
     def _snapshot_files(self) -> Folder:
@@ -207,7 +226,7 @@ class Table:
     def _load_snapshot(self, number: int) -> Snapshot:
         if number == 0:
             return Snapshot()
-        stored = json.loads(self._snapshot_files.read_text(f"{number:08}.json"))
+        stored = json.loads(self._snapshot_files.read_text(_snapshot_name(number)))
         if stored["partition_by"] != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {stored['partition_by']}")
         writes = stored["writes"]
@@ -229,10 +248,14 @@ class Table:
             "writes": writes,
             "progress": progress,
         }
-        self._snapshot_files.create_text(f"{after.number:08}.json", json.dumps(stored))
+        self._snapshot_files.create_text(_snapshot_name(after.number), json.dumps(stored))
         self._last_snapshot = after
 
 
+def _snapshot_name(number: int) -> str:
+    return f"{number:08}.json"
+
+
 def _name_day(day: Day) -> str:
     return day.isoformat() if day else _NULL_PARTITION
 

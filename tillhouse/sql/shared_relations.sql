@@ -11,12 +11,14 @@ flagged AS (
 ),
 current_rows AS (
     SELECT * FROM flagged WHERE transaction_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _ingested_at DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY _ingested_at DESC, row_id DESC) = 1
 ),
 -- What was current before the cutoff.
 early_rows AS (
     SELECT * FROM flagged WHERE transaction_id IS NOT NULL AND is_early
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _ingested_at DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY _ingested_at DESC, row_id DESC) = 1
 ),
 sales AS (SELECT * REPLACE (day AS event_date) FROM current_rows WHERE _is_valid),
 early_sales AS (SELECT * REPLACE (day AS event_date) FROM early_rows WHERE _is_valid),
