@@ -4,13 +4,16 @@ import itertools
 import json
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +48,15 @@ PRODUCT = {
     "is_active": True,
 }
 
+# Sizes scaled down so far that a test's rows are too many to broadcast or to fit one task.
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 _row_ids = itertools.count(1)
 
 
@@ -54,6 +66,8 @@ def local_session(folder: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tiny jobs are over before the optimising compiler pays for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -61,6 +75,21 @@ def local_session(folder: Path) -> SparkSession:
     return build_session("local[*]", settings)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def extract_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -72,8 +101,17 @@ def march(day: int, hour: int = 2, minute: int = 0, second: int = 0) -> datetime
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> DataFrame:
     """A DataFrame from dicts or tuples, by way of Arrow so that no Python worker is needed."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(struct, rows), struct)
+
+
+def arrow_table(schema: StructType, rows: Iterable) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, but every task that computes one of them fails."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())
 
 
 def version(transaction_id: str | None, run: int = 5, **changes) -> dict:
@@ -105,6 +143,11 @@ def body(**changes) -> str:
     return json.dumps({**SALE, **changes})
 
 
+def posts_of(spark: SparkSession, *bodies: str | None) -> DataFrame:
+    """A log of posts, numbered from 0."""
+    return frame(spark, schemas.POSTS, [(n, march(4), sent) for n, sent in enumerate(bodies)])
+
+
 def csv_line(**changes) -> str:
     return ",".join(str(value) for value in {**SALE, **changes}.values())
 
@@ -120,6 +163,12 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_tuples(rows.select(*columns or ["*"]).toArrow())
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The greatest fraction of the rows that a single task produces."""
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was after adaptive execution."""
     rows.collect()

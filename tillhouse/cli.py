@@ -1,7 +1,6 @@
 """The command line: ``python -m tillhouse --help``."""
 
 import argparse
-import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -17,6 +16,7 @@ from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import MARTS
 from tillhouse.plans.run_lock import exclusive_run
 from tillhouse.plans.staging import stage_posts, submit
+from tillhouse.queries import ready_made_queries
 from tillhouse.schemas import POSTS
 from tillhouse.serving.date_ranges import json_records, mart_range
 from tillhouse.serving.health import check_marts
@@ -106,9 +106,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on an extract and store its result as Parquet."""
-    package, _, name = options.name.partition(".")
-    query = getattr(importlib.import_module(f"tillhouse.{package}.queries"), name)
-    query(spark, options.extract).write.parquet(options.output)
+    ready_made_queries()[options.name](spark, options.extract).write.parquet(options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -147,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql).add_argument("statement")
 
     query = command("query", _query, on_lake=False)
-    query.add_argument("name", help="such as analytics.sales_cube")
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     query.add_argument("extract", help="folder with one <table>.parquet for each input")
     query.add_argument("output", help="a folder that does not exist yet")
     return parser

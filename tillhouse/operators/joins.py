@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def lookup(
     rows: DataFrame,
@@ -32,3 +34,11 @@ def lookup(
     if where is not None:
         conditions.append(where)
     return rows.join(details.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+
+
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether rows of plain columns, measured uncompressed, are within the limit."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    slots = F.lit(8 * (len(rows.columns) + 1))
+    size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), slots)
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit_bytes

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.session import materialize
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], /, **amounts: Column
+) -> DataFrame:
     """Add, for each named amount, ``running_<name>`` through the row and ``overall_<name>``.
 
     The running total of ``lit(1)`` is the row's rank. ``order`` must have no ties. Rows are cut

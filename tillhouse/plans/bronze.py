@@ -1,9 +1,14 @@
-"""Bronze: everything that came in, uncleaned, with where and when it came from."""
+"""Bronze: everything that came in, uncleaned, with where and when it came from.
+
+Within a run, ``row_id`` rises with arrival and so decides between versions of a transaction: till
+files by name and line, then staged posts, so that a posted correction beats the till's original.
+The ids have gaps, which lets every task number its own rows.
+"""
 
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
@@ -14,9 +19,11 @@ from tillhouse.sources.till_files import FILE_OFFSET, read_till_files
 
 STAGING_SOURCE = "staging"
 
-# Later in this order is newer. File rows have nulls in the first three columns and so come first,
-# which lets a posted correction beat the till's original in the same run.
-_ARRIVAL_ORDER = ("staged_at", "request_id", "stage_id", "_source_file", FILE_OFFSET)
+_STAGING_ORDER = ("staged_at", "request_id", "stage_id")
+_FIRST_STAGED_ID = 2**62
+
+# monotonically_increasing_id counts each task's rows up from a multiple of this.
+_IDS_PER_TASK = 2**33
 
 
 def load_products(table: Table, delivery: DataFrame, run_at: datetime) -> int:
@@ -34,9 +41,9 @@ def ingest(
     """
     arrivals = []
     if csv_folder:
-        arrivals.append(read_till_files(lake.spark.read, csv_folder))
+        arrivals.append(from_till_files(read_till_files(lake.spark.read, csv_folder)))
     if lake.staging.exists():
-        arrivals.append(from_source(lake.staging.read(), STAGING_SOURCE))
+        arrivals.append(from_staging(lake.staging.read()))
     if not arrivals:
         return 0
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), arrivals)
@@ -46,11 +53,32 @@ def ingest(
 def append_run(
     bronze: Table, rows: DataFrame, run_at: datetime, progress: Progress | None = None
 ) -> int:
-    """Number and stamp the rows of one run and append them, unless ``progress`` shows it done."""
+    """Stamp the rows of one run and append them, unless ``progress`` shows that it is done."""
     if progress and bronze.has_taken(progress):
         return 0
-    # Numbering leaves the rows in ranges of even size, and they all share one date.
-    return bronze.append(stamp(number_arrivals(rows), run_at), progress=progress, as_is=True)
+    # The rows of a run share one date, so there is nothing to bring together.
+    return bronze.append(stamp(rows, run_at), progress=progress, as_is=True)
+
+
+def from_till_files(rows: DataFrame) -> DataFrame:
+    """Number the rows of ``read_till_files`` by file name and line, without shuffling them.
+
+    A split's rows are read in order, so only the splits need ranking. What is ranked and broadcast
+    is no more than the list of splits that Spark holds anyway to plan the scan.
+    """
+    split = ["_source_file", FILE_OFFSET]
+    rank = F.row_number().over(Window.orderBy(*split))
+    splits = rows.select(*split).distinct().withColumn("_first_id", rank * _IDS_PER_TASK)
+    lines = rows.withColumn("_line", F.monotonically_increasing_id() % _IDS_PER_TASK)
+    row_id = (F.col("_first_id") + F.col("_line")).alias("row_id")
+    return lines.join(F.broadcast(splits), split).select(row_id, *rows.drop(FILE_OFFSET).columns)
+
+
+def from_staging(staged: DataFrame) -> DataFrame:
+    """Number staged rows in the order in which they were staged, and name their origin."""
+    order = [column for column in _STAGING_ORDER if column in staged.columns]
+    row_id = (_FIRST_STAGED_ID + F.monotonically_increasing_id()).alias("row_id")
+    return from_source(staged.orderBy(*order).select(row_id, "*"), STAGING_SOURCE)
 
 
 def from_source(rows: DataFrame, name: str) -> DataFrame:
@@ -63,14 +91,3 @@ def stamp(rows: DataFrame, run_at: datetime) -> DataFrame:
     instant = F.lit(run_at)
     stamped = rows.withColumns({"_ingested_at": instant, "ingestion_date": utc_date(instant)})
     return stamped.select(*(c for c in rows.columns if c not in LINEAGE_FIELDS), *LINEAGE_FIELDS)
-
-
-def number_arrivals(rows: DataFrame) -> DataFrame:
-    """Add ``row_id``, which rises with arrival and so decides between versions within a run.
-
-    The ids have gaps: each range of a distributed sort numbers its own rows.
-    """
-    order = [column for column in _ARRIVAL_ORDER if column in rows.columns]
-    ordered = rows.withColumn("_line", F.monotonically_increasing_id()).orderBy(*order, "_line")
-    numbered = ordered.select(F.monotonically_increasing_id().alias("row_id"), "*")
-    return numbered.drop("_line", FILE_OFFSET)

@@ -46,7 +46,7 @@ def bronze_schema_evolution(
     """Bronze after a batch with new columns was appended; they are null on the older rows."""
     extract, table = Extract(spark, folder), Lakehouse.scratch(spark).bronze
     table.append(extract.bronze().drop("row_id"))
-    table.append(bronze.stamp(bronze.from_source(extract.extended(), "extended"), run_at))
+    bronze.append_run(table, bronze.from_source(extract.extended(), "extended"), run_at)
     return table.read()
 
 
@@ -56,7 +56,7 @@ def catalog_bronze_append(spark: SparkSession, folder: str, run_at: datetime = R
     staged = bronze.from_source(Extract(spark, folder).staged(), bronze.STAGING_SOURCE)
     for instant in (run_at, run_at + timedelta(days=1)):
         bronze.append_run(table, staged, instant)
-    return table.read().drop("row_id")
+    return table.read()
 
 
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:

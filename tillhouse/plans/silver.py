@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_date
 from tillhouse.functions.rules import is_sale
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
 from tillhouse.operators.latest import latest
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.merging import upsert_latest
@@ -71,10 +71,14 @@ def current_products(products: DataFrame) -> DataFrame:
     return latest(products.where(F.col("product_id").isNotNull()), ["product_id"], PRODUCT_ORDER)
 
 
+def product_details(products: DataFrame) -> DataFrame:
+    """What enrichment takes from each product."""
+    return current_products(products).select("product_id", "supplier", "cost_price", "is_active")
+
+
 def enrich(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Add supplier, cost and active flag; they are null for an unknown product."""
-    details = current_products(products).select("product_id", "supplier", "cost_price", "is_active")
-    return lookup(transactions, details, ["product_id"], "left")
+    return lookup(transactions, product_details(products), ["product_id"], "left")
 
 
 def merge_versions(table: Table, versions: DataFrame, progress: Progress | None = None) -> int:
@@ -103,9 +107,18 @@ def update_silver(lake: Lakehouse, run_at: datetime) -> MergeReport:
     return merge_into_silver(lake, arrivals, run_at, progress)
 
 
-def rebuild_enriched(lake: Lakehouse) -> int:
-    """Rewrite the enriched table in full, since a new product file can change any row."""
-    return lake.enriched.overwrite(enrich(lake.silver.read(), lake.products.read()))
+def rebuild_enriched(lake: Lakehouse, broadcast_bytes: int = BROADCAST_BYTES) -> int:
+    """Rewrite the enriched table in full, since a new product file can change any row.
+
+    Products that fit in ``broadcast_bytes`` go to silver's rows, which then keep their layout by
+    date and are not shuffled at all. Beyond that the rows go to the products and back.
+    """
+    silver, products = lake.silver.read(), lake.products.read()
+    details = product_details(products)
+    if not fits_broadcast(details, broadcast_bytes):
+        return lake.enriched.overwrite(enrich(silver, products))
+    in_place = lookup(silver, F.broadcast(details), ["product_id"], "left")
+    return lake.enriched.overwrite(in_place, as_is=True)
 
 
 def _set_aside(rejects: Table, rows: DataFrame) -> None:

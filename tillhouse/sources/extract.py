@@ -5,10 +5,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 
+TABLES = {
+    "bronze_transactions": schemas.BRONZE,
+    "csv_lines": schemas.CSV_LINES,
+    "api_payloads": schemas.POSTS,
+    "staged_transactions": schemas.STAGED,
+    "extended_transactions": schemas.EXTENDED_SOURCE,
+    "products": schemas.PRODUCTS,
+    "product_snapshots": schemas.PRODUCT_SNAPSHOTS,
+    "report_requests": schemas.REPORT_REQUESTS,
+}
+
 
 def read_product_file(spark: SparkSession, path: str) -> DataFrame:
     """One full delivery of the product file, under its declared schema."""
@@ -32,7 +42,7 @@ class Extract:
 
     def bronze(self) -> DataFrame:
         """The append-only log of all earlier runs."""
-        return self._read("bronze_transactions", schemas.BRONZE)
+        return self._read("bronze_transactions")
 
     def bronze_split(self, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
         """The bronze rows ingested before an instant, and the others."""
@@ -41,31 +51,31 @@ class Extract:
 
     def csv_lines(self) -> DataFrame:
         """The physical lines of the till files that await the next run."""
-        return self._read("csv_lines", schemas.CSV_LINES)
+        return self._read("csv_lines")
 
     def posts(self) -> DataFrame:
         """The log of posted transactions, not yet validated."""
-        return self._read("api_payloads", schemas.POSTS)
+        return self._read("api_payloads")
 
     def staged(self) -> DataFrame:
         """Accepted posts that await the next run."""
-        return self._read("staged_transactions", schemas.STAGED)
+        return self._read("staged_transactions")
 
     def extended(self) -> DataFrame:
         """A batch from newer tills, with columns that bronze lacks."""
-        return self._read("extended_transactions", schemas.EXTENDED_SOURCE)
+        return self._read("extended_transactions")
 
     def products(self) -> DataFrame:
         """The current product file."""
-        return read_product_file(self.spark, self.path("products"))
+        return self._read("products")
 
     def product_snapshots(self) -> DataFrame:
         """Earlier deliveries of the product file."""
-        return self._read("product_snapshots", schemas.PRODUCT_SNAPSHOTS)
+        return self._read("product_snapshots")
 
     def report_requests(self) -> DataFrame:
         """The log of date-range requests to the marts."""
-        return self._read("report_requests", schemas.REPORT_REQUESTS)
+        return self._read("report_requests")
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))

@@ -1,11 +1,12 @@
 """Till files and staged transactions into bronze as they arrive, each row once."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.bronze import STAGING_SOURCE, append_run, from_source
+from tillhouse.plans.bronze import append_run, from_staging, from_till_files
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.sources.tables import Progress
 from tillhouse.sources.till_files import read_till_files
@@ -14,16 +15,19 @@ from tillhouse.streaming.runner import Runner
 
 def pick_up_till_files(lake: Lakehouse, csv_folder: str, runner: Runner) -> StreamingQuery:
     """Append the files that appear in a folder to bronze."""
-    return _into_bronze(lake, read_till_files(lake.spark.readStream, csv_folder), runner)
+    rows = read_till_files(lake.spark.readStream, csv_folder)
+    return _into_bronze(lake, rows, from_till_files, runner)
 
 
 def pick_up_staging(lake: Lakehouse, runner: Runner) -> StreamingQuery:
     """Append newly staged transactions to bronze, instead of all of staging on every run."""
-    return _into_bronze(lake, from_source(lake.staging.read_stream(), STAGING_SOURCE), runner)
+    return _into_bronze(lake, lake.staging.read_stream(), from_staging, runner)
 
 
-def _into_bronze(lake: Lakehouse, rows: DataFrame, runner: Runner) -> StreamingQuery:
+def _into_bronze(
+    lake: Lakehouse, rows: DataFrame, number: Callable[[DataFrame], DataFrame], runner: Runner
+) -> StreamingQuery:
     def append(batch: DataFrame, progress: Progress) -> None:
-        append_run(lake.bronze, batch, datetime.now(timezone.utc), progress)
+        append_run(lake.bronze, number(batch), datetime.now(timezone.utc), progress)
 
     return runner.start(rows, append)
