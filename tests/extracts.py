@@ -64,7 +64,10 @@ def write_awkward_extract(folder: Path) -> str:
         extended_transactions=[{**_transaction(draw), "loyalty_points": n} for n in (1, None, 1)],
         products=[_product(draw) for _ in range(14)],
         product_snapshots=[
-            {"snapshot_date": date(2024, draw.randint(1, 7), 1), **_product(draw)} for _ in range(50)
+            {
+                "snapshot_date": date(2024, draw.randint(1, 7), 1),
+                **_product(draw),
+            } for _ in range(50)
         ],
         report_requests=[_report_request(draw, request_id) for request_id in range(80)],
     )
@@ -75,7 +78,9 @@ def _transaction(draw: random.Random, nulls: bool = True) -> dict:
     row = {"transaction_id": draw.choices(ids, [33, 62, 5])[0]}
     for name, (usual, odd) in _FIELDS.items():
         row[name] = draw.choice(odd if draw.random() < 0.12 else usual)
-    return {name: SALE[name] if value is None and not nulls else value for name, value in row.items()}
+    return {
+        name: SALE[name] if value is None and not nulls else value for name, value in row.items()
+    }
 
 
 def _bronze_row(draw: random.Random, row_id: int) -> dict:
@@ -113,9 +118,13 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
 
 def _posts(draw: random.Random) -> list[tuple]:
     def body() -> str | None:
-        sent = {k: v for k, v in _transaction(draw).items() if v == v and v not in (math.inf, -math.inf)}
+        sent = {
+            k: v for k, v in _transaction(draw).items() if v == v and v not in (math.inf, -math.inf)
+        }
         sent["quantity"] = draw.choices([sent["quantity"], "3", 2.0, 2.5, True], [9, 1, 1, 1, 1])[0]
-        return draw.choices([json.dumps(sent), json.dumps(SALE), draw.choice(_BROKEN_BODIES)], [4, 2, 1])[0]
+        return draw.choices(
+            [json.dumps(sent), json.dumps(SALE), draw.choice(_BROKEN_BODIES)], [4, 2, 1]
+        )[0]
 
     start = datetime(2024, 8, 5, 20, tzinfo=timezone.utc)
     posts = [(n, start + timedelta(minutes=5 * draw.randrange(100)), body()) for n in range(150)]

@@ -14,7 +14,14 @@ def first_of(month):
 @pytest.fixture
 def snapshots(spark):
     """A product that is missing from the March delivery, returns, and gets dearer in May."""
-    rows = [(1, "P1", 4.0), (2, "P1", 4.0), (2, "P1", 1.0), (3, None, 4.0), (4, "P1", 4.0), (5, "P1", 6.0)]
+    rows = [
+        (1, "P1", 4.0),
+        (2, "P1", 4.0),
+        (2, "P1", 1.0),
+        (3, None, 4.0),
+        (4, "P1", 4.0),
+        (5, "P1", 6.0),
+    ]
     deliveries = [
         {**PRODUCT, "snapshot_date": first_of(month), "product_id": product, "cost_price": cost}
         for month, product, cost in rows

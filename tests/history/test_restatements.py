@@ -2,8 +2,9 @@ from datetime import date
 
 import pytest
 
-from tests.support import sales_of, values
-from tillhouse.history.restatements import restated_figures, stale_groups
+from tests.support import SALE, bronze_of, frame, sales_of, values, version
+from tillhouse.history.restatements import pending_changes, restated_figures, stale_groups
+from tillhouse.schemas import STAGED
 
 FRIDAY, MONDAY = date(2024, 3, 1), date(2024, 3, 4)
 
@@ -28,3 +29,17 @@ def test_stale_groups_say_whether_their_day_still_has_sales(then_and_now):
         (FRIDAY, "North", 1, 20.0, False),
         (MONDAY, "North", 1, 20.0, True),
     ]
+
+
+def test_staged_posts_move_money_out_of_the_group_that_they_correct(spark):
+    bronze = bronze_of(spark, version("MOVED"), version("RESENT", region="East"), version("OTHER"))
+    posts = [("MOVED", "South"), ("MOVED", "West"), ("RESENT", "East"), ("NEW", "West")]
+    staged = [
+        {**SALE, "stage_id": number, "transaction_id": transaction, "region": region}
+        for number, (transaction, region) in enumerate(posts)
+    ]
+
+    assert values(pending_changes(bronze, frame(spark, STAGED, staged))) == [
+        (MONDAY, "North", -1, -20.0),
+        (MONDAY, "West", 2, 40.0),
+    ]

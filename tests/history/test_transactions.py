@@ -4,7 +4,13 @@ from datetime import date
 import pytest
 
 from tests.support import bronze_of, march, values, version
-from tillhouse.history.transactions import affected_dates, change_feed, extend_history, merge_metrics
+from tillhouse.history.transactions import (
+    affected_dates,
+    change_feed,
+    extend_history,
+    merge_metrics,
+    undone_corrections,
+)
 
 
 @pytest.fixture
@@ -50,11 +56,20 @@ def test_a_move_affects_the_old_day_and_the_new(bronze):
 @pytest.mark.parametrize("loads", [[(5, 8)], [(5, 5), (6, 7), (8, 8)], [(5, 7), (5, 8), (5, 8)]])
 def test_history_is_the_same_however_runs_are_split_into_loads(lake, bronze, loads):
     for first, last in loads:
-        extend_history(lake.history, bronze.where(bronze["_ingested_at"].between(march(first), march(last))))
+        extend_history(
+            lake.history, bronze.where(bronze["_ingested_at"].between(march(first), march(last)))
+        )
 
-    periods = values(lake.history.read(), "version_no", "event_date", "valid_from", "valid_to", "is_current")
+    periods = values(
+        lake.history.read(), "version_no", "event_date", "valid_from", "valid_to", "is_current"
+    )
     assert periods == [
         (1, "2024-03-04", march(5), march(7), False),
         (2, "2024-03-01", march(7), march(8), False),
         (3, "2024-03-04", march(8), None, True),
     ]
+
+
+def test_a_correction_is_undone_only_while_the_older_values_are_current(bronze):
+    assert values(undone_corrections(bronze)) == [("T1", march(7), 20.0, march(8), 20.0, march(5))]
+    assert values(undone_corrections(bronze.where(bronze["_ingested_at"] < march(8)))) == []

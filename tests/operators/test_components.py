@@ -5,7 +5,9 @@ from tillhouse.operators.components import connected_components
 
 
 def components_of(spark, nodes, edges):
-    found = connected_components(frame(spark, "node int", zip(nodes)), frame(spark, "a int, b int", edges))
+    found = connected_components(
+        frame(spark, "node int", zip(nodes)), frame(spark, "a int, b int", edges)
+    )
     return values(found)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, values
-from tillhouse.operators.itemsets import frequent_sets
+from tillhouse.operators.itemsets import frequent_sets, gather
 
 
 @pytest.mark.parametrize(("block_size", "max_size"), [(64, None), (3, 3)])
@@ -16,7 +16,8 @@ def test_sets_agree_with_counting_every_subset(spark, block_size, max_size):
     baskets += [list("abcdefghij"), ["", "a", "rare"]]
     items = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
-    found = frequent_sets(frame(spark, "basket int, item string", items), 3, max_size, block_size)
+    gathered = gather(frame(spark, "basket int, item string", items + items[::4]), block_size)
+    found = frequent_sets(gathered, 3, max_size)
 
     counts = Counter(
         subset
@@ -25,6 +26,8 @@ def test_sets_agree_with_counting_every_subset(spark, block_size, max_size):
         for subset in itertools.combinations(sorted(basket), size)
     )
     assert values(found) == sorted((list(subset), n) for subset, n in counts.items() if n >= 3)
+    assert gathered.count() == len(baskets)
+    assert dict(values(gathered.item_counts())) == Counter(item for _, item in items)
 
 
 def test_a_basket_holding_the_whole_catalogue_is_counted_without_pairing_it(spark):
@@ -32,6 +35,6 @@ def test_a_basket_holding_the_whole_catalogue_is_counted_without_pairing_it(spar
     everything = catalogue.select(F.lit(-1).alias("basket"), "item")
     couples = catalogue.select(F.floor(F.col("item") / 2).alias("basket"), "item")
 
-    found = frequent_sets(everything.union(couples), min_baskets=2, max_size=2)
+    found = frequent_sets(gather(everything.union(couples)), min_baskets=2, max_size=2)
 
     assert values(found) == [([item, item + 1], 2) for item in range(0, 60_000, 2)]

@@ -1,6 +1,13 @@
 from pyspark.sql import functions as F
 
-from tests.support import SMALL_CLUSTER, configured, executed_plan, frame, largest_task_share, values
+from tests.support import (
+    SMALL_CLUSTER,
+    configured,
+    executed_plan,
+    frame,
+    largest_task_share,
+    values,
+)
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 

@@ -2,7 +2,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import SMALL_CLUSTER, assert_same_rows, configured, executed_plan, frame, largest_task_share, values
+from tests.support import (
+    SMALL_CLUSTER,
+    assert_same_rows,
+    configured,
+    executed_plan,
+    frame,
+    largest_task_share,
+    values,
+)
 from tillhouse.operators.latest import latest, latest_with_ties
 
 VERSIONS = st.lists(

@@ -53,7 +53,15 @@ def test_repeated_source_keys_are_listed_with_their_consequence(spark):
     source = frame(
         spark,
         "seq int, key string, amount int",
-        [(1, "a", 1), (2, "a", 2), (3, "b", 1), (4, "b", 1), (5, "c", 1), (6, None, 1), (7, None, 1)],
+        [
+            (1, "a", 1),
+            (2, "a", 2),
+            (3, "b", 1),
+            (4, "b", 1),
+            (5, "c", 1),
+            (6, None, 1),
+            (7, None, 1),
+        ],
     )
 
     assert values(ambiguous_keys(target, source, ["key"])) == [("a",)]

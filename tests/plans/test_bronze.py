@@ -25,7 +25,9 @@ def test_rows_are_stamped_with_their_file_and_the_utc_day_of_the_run(any_lake, t
 
     stored = any_lake.bronze.read()
     assert stored.schema.toNullable() == schemas.BRONZE
-    assert values(stored.drop("row_id")) == [(*SALE.values(), run_at, "north.csv", date(2024, 3, 4))]
+    assert values(stored.drop("row_id")) == [
+        (*SALE.values(), run_at, "north.csv", date(2024, 3, 4))
+    ]
 
 
 def test_each_run_appends_but_a_repeated_one_does_not(any_lake, tmp_path):

@@ -64,7 +64,9 @@ def test_a_run_carries_files_and_posted_corrections_to_all_marts(run, any_lake):
 def test_the_next_run_applies_corrections_and_new_costs(spark, run, tmp_path):
     run.execute()
     write_product_file(products_of(spark, {"cost_price": 9.0}), str(tmp_path / "dearer"))
-    drop = write_till_file(tmp_path / "next", "west.csv", csv_line(transaction_id="T2", region="West"))
+    drop = write_till_file(
+        tmp_path / "next", "west.csv", csv_line(transaction_id="T2", region="West")
+    )
 
     DailyRun(run.lake, str(tmp_path / "dearer"), drop, march(6)).execute()
 

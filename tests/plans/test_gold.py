@@ -31,7 +31,9 @@ def replace_from_silver(lake, mart):
 def test_what_each_way_of_keeping_a_mart_leaves_behind(spark, lake, maintain, left_behind):
     loads = [
         bronze_of(spark, version("VOIDED", event_date=str(FRIDAY)), version("MOVED")),
-        bronze_of(spark, version("VOIDED", 6, total_amount=0.0), version("MOVED", 6, region="West")),
+        bronze_of(
+            spark, version("VOIDED", 6, total_amount=0.0), version("MOVED", 6, region="West")
+        ),
     ]
     for load in loads:
         merge_into_silver(lake, load, march(6))
@@ -55,7 +57,9 @@ def test_a_refresh_catches_up_on_the_changed_days_only(spark, lake):
 
 def test_a_backfill_stays_within_its_period(spark, lake):
     def sales(region):
-        return sales_of(spark, [{"event_date": str(day), "region": region} for day in (FRIDAY, MONDAY, None)])
+        return sales_of(
+            spark, [{"event_date": str(day), "region": region} for day in (FRIDAY, MONDAY, None)]
+        )
 
     gold.replace_mart_dates(lake, REGION_SALES, sales("North"))
 
@@ -78,7 +82,9 @@ def test_merges_set_groups_with_a_null_key_aside_without_piling_them_up(spark, l
 def test_a_replayed_load_grows_bronze_and_nothing_else(spark, any_lake):
     def load(run, day, takings):
         sales = (
-            version(f"{day}/{amount}", run, event_date=day, region=region, total_amount=float(amount))
+            version(
+                f"{day}/{amount}", run, event_date=day, region=region, total_amount=float(amount)
+            )
             for region, amounts in takings.items()
             for amount in amounts
         )

@@ -25,7 +25,10 @@ def test_the_later_run_wins_and_within_it_the_later_row(spark):
         version(None),
     )
 
-    assert values(current_rows(bronze), "transaction_id", "total_amount") == [("T1", 300.0), ("t1", 20.0)]
+    assert values(current_rows(bronze), "transaction_id", "total_amount") == [
+        ("T1", 300.0),
+        ("t1", 20.0),
+    ]
 
 
 def test_a_voided_sale_does_not_fall_back_to_its_valid_version(spark):
@@ -36,13 +39,17 @@ def test_a_voided_sale_does_not_fall_back_to_its_valid_version(spark):
 
 def test_a_later_run_inserts_replaces_and_moves_transactions(spark, any_lake):
     first = bronze_of(spark, version("KEPT"), version("MOVED", event_date="2024-03-01"))
-    second = bronze_of(spark, version("MOVED", 6, event_date="soon"), version("NEW", 6, customer_id=""))
+    second = bronze_of(
+        spark, version("MOVED", 6, event_date="soon"), version("NEW", 6, customer_id="")
+    )
 
     merge_into_silver(any_lake, first, march(5))
     report = merge_into_silver(any_lake, second, march(6))
 
     assert report == MergeReport(rows_read=2, rows_rejected=0, rows_merged=2)
-    assert values(any_lake.silver.read(), "transaction_id", "event_date", "_is_valid", "_updated_at") == [
+    assert values(
+        any_lake.silver.read(), "transaction_id", "event_date", "_is_valid", "_updated_at"
+    ) == [
         ("KEPT", date(2024, 3, 4), True, march(5)),
         ("MOVED", None, True, march(6)),
         ("NEW", date(2024, 3, 4), False, march(6)),
@@ -84,7 +91,9 @@ def test_enrichment_keeps_every_transaction_exactly_once(spark, lake, broadcast_
     sales += [version("UNKNOWN", product_id="P999"), version("NONE", product_id=None)]
     merge_into_silver(lake, bronze_of(spark, *sales), march(5))
     relaunch = {"launch_date": date(2022, 1, 1), "cost_price": 3.0}
-    products = products_of(spark, {}, relaunch, relaunch, {"launch_date": None}, {"product_id": None})
+    products = products_of(
+        spark, {}, relaunch, relaunch, {"launch_date": None}, {"product_id": None}
+    )
     load_products(lake.products, products, march(5))
 
     assert rebuild_enriched(lake, broadcast_bytes) == 4

@@ -52,4 +52,7 @@ def test_a_namespace_lists_its_own_tables_only(spark, lake, rows):
     Lakehouse.scratch(spark, named=True).table("elsewhere").append(rows)
     rows.createOrReplaceTempView("a_view")
 
-    assert values(describe_namespace(spark, lake.namespace)) == [("by_day", "day", 2), ("flat", None, 0)]
+    assert values(describe_namespace(spark, lake.namespace)) == [
+        ("by_day", "day", 2),
+        ("flat", None, 0),
+    ]

@@ -26,7 +26,9 @@ def test_each_till_file_is_taken_in_once(lake, work_off, tmp_path):
 def test_a_running_stream_picks_up_files_as_they_appear(lake, tmp_path):
     drop = write_till_file(tmp_path / "drop", "first.csv", csv_line())
     write_till_file(tmp_path, "second.csv", csv_line())
-    stream = pick_up_till_files(lake, drop, Runner(str(tmp_path / "checkpoint"), "100 milliseconds"))
+    stream = pick_up_till_files(
+        lake, drop, Runner(str(tmp_path / "checkpoint"), "100 milliseconds")
+    )
     try:
         stream.processAllAvailable()
         (tmp_path / "second.csv").rename(tmp_path / "drop" / "second.csv")
@@ -44,4 +46,7 @@ def test_each_staged_row_is_taken_in_once_even_if_staging_is_compacted(spark, la
     assert compact(lake.staging) == 2
     work_off(partial(pick_up_staging, lake))
 
-    assert values(lake.bronze.read(), "stage_id", "_source_file") == [(1, "staging"), (2, "staging")]
+    assert values(lake.bronze.read(), "stage_id", "_source_file") == [
+        (1, "staging"),
+        (2, "staging"),
+    ]

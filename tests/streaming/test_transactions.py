@@ -23,7 +23,10 @@ def test_corrections_leave_no_trace_of_what_they_replace(lake, work_off, land, b
     for batch in batches:
         work_off(partial(maintain_silver, lake, land(batch), marts=[REGION_SALES]), crash=True)
 
-    assert values(lake.silver.read(), "transaction_id", "_is_valid") == [("MOVED", True), ("VOIDED", False)]
+    assert values(lake.silver.read(), "transaction_id", "_is_valid") == [
+        ("MOVED", True),
+        ("VOIDED", False),
+    ]
     assert values(REGION_SALES.table(lake).read()) == [(MONDAY, "West", 20.0, 1, 2, 0.0)]
     assert lake.silver_rejects.read().count() == 1
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.plans.silver import current_sales
 from tillhouse.session import build_session
-from tillhouse.statements import statement_for
+from tillhouse.statements import statement_for, with_shared_relations
 
 SALE = {
     "transaction_id": "T1",
@@ -184,6 +184,16 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def sql_values(folder: str, statement: str) -> list[tuple]:
+    """The rows that DuckDB finds in an extract, for a statement over the shared relations."""
+    return _sorted_tuples(run_sql(folder, with_shared_relations(statement)))
+
+
+def assert_close(estimate: int, exact: int) -> None:
+    """An estimated count may be off by 5 percent or by 2."""
+    assert abs(estimate - exact) <= max(2, 0.05 * exact), f"{estimate} is far from {exact}"
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):

@@ -5,69 +5,64 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import all_present
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.itemsets import frequent_sets
+from tillhouse.operators.itemsets import Baskets, frequent_sets, gather
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
-BASKET = ("customer_id", "store_id", "event_date")
+BASKET = ("event_date", "customer_id", "store_id")
 
 
-def basket_items(sales: DataFrame) -> DataFrame:
-    """One stored row for each ``basket`` and the product, as ``item``, in it."""
-    complete = sales.where(all_present([*BASKET, "product_id"])).select(*BASKET, "product_id")
-    basket, item = F.struct(*BASKET).alias("basket"), F.col("product_id").alias("item")
-    return materialize(complete.distinct().select(basket, item))
+def baskets_of(sales: DataFrame) -> Baskets:
+    """The baskets that the sales make up, with product ids as their items."""
+    complete = sales.where(all_present([*BASKET, "product_id"]))
+    return gather(complete.select(F.struct(*BASKET), "product_id").toDF("basket", "item"))
 
 
-def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
+def product_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share enough baskets, with confidence both ways and lift."""
     shared = F.col("baskets")
     confidence_ab = shared / F.col("baskets_a")
-    return _shared_baskets(items, min_baskets).select(
+    return _shared_baskets(baskets, baskets.item_counts(), min_baskets).select(
         "product_a",
         "product_b",
         shared,
         confidence_ab.alias("confidence_ab"),
         (shared / F.col("baskets_b")).alias("confidence_ba"),
-        (confidence_ab * _basket_count(items).scalar() / F.col("baskets_b")).alias("lift"),
+        (confidence_ab * baskets.count() / F.col("baskets_b")).alias("lift"),
     )
 
 
-def product_sets(items: DataFrame, min_baskets: int = 10) -> DataFrame:
+def product_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     """All sets of products, of any size, that enough baskets hold in full."""
-    return frequent_sets(items, min_baskets).select(
+    return frequent_sets(baskets, min_baskets).select(
         F.array_join("items", "|").alias("product_ids"),
         F.size("items").alias("set_size"),
         "baskets",
-        (F.col("baskets") / _basket_count(items).scalar()).alias("support"),
+        (F.col("baskets") / baskets.count()).alias("support"),
     )
 
 
-def affinity_groups(items: DataFrame, min_baskets: int = 3, one_in: int = 10) -> DataFrame:
+def affinity_groups(baskets: Baskets, min_baskets: int = 3, one_in: int = 10) -> DataFrame:
     """Groups of products connected by chains of links; an unlinked product is a group of one.
 
     Two products are linked if they share enough baskets, and at least one in ``one_in`` of the
     baskets of each. The second condition keeps a best seller from linking everything.
     """
+    products = materialize(baskets.item_counts())
     strong = F.col("baskets") * one_in >= F.greatest("baskets_a", "baskets_b")
-    links = _shared_baskets(items, min_baskets).where(strong)
+    links = _shared_baskets(baskets, products, min_baskets).where(strong)
     groups = connected_components(
-        items.select(F.col("item").alias("node")).distinct(),
+        products.select(F.col("item").alias("node")),
         links.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")),
     )
     return groups.select("node", "component", "size").toDF("product_id", "group_id", "group_size")
 
 
-def _shared_baskets(items: DataFrame, min_baskets: int) -> DataFrame:
-    pairs = frequent_sets(items, min_baskets, max_size=2).select(
+def _shared_baskets(baskets: Baskets, item_counts: DataFrame, min_baskets: int) -> DataFrame:
+    pairs = frequent_sets(baskets, min_baskets, max_size=2).select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "baskets"
     )
-    holding = items.groupBy("item").count()
     for side in "ab":
         product = f"product_{side}"
-        pairs = lookup(pairs, holding.toDF(product, f"baskets_{side}"), [product])
+        pairs = lookup(pairs, item_counts.toDF(product, f"baskets_{side}"), [product])
     return pairs
-
-
-def _basket_count(items: DataFrame) -> DataFrame:
-    return items.select("basket.*").distinct().select(F.count("*"))

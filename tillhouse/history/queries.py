@@ -35,6 +35,17 @@ def affected_dates_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.affected_dates(Extract(spark, folder).bronze())
 
 
+def reverted_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrections that were lost because an older version was loaded again."""
+    return transactions.undone_corrections(Extract(spark, folder).bronze())
+
+
+def staged_revenue_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of what the staged posts will do to the region mart."""
+    extract = Extract(spark, folder)
+    return restatements.pending_changes(extract.bronze(), extract.staged())
+
+
 def gold_restatements(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The region figures reported at the cutoff that late rows and corrections have changed."""
     return restatements.restated_figures(*_sales_then_and_now(spark, folder, cutoff), cutoff.date())

@@ -6,16 +6,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.latest import latest
+from tillhouse.plans.silver import KEY, current_sales, typed, valid
 
 
 def restated_figures(old_sales: DataFrame, new_sales: DataFrame, before: date) -> DataFrame:
     """The days before a date, and their regions, whose number of sales or revenue has changed."""
     reported = F.col("event_date") < before
-    figures = _old_and_new(old_sales.where(reported), new_sales.where(reported))
-    in_cents = figures.withColumns({c: F.round(c, 2) for c in ("old_revenue", "new_revenue")})
-    return in_cents.where(
-        (F.col("old_transactions") != F.col("new_transactions"))
-        | (F.col("old_revenue") != F.col("new_revenue"))
+    return _differences(old_sales.where(reported), new_sales.where(reported))
+
+
+def pending_changes(bronze: DataFrame, staged: DataFrame) -> DataFrame:
+    """By how much each day's and region's figures will move when staging is taken in.
+
+    Only the staged transactions are looked up in bronze, so this is far cheaper than the run.
+    """
+    arriving = latest(staged, KEY, ["stage_id"])
+    replaced = current_sales(lookup(bronze, arriving.select(*KEY), KEY, "left_semi"))
+    return _differences(replaced, valid(typed(arriving))).select(
+        "event_date",
+        "region",
+        (F.col("new_transactions") - F.col("old_transactions")).alias("transactions_change"),
+        (F.col("new_revenue") - F.col("old_revenue")).alias("revenue_change"),
     )
 
 
@@ -32,6 +45,15 @@ def stale_groups(old_sales: DataFrame, new_sales: DataFrame) -> DataFrame:
     )
 
 
+def _differences(old_sales: DataFrame, new_sales: DataFrame) -> DataFrame:
+    figures = _old_and_new(old_sales, new_sales)
+    in_cents = figures.withColumns({c: F.round(c, 2) for c in ("old_revenue", "new_revenue")})
+    return in_cents.where(
+        (F.col("old_transactions") != F.col("new_transactions"))
+        | (F.col("old_revenue") != F.col("new_revenue"))
+    )
+
+
 def _old_and_new(old_sales: DataFrame, new_sales: DataFrame) -> DataFrame:
     """Both sets of figures from one aggregation, in which null keys match each other."""
 

@@ -74,6 +74,31 @@ def affected_dates(bronze: DataFrame) -> DataFrame:
     )
 
 
+def undone_corrections(bronze: DataFrame) -> DataFrame:
+    """The transactions that are back at values which a correction had already replaced.
+
+    The newest run wins, so a file that is loaded again silently undoes what was corrected since.
+    Such a transaction's most recently introduced values are not its most recently seen ones.
+    """
+    versions = bronze.select(
+        *KEY, *VERSION_ORDER, "total_amount", fingerprint(SOURCE_FIELDS).alias("fields")
+    )
+    return (
+        run_versions(versions)
+        .groupBy(*KEY, "fields", "total_amount")
+        .agg(F.min("_ingested_at").alias("first_seen"), F.max("_ingested_at").alias("last_seen"))
+        .groupBy(*KEY)
+        .agg(
+            F.max("first_seen").alias("corrected_at"),
+            F.max_by("total_amount", "first_seen").alias("corrected_amount"),
+            F.max("last_seen").alias("reloaded_at"),
+            F.max_by("total_amount", "last_seen").alias("current_amount"),
+            F.max_by("first_seen", "last_seen").alias("first_loaded_at"),
+        )
+        .where(F.col("first_loaded_at") < F.col("corrected_at"))
+    )
+
+
 def extend_history(history: Table, bronze: DataFrame) -> int:
     """Add a load to the type 2 history: close superseded rows and add the changed versions.
 

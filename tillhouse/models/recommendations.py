@@ -22,8 +22,8 @@ def recommend(sales: DataFrame, picks: int = 5, prior_purchases: float = 5.0) ->
     """
     bought = materialize(
         sales.where(F.col("product_id").isNotNull())
-        .groupBy("customer_id", "product_id")
-        .agg(F.coalesce(F.min("category"), F.lit("")).alias("category"))
+        .select("customer_id", "product_id", F.coalesce("category", F.lit("")).alias("category"))
+        .distinct()
     )
     products = materialize(_rankings(bought))
     owned = bought.drop("category")
@@ -35,21 +35,27 @@ def recommend(sales: DataFrame, picks: int = 5, prior_purchases: float = 5.0) ->
         .agg(F.count("*").alias("in_category"))
         .withColumn("purchases", purchases)
     )
+    liking = F.col("in_category") + prior_purchases * F.col("mix")
+    score = F.col("share") * liking / (F.col("purchases") + prior_purchases)
 
     def leading(customers: DataFrame, already_owned: str, *ranking: str) -> DataFrame:
         places = F.explode(F.sequence(F.lit(1), F.col(already_owned) + picks))
         ranked = lookup(customers.withColumn(ranking[-1], places), products, ranking)
-        return ranked.select("customer_id", "purchases", "product_id", "category", "mix", "share")
-
-    overall = leading(tastes.select("customer_id", "purchases").distinct(), "purchases", "place")
-    to_taste = leading(tastes, "in_category", "category", "place_in_category")
-    candidates = overall.union(to_taste).distinct().join(owned, owned.columns, "left_anti")
+        return ranked.select("customer_id", "product_id", score.alias("score"))
 
-    liking = F.zeroifnull("in_category") + prior_purchases * F.col("mix")
-    score = F.col("share") * liking / (F.col("purchases") + prior_purchases)
-    scored = lookup(candidates, tastes.drop("purchases"), ["customer_id", "category"], "left")
-    scored = scored.select("customer_id", "product_id", score.alias("score"))
-    best = top_rows(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], picks, "pick_rank")
+    # The overall ranking is scored as if from untried categories. Where that is too low, the
+    # product either gets its full score from its category's ranking or is beaten there anyway.
+    strangers = tastes.select("customer_id", "purchases", F.lit(0).alias("in_category")).distinct()
+    unbought = (
+        leading(strangers, "purchases", "place")
+        .union(leading(tastes, "in_category", "category", "place_in_category"))
+        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+        .where(F.col("owned").isNull())
+    )
+    best_first = [F.desc("score"), F.asc("product_id")]
+    best = top_rows(unbought, ["customer_id"], best_first, picks, "pick_rank")
     return best.select("customer_id", "pick_rank", "product_id", "score")
 
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import customer_activity
 from tillhouse.periods import Period
-from tillhouse.session import materialize
+from tillhouse.session import materialize, side_by_side
 
 CELL_WIDTH = 0.1
 """In standard deviations. Customers this close together count as one weighted point in training."""
@@ -25,9 +25,10 @@ def segment_customers(
     """
     customers = materialize(customer_activity(sales, period))
     point = _standardised(customers, [F.col("recency_days"), F.log("frequency"), F.log("spend")])
+    centres = _centres(customers, point, segments, seeds)
     distances = [
         sum((value - coordinate) ** 2 for value, coordinate in zip(point, centre))
-        for centre in _centres(customers, point, segments, seeds)
+        for centre in sorted(centres, key=lambda centre: centre[::-1])
     ]
     distances = F.array(*distances).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
@@ -51,10 +52,13 @@ def _centres(
     cells = materialize(
         rows.groupBy(cell).agg(mean.alias("mean"), F.count("*").alias("weight")).orderBy("cell")
     )
-    if cells.isEmpty():
-        return []
+    if cells.count() <= count:
+        return [cell["mean"] for cell in cells.collect()]
     points = cells.select(array_to_vector("mean").alias("features"), "weight")
-    kmeans = KMeans(k=count, weightCol="weight", maxIter=100, tol=0.005)
-    fits = [kmeans.setSeed(seed).fit(points) for seed in seeds]
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, weightCol="weight", maxIter=100, tol=0.005, seed=seed).fit(points)
+
+    fits = side_by_side(rows.sparkSession, fit, seeds)
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -5,97 +5,106 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.latest import latest
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import materialize
 
-ASPECTS = ("quantity", "price", "discount", "payment", "margin")
+PEERS = {
+    "quantity": "category",
+    "price": "category",
+    "discount": "category",
+    "payment": "store_id",
+    "margin": "category",
+}
+"""Among which sales each aspect is judged. By store, the web shop's transfers are ordinary."""
 
-MIN_PRICE_OBSERVATIONS = 3
+MIN_PRICE_OBSERVATIONS = 2
+
+_REPORTED = ("transaction_id", "event_date", "store_id", "product_id", "total_amount")
+_EVIDENCE = ("category", "quantity", "unit_price", "discount_pct", "payment_method", "cost_price")
 
 
 def suspicion_scores(enriched_sales: DataFrame) -> DataFrame:
     """Every sale with its surprise in each aspect, their sum as ``score``, and its rank.
 
     What is normal is learned as one histogram for each aspect and peer group (Goldstein and
-    Dengel, KI 2012). Payment is compared within the store, so that the web shop's transfers are
-    ordinary, and the rest within the category. Surprise is in bits, relative to the peers' most
-    common value: 10 means about a thousand times rarer. A missing value is no surprise.
+    Dengel, KI 2012). Surprise is in bits, relative to the peers' most common value: 10 means about
+    a thousand times rarer. A missing value is no surprise. Equal scores share a rank.
     """
-    sales = materialize(
-        enriched_sales.select(
-            "transaction_id",
-            "event_date",
-            "store_id",
-            "product_id",
-            "category",
-            "quantity",
-            "unit_price",
-            "discount_pct",
-            "total_amount",
-            "payment_method",
-            "cost_price",
-        )
-    )
-    usual_prices = (
-        sales.where((F.col("unit_price") > 0) & is_finite(F.col("unit_price")))
-        .groupBy("product_id")
-        .agg(F.percentile_approx("unit_price", 0.5, 1000).alias("usual_price"), F.count("*").alias("n"))
-        .where(F.col("n") >= MIN_PRICE_OBSERVATIONS)
-        .drop("n")
-    )
-    scored = lookup(sales, usual_prices, ["product_id"], "left").withColumns(_bins())
+    sales = materialize(enriched_sales.select(*_REPORTED, *_EVIDENCE))
+    priced = lookup(sales, materialize(_usual_prices(sales)), ["product_id"], "left")
+    scored = priced.withColumns(_bins())
     surprises = materialize(_surprises(scored))
-
-    for aspect in ASPECTS:
-        learned = surprises.where(F.col("aspect") == aspect).select(
-            F.col("bin").alias(f"{aspect}_bin"), F.col("bits").alias(f"{aspect}_surprise")
-        )
+    for aspect in PEERS:
+        learned = surprises.toDF(f"{aspect}_bin", f"{aspect}_surprise")
         scored = lookup(scored, learned, [f"{aspect}_bin"], "left")
 
-    bits = {aspect: F.zeroifnull(f"{aspect}_surprise") for aspect in ASPECTS}
-    worst = F.greatest(*(F.struct(b.alias("bits"), F.lit(a).alias("aspect")) for a, b in bits.items()))
+    bits = {aspect: F.zeroifnull(f"{aspect}_surprise") for aspect in PEERS}
+    worst = F.greatest(*bits.values())
+    reasons = (F.when((value == worst) & (value > 0), aspect) for aspect, value in bits.items())
     report = scored.select(
-        "transaction_id",
-        "event_date",
-        "store_id",
-        "product_id",
-        "total_amount",
+        *_REPORTED,
         *(value.alias(f"{aspect}_surprise") for aspect, value in bits.items()),
         sum(bits.values()).alias("score"),
-        F.when(worst["bits"] > 0, worst["aspect"]).alias("main_reason"),
+        F.coalesce(*reasons).alias("main_reason"),
     )
-    ranked = running_totals(report, [F.desc("score"), "transaction_id"], sales=F.lit(1))
-    return ranked.select(*report.columns, F.col("running_sales").alias("suspicion_rank"))
+    return lookup(report, _ranks(report), ["score"])
+
+
+def _usual_prices(sales: DataFrame) -> DataFrame:
+    """The price at which each product was sold most often."""
+    counts = (
+        sales.where((F.col("unit_price") > 0) & is_finite(F.col("unit_price")))
+        .groupBy("product_id", F.col("unit_price").alias("usual_price"))
+        .count()
+        .where(F.col("count") >= MIN_PRICE_OBSERVATIONS)
+    )
+    return latest(counts, ["product_id"], ["count", "usual_price"]).drop("count")
 
 
 def _bins() -> dict[str, Column]:
-    """For each aspect, the sale's peer group and the bin that its value falls in."""
+    """For each aspect, one number that stands for the sale's peer group and its value's bin."""
 
     def log_scale(ratio: Column, bins_per_doubling: int) -> Column:
-        step = F.round(F.log2(ratio) * bins_per_doubling).try_cast("int").cast("string")
-        return F.when(ratio <= 0, "not positive").otherwise(step)
-
-    def among(peers: str, value: Column) -> Column:
-        return F.struct(F.col(peers).alias("peers"), value.cast("string").alias("value"))
+        step = F.floor(F.log2(ratio) * bins_per_doubling + 0.5)
+        return F.when(ratio <= 0, float("-inf")).otherwise(step)
 
     cost = F.col("cost_price") * F.col("quantity")
+    values = {
+        "quantity": log_scale(F.col("quantity"), 2),
+        "price": log_scale(F.try_divide("unit_price", "usual_price"), 2),
+        "discount": F.floor(F.col("discount_pct") / 10),
+        "payment": F.lower(F.trim("payment_method")),
+        "margin": log_scale(F.try_divide("total_amount", F.when(cost > 0, cost)), 1),
+    }
     return {
-        "quantity_bin": among("category", log_scale(F.col("quantity"), 2)),
-        "price_bin": among("category", log_scale(F.try_divide("unit_price", "usual_price"), 2)),
-        "discount_bin": among("category", F.floor(F.col("discount_pct") / 10)),
-        "payment_bin": among("store_id", F.lower(F.trim("payment_method"))),
-        "margin_bin": among("category", log_scale(F.when(cost > 0, F.col("total_amount") / cost), 1)),
+        f"{aspect}_bin": F.when(value.isNotNull(), F.xxhash64(F.lit(aspect), PEERS[aspect], value))
+        for aspect, value in values.items()
     }
 
 
 def _surprises(binned: DataFrame) -> DataFrame:
-    """All histograms from one pass, as ``bits`` for each ``aspect`` and ``bin``."""
-    most_common = F.max("count").over(Window.partitionBy("aspect", "bin.peers"))
+    """All histograms from one pass, as ``bits`` for each ``bin``."""
+    entries = (
+        F.struct(
+            F.xxhash64(F.lit(aspect), peers).alias("peers"), F.col(f"{aspect}_bin").alias("bin")
+        )
+        for aspect, peers in PEERS.items()
+    )
+    most_common = F.max("count").over(Window.partitionBy("peers"))
     return (
-        binned.select(*(F.col(f"{aspect}_bin").alias(aspect) for aspect in ASPECTS))
-        .unpivot([], list(ASPECTS), "aspect", "bin")
-        .where(F.col("bin.value").isNotNull())
-        .groupBy("aspect", "bin")
+        binned.select(F.inline(F.array(*entries)))
+        .where(F.col("bin").isNotNull())
+        .groupBy("peers", "bin")
         .count()
-        .select("aspect", "bin", F.log2(most_common / F.col("count")).alias("bits"))
+        .select("bin", F.log2(most_common / F.col("count")).alias("bits"))
+    )
+
+
+def _ranks(scored: DataFrame) -> DataFrame:
+    """The rank of each score. Only the distinct scores are sorted, never the sales."""
+    scores = running_totals(
+        scored.groupBy("score").count(), [F.desc("score")], sales=F.col("count")
     )
+    rank = F.col("running_sales") - F.col("count") + 1
+    return materialize(scores.select("score", rank.alias("suspicion_rank")))

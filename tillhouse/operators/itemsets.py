@@ -1,22 +1,22 @@
 """Exact counts of items that occur together in baskets of any size.
 
-Inputs have one row for each ``basket`` and ``item``, without repeats.
+Pairing everything in a basket would make one huge basket quadratic. So only a basket that fits in
+one block is ever held in one row. Two things tame the others, and neither changes a count:
 
-Pairing everything in a basket would make one huge basket quadratic. Three things prevent that,
-and none of them changes a count:
-
-* An item that is itself too rare cannot be in a frequent set, and is dropped first.
 * A pair that shares ``n`` baskets shares one that is not among the ``n - 1`` largest of either
   item. So items are not paired in their largest baskets; those are only probed for the pairs that
   turned up elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
 * What is left of a large basket is cut into blocks, and pairs of blocks go to different tasks.
 """
 
+import itertools
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
@@ -29,87 +29,95 @@ _GROUP = ("prefix", "basket")
 _PAIR = ("prefix", "item", "partner")
 
 
-def frequent_sets(
-    items: DataFrame, min_baskets: int, max_size: int | None = None, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+@dataclass(frozen=True)
+class Baskets:
+    """Stored baskets: the ``small`` ones as arrays, the ``large`` ones as a row for each item."""
+
+    small: DataFrame
+    large: DataFrame | None
+    block_size: int
+
+    def count(self) -> int:
+        large = 0 if self.large is None else self.large.select("basket").distinct().count()
+        return self.small.count() + large
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the ``count`` of baskets that hold it."""
+        items = self.small.select(F.explode("items").alias("item"))
+        if self.large is not None:
+            items = items.union(self.large.select("item"))
+        return items.groupBy("item").count()
+
+
+def gather(rows: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
+    """Baskets from rows of ``basket`` and ``item``, in which repeats count once."""
+    no_prefix = F.array().cast(ArrayType(rows.schema["item"].dataType))
+    return _gather(materialize(rows).withColumn("prefix", no_prefix), block_size)
+
+
+def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int | None = None) -> DataFrame:
     """All sets of two or more items held by at least ``min_baskets``: ``items`` and ``baskets``.
 
     Sets grow by one item per pass, and only inside the baskets that hold them (Eclat; Zaki,
     TKDE 2000). ``items`` is in ascending order.
     """
     members = F.concat("prefix", F.array("item", "partner")).alias("items")
-    passes = _grow(items, min_baskets, max_size, block_size)
+    passes = _grow(baskets, min_baskets, max_size)
     return reduce(DataFrame.union, (found.select(members, "baskets") for found in passes))
 
 
-def _grow(
-    items: DataFrame, min_baskets: int, max_size: int | None, block_size: int
-) -> Iterator[DataFrame]:
-    def frequent(rows: DataFrame, *keys: str) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.count("*").alias("baskets"))
-        return counted.where(F.col("baskets") >= min_baskets)
-
-    no_prefix = F.array().cast(f"array<{items.schema['item'].dataType.simpleString()}>")
-    common = lookup(items, frequent(items, "item"), ["item"], "left_semi")
-    members = common.select(no_prefix.alias("prefix"), "basket", "item")
-    size, large = 2, _large_groups(members, block_size)
-    while True:
-        pairs = _candidate_pairs(members, large, min_baskets, block_size)
-        if size == max_size:
-            yield frequent(pairs, *_PAIR)
-            return
-        found = materialize(frequent(pairs, *_PAIR))
+def _gather(members: DataFrame, block_size: int, all_small: bool = False) -> Baskets:
+    large = None
+    if not all_small:
+        sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("size"))
+        oversized = materialize(sizes.where(F.col("size") > block_size))
+        if not oversized.isEmpty():
+            large = materialize(lookup(members, oversized, _GROUP).distinct())
+            members = lookup(members, oversized, _GROUP, "left_anti")
+    small = members.groupBy(*_GROUP).agg(F.collect_set("item").alias("items"))
+    return Baskets(materialize(small), large, block_size)
+
+
+def _grow(baskets: Baskets, min_baskets: int, max_size: int | None) -> Iterator[DataFrame]:
+    for size in itertools.count(2):
+        pairs = _candidate_pairs(baskets, min_baskets)
+        counted = pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+        found = materialize(counted.where(F.col("baskets") >= min_baskets))
         yield found
-        if found.isEmpty():
+        if size == max_size or found.isEmpty():
             return
-        members = materialize(
-            lookup(pairs, found, _PAIR, "left_semi").select(
-                F.array_append("prefix", F.col("item")).alias("prefix"),
-                "basket",
-                F.col("partner").alias("item"),
-            )
+        members = lookup(pairs, found, _PAIR, "left_semi").select(
+            F.array_append("prefix", F.col("item")).alias("prefix"),
+            "basket",
+            F.col("partner").alias("item"),
         )
         # Groups only shrink from pass to pass.
-        size, large = size + 1, None if large is None else _large_groups(members, block_size)
-
+        baskets = _gather(members, baskets.block_size, all_small=baskets.large is None)
 
-def _large_groups(members: DataFrame, block_size: int) -> DataFrame | None:
-    sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > block_size)
-    return None if large.isEmpty() else materialize(large)
 
-
-def _candidate_pairs(
-    members: DataFrame, large: DataFrame | None, min_baskets: int, block_size: int
-) -> DataFrame:
+def _candidate_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every occurrence of every pair that may be frequent, with ``item`` before ``partner``."""
-    if large is None:
-        return _pairs_in_small_groups(members)
-    crowded = materialize(lookup(members, large, _GROUP))
+    in_small = _pairs_across(baskets.small.where(F.size("items") > 1), "items", "items")
+    if baskets.large is None:
+        return in_small
     largest_first = [F.desc("size"), F.desc("basket")]
-    held_back = top_rows(crowded, ["prefix", "item"], largest_first, min_baskets - 1, "place")
+    held_back = top_rows(baskets.large, ["prefix", "item"], largest_first, min_baskets - 1, "place")
     held_back = held_back.select(*_GROUP, "item")
-    paired = lookup(crowded, held_back, [*_GROUP, "item"], "left_anti").drop("size")
+    paired = lookup(baskets.large, held_back, [*_GROUP, "item"], "left_anti").drop("size")
 
-    small = lookup(members, large, _GROUP, "left_anti")
-    seen = materialize(_pairs_in_small_groups(small).union(_pairs_by_blocks(paired, block_size)))
+    seen = materialize(in_small.union(_pairs_by_blocks(paired, baskets.block_size)))
     candidates = seen.select(*_PAIR).distinct()
 
     def as_partner(rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed("item", "partner")
 
     item_held = lookup(candidates, held_back, ["prefix", "item"])
-    item_held = lookup(item_held, as_partner(crowded), [*_GROUP, "partner"], "left_semi")
+    item_held = lookup(item_held, as_partner(baskets.large), [*_GROUP, "partner"], "left_semi")
     partner_held = lookup(candidates, as_partner(held_back), ["prefix", "partner"])
     partner_held = lookup(partner_held, paired, [*_GROUP, "item"], "left_semi")
     return seen.unionByName(item_held).unionByName(partner_held)
 
 
-def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
-    groups = members.groupBy(*_GROUP).agg(F.collect_list("item").alias("items"))
-    return _pairs_across(groups, "items", "items")
-
-
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     counts = members.groupBy(*_GROUP).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = (

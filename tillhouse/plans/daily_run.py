@@ -8,12 +8,11 @@ import json
 import logging
 import time
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import reduce
+from itertools import chain, takewhile
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, MARTS, REGION_SALES
 from tillhouse.plans.run_lock import exclusive_run
 from tillhouse.plans.silver import rebuild_enriched, update_silver
-from tillhouse.session import many_small_files
+from tillhouse.session import side_by_side
 from tillhouse.sources.extract import read_product_file
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import Table
@@ -70,23 +69,18 @@ class DailyRun:
     def execute(self, steps: Collection[str] = STEPS) -> list[StepReport]:
         """Run those of the steps that aren't finished yet, and report on all of them."""
         reports = []
-        spark = self.lake.spark
-        with exclusive_run(self.lake), many_small_files(spark), ThreadPoolExecutor() as pool:
+        with exclusive_run(self.lake):
             for stage in STAGES:
-                started = [
-                    pool.submit(inheritable_thread_target(spark)(self._run_step), step, stage)
-                    for step in stage
-                    if step in steps
-                ]
-                reports += [step.result() for step in started]
+                wanted = [step for step in stage if step in steps]
+                reports += side_by_side(self.lake.spark, self._run_step, wanted)
         return reports
 
-    def _run_step(self, step: str, stage: tuple[str, ...]) -> StepReport:
+    def _run_step(self, step: str) -> StepReport:
         run_id = f"{self.run_at.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"
         finished = Folder(self.lake.spark, f"{self.lake.root}/_runs/{run_id}")
         if finished.holds(f"{step}.json"):
             return StepReport(**json.loads(finished.read_text(f"{step}.json")))
-        for earlier in STEPS[: STEPS.index(stage[0])]:
+        for earlier in chain(*takewhile(lambda stage: step not in stage, STAGES)):
             if not finished.holds(f"{earlier}.json"):
                 raise StepOrderError(f"{step} cannot start before {earlier} has succeeded")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import SALES_MARTS, Mart
 from tillhouse.plans.silver import update_silver
 from tillhouse.schemas import BIGINT, DOUBLE, INT, struct_of
-from tillhouse.session import many_small_files, report_of
+from tillhouse.session import many_small_files, report_of, side_by_side
 
 _LOAD_REPORT = struct_of(
     load_no=INT, bronze_rows=BIGINT, silver_rows=BIGINT, mart_rows=BIGINT, mart_revenue=DOUBLE
@@ -24,8 +25,7 @@ def merge_load(lake: Lakehouse, load: DataFrame, run_at: datetime) -> None:
     with many_small_files(lake.spark):
         lake.bronze.append(load)
         update_silver(lake, run_at)
-        for mart in SALES_MARTS:
-            merge_mart(lake, mart)
+        side_by_side(lake.spark, partial(merge_mart, lake), SALES_MARTS)
 
 
 def apply_loads(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest
+from tillhouse.session import over_all_cores
 from tillhouse.sources.posts import accepted, fault_list, validate_posts
 from tillhouse.sources.tables import Table
 
@@ -20,7 +21,7 @@ def stage_posts(staging: Table, posts: DataFrame) -> int:
 
     A request is staged once, however often the log repeats it.
     """
-    rows = latest(accepted(validate_posts(posts)), ["request_id"], ["staged_at"])
+    rows = accepted(validate_posts(latest(posts, ["request_id"], ["received_at"])))
     try:
         return staging.append(rows)
     except Exception as error:
@@ -28,8 +29,8 @@ def stage_posts(staging: Table, posts: DataFrame) -> int:
 
 
 def post_faults(posts: DataFrame) -> DataFrame:
-    """Which field of which request broke which rule. Only the faults are shuffled."""
-    return fault_list(validate_posts(posts)).distinct()
+    """Which field of which request broke which rule. Repeats are dropped among the faults."""
+    return fault_list(validate_posts(over_all_cores(posts))).distinct()
 
 
 def submit(staging: Table, body: str, received_at: datetime) -> dict[str, str]:
@@ -39,7 +40,7 @@ def submit(staging: Table, body: str, received_at: datetime) -> dict[str, str]:
         F.lit(received_at).alias("received_at"),
         F.lit(body).alias("body"),
     )
-    faults = {fault.field_name: fault.reason for fault in post_faults(post).collect()}
+    faults = {name: reason for _, name, reason in fault_list(validate_posts(post)).collect()}
     if not faults:
         stage_posts(staging, post)
     return faults

@@ -48,6 +48,11 @@ def data_quality_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return sales.store_scorecard(transactions_in(spark, folder))
 
 
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The stray spellings of regions, categories and payment methods that split report lines."""
+    return sales.stray_spellings(sales_in(spark, folder))
+
+
 def amount_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The sales that reach the marts although their discount or total doesn't add up."""
     return sales.wrong_amounts(sales_in(spark, folder))

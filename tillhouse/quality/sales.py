@@ -1,18 +1,24 @@
 """Audits of current transactions: broken rules, wrong sums, double charges and odd days."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
 from tillhouse.functions.numbers import is_finite, sum_to_cents
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.latest import top_rows
 from tillhouse.periods import Period
+from tillhouse.session import materialize
 
 AMOUNT_TOLERANCE = 0.011
 """Forgives the cent that a till may gain or lose on a discount."""
 
 SAME_PURCHASE = ("customer_id", "store_id", "event_date", "product_id", "quantity", "total_amount")
 
+LABELS = ("region", "category", "payment_method")
+
 _MAD_TO_SIGMA = 1.4826
 
 
@@ -34,6 +40,25 @@ def store_scorecard(silver: DataFrame) -> DataFrame:
     )
 
 
+def stray_spellings(sales: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """The values that differ from a more usual one only in case, accents or outer spaces.
+
+    Reports compare text exactly, so each of these is a line of its own there.
+    """
+    spellings = materialize(
+        sales.unpivot("total_amount", list(labels), "field_name", "spelling")
+        .where(F.col("spelling").isNotNull())
+        .groupBy("field_name", "spelling")
+        .agg(F.count("*").alias("transactions"), F.sum("total_amount").alias("revenue"))
+    ).withColumn("label", F.collate(F.trim("spelling"), "UNICODE_CI_AI"))
+    same_label = ["field_name", "label"]
+    usual = top_rows(spellings, same_label, [F.desc("transactions"), F.asc("spelling")], 1, "place")
+    usual = usual.select(*same_label, F.col("spelling").alias("usual_spelling"))
+    is_stray = F.col("spelling") != F.col("usual_spelling")
+    strays = spellings.join(usual, same_label).where(is_stray)
+    return strays.select("field_name", "spelling", "usual_spelling", "transactions", "revenue")
+
+
 def wrong_amounts(sales: DataFrame, tolerance: float = AMOUNT_TOLERANCE) -> DataFrame:
     """The sales whose discount or total doesn't follow from their quantity and price."""
     discount, total = F.col("discount_amount"), F.col("total_amount")

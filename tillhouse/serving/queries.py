@@ -1,6 +1,7 @@
 """Requests and SQL on the marts, ready to run on an extract. Each builds the marts it needs."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from tillhouse.periods import RUN_AT
 from tillhouse.plans.from_extract import enriched_sales_in, store_mart
 from tillhouse.plans.gold import refresh_mart
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, REGION_SALES, Mart
+from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, REGION_SALES, SALES_MARTS, Mart
 from tillhouse.plans.silver import update_silver
 from tillhouse.serving import sql_reports
 from tillhouse.serving.date_ranges import ENDPOINTS, answer_requests, deliver, mart_range
-from tillhouse.session import many_small_files, materialize, scratch_folder
+from tillhouse.session import many_small_files, materialize, scratch_folder, side_by_side
 from tillhouse.sources.catalog import describe_namespace
 from tillhouse.sources.extract import Extract
 
@@ -77,8 +78,7 @@ def catalog_list_tables(spark: SparkSession, folder: str, run_at: datetime = RUN
     with many_small_files(spark):
         lake.bronze.append(Extract(spark, folder).bronze())
         update_silver(lake, run_at)
-        refresh_mart(lake, REGION_SALES)
-        refresh_mart(lake, CATEGORY_SALES)
+        side_by_side(spark, partial(refresh_mart, lake), SALES_MARTS)
     return describe_namespace(spark, lake.namespace)
 
 

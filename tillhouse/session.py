@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -52,6 +54,22 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
+    """Run a job for all arguments at once, so that no core idles while one of them is planned.
+
+    A failure is raised only when the other jobs have ended too.
+    """
+    with many_small_files(spark), ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
+        return [future.result() for future in started]
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread rows that are costly to parse, unless their files have enough splits as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

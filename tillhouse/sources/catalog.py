@@ -1,5 +1,6 @@
 """Tables that SQL users can reach by name, as external tables of Spark's catalog."""
 
+import threading
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
@@ -44,6 +45,7 @@ class NamedTable(Table):
         self._namespace = _identifier(namespace)
         self.name = f"{self._namespace}.{_identifier(name)}"
         self._registered = 0
+        self._registering = threading.Lock()
         super().__init__(spark, f"{self._root}/{name}", partition_by, cluster_by)
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
@@ -56,8 +58,11 @@ class NamedTable(Table):
 
     def register(self) -> None:
         """Bring the catalog up to date with what is stored. Safe to repeat after a failure."""
-        if self._registered == self._existing_snapshot().number:
-            return
+        with self._registering:
+            if self._registered != self._existing_snapshot().number:
+                self._update_entry()
+
+    def _update_entry(self) -> None:
         self._join_split_partitions()
         current = self.snapshot()
         registered = self._snapshot_in_catalog()

@@ -28,10 +28,14 @@ def validate_posts(posts: DataFrame) -> DataFrame:
         F.struct(*(_is_given(sent[name]).alias(name) for name in SOURCE_FIELDS)).alias("given"),
         F.inline(F.array(F.struct(*(_decode(n, sent[n]).alias(n) for n in SOURCE_FIELDS)))),
     )
-    field_faults = F.array(*(_fault(name, _reason(name)) for name in SOURCE_FIELDS))
-    faults = F.when(
-        F.col("well_formed"), F.filter(field_faults, lambda fault: fault["reason"].isNotNull())
-    ).otherwise(F.array(_fault("body", F.lit("malformed"))))
+    reasons = [_reason(name) for name in SOURCE_FIELDS]
+    checks = F.array(*map(_fault, SOURCE_FIELDS, reasons))
+    # Spark interprets the filter of an array, so the many faultless posts take a short cut.
+    faults = (
+        F.when(~F.col("well_formed"), F.array(_fault("body", F.lit("malformed"))))
+        .when(F.coalesce(*reasons).isNull(), F.array())
+        .otherwise(F.filter(checks, lambda check: check["reason"].isNotNull()))
+    )
     return decoded.select(
         *posts.columns,
         *(F.col(name).try_cast(kind).alias(name) for name, kind in SOURCE_TYPES.items()),

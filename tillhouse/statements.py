@@ -14,6 +14,9 @@ _SHARED = Path(__file__).parent / "sql" / "shared_relations.sql"
 def statement_for(query: Callable) -> str | None:
     """A complete statement that returns the query's rows; None for estimates and models."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    return f"{_SHARED.read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_shared_relations(path.read_text("utf-8")) if path.exists() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """The statement, preceded by the definitions of the relations that it may use."""
+    return f"{_SHARED.read_text('utf-8')}SELECT * FROM (\n{statement})"
