@@ -11,8 +11,8 @@ from tillhouse.models.recommendations import recommend
 
 def purchases(folder, when):
     bought = defaultdict(set)
-    statement = f"SELECT customer_id, product_id FROM period_sales WHERE product_id NOT NULL AND {when}"
-    for customer, product in sql_values(folder, statement):
+    statement = f"SELECT customer_id, product_id FROM period_sales WHERE {when}"
+    for customer, product in sql_values(folder, f"{statement} AND product_id IS NOT NULL"):
         bought[customer].add(product)
     return bought
 

@@ -35,7 +35,11 @@ def test_text_is_unquoted_but_never_trimmed(spark, tmp_path):
 
 def test_an_unreadable_number_is_null_and_its_row_stays(spark, tmp_path):
     line = csv_line(
-        quantity="2.5", unit_price="$4.95", discount_pct=10**12, discount_amount='"12,50"', total_amount="NaN"
+        quantity="2.5",
+        unit_price="$4.95",
+        discount_pct=10**12,
+        discount_amount='"12,50"',
+        total_amount="NaN",
     )
 
     (row,) = read(spark, tmp_path, line).collect()

@@ -9,6 +9,8 @@ from tillhouse.streaming.runner import Runner
 
 def test_each_till_file_is_taken_in_once(lake, work_off, tmp_path):
     job = partial(pick_up_till_files, lake, str(tmp_path))
+    work_off(job)
+    assert values(lake.bronze.read()) == []
 
     write_till_file(tmp_path, "north 1.csv", csv_line(), csv_line(), "")
     work_off(job, crash=True)

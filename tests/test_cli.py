@@ -5,6 +5,7 @@ import pytest
 from tests.support import body, csv_line, extract_folder, posts_of, products_of, write_till_file
 from tillhouse.cli import main
 from tillhouse.plans.daily_run import STEPS
+from tillhouse.plans.marts import MARTS
 from tillhouse.sources.extract import write_product_file
 
 MARCH = ("--start", "2024-03-01", "--end", "2024-03-31")
@@ -36,16 +37,25 @@ def test_a_day_in_the_life_of_a_lakehouse(spark, tillhouse, tmp_path):
     assert {mart["status"] for mart in tillhouse("health", lake)} == {"ok"}
     assert tillhouse("backfill", lake, "daily_sales_by_region", *MARCH) == [{"rows": 1}]
     assert tillhouse("compact", lake)
+    unused = [line["folder"] for line in tillhouse("unused", lake)]
+    assert [sum(mart.name in folder for folder in unused) for mart in MARTS] == [1, 0, 0]
     (record,) = tillhouse("report", lake, "daily_sales_by_region", *MARCH)
     assert (record["event_date"], record["total_revenue"]) == ("2024-03-04", 25.0)
     margin = tillhouse("sql", lake, "SELECT gross_margin FROM gold_daily_margin_by_category")
     assert margin == [{"gross_margin": 9.0}]
 
 
-def test_a_log_of_posts_is_staged(spark, tillhouse, tmp_path):
-    posts_of(spark, body(), None).write.parquet(str(tmp_path / "posts"))
+def test_catching_up_takes_in_only_what_is_new(spark, tillhouse, tmp_path):
+    lake, drop = tmp_path / "lake", write_till_file(tmp_path / "drop", "north.csv", csv_line())
+    posts_of(spark, body(total_amount=7), None).write.parquet(str(tmp_path / "posts"))
+    tillhouse("catch-up", lake, "--till-files", drop)
 
-    assert tillhouse("stage", tmp_path / "lake", tmp_path / "posts") == [{"staged": 1}]
+    assert tillhouse("stage", lake, tmp_path / "posts") == [{"staged": 1}]
+    (merge,) = tillhouse("catch-up", lake, "--till-files", drop)
+
+    (record,) = tillhouse("report", lake, "daily_sales_by_category", *MARCH)
+    assert (merge["rows_merged"], record["total_revenue"]) == (1, 7.0)
+    assert tillhouse("sql", lake, "SELECT count(*) n FROM bronze_sales_transactions") == [{"n": 2}]
 
 
 def test_a_query_stores_its_result(spark, tillhouse, tmp_path):

@@ -6,23 +6,28 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import Period
 from tillhouse.plans.daily_run import STEPS, DailyRun
-from tillhouse.plans.gold import backfill_mart
+from tillhouse.plans.gold import backfill_mart, refresh_mart
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.plans.marts import MARTS
+from tillhouse.plans.marts import MARTS, SALES_MARTS
 from tillhouse.plans.run_lock import exclusive_run
+from tillhouse.plans.silver import update_silver
 from tillhouse.plans.staging import stage_posts, submit
 from tillhouse.queries import ready_made_queries
 from tillhouse.schemas import POSTS
 from tillhouse.serving.date_ranges import json_records, mart_range
 from tillhouse.serving.health import check_marts
-from tillhouse.session import build_session
+from tillhouse.session import build_session, side_by_side
 from tillhouse.sources.compaction import compact
+from tillhouse.sources.tables import Table
 from tillhouse.sources.till_files import malformed_lines, read_lines
+from tillhouse.streaming.ingest import pick_up_staging, pick_up_till_files
+from tillhouse.streaming.runner import Runner
 
 _MARTS = {mart.name: mart for mart in MARTS}
 
@@ -64,6 +69,23 @@ def _check_files(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1 if count else 0
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take new till files and staged posts into bronze, silver and the sales marts, each once."""
+    lake = _lake(spark, options)
+
+    def runner(name: str) -> Runner:
+        return Runner(f"{lake.root}/_streams/{name}")
+
+    with exclusive_run(lake):
+        if options.till_files:
+            pick_up_till_files(lake, options.till_files, runner("till_files")).awaitTermination()
+        if lake.staging.exists():
+            pick_up_staging(lake, runner("staging")).awaitTermination()
+        if lake.bronze.exists():
+            print(json.dumps(asdict(update_silver(lake, datetime.now(timezone.utc)))))
+            side_by_side(spark, partial(refresh_mart, lake), SALES_MARTS)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a mart's rows for a range of days, by default the last 30."""
     table = _MARTS[options.mart].table(_lake(spark, options))
@@ -94,13 +116,19 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
                 print(json.dumps({"table": table.path, "rows_rewritten": compact(table)}))
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that no table needs any more. Nothing is deleted."""
+    lake = _lake(spark, options)
+    with exclusive_run(lake):
+        for table in _stored_layers(lake):
+            for folder in table.unused_folders():
+                print(json.dumps({"folder": folder}))
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the result of a Spark SQL statement on the lakehouse's tables."""
-    lake = _lake(spark, options)
-    marts = [mart.table(lake) for mart in MARTS]
-    for table in (lake.products, lake.bronze, lake.silver, lake.enriched, *marts):
-        if table.exists():
-            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+    for table in _stored_layers(_lake(spark, options)):
+        table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
     _print(spark.sql(options.statement))
 
 
@@ -132,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--step", choices=STEPS, help="run only this step")
 
+    command("catch-up", _catch_up).add_argument("--till-files", help="folder of CSV files")
     command("post", _post).add_argument("body", help="one JSON object")
     command("stage", _stage).add_argument("posts", help="request_id, received_at and body")
     command("check-files", _check_files).add_argument("till_files", help="folder of CSV files")
@@ -142,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
             dated.add_argument(bound, type=date.fromisoformat, required=action is _backfill)
     command("health", _health)
     command("compact", _compact)
+    command("unused", _unused)
     command("sql", _sql).add_argument("statement")
 
     query = command("query", _query, on_lake=False)
@@ -155,6 +185,11 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(spark, options.lake, options.namespace)
 
 
+def _stored_layers(lake: Lakehouse) -> list[Table]:
+    layers = [lake.products, lake.bronze, lake.silver_rejects, lake.silver, lake.enriched]
+    return [table for table in (*layers, *(mart.table(lake) for mart in MARTS)) if table.exists()]
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)

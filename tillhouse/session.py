@@ -19,6 +19,11 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps get min/max statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams remember request ids, which would soon outgrow the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -103,6 +108,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block. Unlike ``materialize``, this leaves nothing behind.
+
+    The lineage stays, so whatever is lost with an executor is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def report_of(spark: SparkSession, schema: StructType, lines: Iterable[tuple]) -> DataFrame:
     """A few figures as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
     rows = (

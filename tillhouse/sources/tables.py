@@ -131,6 +131,11 @@ class Table:
         reader = self.spark.readStream.schema(schema).option("basePath", self.path)
         return reader.parquet(f"{self.path}/write_id=append-*").select(*schema.names)
 
+    def create(self, schema: StructType) -> None:
+        """Start the table empty, unless it exists already."""
+        if not self.exists():
+            self._publish(Snapshot(), schema, (), None)
+
     def append(
         self, rows: DataFrame, *, progress: Progress | None = None, as_is: bool = False
     ) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.bronze import append_run, from_staging, from_till_files
 from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.schemas import BRONZE
 from tillhouse.sources.tables import Progress
 from tillhouse.sources.till_files import read_till_files
 from tillhouse.streaming.runner import Runner
@@ -30,4 +31,6 @@ def _into_bronze(
     def append(batch: DataFrame, progress: Progress) -> None:
         append_run(lake.bronze, number(batch), datetime.now(timezone.utc), progress)
 
+    # Streams that follow bronze can then be started before anything has arrived.
+    lake.bronze.create(BRONZE)
     return runner.start(rows, append)

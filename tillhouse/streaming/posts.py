@@ -12,7 +12,7 @@ from tillhouse.functions.dates import floor_time, utc_date
 from tillhouse.functions.rules import holds, is_sale
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.merging import upsert_latest
-from tillhouse.session import materialize
+from tillhouse.session import cached
 from tillhouse.sources.posts import accepted, is_accepted, rejected, validate_posts
 from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.runner import Runner
@@ -26,10 +26,12 @@ def route_posts(
     """Append each request once: to staging if it is accepted, else to the quarantine."""
 
     def route(batch: DataFrame, progress: Progress) -> None:
-        validated = materialize(validate_posts(batch))
-        for table, share in ((lake.staging, accepted), (lake.rejected_posts, rejected)):
-            if not table.has_taken(progress):
-                table.append(share(validated), progress=progress)
+        with cached(validate_posts(batch)) as validated:
+            # A replayed batch may have nothing left to write, but must be read to save its state.
+            validated.count()
+            for table, share in ((lake.staging, accepted), (lake.rejected_posts, rejected)):
+                if not table.has_taken(progress):
+                    table.append(share(validated), progress=progress)
 
     return runner.start(_once_each(posts, lateness), route)
 
@@ -122,7 +124,7 @@ def _keep_totals(
     """Store the totals that each batch changes. Counts only grow, so the greater one is newer."""
 
     def store(batch: DataFrame, progress: Progress) -> None:
-        changed = materialize(batch.withColumn(table.partition_by, utc_date(F.col(time))))
-        upsert_latest(table, changed, [table.partition_by, time, key], [count], progress)
+        with cached(batch.withColumn(table.partition_by, utc_date(F.col(time)))) as changed:
+            upsert_latest(table, changed, [table.partition_by, time, key], [count], progress)
 
     return runner.start(totals, store, "update")
