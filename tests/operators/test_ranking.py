@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.support import SMALL_CLUSTER, configured, frame, largest_task_share, values
-from tillhouse.operators.ranking import running_totals
+from tillhouse.operators.ranking import count_up, running_totals
 
 
 def test_running_totals_carry_over_from_task_to_task(spark):
@@ -28,3 +28,12 @@ def test_running_totals_carry_over_from_task_to_task(spark):
 
 def test_no_rows_have_no_totals(spark):
     assert values(running_totals(frame(spark, "id int", []), ["id"], rows=F.lit(1))) == []
+
+
+def test_a_long_count_is_whole_and_spread_over_tasks(spark):
+    lasts = [1, 1024, 1025, 30_000]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counted = count_up(frame(spark, "last int", zip(lasts)), "n", F.col("last"))
+
+        assert values(counted) == [(last, n + 1) for last in lasts for n in range(last)]
+        assert largest_task_share(counted) < 0.25

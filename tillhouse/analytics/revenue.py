@@ -11,24 +11,46 @@ from tillhouse.operators.latest import top_rows
 from tillhouse.operators.ranking import running_totals
 from tillhouse.periods import Period
 
+_CUBE_BITS = {"sales_month": 4, "region": 2, "category": 1}
+
 
 def cube(sales: DataFrame) -> DataFrame:
     """Totals and exact customer counts for every combination of month, region and category.
 
     ``grouping_level`` adds 4 if the month is rolled up, 2 for the region and 1 for the category.
-    Sales are first summed per customer, so the cube multiplies those sums and not the sales.
+    A distinct count would shuffle each customer's sums once for every level. Instead their first
+    sum in each group is marked, and the marks add up like any other measure.
     """
     per_customer = sales.groupBy(sales_month(), "region", "category", "customer_id").agg(
         F.sum("total_amount").alias("revenue"),
         F.count("*").alias("transactions"),
         F.sum("quantity").alias("units"),
     )
-    totals = per_customer.cube("sales_month", "region", "category").agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        *(F.sum(name).alias(name) for name in ("revenue", "transactions", "units")),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    return totals.select("grouping_level", *totals.drop("grouping_level").columns)
+    measures, marks = ("revenue", "transactions", "units"), _first_of_customer()
+    sums = [F.sum(name).alias(name) for name in (*measures, *marks)]
+    cells = per_customer.withColumns(marks).groupBy(*_CUBE_BITS).agg(*sums)
+    level = F.grouping_id().cast("int").alias("grouping_level")
+    customers = F.array(*marks)[F.col("grouping_level")].alias("customers")
+    totals = cells.cube(*_CUBE_BITS).agg(level, *sums)
+    return totals.select("grouping_level", *_CUBE_BITS, *measures, customers)
+
+
+def _first_of_customer() -> dict[str, Column]:
+    """For each level in turn, 1 on a customer's first row of a group and 0 on the others.
+
+    Every set of dimensions starts one of their three rotations, so three sorts serve all levels.
+    """
+    dimensions, opens_group = list(_CUBE_BITS), {}
+    for start in range(len(dimensions)):
+        order = dimensions[start:] + dimensions[:start]
+        in_order = Window.partitionBy("customer_id").orderBy(*order)
+        level, opens = sum(_CUBE_BITS.values()), F.row_number().over(in_order) == 1
+        opens_group[level] = opens
+        for name in order:
+            level -= _CUBE_BITS[name]
+            opens |= ~F.equal_null(name, F.lag(name).over(in_order))
+            opens_group[level] = opens
+    return {f"first_{level}": opens_group[level].cast("int") for level in sorted(opens_group)}
 
 
 def daily_region_revenue(sales: DataFrame, period: Period) -> DataFrame:

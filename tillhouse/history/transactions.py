@@ -7,11 +7,10 @@ sees at most one row for each run, however many rows share its id.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import iso_date
 from tillhouse.functions.sketches import fingerprint
 from tillhouse.operators.latest import latest
 from tillhouse.plans.merging import rewrite_matching
-from tillhouse.plans.silver import KEY, VERSION_ORDER, identified
+from tillhouse.plans.silver import KEY, VERSION_ORDER, identified, typed
 from tillhouse.schemas import SOURCE_FIELDS
 from tillhouse.sources.tables import Table
 
@@ -58,11 +57,8 @@ def merge_metrics(bronze: DataFrame) -> DataFrame:
 
 def affected_dates(bronze: DataFrame) -> DataFrame:
     """The sales dates that each run touched, those that corrections moved away from included."""
-    versions = run_versions(bronze).select(
-        *KEY, "_ingested_at", iso_date(F.col("event_date")).alias("event_date")
-    )
     before = F.lag(F.struct("event_date")).over(_versions_by("_ingested_at"))
-    steps = versions.withColumn("before", before)
+    steps = run_versions(typed(bronze)).withColumn("before", before)
     moved = F.col("before").isNotNull() & ~F.equal_null("before.event_date", "event_date")
     own = F.struct("event_date", F.lit(False).alias("moved"))
     left = F.struct("before.event_date", F.lit(True).alias("moved"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
-from tillhouse.operators.ranking import running_totals
+from tillhouse.operators.ranking import count_up, running_totals
 from tillhouse.session import materialize
 
 
@@ -39,8 +39,8 @@ def recommend(sales: DataFrame, picks: int = 5, prior_purchases: float = 5.0) ->
     score = F.col("share") * liking / (F.col("purchases") + prior_purchases)
 
     def leading(customers: DataFrame, already_owned: str, *ranking: str) -> DataFrame:
-        places = F.explode(F.sequence(F.lit(1), F.col(already_owned) + picks))
-        ranked = lookup(customers.withColumn(ranking[-1], places), products, ranking)
+        places = count_up(customers, ranking[-1], F.col(already_owned) + picks)
+        ranked = lookup(places, products, ranking)
         return ranked.select("customer_id", "product_id", score.alias("score"))
 
     # The overall ranking is scored as if from untried categories. Where that is too low, the

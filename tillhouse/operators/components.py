@@ -31,8 +31,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     if renamings:
         final = renamings.pop()
         while renamings:
-            final = materialize(_rename(renamings.pop(), "new", final))
-        labelled = _rename(labelled, "label", final)
+            final = _rename(renamings.pop(), "new", final)
+        labelled = _rename(labelled, "label", materialize(final))
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.gold import replace_mart_dates
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import Mart
-from tillhouse.plans.silver import current_rows, current_sales, enrich, typed
+from tillhouse.plans.silver import current_sales, current_transactions, enrich
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.tables import Table
 
 
 def transactions_in(spark: SparkSession, folder: str) -> DataFrame:
     """An extract's current transactions, valid or not, typed as in silver."""
-    return typed(current_rows(Extract(spark, folder).bronze()))
+    return current_transactions(Extract(spark, folder).bronze())
 
 
 def sales_in(spark: SparkSession, folder: str) -> DataFrame:

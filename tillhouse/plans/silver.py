@@ -56,9 +56,17 @@ def valid(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("_is_valid"))
 
 
+def current_transactions(bronze: DataFrame) -> DataFrame:
+    """The newest version of each transaction, valid or not, typed.
+
+    Typing comes first, so that the shuffle carries a date and a flag in place of two texts.
+    """
+    return current_rows(typed(bronze))
+
+
 def current_sales(bronze: DataFrame) -> DataFrame:
     """The sales that bronze amounts to. A voided sale's older version does not stand in for it."""
-    return valid(typed(current_rows(bronze)))
+    return valid(current_transactions(bronze))
 
 
 def silver_versions(bronze: DataFrame, run_at: datetime) -> DataFrame:

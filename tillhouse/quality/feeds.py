@@ -3,13 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import iso_date
 from tillhouse.functions.numbers import finite, sum_or_zero
-from tillhouse.functions.rules import holds, is_blank, is_sale
+from tillhouse.functions.rules import holds, is_blank
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import Period
-from tillhouse.plans.silver import KEY, VERSION_ORDER, current_products, current_rows, identified
+from tillhouse.plans.silver import (
+    KEY,
+    VERSION_ORDER,
+    current_products,
+    current_rows,
+    current_transactions,
+    identified,
+    typed,
+)
 from tillhouse.schemas import SOURCE_TYPES, TEXT
 
 
@@ -32,7 +39,7 @@ def file_lineage(bronze: DataFrame) -> DataFrame:
 def reconcile(bronze: DataFrame, products: DataFrame) -> DataFrame:
     """The rows and money of each ingestion day, by how far they got towards the margin mart."""
     fate = (
-        F.when(~is_sale(), "invalid")
+        F.when(~F.col("_is_valid"), "invalid")
         .when(F.col("is_active").isNull(), "unknown_product")
         .when(~F.col("is_active"), "inactive_product")
         .when(F.col("cost_price").isNull() | F.col("quantity").isNull(), "no_cost")
@@ -41,7 +48,7 @@ def reconcile(bronze: DataFrame, products: DataFrame) -> DataFrame:
     known = current_products(products).select(
         "product_id", "cost_price", holds(F.col("is_active")).alias("is_active")
     )
-    winners = lookup(current_rows(bronze), known, ["product_id"], "left")
+    winners = lookup(current_transactions(bronze), known, ["product_id"], "left")
     fates = winners.select(*VERSION_ORDER, fate.alias("fate"))
 
     # Joined back by row and not by transaction, so that a placeholder id is no hot key.
@@ -59,14 +66,14 @@ def reconcile(bronze: DataFrame, products: DataFrame) -> DataFrame:
 def arrival_lags(bronze: DataFrame) -> DataFrame:
     """For each region, how many days after the sale its transactions first reached bronze."""
     transactions = (
-        identified(bronze)
+        typed(identified(bronze))
         .groupBy(*KEY)
         .agg(
             F.min("ingestion_date").alias("first_seen"),
             F.max(F.struct(*VERSION_ORDER, "event_date", "region")).alias("current"),
         )
     )
-    lag = F.date_diff("first_seen", iso_date(F.col("current.event_date")))
+    lag = F.date_diff("first_seen", "current.event_date")
     counts = (
         transactions.groupBy("current.region", lag.alias("lag_days"))
         .agg(F.count("*").alias("transactions"))
