@@ -6,17 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, values
-from tillhouse.operators.itemsets import frequent_sets, gather
-
-
-@pytest.mark.parametrize(("block_size", "max_size"), [(64, None), (3, 3)])
-def test_sets_agree_with_counting_every_subset(spark, block_size, max_size):
+from tillhouse.operators.itemsets import Sizes, frequent_sets, gather
+
+
+@pytest.mark.parametrize(
+    ("sizes", "max_size"),
+    [
+        (Sizes(), None),
+        (Sizes(block=3), 3),
+        (Sizes(block=3, huge=3), 3),
+        (Sizes(block=2, huge=6), 2),
+    ],
+    ids=["small", "large", "huge", "mixed"],
+)
+def test_sets_agree_with_counting_every_subset(spark, sizes, max_size):
     draw = random.Random(5)
     baskets = [draw.sample("abcdefghij", draw.choice([1, 2, 3, 5])) for _ in range(40)]
     baskets += [list("abcdefghij"), ["", "a", "rare"]]
     items = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
-    gathered = gather(frame(spark, "basket int, item string", items + items[::4]), block_size)
+    gathered = gather(frame(spark, "basket int, item string", items + items[::4]), sizes)
     found = frequent_sets(gathered, 3, max_size)
 
     counts = Counter(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.fan_out import count_up
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
-from tillhouse.operators.ranking import count_up, running_totals
+from tillhouse.operators.ranking import running_totals
 from tillhouse.session import materialize
 
 

@@ -3,14 +3,13 @@
 Pairing everything in a basket would make one huge basket quadratic. So only a basket that fits in
 one block is ever held in one row. Two things tame the others, and neither changes a count:
 
+* A large basket is cut into blocks, and pairs of blocks go to different tasks.
 * A pair that shares ``n`` baskets shares one that is not among the ``n - 1`` largest of either
-  item. So items are not paired in their largest baskets; those are only probed for the pairs that
-  turned up elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
-* What is left of a large basket is cut into blocks, and pairs of blocks go to different tasks.
+  item. So an item is held back from pairing in that many huge baskets, which are only probed for
+  the pairs that turned up elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
 """
 
 import itertools
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,24 +17,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.operators.fan_out import count_up, deal_out
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
 from tillhouse.session import materialize
 
-BLOCK_SIZE = 64
-
 # Items are paired within a basket under a common prefix: the items of the set being extended.
 _GROUP = ("prefix", "basket")
 _PAIR = ("prefix", "item", "partner")
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """The items in one ``block``, and the number beyond which a basket counts as ``huge``."""
+
+    block: int = 128
+    huge: int = 1024
+
+
 @dataclass(frozen=True)
 class Baskets:
     """Stored baskets: the ``small`` ones as arrays, the ``large`` ones as a row for each item."""
 
+    sizes: Sizes
     small: DataFrame
-    large: DataFrame | None
-    block_size: int
+    large: DataFrame | None = None
 
     def count(self) -> int:
         large = 0 if self.large is None else self.large.select("basket").distinct().count()
@@ -49,10 +55,10 @@ class Baskets:
         return items.groupBy("item").count()
 
 
-def gather(rows: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
+def gather(rows: DataFrame, sizes: Sizes = Sizes()) -> Baskets:
     """Baskets from rows of ``basket`` and ``item``, in which repeats count once."""
     no_prefix = F.array().cast(ArrayType(rows.schema["item"].dataType))
-    return _gather(materialize(rows).withColumn("prefix", no_prefix), block_size)
+    return _gather(materialize(rows).withColumn("prefix", no_prefix), sizes)
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int | None = None) -> DataFrame:
@@ -61,74 +67,98 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int | None = Non
     Sets grow by one item per pass, and only inside the baskets that hold them (Eclat; Zaki,
     TKDE 2000). ``items`` is in ascending order.
     """
+    passes = []
+    for size in itertools.count(2):
+        found, occurrences = _frequent_pairs(baskets, min_baskets)
+        passes.append(found)
+        if size == max_size or found.isEmpty():
+            break
+        baskets = _extend_prefixes(baskets, occurrences)
     members = F.concat("prefix", F.array("item", "partner")).alias("items")
-    passes = _grow(baskets, min_baskets, max_size)
-    return reduce(DataFrame.union, (found.select(members, "baskets") for found in passes))
+    return reduce(DataFrame.union, passes).select(members, "baskets")
 
 
-def _gather(members: DataFrame, block_size: int, all_small: bool = False) -> Baskets:
-    large = None
-    if not all_small:
-        sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("size"))
-        oversized = materialize(sizes.where(F.col("size") > block_size))
-        if not oversized.isEmpty():
-            large = materialize(lookup(members, oversized, _GROUP).distinct())
-            members = lookup(members, oversized, _GROUP, "left_anti")
-    small = members.groupBy(*_GROUP).agg(F.collect_set("item").alias("items"))
-    return Baskets(materialize(small), large, block_size)
+def _gather(members: DataFrame, sizes: Sizes) -> Baskets:
+    counted = members.groupBy(*_GROUP).agg(F.count("*").alias("size"))
+    oversized = materialize(counted.where(F.col("size") > sizes.block))
+    if oversized.isEmpty():
+        return Baskets(sizes, _as_arrays(members))
+    small = _as_arrays(lookup(members, oversized, _GROUP, "left_anti"))
+    return Baskets(sizes, small, materialize(lookup(members, oversized, _GROUP).distinct()))
 
 
-def _grow(baskets: Baskets, min_baskets: int, max_size: int | None) -> Iterator[DataFrame]:
-    for size in itertools.count(2):
-        pairs = _candidate_pairs(baskets, min_baskets)
-        counted = pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
-        found = materialize(counted.where(F.col("baskets") >= min_baskets))
-        yield found
-        if size == max_size or found.isEmpty():
-            return
-        members = lookup(pairs, found, _PAIR, "left_semi").select(
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            "basket",
-            F.col("partner").alias("item"),
-        )
-        # Groups only shrink from pass to pass.
-        baskets = _gather(members, baskets.block_size, all_small=baskets.large is None)
-
-
-def _candidate_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Every occurrence of every pair that may be frequent, with ``item`` before ``partner``."""
-    in_small = _pairs_across(baskets.small.where(F.size("items") > 1), "items", "items")
+def _as_arrays(members: DataFrame) -> DataFrame:
+    return materialize(members.groupBy(*_GROUP).agg(F.collect_set("item").alias("items")))
+
+
+def _extend_prefixes(baskets: Baskets, occurrences: DataFrame) -> Baskets:
+    members = occurrences.select(
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        "basket",
+        F.col("partner").alias("item"),
+    )
+    # Groups only shrink from pass to pass, so once all are small they need no measuring.
+    if baskets.large is None:
+        return Baskets(baskets.sizes, _as_arrays(members))
+    return _gather(materialize(members), baskets.sizes)
+
+
+def _frequent_pairs(baskets: Baskets, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs, with ``item`` before ``partner``, and the baskets in which they occur."""
+    held_back = _held_back(baskets, min_baskets)
+    pairs = _pairs_across(baskets.small.where(F.size("items") > 1), "items", "items")
+    paired = baskets.large
+    if held_back is not None:
+        paired = lookup(paired, held_back, [*_GROUP, "item"], "left_anti")
+    if paired is not None:
+        pairs = pairs.union(_pairs_by_blocks(paired, baskets.sizes.block))
+
+    def probe(candidates: DataFrame) -> DataFrame:
+        by_item = _meetings(candidates, held_back, "item", baskets.large, "partner")
+        return by_item.union(_meetings(candidates, held_back, "partner", paired, "item"))
+
+    counts = pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+    if held_back is not None:
+        seen = materialize(counts)
+        counts = seen.union(probe(seen).select(*_PAIR, F.lit(1)))
+        counts = counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+    found = materialize(counts.where(F.col("baskets") >= min_baskets))
+    occurrences = lookup(pairs, found, _PAIR, "left_semi")
+    return found, occurrences if held_back is None else occurrences.unionByName(probe(found))
+
+
+def _held_back(baskets: Baskets, min_baskets: int) -> DataFrame | None:
+    """The huge baskets in which each item is not paired, if there are any."""
     if baskets.large is None:
-        return in_small
+        return None
+    huge = baskets.large.where(F.col("size") > baskets.sizes.huge)
+    if huge.isEmpty():
+        return None
     largest_first = [F.desc("size"), F.desc("basket")]
-    held_back = top_rows(baskets.large, ["prefix", "item"], largest_first, min_baskets - 1, "place")
-    held_back = held_back.select(*_GROUP, "item")
-    paired = lookup(baskets.large, held_back, [*_GROUP, "item"], "left_anti").drop("size")
-
-    seen = materialize(in_small.union(_pairs_by_blocks(paired, baskets.block_size)))
-    candidates = seen.select(*_PAIR).distinct()
+    largest = top_rows(huge, ["prefix", "item"], largest_first, min_baskets - 1, "place")
+    return materialize(largest.select(*_GROUP, "item"))
 
-    def as_partner(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("item", "partner")
 
-    item_held = lookup(candidates, held_back, ["prefix", "item"])
-    item_held = lookup(item_held, as_partner(baskets.large), [*_GROUP, "partner"], "left_semi")
-    partner_held = lookup(candidates, as_partner(held_back), ["prefix", "partner"])
-    partner_held = lookup(partner_held, paired, [*_GROUP, "item"], "left_semi")
-    return seen.unionByName(item_held).unionByName(partner_held)
+def _meetings(
+    pairs: DataFrame, held_back: DataFrame, held_end: str, others: DataFrame, other_end: str
+) -> DataFrame:
+    """The baskets in which one end of a pair was held back and the other is among ``others``."""
+    held = held_back.withColumnRenamed("item", held_end)
+    possible = lookup(pairs.select(*_PAIR), held, ["prefix", held_end])
+    present = others.withColumnRenamed("item", other_end)
+    return lookup(possible, present, [*_GROUP, other_end], "left_semi")
 
 
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     counts = members.groupBy(*_GROUP).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = (
         lookup(members, counts, _GROUP)
-        .groupBy(*_GROUP, "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .groupBy(*_GROUP, "blocks", (F.pmod(F.xxhash64("item"), "blocks") + 1).alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
-    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    others = blocks.select(*_GROUP, "block", F.col("items").alias("partners"))
-    facing = lookup(blocks.select(*_GROUP, "items", each_block), others, [*_GROUP, "block"])
-    return _pairs_across(facing.hint("rebalance"), "items", "partners")
+    others = blocks.select(*_GROUP, "block", "items").toDF(*_GROUP, "other", "partners")
+    facing = lookup(count_up(blocks, "other", F.col("blocks")), others, [*_GROUP, "other"])
+    return _pairs_across(deal_out(facing, *_GROUP, "block", "other"), "items", "partners")
 
 
 def _pairs_across(rows: DataFrame, items: str, partners: str) -> DataFrame:

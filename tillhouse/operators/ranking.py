@@ -39,10 +39,3 @@ def running_totals(
         for name, amount in amounts.items()
     }
     return ranged.join(F.broadcast(offsets), "_range").withColumns(running).drop("_range")
-
-
-def count_up(rows: DataFrame, name: str, last: Column, block_size: int = 1024) -> DataFrame:
-    """Repeat each row with ``name`` going from 1 to ``last``. Long counts span many tasks."""
-    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(block_size))))
-    block = F.sequence("_first", F.least(F.col("_first") + block_size - 1, last))
-    return blocks.hint("rebalance").withColumn(name, F.explode(block)).drop("_first")
