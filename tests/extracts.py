@@ -119,12 +119,13 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
 def _posts(draw: random.Random) -> list[tuple]:
     def body() -> str | None:
         sent = {
-            k: v for k, v in _transaction(draw).items() if v == v and v not in (math.inf, -math.inf)
+            name: value
+            for name, value in _transaction(draw).items()
+            if not isinstance(value, float) or math.isfinite(value)
         }
         sent["quantity"] = draw.choices([sent["quantity"], "3", 2.0, 2.5, True], [9, 1, 1, 1, 1])[0]
-        return draw.choices(
-            [json.dumps(sent), json.dumps(SALE), draw.choice(_BROKEN_BODIES)], [4, 2, 1]
-        )[0]
+        bodies = [json.dumps(sent), json.dumps(SALE), draw.choice(_BROKEN_BODIES)]
+        return draw.choices(bodies, [4, 2, 1])[0]
 
     start = datetime(2024, 8, 5, 20, tzinfo=timezone.utc)
     posts = [(n, start + timedelta(minutes=5 * draw.randrange(100)), body()) for n in range(150)]

@@ -54,9 +54,9 @@ def test_every_customer_gets_five_new_products_if_there_are_five(spark, any_extr
     found = values(product_recommendations(spark, any_extract))
 
     assert [row[:2] for row in found] == [
-        (customer, rank + 1) for customer in sorted(owned) for rank in range(
-            min(5, len(sold - owned[customer]))
-        )
+        (customer, rank + 1)
+        for customer in sorted(owned)
+        for rank in range(min(5, len(sold - owned[customer])))
     ]
     assert all(product in sold - owned[customer] for customer, _, product, _ in found)
 

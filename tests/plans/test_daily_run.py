@@ -10,7 +10,7 @@ from tillhouse.plans import daily_run
 from tillhouse.plans.daily_run import STEPS, DailyRun, StepOrderError, run_summary
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import CATEGORY_MARGIN, REGION_SALES
-from tillhouse.plans.run_lock import LEASE_SECONDS, RunInProgressError, exclusive_run
+from tillhouse.plans.run_lock import LAYERS, LEASE_SECONDS, RunInProgressError, exclusive_run
 from tillhouse.plans.staging import submit
 from tillhouse.sources.extract import write_product_file
 
@@ -117,7 +117,7 @@ def test_a_living_run_keeps_the_lakehouse_beyond_its_lease(lake):
 
 
 def test_a_killed_run_frees_the_lakehouse_when_its_lease_is_over(run):
-    marker = Path(run.lake.root, "_active_runs", "killed")
+    marker = Path(run.lake.root, "_active_runs", LAYERS, "killed")
     marker.parent.mkdir(parents=True)
     marker.touch()
     os.utime(marker, (0, time.time() - LEASE_SECONDS - 5))

@@ -10,6 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
 from tillhouse.operators.ranking import running_totals
 from tillhouse.periods import Period
+from tillhouse.session import materialize
 
 _CUBE_BITS = {"sales_month": 4, "region": 2, "category": 1}
 
@@ -87,7 +88,7 @@ def region_trend(sales: DataFrame, period: Period) -> DataFrame:
 def top_products(sales: DataFrame, count: int = 10) -> DataFrame:
     """The best-selling products of each month and category, with their share of its revenue."""
     group = ["sales_month", "category"]
-    products = (
+    products = materialize(
         sales.where(all_present(["event_date", "product_id"]))
         .groupBy(sales_month(), "category", "product_id")
         .agg(sum_to_cents("total_amount").alias("revenue"), F.count("*").alias("transactions"))

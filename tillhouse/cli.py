@@ -15,7 +15,7 @@ from tillhouse.plans.daily_run import STEPS, DailyRun
 from tillhouse.plans.gold import backfill_mart, refresh_mart
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import MARTS, SALES_MARTS
-from tillhouse.plans.run_lock import exclusive_run
+from tillhouse.plans.run_lock import STAGING, exclusive_run
 from tillhouse.plans.silver import update_silver
 from tillhouse.plans.staging import stage_posts, submit
 from tillhouse.queries import ready_made_queries
@@ -49,16 +49,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _post(spark: SparkSession, options: argparse.Namespace) -> int:
     """Validate one transaction and stage it for the next run."""
-    now = datetime.now(timezone.utc)
-    faults = submit(_lake(spark, options).staging, options.body, now)
+    lake, now = _lake(spark, options), datetime.now(timezone.utc)
+    with exclusive_run(lake, STAGING):
+        faults = submit(lake.staging, options.body, now)
     print(json.dumps({"faults": faults} if faults else {"staged_at": now.isoformat()}))
     return 1 if faults else 0
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate a Parquet log of posts and stage the accepted ones."""
-    posts = spark.read.schema(POSTS).parquet(options.posts)
-    print(json.dumps({"staged": stage_posts(_lake(spark, options).staging, posts)}))
+    lake, posts = _lake(spark, options), spark.read.schema(POSTS).parquet(options.posts)
+    with exclusive_run(lake, STAGING):
+        print(json.dumps({"staged": stage_posts(lake.staging, posts)}))
 
 
 def _check_files(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -110,7 +112,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the small files of the transaction tables into large ones."""
     lake = _lake(spark, options)
-    with exclusive_run(lake):
+    with exclusive_run(lake), exclusive_run(lake, STAGING):
         for table in (lake.staging, lake.bronze, lake.silver_rejects, lake.silver):
             if table.exists():
                 print(json.dumps({"table": table.path, "rows_rewritten": compact(table)}))
@@ -119,7 +121,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no table needs any more. Nothing is deleted."""
     lake = _lake(spark, options)
-    with exclusive_run(lake):
+    with exclusive_run(lake), exclusive_run(lake, STAGING):
         for table in _stored_layers(lake):
             for folder in table.unused_folders():
                 print(json.dumps({"folder": folder}))
@@ -186,8 +188,9 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
 
 
 def _stored_layers(lake: Lakehouse) -> list[Table]:
-    layers = [lake.products, lake.bronze, lake.silver_rejects, lake.silver, lake.enriched]
-    return [table for table in (*layers, *(mart.table(lake) for mart in MARTS)) if table.exists()]
+    arrivals = [lake.staging, lake.products, lake.bronze, lake.silver_rejects]
+    derived = [lake.silver, lake.enriched, *(mart.table(lake) for mart in MARTS)]
+    return [table for table in arrivals + derived if table.exists()]
 
 
 def _instant(text: str) -> datetime:

@@ -85,15 +85,14 @@ def _bins() -> dict[str, Column]:
 
 def _surprises(binned: DataFrame) -> DataFrame:
     """All histograms from one pass, as ``bits`` for each ``bin``."""
-    entries = (
-        F.struct(
-            F.xxhash64(F.lit(aspect), peers).alias("peers"), F.col(f"{aspect}_bin").alias("bin")
-        )
-        for aspect, peers in PEERS.items()
-    )
+
+    def entry(aspect: str) -> Column:
+        peers = F.xxhash64(F.lit(aspect), PEERS[aspect])
+        return F.struct(peers.alias("peers"), F.col(f"{aspect}_bin").alias("bin"))
+
     most_common = F.max("count").over(Window.partitionBy("peers"))
     return (
-        binned.select(F.inline(F.array(*entries)))
+        binned.select(F.inline(F.array(*map(entry, PEERS))))
         .where(F.col("bin").isNotNull())
         .groupBy("peers", "bin")
         .count()
@@ -103,8 +102,7 @@ def _surprises(binned: DataFrame) -> DataFrame:
 
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each score. Only the distinct scores are sorted, never the sales."""
-    scores = running_totals(
-        scored.groupBy("score").count(), [F.desc("score")], sales=F.col("count")
-    )
+    counts = scored.groupBy("score").count()
+    scores = running_totals(counts, [F.desc("score")], sales=F.col("count"))
     rank = F.col("running_sales") - F.col("count") + 1
     return materialize(scores.select("score", rank.alias("suspicion_rank")))

@@ -31,7 +31,8 @@ def merge_rows(
         raise ValueError(f"the source lacks the columns to update: {sorted(unknown)}")
     changes = {name: F.col(name) for name in updated if name not in keys}
 
-    inserted = lookup(source, target.select(*keys).distinct(), keys, "left_anti")
+    matched = lookup(target.select(*keys), source.select(*keys), keys, "left_semi").distinct()
+    inserted = lookup(source, matched, keys, "left_anti")
     if action_column:
         inserted = inserted.withColumn(action_column, F.lit("inserted"))
         changes[action_column] = F.lit("updated")

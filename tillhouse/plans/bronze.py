@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.schemas import LINEAGE_FIELDS, PRODUCTS
+from tillhouse.session import materialize
 from tillhouse.sources.tables import Progress, Table
 from tillhouse.sources.till_files import FILE_OFFSET, read_till_files
 
@@ -61,17 +63,18 @@ def append_run(
 
 
 def from_till_files(rows: DataFrame) -> DataFrame:
-    """Number the rows of ``read_till_files`` by file name and line, without shuffling them.
+    """Number the rows of ``read_till_files`` by file name and line, without sorting them.
 
-    A split's rows are read in order, so only the splits need ranking. What is ranked and broadcast
-    is no more than the list of splits that Spark holds anyway to plan the scan.
+    A split's rows are read in order, so only the splits need ranking. The rows stay where they are
+    as long as the list of splits is small enough for Spark to broadcast.
     """
     split = ["_source_file", FILE_OFFSET]
     rank = F.row_number().over(Window.orderBy(*split))
     splits = rows.select(*split).distinct().withColumn("_first_id", rank * _IDS_PER_TASK)
     lines = rows.withColumn("_line", F.monotonically_increasing_id() % _IDS_PER_TASK)
     row_id = (F.col("_first_id") + F.col("_line")).alias("row_id")
-    return lines.join(F.broadcast(splits), split).select(row_id, *rows.drop(FILE_OFFSET).columns)
+    ranked = lookup(lines, materialize(splits), split, "left")
+    return ranked.select(row_id, *rows.drop(FILE_OFFSET).columns)
 
 
 def from_staging(staged: DataFrame) -> DataFrame:

@@ -105,7 +105,11 @@ def double_charges(sales: DataFrame) -> DataFrame:
     Copies are tied to their set's original and never to each other, so a huge set stays linear.
     """
     complete = rules.all_present(SAME_PURCHASE)
-    comparable = sales.where(complete).select("transaction_id", *SAME_PURCHASE)
+    stored = materialize(sales.where(complete).select("transaction_id", *SAME_PURCHASE))
+    # Counting hashes first spares the many sales without a copy from being shuffled in full.
+    hashed = stored.withColumn("purchase", F.xxhash64(*SAME_PURCHASE))
+    repeated = materialize(hashed.groupBy("purchase").count().where(F.col("count") > 1))
+    comparable = lookup(hashed, repeated, ["purchase"], "left_semi")
     sets = (
         comparable.groupBy(*SAME_PURCHASE)
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("set_size"))
