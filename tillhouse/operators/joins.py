@@ -37,8 +37,16 @@ def lookup(
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether rows of plain columns, measured uncompressed, are within the limit."""
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    slots = F.lit(8 * (len(rows.columns) + 1))
-    size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), slots)
+    """Whether rows of plain columns and arrays of numbers, uncompressed, are within the limit."""
+    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            size += 8 * (F.zeroifnull(F.array_size(name)).cast("long") + 2)
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit_bytes
+
+
+def broadcast_if_small(stored: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Have stored rows broadcast if they measure within the limit, and shuffled otherwise."""
+    return F.broadcast(stored) if fits_broadcast(stored, limit_bytes) else stored

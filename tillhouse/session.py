@@ -4,13 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillhouse.sources.files import Folder
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,25 +40,30 @@ def build_session(
 
 
 @contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within a block, except those that the session's owner has chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, spread the listing and writing of partition folders evenly over the cores.
 
     Left alone, Spark starts a task for each folder that it lists, and has one task create all the
-    files of a result that has few bytes. Settings that the session's owner has chosen are kept.
+    files of a result that has few bytes.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults(spark, settings)
 
 
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
@@ -102,9 +109,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Later steps also get column pruning
     and a measured size from which Spark chooses their joins.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, "step"), {})
+
+
+class Steps(AbstractContextManager):
+    """The materialized steps of one job, which are removed when the block ends at the latest."""
+
+    def __init__(self):
+        self._stored: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Like ``materialize``, with options for the Parquet writer."""
+        spark = rows.sparkSession
+        with ExitStack() as removal:
+            folder = removal.enter_context(Folder(spark, shared_folder(spark)).draft("step"))
+            stored = _written(rows, folder, options or {})
+            self._stored[stored] = removal.pop_all()
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove steps that nothing will read again."""
+        for rows in stored:
+            self._stored.pop(rows).close()
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._stored)
+
+
+def _written(rows: DataFrame, folder: str, options: Mapping[str, str]) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    # Once the rows are written, the shuffle files that led to them only take up disk.
+    with defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -42,14 +42,31 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. An existing one is never replaced."""
-        draft, final = self._child(f"_{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        with self.draft() as draft:
+            stream = self._fs.create(self._path_class(draft), False)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
+            self.publish(draft, name)
+
+    @contextmanager
+    def draft(self, prefix: str = "_draft") -> Iterator[str]:
+        """A new path in this folder. Whatever is still there when the block ends is removed."""
+        path = self._child(f"{prefix}-{uuid.uuid4().hex}")
         try:
-            stream.write(text.encode())
+            yield path.toString()
         finally:
-            stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            self._fs.delete(path, True)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its name, in one rename. An existing name is never replaced."""
+        final = self._child(name)
+        if self._fs.exists(final) or not self._fs.rename(self._path_class(draft), final):
             raise FileExistsError(final.toString())
 
     def touch(self, name: str) -> None:
