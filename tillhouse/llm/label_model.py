@@ -32,9 +32,9 @@ class LabelModel:
     @classmethod
     def fit(cls, ballots: np.ndarray, counts: np.ndarray, max_iterations: int = 500) -> Self:
         """Expectation-maximisation on distinct rows of votes and the number of times each came."""
-        rules = ballots.shape[1]
+        alike = np.ones(ballots.shape[1])
         for_it, against = ballots == GOOD, ballots == BAD
-        model = cls(_PRIOR_GOOD_SHARE, np.full(rules, _PRIOR_ON_GOOD), np.full(rules, _PRIOR_ON_BAD))
+        model = cls(_PRIOR_GOOD_SHARE, alike * _PRIOR_ON_GOOD, alike * _PRIOR_ON_BAD)
         posterior = model.posteriors(ballots)
         for _ in range(max_iterations):
             good, bad = counts * posterior, counts * (1 - posterior)
