@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import broadcast_if_small
 
+KEY_BYTES = 16
+
 # Up to this size, findings travel to the texts. Beyond it, the texts are shuffled once.
 FINDINGS_BROADCAST_BYTES = 16 * 1024 * 1024
 
