@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import flag_contamination
+from tillhouse.llm.language import identify_languages, train_language_model
+from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.packing import cut_into_pieces, pack_pieces
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.simhash import near_duplicate_groups
+from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.token_shards import checksums, read_token_shards, write_token_shards
 from tillhouse.llm.tokens import tokenizer_file
 from tillhouse.session import scratch_folder
@@ -31,6 +35,38 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
 
 
+def line_deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without its repeated lines, and how many lines it had and lost."""
+    docs = dedup_lines(read_table(spark, folder, "documents"))
+    return docs.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents"), length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.array_size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out third of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 3, F.lit(1))
+    docs = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, which, and how nearly."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    flagged = flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "item_ids", "least_edits")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_layout(read_table(spark, folder, "documents"))
