@@ -2,7 +2,7 @@
 
 import json
 
-from tests.support import SALE, body, posts_of, values
+from tests.support import SALE, body, configured, posts_of, values
 from tillhouse.sources.posts import accepted, fault_list, rejected, validate_posts
 
 
@@ -63,3 +63,25 @@ def test_a_post_is_either_accepted_or_rejected(spark):
 
     assert values(accepted(validated), "request_id") == [(0,)]
     assert values(rejected(validated), "request_id", "body") == [(1, None), (2, body(quantity=0))]
+
+
+def test_numbers_beyond_doubles_and_repeated_inner_keys(spark):
+    def raw(name, value):
+        return body(**{name: "VALUE"}).replace('"VALUE"', value)
+
+    expected = {
+        raw("quantity", "2.00000000000000000001"): {"quantity": "type"},
+        raw("quantity", '"0.25e1"'): {"quantity": "type"},
+        raw("quantity", '"2500e-2"'): {},
+        raw("unit_price", "1e999"): {},
+        raw("unit_price", '"1e999"'): {},
+        raw("unit_price", '"Infinity"'): {"unit_price": "type"},
+        raw("quantity", "1e999"): {"quantity": "range"},
+        raw("quantity", '"1e999"'): {"quantity": "range"},
+        raw("store_id", '{"a":1,"a":2}'): {"store_id": "type"},
+        raw("store_id", "null"): {"store_id": "missing"},
+    }
+
+    for allowed in ("true", "false"):
+        with configured(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+            assert faults_by_body(spark, list(expected)) == expected

@@ -32,6 +32,17 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def is_whole(text: Column) -> Column:
+    """Whether a decimal number has no fraction, judged by its digits, which a double may drop."""
+
+    def part(number: int) -> Column:
+        return F.regexp_extract(text, r"^[+-]?(\d*)\.?(\d*)[eE]?(.*)", number)
+
+    significant = F.length(F.rtrim(F.concat(part(1), part(2)), F.lit("0")))
+    before_point = F.length(part(1)) + F.zeroifnull(part(3).try_cast("double"))
+    return text.rlike(_WHOLE_NUMBER) | (significant == 0) | (significant <= before_point)
+
+
 def sum_or_zero(amount: Column | str) -> Column:
     """The sum of a group's amounts, 0 if it has none."""
     return F.coalesce(F.sum(amount), F.lit(0.0))

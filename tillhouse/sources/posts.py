@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from tillhouse.functions.dates import iso_date
-from tillhouse.functions.numbers import parse_double
+from tillhouse.functions.numbers import is_whole, parse_double
 from tillhouse.functions.rules import DISCOUNT_RANGE, QUANTITY_RANGE, REGIONS, holds
 from tillhouse.schemas import BIGINT, INT, SOURCE_FIELDS, SOURCE_TYPES, TEXT, struct_of
 
@@ -25,7 +25,7 @@ def validate_posts(posts: DataFrame) -> DataFrame:
     decoded = parsed.select(
         *posts.columns,
         holds(_is_one_object(F.col("sent"), F.col("body"))).alias("well_formed"),
-        F.struct(*(_is_given(sent[name]).alias(name) for name in SOURCE_FIELDS)).alias("given"),
+        F.struct(*(_is_given(n, sent[n]).alias(n) for n in SOURCE_FIELDS)).alias("given"),
         F.inline(F.array(F.struct(*(_decode(n, sent[n]).alias(n) for n in SOURCE_FIELDS)))),
     )
     reasons = [_reason(name) for name in SOURCE_FIELDS]
@@ -80,26 +80,26 @@ def _is_one_object(sent: Column, body: Column) -> Column:
     return F.get(sent, 0).isNotNull() & (F.get(sent, 1)["_end"] == F.xxhash64(body))
 
 
-def _is_given(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _is_given(name: str, value: Column) -> Column:
+    """A value that no variant can hold, such as an object with a repeated key, is given too."""
+    in_body = F.get_json_object("body", f"$.{name}").isNotNull()
+    return F.nvl2(value, ~F.is_variant_null(value), in_body)
 
 
 def _decode(name: str, value: Column) -> Column:
-    """The field as text or as a double, or null if it has the wrong JSON type."""
+    """The field as text or as a double, or null if it has the wrong JSON type or a fraction."""
     text = value.try_cast("string")
     if SOURCE_TYPES[name] == TEXT:
         return F.when(F.schema_of_variant(value) == "STRING", text)
-    return parse_double(text)
+    # A JSON number beyond the range of doubles is infinite, just as a string that holds it is.
+    overflowed = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast("double"))
+    number = F.coalesce(parse_double(text), overflowed)
+    return F.when(is_whole(text), number) if SOURCE_TYPES[name] == INT else number
 
 
 def _reason(name: str) -> Column:
     value = F.col(name)
-    if name == "event_date":
-        well_typed = iso_date(value).isNotNull()
-    elif SOURCE_TYPES[name] == INT:
-        well_typed = holds(value == F.rint(value))
-    else:
-        well_typed = value.isNotNull()
+    well_typed = (iso_date(value) if name == "event_date" else value).isNotNull()
     reason = F.when(~F.col("given")[name], "missing").when(~well_typed, "type")
     if name == "region":
         return reason.when(~value.isin(*REGIONS), "range")
