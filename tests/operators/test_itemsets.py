@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, values
+from tillhouse.operators import itemsets
 from tillhouse.operators.itemsets import Sizes, frequent_sets, gather
 
 
@@ -47,3 +48,25 @@ def test_a_basket_holding_the_whole_catalogue_is_counted_without_pairing_it(spar
     found = frequent_sets(gather(everything.union(couples)), min_baskets=2, max_size=2)
 
     assert values(found) == [([item, item + 1], 2) for item in range(0, 60_000, 2)]
+
+
+def test_rare_items_are_never_paired(spark, monkeypatch):
+    paired, pair = [], itemsets._pairs_across
+
+    def counting(*arguments):
+        paired.append(pair(*arguments).count())
+        return pair(*arguments)
+
+    monkeypatch.setattr(itemsets, "_pairs_across", counting)
+    rare = spark.range(3000).select((F.col("id") % 3).alias("basket"), F.col("id").alias("item"))
+    common = frame(spark, rare.schema, itertools.product(range(3), [-2, -1]))
+
+    assert values(frequent_sets(gather(rare.union(common)), min_baskets=2)) == [([-2, -1], 3)]
+    assert paired == [3]
+
+
+def test_very_unequal_items_are_not_counted_together(spark):
+    items = [(n, "best") for n in range(5)] + [(n, item) for n in (0, 1) for item in "ab"]
+    baskets = gather(frame(spark, "basket int, item string", items), Sizes(block=2, huge=2))
+
+    assert values(frequent_sets(baskets, 2, max_ratio=2)) == [(["a", "b"], 2)]

@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import configured, values
 from tillhouse.session import (
+    Steps,
     many_small_files,
     materialize,
     over_all_cores,
@@ -21,6 +22,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(file.startswith(configured_folder) for file in rows.inputFiles())
 
 
+def test_steps_leave_nothing_behind_even_if_their_job_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.session.shared_folder", lambda _: str(tmp_path))
+    with pytest.raises(ConnectionError), Steps() as steps:
+        first, second = steps.store(spark.range(1)), steps.store(spark.range(2))
+        steps.release(first)
+        assert (len(list(tmp_path.iterdir())), second.count()) == (1, 2)
+        raise ConnectionError
+
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

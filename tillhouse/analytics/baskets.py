@@ -1,5 +1,7 @@
 """Which products are bought together. A basket is one customer's day in one store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +9,29 @@ from tillhouse.functions.rules import all_present
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import Baskets, frequent_sets, gather
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import Steps, materialize
 
 BASKET = ("event_date", "customer_id", "store_id")
 
 
-def baskets_of(sales: DataFrame) -> Baskets:
+def baskets_of(sales: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Baskets:
     """The baskets that the sales make up, with product ids as their items."""
     complete = sales.where(all_present([*BASKET, "product_id"]))
-    return gather(complete.select(F.struct(*BASKET), "product_id").toDF("basket", "item"))
+    members = complete.select(F.struct(*BASKET), "product_id").toDF("basket", "item")
+    return gather(members, store=store)
+
+
+def analyse(sales: DataFrame, analysis: Callable[[Baskets], DataFrame]) -> DataFrame:
+    """The result of one analysis of the sales' baskets, which are removed afterwards."""
+    with Steps() as steps:
+        return materialize(analysis(baskets_of(sales, steps.store)))
 
 
 def product_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share enough baskets, with confidence both ways and lift."""
     shared = F.col("baskets")
     confidence_ab = shared / F.col("baskets_a")
-    return _shared_baskets(baskets, baskets.item_counts(), min_baskets).select(
+    return _shared_baskets(baskets, min_baskets).select(
         "product_a",
         "product_b",
         shared,
@@ -46,23 +55,23 @@ def affinity_groups(baskets: Baskets, min_baskets: int = 3, one_in: int = 10) ->
     """Groups of products connected by chains of links; an unlinked product is a group of one.
 
     Two products are linked if they share enough baskets, and at least one in ``one_in`` of the
-    baskets of each. The second condition keeps a best seller from linking everything.
+    baskets of each. The second condition keeps a best seller from linking everything, and rules
+    out the pairs of very unequal products before they are counted.
     """
-    products = materialize(baskets.item_counts())
     strong = F.col("baskets") * one_in >= F.greatest("baskets_a", "baskets_b")
-    links = _shared_baskets(baskets, products, min_baskets).where(strong)
+    links = _shared_baskets(baskets, min_baskets, max_ratio=one_in).where(strong)
     groups = connected_components(
-        products.select(F.col("item").alias("node")),
+        baskets.item_counts().select(F.col("item").alias("node")),
         links.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")),
     )
     return groups.select("node", "component", "size").toDF("product_id", "group_id", "group_size")
 
 
-def _shared_baskets(baskets: Baskets, item_counts: DataFrame, min_baskets: int) -> DataFrame:
-    pairs = frequent_sets(baskets, min_baskets, max_size=2).select(
+def _shared_baskets(baskets: Baskets, min_baskets: int, max_ratio: int | None = None) -> DataFrame:
+    pairs = frequent_sets(baskets, min_baskets, max_size=2, max_ratio=max_ratio).select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "baskets"
     )
     for side in "ab":
         product = f"product_{side}"
-        pairs = lookup(pairs, item_counts.toDF(product, f"baskets_{side}"), [product])
+        pairs = lookup(pairs, baskets.item_counts().toDF(product, f"baskets_{side}"), [product])
     return pairs

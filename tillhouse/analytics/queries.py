@@ -59,17 +59,17 @@ def cohort_retention(
 
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift."""
-    return baskets.product_pairs(baskets.baskets_of(sales_in(spark, folder)))
+    return baskets.analyse(sales_in(spark, folder), baskets.product_pairs)
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """All sets of products that are often bought together, as candidates for bundles."""
-    return baskets.product_sets(baskets.baskets_of(sales_in(spark, folder)))
+    return baskets.analyse(sales_in(spark, folder), baskets.product_sets)
 
 
 def product_affinity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of products linked, directly or through others, by being bought together."""
-    return baskets.affinity_groups(baskets.baskets_of(sales_in(spark, folder)))
+    return baskets.analyse(sales_in(spark, folder), baskets.affinity_groups)
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Connected components of a graph."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import Steps, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -17,22 +15,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     shrinks the graph by a constant factor, so even a long chain needs only logarithmically many
     passes (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
     """
-    renamings = []
-    edges = _between_different_nodes(edges)
-    for seed in itertools.count():
-        if edges.isEmpty():
-            break
-        renaming = materialize(_least_neighbours(edges, seed))
-        renamings.append(renaming)
-        edges = _between_different_nodes(_rename(_rename(edges, "a", renaming), "b", renaming))
-
-    # Composed from the last pass backwards, each join is only as large as its own pass.
     labelled = nodes.select("node", F.col("node").alias("label"))
-    if renamings:
-        final = renamings.pop()
-        while renamings:
-            final = _rename(renamings.pop(), "new", final)
-        labelled = _rename(labelled, "label", materialize(final))
+    with Steps() as steps:
+        renamings, edges = [], steps.store(_between_different_nodes(edges))
+        while not edges.isEmpty():
+            renaming = steps.store(_least_neighbours(edges, seed=len(renamings)))
+            renamings.append(renaming)
+            renamed = _rename(_rename(edges, "a", renaming), "b", renaming)
+            edges = steps.store(_between_different_nodes(renamed))
+
+        # Composed from the last pass backwards, each join is only as large as its own pass.
+        if renamings:
+            final = renamings.pop()
+            while renamings:
+                final = _rename(renamings.pop(), "new", final)
+            labelled = _rename(labelled, "label", materialize(final))
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -41,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Exact counts of items that occur together in baskets of any size.
 
-Pairing everything in a basket would make one huge basket quadratic. So only a basket that fits in
-one block is ever held in one row. Two things tame the others, and neither changes a count:
+Items that are too rare to be in any frequent set are dropped before anything is paired. Pairing the
+rest could still make one huge basket quadratic, so only a basket that fits in one block is ever
+held in one row. Two things tame the others, and neither changes a count:
 
 * A large basket is cut into blocks, and pairs of blocks go to different tasks.
 * A pair that shares ``n`` baskets shares one that is not among the ``n - 1`` largest of either
@@ -10,17 +11,18 @@ one block is ever held in one row. Two things tame the others, and neither chang
 """
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.fan_out import count_up, deal_out
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.latest import top_rows
-from tillhouse.session import materialize
+from tillhouse.session import Steps, materialize
 
 # Items are paired within a basket under a common prefix: the items of the set being extended.
 _GROUP = ("prefix", "basket")
@@ -37,106 +39,120 @@ class Sizes:
 
 @dataclass(frozen=True)
 class Baskets:
-    """Stored baskets: the ``small`` ones as arrays, the ``large`` ones as a row for each item."""
+    """The stored distinct rows of ``basket`` and ``item``, and each item's number of them."""
 
     sizes: Sizes
-    small: DataFrame
-    large: DataFrame | None = None
+    members: DataFrame
+    counts: DataFrame
 
     def count(self) -> int:
-        large = 0 if self.large is None else self.large.select("basket").distinct().count()
-        return self.small.count() + large
+        return self.members.select("basket").distinct().count()
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the ``count`` of baskets that hold it."""
-        items = self.small.select(F.explode("items").alias("item"))
-        if self.large is not None:
-            items = items.union(self.large.select("item"))
-        return items.groupBy("item").count()
+        return self.counts
 
 
-def gather(rows: DataFrame, sizes: Sizes = Sizes()) -> Baskets:
+def gather(
+    rows: DataFrame, sizes: Sizes = Sizes(), store: Callable[[DataFrame], DataFrame] = materialize
+) -> Baskets:
     """Baskets from rows of ``basket`` and ``item``, in which repeats count once."""
-    no_prefix = F.array().cast(ArrayType(rows.schema["item"].dataType))
-    return _gather(materialize(rows).withColumn("prefix", no_prefix), sizes)
+    members = store(rows.distinct())
+    return Baskets(sizes, members, store(members.groupBy("item").count()))
 
 
-def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int | None = None) -> DataFrame:
+def frequent_sets(
+    baskets: Baskets, min_baskets: int, max_size: int | None = None, max_ratio: int | None = None
+) -> DataFrame:
     """All sets of two or more items held by at least ``min_baskets``: ``items`` and ``baskets``.
 
     Sets grow by one item per pass, and only inside the baskets that hold them (Eclat; Zaki,
-    TKDE 2000). ``items`` is in ascending order.
+    TKDE 2000). ``items`` is in ascending order. Two items are not counted together if one is in
+    over ``max_ratio`` times as many baskets as the other.
     """
-    passes = []
-    for size in itertools.count(2):
-        found, occurrences = _frequent_pairs(baskets, min_baskets)
-        passes.append(found)
-        if size == max_size or found.isEmpty():
-            break
-        baskets = _extend_prefixes(baskets, occurrences)
-    members = F.concat("prefix", F.array("item", "partner")).alias("items")
-    return reduce(DataFrame.union, passes).select(members, "baskets")
-
-
-def _gather(members: DataFrame, sizes: Sizes) -> Baskets:
-    counted = members.groupBy(*_GROUP).agg(F.count("*").alias("size"))
-    oversized = materialize(counted.where(F.col("size") > sizes.block))
-    if oversized.isEmpty():
-        return Baskets(sizes, _as_arrays(members))
-    small = _as_arrays(lookup(members, oversized, _GROUP, "left_anti"))
-    return Baskets(sizes, small, materialize(lookup(members, oversized, _GROUP).distinct()))
-
-
-def _as_arrays(members: DataFrame) -> DataFrame:
-    return materialize(members.groupBy(*_GROUP).agg(F.collect_set("item").alias("items")))
-
-
-def _extend_prefixes(baskets: Baskets, occurrences: DataFrame) -> Baskets:
-    members = occurrences.select(
-        F.array_append("prefix", F.col("item")).alias("prefix"),
-        "basket",
-        F.col("partner").alias("item"),
-    )
-    # Groups only shrink from pass to pass, so once all are small they need no measuring.
-    if baskets.large is None:
-        return Baskets(baskets.sizes, _as_arrays(members))
-    return _gather(materialize(members), baskets.sizes)
-
-
-def _frequent_pairs(baskets: Baskets, min_baskets: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent pairs, with ``item`` before ``partner``, and the baskets in which they occur."""
-    held_back = _held_back(baskets, min_baskets)
-    pairs = _pairs_across(baskets.small.where(F.size("items") > 1), "items", "items")
-    paired = baskets.large
-    if held_back is not None:
-        paired = lookup(paired, held_back, [*_GROUP, "item"], "left_anti")
-    if paired is not None:
-        pairs = pairs.union(_pairs_by_blocks(paired, baskets.sizes.block))
-
-    def probe(candidates: DataFrame) -> DataFrame:
-        by_item = _meetings(candidates, held_back, "item", baskets.large, "partner")
-        return by_item.union(_meetings(candidates, held_back, "partner", paired, "item"))
-
-    counts = pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
-    if held_back is not None:
-        seen = materialize(counts)
-        counts = seen.union(probe(seen).select(*_PAIR, F.lit(1)))
-        counts = counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
-    found = materialize(counts.where(F.col("baskets") >= min_baskets))
-    occurrences = lookup(pairs, found, _PAIR, "left_semi")
-    return found, occurrences if held_back is None else occurrences.unionByName(probe(found))
-
-
-def _held_back(baskets: Baskets, min_baskets: int) -> DataFrame | None:
-    """The huge baskets in which each item is not paired, if there are any."""
-    if baskets.large is None:
-        return None
-    huge = baskets.large.where(F.col("size") > baskets.sizes.huge)
-    if huge.isEmpty():
-        return None
-    largest_first = [F.desc("size"), F.desc("basket")]
-    largest = top_rows(huge, ["prefix", "item"], largest_first, min_baskets - 1, "place")
-    return materialize(largest.select(*_GROUP, "item"))
+    frequent = broadcast_if_small(baskets.counts.where(F.col("count") >= min_baskets))
+    members, comparable = lookup(baskets.members, frequent, ["item"]), F.lit(True)
+    items = F.concat("prefix", F.array("item", "partner"))
+    if max_ratio:
+        members, items = members.withColumn("item", F.struct("item", "count")), items["item"]
+        counts = "item.count", "partner.count"
+        comparable = F.greatest(*counts) <= max_ratio * F.least(*counts)
+    no_prefix = F.array().cast(ArrayType(members.schema["item"].dataType))
+    members = members.select(no_prefix.alias("prefix"), "basket", "item")
+
+    passes, may_be_large = [], True
+    with Steps() as steps:
+        for size in itertools.count(2):
+            pairing = _Pairing(members, baskets.sizes, min_baskets, steps, may_be_large)
+            passes.append(found := materialize(pairing.frequent_pairs(comparable)))
+            if size == max_size or (promising := steps.store(_in_two_pairs(found))).isEmpty():
+                break
+            # Groups only shrink from pass to pass, so once all are small they need no measuring.
+            may_be_large = pairing.has_large_baskets
+            members = lookup(members, broadcast_if_small(promising), promising.columns, "left_semi")
+            pairing = _Pairing(members, baskets.sizes, min_baskets, steps, may_be_large)
+            members = steps.store(_extended(pairing.occurrences(found)))
+    return reduce(DataFrame.union, passes).select(items.alias("items"), "baskets")
+
+
+class _Pairing:
+    """The pairs, with ``item`` before ``partner``, within each basket under each prefix."""
+
+    def __init__(
+        self, members: DataFrame, sizes: Sizes, min_baskets: int, steps: Steps, may_be_large: bool
+    ):
+        self._min_baskets, self._steps, self._held_back = min_baskets, steps, None
+        counted = members.groupBy(*_GROUP).agg(F.count("*").alias("size"))
+        oversized = counted.where(F.col("size") > sizes.block)
+        oversized = steps.store(oversized) if may_be_large else None
+        self.has_large_baskets = may_be_large and not oversized.isEmpty()
+        if not self.has_large_baskets:
+            self._pairs = _pairs_in_arrays(members)
+            return
+
+        oversized = broadcast_if_small(oversized)
+        self._large = self._paired = steps.store(lookup(members, oversized, _GROUP))
+        huge = self._large.where(F.col("size") > sizes.huge)
+        if not huge.isEmpty():
+            largest_first = [F.desc("size"), F.desc("basket")]
+            largest = top_rows(huge, ["prefix", "item"], largest_first, min_baskets - 1, "place")
+            self._held_back = steps.store(largest.select(*_GROUP, "item"))
+            self._paired = lookup(self._large, self._held_back, [*_GROUP, "item"], "left_anti")
+        small = lookup(members, oversized, _GROUP, "left_anti")
+        self._pairs = _pairs_in_arrays(small).union(_pairs_by_blocks(self._paired, sizes.block))
+
+    def frequent_pairs(self, wanted: Column) -> DataFrame:
+        counts = self._pairs.where(wanted).groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+        if self._held_back is not None:
+            seen = self._steps.store(counts)
+            counts = seen.union(self._probe(seen).select(*_PAIR, F.lit(1)))
+            counts = counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+        return counts.where(F.col("baskets") >= self._min_baskets)
+
+    def occurrences(self, pairs: DataFrame) -> DataFrame:
+        """The baskets in which some stored pairs occur."""
+        paired = lookup(self._pairs, broadcast_if_small(pairs), _PAIR, "left_semi")
+        return paired if self._held_back is None else paired.unionByName(self._probe(pairs))
+
+    def _probe(self, pairs: DataFrame) -> DataFrame:
+        by_item = _meetings(pairs, self._held_back, "item", self._large, "partner")
+        return by_item.union(_meetings(pairs, self._held_back, "partner", self._paired, "item"))
+
+
+def _in_two_pairs(pairs: DataFrame) -> DataFrame:
+    """Only these items can be in a larger frequent set, which has two frequent pairs for each."""
+    ends = pairs.select("prefix", F.explode(F.array("item", "partner")).alias("item"))
+    return ends.groupBy("prefix", "item").count().where(F.col("count") > 1).drop("count")
+
+
+def _extended(occurrences: DataFrame) -> DataFrame:
+    prefix = F.array_append("prefix", F.col("item")).alias("prefix")
+    return occurrences.select(prefix, "basket", F.col("partner").alias("item"))
+
+
+def _pairs_in_arrays(members: DataFrame) -> DataFrame:
+    arrays = members.groupBy(*_GROUP).agg(F.collect_list("item").alias("items"))
+    return _pairs_across(arrays.where(F.size("items") > 1), "items", "items")
 
 
 def _meetings(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -37,16 +38,25 @@ def lookup(
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether rows of plain columns and arrays of numbers, uncompressed, are within the limit."""
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            size += F.zeroifnull(F.octet_length(name))
-        elif kind.startswith("array"):
-            size += 8 * (F.zeroifnull(F.array_size(name)).cast("long") + 2)
+    """Whether rows, measured uncompressed, are within the limit."""
+    size = _size_in_bytes(F.struct(*rows.columns), rows.schema)
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit_bytes
 
 
 def broadcast_if_small(stored: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Have stored rows broadcast if they measure within the limit, and shuffled otherwise."""
     return F.broadcast(stored) if fits_broadcast(stored, limit_bytes) else stored
+
+
+def _size_in_bytes(value: Column, kind: DataType) -> Column:
+    """A slot of eight bytes for every value, and the content of those that need more."""
+    slot = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return sum((_size_in_bytes(value[each.name], each.dataType) for each in kind), slot)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, slot, lambda n, each: n + _size_in_bytes(each, element))
+            return slot + F.zeroifnull(content)
+    return slot

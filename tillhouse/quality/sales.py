@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import is_finite, sum_to_cents
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
 from tillhouse.periods import Period
-from tillhouse.session import materialize
+from tillhouse.session import Steps, materialize
 
 AMOUNT_TOLERANCE = 0.011
 """Forgives the cent that a till may gain or lose on a discount."""
@@ -105,11 +105,15 @@ def double_charges(sales: DataFrame) -> DataFrame:
     Copies are tied to their set's original and never to each other, so a huge set stays linear.
     """
     complete = rules.all_present(SAME_PURCHASE)
-    stored = materialize(sales.where(complete).select("transaction_id", *SAME_PURCHASE))
-    # Counting hashes first spares the many sales without a copy from being shuffled in full.
-    hashed = stored.withColumn("purchase", F.xxhash64(*SAME_PURCHASE))
-    repeated = materialize(hashed.groupBy("purchase").count().where(F.col("count") > 1))
-    comparable = lookup(hashed, repeated, ["purchase"], "left_semi")
+    with Steps() as steps:
+        stored = steps.store(sales.where(complete).select("transaction_id", *SAME_PURCHASE))
+        # Counting hashes first spares the many sales without a copy from being shuffled in full.
+        hashed = stored.withColumn("purchase", F.xxhash64(*SAME_PURCHASE))
+        repeated = steps.store(hashed.groupBy("purchase").count().where(F.col("count") > 1))
+        return materialize(_copies(lookup(hashed, repeated, ["purchase"], "left_semi")))
+
+
+def _copies(comparable: DataFrame) -> DataFrame:
     sets = (
         comparable.groupBy(*SAME_PURCHASE)
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("set_size"))
