@@ -48,3 +48,12 @@ def test_a_product_right_on_a_border_starts_the_next_class(spark):
     classes = revenue.abc_classes(product_sales(spark, P=0.6, Q=0.2, R=0.15, S=0.05))
 
     assert values(classes, "product_id", "abc_class") == list(zip("PQRS", "AABC"))
+
+
+def test_takings_are_split_by_exactly_spelled_payment_method(spark):
+    paid = [("Cash", 1.0), ("Cash", 2.0), ("Debit Card", 4.0), ("cash", 8.0), (None, 16.0)]
+    sales = sales_of(spark, [{"payment_method": how, "total_amount": sum_} for how, sum_ in paid])
+
+    assert values(revenue.payment_mix(sales)) == [
+        ("S1", date(2024, 3, 4), 0.0, 4.0, 3.0, 0.0, 24.0, 31.0)
+    ]

@@ -2,8 +2,9 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import products_of, sales_of, values
+from tests.support import bronze_of, products_of, sales_of, values, version
 from tillhouse.periods import TRADING_PERIOD
+from tillhouse.plans.silver import current_transactions
 from tillhouse.quality import sales as audits
 
 
@@ -67,3 +68,17 @@ def test_stray_spellings_point_to_the_usual_one(spark):
     found = audits.stray_spellings(sales_of(spark, [{"category": name} for name in categories]))
 
     assert values(found) == [("category", stray, usual, 1, 20.0) for stray in (" CAFE", decomposed)]
+
+
+def test_a_store_is_charged_with_every_rule_that_a_transaction_breaks(spark):
+    bronze = bronze_of(
+        spark,
+        version("FINE"),
+        version("VALID", event_date="soon", region="north", quantity=0, payment_method=None),
+        version("NOBODY", customer_id=" ", discount_pct=101, region=None),
+        version("FREE", total_amount=0.0, region=""),
+    )
+
+    scorecard = audits.store_scorecard(current_transactions(bronze))
+
+    assert values(scorecard) == [("S1", 4, 1, 1, 1, 3, 1, 1, 1, 0.5)]
