@@ -3,10 +3,11 @@
 import math
 import random
 
-from tests.support import products_of, sales_of, sql_values, values
+from tests.support import frame, march, products_of, sales_of, sql_values, values
 from tillhouse.models.queries import suspicious_sale_scores
-from tillhouse.models.suspicious_sales import suspicion_scores
+from tillhouse.models.suspicious_sales import review_yield, suspicion_scores
 from tillhouse.plans.silver import enrich
+from tillhouse.schemas import SALE_REVIEWS
 
 
 def test_planted_oddities_rank_first_and_for_the_right_reason(spark):
@@ -42,3 +43,16 @@ def test_every_sale_is_ranked_by_the_number_of_higher_scores(spark, any_extract)
     assert all(
         0 <= score < math.inf and rank == scores.index(score) + 1 for _, score, rank in found
     )
+
+
+def test_each_band_counts_the_last_decisive_review_of_its_sales(spark):
+    ranked = [("A", 9.0, 1), ("B", 7.0, 2), ("C", 2.0, 3), ("D", 1.0, 4)]
+    scores = frame(spark, "transaction_id string, score double, suspicion_rank long", ranked)
+    verdicts = [("A", "honest"), ("A", "FRAUD"), ("A", "inconclusive"), ("B", "honest")]
+    verdicts += [("C", "fraud"), ("D", None), (None, "fraud"), ("unknown", "fraud")]
+    reviews = frame(spark, SALE_REVIEWS, [(n, march(4), *v) for n, v in enumerate(verdicts)])
+
+    assert values(review_yield(scores, reviews, bands=2)) == [
+        (1, 2, 7.0, 2, 1, 0.5, 0.5),
+        (2, 2, 1.0, 1, 1, 1.0, 1.0),
+    ]

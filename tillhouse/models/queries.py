@@ -8,9 +8,10 @@ from tillhouse.models import demand
 from tillhouse.models.churn import churn_scores
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.segments import segment_customers
-from tillhouse.models.suspicious_sales import suspicion_scores
+from tillhouse.models.suspicious_sales import review_yield, suspicion_scores
 from tillhouse.periods import TRADING_PERIOD, Period
 from tillhouse.plans.from_extract import enriched_sales_in, sales_in
+from tillhouse.sources.extract import Extract
 
 LAST_MONTH = Period(date(2024, 7, 1), TRADING_PERIOD.last)
 LAST_TWO_MONTHS = Period(date(2024, 6, 1), TRADING_PERIOD.last)
@@ -66,3 +67,9 @@ def product_recommendations(
 def suspicious_sale_scores(spark: SparkSession, folder: str) -> DataFrame:
     """All sales, ranked by how unusual their quantity, price, discount, payment and margin are."""
     return suspicion_scores(enriched_sales_in(spark, folder))
+
+
+def suspicion_review_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reviewed sales proved to be frauds in each twentieth of that ranking."""
+    reviews = Extract(spark, folder).sale_reviews()
+    return review_yield(suspicious_sale_scores(spark, folder), reviews)

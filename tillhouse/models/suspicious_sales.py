@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.latest import latest
 from tillhouse.operators.ranking import running_totals
-from tillhouse.session import materialize
+from tillhouse.session import Steps, materialize
 
 PEERS = {
     "quantity": "category",
@@ -31,24 +31,59 @@ def suspicion_scores(enriched_sales: DataFrame) -> DataFrame:
     Dengel, KI 2012). Surprise is in bits, relative to the peers' most common value: 10 means about
     a thousand times rarer. A missing value is no surprise. Equal scores share a rank.
     """
-    sales = materialize(enriched_sales.select(*_REPORTED, *_EVIDENCE))
-    priced = lookup(sales, materialize(_usual_prices(sales)), ["product_id"], "left")
-    scored = priced.withColumns(_bins())
-    surprises = materialize(_surprises(scored))
+    with Steps() as steps:
+        sales = steps.store(enriched_sales.select(*_REPORTED, *_EVIDENCE))
+        # One product, bin or score can hold most sales, so those stay where they are if they can.
+        prices = broadcast_if_small(steps.store(_usual_prices(sales)))
+        binned = lookup(sales, prices, ["product_id"], "left").withColumns(_bins())
+        report = materialize(_scored(binned, broadcast_if_small(steps.store(_surprises(binned)))))
+    return lookup(report, broadcast_if_small(_ranks(report)), ["score"])
+
+
+def review_yield(scores: DataFrame, reviews: DataFrame, bands: int = 20) -> DataFrame:
+    """What reviews found in each of so many equal bands of the ranking, the most suspicious first.
+
+    A sale counts with the last review that decided for ``fraud`` or ``honest``, in any case. The
+    share of all frauds that lie in a band or above tells how far down the ranking to review.
+    """
+    verdict = F.lower("verdict")
+    decided = reviews.where(verdict.isin("fraud", "honest"))
+    decided = latest(decided, ["transaction_id"], ["reviewed_at", "review_id"])
+    band = F.floor((F.col("suspicion_rank") - 1) * bands / max(scores.count(), 1)) + 1
+    frauds = F.sum("frauds")
+    return (
+        scores.join(decided, "transaction_id", "left")
+        .groupBy(band.cast("int").alias("band"))
+        .agg(
+            F.count("*").alias("sales"),
+            F.min("score").alias("least_score"),
+            F.count("verdict").alias("reviewed"),
+            F.count_if(verdict == "fraud").alias("frauds"),
+        )
+        .withColumns(
+            {
+                "fraud_rate": F.try_divide("frauds", "reviewed"),
+                "share_of_frauds_so_far": F.try_divide(
+                    frauds.over(Window.orderBy("band")), frauds.over(Window.partitionBy())
+                ),
+            }
+        )
+    )
+
+
+def _scored(binned: DataFrame, surprises: DataFrame) -> DataFrame:
     for aspect in PEERS:
         learned = surprises.toDF(f"{aspect}_bin", f"{aspect}_surprise")
-        scored = lookup(scored, learned, [f"{aspect}_bin"], "left")
-
+        binned = lookup(binned, learned, [f"{aspect}_bin"], "left")
     bits = {aspect: F.zeroifnull(f"{aspect}_surprise") for aspect in PEERS}
     worst = F.greatest(*bits.values())
     reasons = (F.when((value == worst) & (value > 0), aspect) for aspect, value in bits.items())
-    report = scored.select(
+    return binned.select(
         *_REPORTED,
         *(value.alias(f"{aspect}_surprise") for aspect, value in bits.items()),
         sum(bits.values()).alias("score"),
         F.coalesce(*reasons).alias("main_reason"),
     )
-    return lookup(report, _ranks(report), ["score"])
 
 
 def _usual_prices(sales: DataFrame) -> DataFrame:

@@ -51,6 +51,10 @@ LINEAGE_TYPES = {"_ingested_at": TIMESTAMP, "_source_file": TEXT, "ingestion_dat
 LINEAGE_FIELDS = tuple(LINEAGE_TYPES)
 
 
+# Where the money is, in tables of transactions and in marts.
+AMOUNT_COLUMNS = ("total_amount", "total_revenue")
+
+
 def struct_of(**types: DataType) -> StructType:
     """A struct of nullable fields, in the order given."""
     return StructType([StructField(name, kind) for name, kind in types.items()])
@@ -59,11 +63,13 @@ def struct_of(**types: DataType) -> StructType:
 SOURCE = struct_of(**SOURCE_TYPES)
 EXTENDED_SOURCE = struct_of(**SOURCE_TYPES, sales_channel=TEXT, loyalty_points=INT)
 STAGED = struct_of(stage_id=BIGINT, **SOURCE_TYPES)
+STAGING = struct_of(stage_id=BIGINT, request_id=BIGINT, staged_at=TIMESTAMP, **SOURCE_TYPES)
 BRONZE = struct_of(row_id=BIGINT, **SOURCE_TYPES, **LINEAGE_TYPES)
 PRODUCTS = struct_of(**PRODUCT_TYPES)
 PRODUCT_SNAPSHOTS = struct_of(snapshot_date=DATE, **PRODUCT_TYPES)
 CSV_LINES = struct_of(file_name=TEXT, line_no=BIGINT, raw_line=TEXT)
 POSTS = struct_of(request_id=BIGINT, received_at=TIMESTAMP, body=TEXT)
+SALE_REVIEWS = struct_of(review_id=BIGINT, reviewed_at=TIMESTAMP, transaction_id=TEXT, verdict=TEXT)
 REPORT_REQUESTS = struct_of(
     request_id=BIGINT, requested_at=TIMESTAMP, endpoint=TEXT, start_date=TEXT, end_date=TEXT
 )

@@ -17,6 +17,7 @@ TABLES = {
     "products": schemas.PRODUCTS,
     "product_snapshots": schemas.PRODUCT_SNAPSHOTS,
     "report_requests": schemas.REPORT_REQUESTS,
+    "sale_reviews": schemas.SALE_REVIEWS,
 }
 
 
@@ -77,5 +78,9 @@ class Extract:
         """The log of date-range requests to the marts."""
         return self._read("report_requests")
 
+    def sale_reviews(self) -> DataFrame:
+        """Loss prevention's verdicts on the transactions that it has looked into."""
+        return self._read("sale_reviews")
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
