@@ -73,3 +73,21 @@ def test_history_is_the_same_however_runs_are_split_into_loads(lake, bronze, loa
 def test_a_correction_is_undone_only_while_the_older_values_are_current(bronze):
     assert values(undone_corrections(bronze)) == [("T1", march(7), 20.0, march(8), 20.0, march(5))]
     assert values(undone_corrections(bronze.where(bronze["_ingested_at"] < march(8)))) == []
+
+
+def test_a_reload_is_told_from_a_deliberate_return(spark):
+    def corrected_at_once(name):
+        return version(name, 5), version(name, 5, total_amount=15.0, _source_file="staging")
+
+    bronze = bronze_of(
+        spark,
+        *corrected_at_once("RELOADED"),
+        version("RELOADED", 6),
+        *corrected_at_once("POSTED"),
+        version("POSTED", 6, _source_file="staging"),
+        version("POSTED", 7),
+    )
+
+    assert values(undone_corrections(bronze)) == [
+        ("RELOADED", march(5), 15.0, march(6), 20.0, march(5))
+    ]

@@ -9,19 +9,26 @@ from tests.support import (
     march,
     products_of,
     values,
+    write_awkward_drop,
     write_till_file,
 )
 from tillhouse import schemas
-from tillhouse.plans.bronze import from_till_files, ingest, load_products
+from tillhouse.plans.bronze import (
+    IngestReport,
+    from_till_lines,
+    ingest,
+    load_products,
+    take_in_drop_folder,
+)
 from tillhouse.sources.extract import read_product_file, write_product_file
-from tillhouse.sources.till_files import read_till_files
+from tillhouse.sources.till_files import DropFolder
 
 
 def test_rows_are_stamped_with_their_file_and_the_utc_day_of_the_run(any_lake, tmp_path):
     drop = write_till_file(tmp_path, "north.csv", csv_line())
     run_at = datetime(2024, 3, 5, 1, tzinfo=timezone(timedelta(hours=9)))
 
-    assert ingest(any_lake, drop, run_at) == 1
+    assert ingest(any_lake, drop, run_at) == IngestReport(rows_written=1, csv_rows=1)
 
     stored = any_lake.bronze.read()
     assert stored.schema.toNullable() == schemas.BRONZE
@@ -33,7 +40,7 @@ def test_rows_are_stamped_with_their_file_and_the_utc_day_of_the_run(any_lake, t
 def test_each_run_appends_but_a_repeated_one_does_not(any_lake, tmp_path):
     drop = write_till_file(tmp_path, "north.csv", csv_line(), csv_line(transaction_id=""))
 
-    written = [ingest(any_lake, drop, march(run), {"run": run}) for run in (5, 6, 6)]
+    written = [ingest(any_lake, drop, march(run), f"run-{run}").rows_written for run in (5, 6, 6)]
 
     assert written == [2, 2, 0]
     assert any_lake.bronze.read().count() == 4
@@ -57,13 +64,51 @@ def test_row_ids_follow_file_name_and_line_and_then_staging(spark, lake, tmp_pat
 def test_file_rows_reach_bronze_without_a_shuffle(spark, tmp_path):
     drop = write_till_file(tmp_path, "north.csv", csv_line())
 
-    plan = executed_plan(from_till_files(read_till_files(spark.read, drop)))
+    with DropFolder(spark, drop).lines() as lines:
+        plan = executed_plan(from_till_lines(lines))
 
     assert "Exchange" not in plan.partition("FileScan")[0]
 
 
+def test_files_are_scanned_once_and_resizing_the_cluster_changes_no_order(spark, tmp_path):
+    drop = write_till_file(tmp_path, "a.csv", *(csv_line(quantity=n) for n in range(2, 600)))
+
+    with DropFolder(spark, drop).lines() as lines:
+        (tmp_path / "a.csv").write_text("")
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+            found = values(from_till_lines(lines), "row_id", "quantity")
+
+    assert found == [(n, n) for n in range(2, 600)]
+
+
+def test_every_line_of_every_till_file_and_nothing_else_is_ingested(lake, tmp_path, caplog):
+    expected = write_awkward_drop(tmp_path)
+
+    report = ingest(lake, str(tmp_path), march(5))
+
+    assert values(lake.bronze.read(), "_source_file", "transaction_id") == expected
+    assert report == IngestReport(rows_written=4, csv_rows=4, csv_malformed=1)
+    assert "half.csv.tmp, products.parquet" in caplog.text
+
+
+def test_a_drop_folder_is_accounted_for_file_by_file_and_left_as_it_is(spark, lake, tmp_path):
+    write_till_file(tmp_path, "_a.csv", csv_line(), csv_line(total_amount="NaN"))
+    write_till_file(tmp_path, "empty.csv")
+    write_till_file(tmp_path, "notes.txt", csv_line())
+    write_product_file(products_of(spark, {}, {}, {}), str(tmp_path / "products.parquet"))
+    before = set(tmp_path.rglob("*"))
+
+    assert values(take_in_drop_folder(lake, str(tmp_path), march(5))) == [
+        ("_a.csv", "transactions", 2, 20.0),
+        ("empty.csv", "transactions", 0, None),
+        ("notes.txt", "skipped", 0, None),
+        ("products.parquet", "products", 3, None),
+    ]
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_a_run_without_arrivals_writes_nothing(lake):
-    assert ingest(lake, None, march(5)) == 0
+    assert ingest(lake, None, march(5)) == IngestReport()
 
 
 def test_a_product_file_replaces_the_previous_one_uncleaned(spark, any_lake, tmp_path):

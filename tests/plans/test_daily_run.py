@@ -10,7 +10,7 @@ from tillhouse.plans import daily_run
 from tillhouse.plans.daily_run import STEPS, DailyRun, StepOrderError, run_summary
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import CATEGORY_MARGIN, REGION_SALES
-from tillhouse.plans.run_lock import LAYERS, LEASE_SECONDS, RunInProgressError, exclusive_run
+from tillhouse.plans.run_lock import LEASE_SECONDS, RunInProgressError, exclusive_run
 from tillhouse.plans.staging import submit
 from tillhouse.sources.extract import write_product_file
 
@@ -49,6 +49,7 @@ def test_a_run_carries_files_and_posted_corrections_to_all_marts(run, any_lake):
     reports = replace(run, lake=any_lake).execute()
 
     assert [(r.step, r.rows) for r in reports] == list(zip(STEPS, [1, 5, 3, 3, 1, 1, 1]))
+    assert values(run_summary(any_lake, reports)) == values(run_summary(any_lake))
     assert values(run_summary(any_lake)) == [
         ("bronze", 5, 154.0),
         ("bronze_products", 1, None),
@@ -73,6 +74,34 @@ def test_the_next_run_applies_corrections_and_new_costs(spark, run, tmp_path):
     regions = REGION_SALES.table(run.lake).read()
     assert values(regions, "region", "total_revenue") == [("North", 20.0), ("West", 20.0)]
     assert values(CATEGORY_MARGIN.table(run.lake).read(), "total_cost") == [(36.0,)]
+    assert values(run.lake.run_metrics.read().groupBy("run_at").count()) == [
+        (march(5), 13),
+        (march(6), 13),
+    ]
+
+
+def test_the_stored_metrics_account_for_every_row_once(run):
+    submit(run.lake.staging, body(total_amount=30), march(4))
+    write_till_file(Path(run.csv_folder), "south.csv", csv_line(transaction_id="T4", quantity="x"))
+
+    for _ in range(2):
+        run.execute()
+
+    assert values(run.lake.run_metrics.read(), "step", "metric", "row_count") == [
+        ("bronze", "csv_malformed", 1),
+        ("bronze", "csv_rows", 5),
+        ("bronze", "staged_rows", 1),
+        ("bronze_products", "products_loaded", 1),
+        ("silver", "null_key", 1),
+        ("silver", "rows_merged", 4),
+        ("silver", "rows_read", 6),
+        ("silver", "superseded", 1),
+        ("silver_enriched", "costed", 1),
+        ("silver_enriched", "inactive_product", 0),
+        ("silver_enriched", "invalid", 1),
+        ("silver_enriched", "no_cost", 1),
+        ("silver_enriched", "unknown_product", 1),
+    ]
 
 
 def test_a_retried_step_does_not_append_twice(run, monkeypatch):
@@ -117,7 +146,7 @@ def test_a_living_run_keeps_the_lakehouse_beyond_its_lease(lake):
 
 
 def test_a_killed_run_frees_the_lakehouse_when_its_lease_is_over(run):
-    marker = Path(run.lake.root, "_active_runs", LAYERS, "killed")
+    marker = Path(run.lake.root, "_active_runs", "killed")
     marker.parent.mkdir(parents=True)
     marker.touch()
     os.utime(marker, (0, time.time() - LEASE_SECONDS - 5))

@@ -2,8 +2,9 @@ from datetime import date
 
 import pytest
 
-from tests.support import failing, frame, values
-from tillhouse.plans.merging import AmbiguousMergeError, upsert
+from tests.support import configured, executed_plan, failing, frame, values
+from tillhouse.plans import merging
+from tillhouse.plans.merging import AmbiguousMergeError, upsert, upsert_latest
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
 
@@ -30,6 +31,38 @@ def test_a_row_that_changes_its_date_leaves_the_old_one(spark, any_lake):
     assert values(table.read()) == [("a", WEDNESDAY, 9), ("b", TUESDAY, 2)]
 
 
+@pytest.mark.parametrize(
+    "merge", [upsert, lambda *arguments: upsert_latest(*arguments, ["n"])], ids=["plain", "latest"]
+)
+def test_the_rows_that_a_small_batch_leaves_cross_no_exchange(spark, lake, monkeypatch, merge):
+    table, plans = lake.table("keyed", "day"), []
+    table.append(rows(spark, *((f"k{n}", MONDAY, 1) for n in range(100))))
+    monkeypatch.setattr(table, "replace_files", lambda _, new: plans.append(executed_plan(new)))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge(table, rows(spark, ("k1", TUESDAY, 2)), ["key"])
+
+    above_kept_rows, _, scan = plans[0].partition("FileScan")
+    assert "LeftAnti" in above_kept_rows and "Exchange" not in above_kept_rows
+    assert "ReadSchema: struct<key:string,n:int>" in scan.splitlines()[0]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_only_files_with_a_beaten_row_are_rewritten(spark, any_lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(merging, "BROADCAST_BYTES", broadcast_bytes)
+    table = any_lake.table("keyed", "day")
+    table.append(rows(spark, ("a", MONDAY, 5)))
+    untouched = set(table.read().inputFiles())
+    table.append(rows(spark, ("b", MONDAY, 5), ("c", MONDAY, 5)))
+
+    versions = rows(spark, ("a", MONDAY, 4), ("b", None, 7), ("b", MONDAY, 6), ("d", MONDAY, 1))
+    assert upsert_latest(table, versions, ["key"], ["n"]) == 2
+
+    expected = [("a", MONDAY, 5), ("b", None, 7), ("c", MONDAY, 5), ("d", MONDAY, 1)]
+    assert values(table.read()) == expected
+    assert untouched < set(table.read().inputFiles())
+
+
 def test_repeated_keys_that_match_nothing_are_all_inserted(spark, lake):
     table = lake.table("keyed")
     upsert(table, rows(spark, (None, MONDAY, 1)), ["key"])

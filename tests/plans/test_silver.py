@@ -6,6 +6,7 @@ from tests.support import bronze_of, march, products_of, values, version
 from tillhouse.operators.joins import BROADCAST_BYTES
 from tillhouse.plans.bronze import load_products
 from tillhouse.plans.silver import (
+    FATES,
     MergeReport,
     current_rows,
     current_sales,
@@ -96,7 +97,7 @@ def test_enrichment_keeps_every_transaction_exactly_once(spark, lake, broadcast_
     )
     load_products(lake.products, products, march(5))
 
-    assert rebuild_enriched(lake, broadcast_bytes) == 4
+    assert rebuild_enriched(lake, broadcast_bytes) == dict(zip(FATES, [1, 2, 0, 0, 1]))
 
     assert values(lake.enriched.read(), "transaction_id", "category", "supplier", "cost_price") == [
         ("INVALID", "Kitchenware", "Acme", 3.0),

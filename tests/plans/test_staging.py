@@ -1,8 +1,12 @@
+import threading
+
 import pytest
 
 from tests.support import body, march, posts_of, values
 from tillhouse.plans.staging import StagingError, post_faults, stage_posts, submit
-from tillhouse.sources.tables import Table
+from tillhouse.schemas import STAGING
+from tillhouse.session import side_by_side
+from tillhouse.sources.inbox import Inbox
 
 
 def test_a_request_counts_once_but_a_body_sent_again_stays(spark, lake):
@@ -25,5 +29,15 @@ def test_a_single_post_is_staged_or_answered_with_its_faults(lake):
 def test_a_failed_write_is_reported(spark, tmp_path):
     (tmp_path / "a_file").touch()
 
+    staging = Inbox(spark, str(tmp_path / "a_file" / "staging"), STAGING)
     with pytest.raises(StagingError):
-        stage_posts(Table(spark, str(tmp_path / "a_file" / "staging")), posts_of(spark, body()))
+        stage_posts(staging, posts_of(spark, body()))
+
+
+def test_posts_are_staged_at_the_same_time(spark, lake, monkeypatch):
+    all_written, publish = threading.Barrier(3, timeout=60), Inbox._publish
+    monkeypatch.setattr(Inbox, "_publish", lambda *batch: (all_written.wait(), publish(*batch)))
+
+    side_by_side(spark, lambda n: submit(lake.staging, body(quantity=n), march(4)), [1, 2, 3])
+
+    assert values(lake.staging.read(), "quantity") == [(1,), (2,), (3,)]

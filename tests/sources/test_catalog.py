@@ -28,6 +28,17 @@ def test_sql_users_see_each_write(spark, lake, rows):
     assert values(spark.sql(total)) == [(21,)]
 
 
+def test_new_columns_and_replaced_dates_drop_no_entry(spark, lake, rows, monkeypatch):
+    table, statements, run = lake.table("readings", "day"), [], spark.sql
+    table.append(rows)
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+
+    table.replace_dates(frame(spark, "day date, n int, note string", [(MONDAY, 5, "new")]))
+
+    assert values(spark.table(table.name), "n", "note") == [(2, None), (5, "new")]
+    assert statements and not any("DROP" in text for text in statements)
+
+
 def test_a_lost_catalog_entry_is_restored_from_the_files(spark, lake, rows):
     lake.table("readings", "day").append(rows)
     spark.sql(f"DROP TABLE {lake.namespace}.readings")

@@ -3,6 +3,9 @@ from datetime import date
 import pytest
 
 from tests.support import failing, frame, values
+from tillhouse.sources import swaps
+from tillhouse.sources.changes import catching_up
+from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import Table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
@@ -57,7 +60,7 @@ def test_only_an_overwrite_may_change_a_type(spark, table):
     assert values(table.read()) == [(TUESDAY, "two")]
 
 
-def test_replacing_dates_leaves_the_others_in_their_files(spark, table):
+def test_replacing_dates_leaves_the_others_in_their_files(spark, any_lake, table):
     table.append(readings(spark, (None, 0), (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
     (monday_file,) = (file for file in table.read().inputFiles() if str(MONDAY) in file)
 
@@ -66,7 +69,9 @@ def test_replacing_dates_leaves_the_others_in_their_files(spark, table):
 
     assert values(table.read()) == [(None, 10), (MONDAY, 1), (TUESDAY, 20)]
     assert monday_file in table.read().inputFiles()
-    assert len(table.unused_folders()) == 3
+    (replaced,) = any_lake.replaced_folders()
+    assert values(spark.read.parquet(replaced), "n") == [(0,), (2,), (3,)]
+    assert values(spark.read.parquet(table.path), "day", "n") == values(table.read())
 
 
 def test_a_table_can_be_overwritten_from_itself(spark, table):
@@ -83,33 +88,69 @@ def test_a_failed_write_changes_nothing(spark, lake, write):
     table.append(readings(spark, (MONDAY, 1)))
 
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        write(table, failing(readings(spark, (MONDAY, 2))), progress={"feed": 1})
+        write(table, failing(readings(spark, (MONDAY, 2))))
 
     reopened = Table(spark, table.path, "day")
     assert values(reopened.read()) == [(MONDAY, 1)]
-    assert not reopened.has_taken({"feed": 1})
 
 
-def test_a_reader_keeps_its_rows_while_another_process_writes(spark, lake):
-    table = lake.table("readings", "day")
+def test_a_named_append_is_stored_once_and_writes_only_its_own_rows(spark, table):
     table.append(readings(spark, (MONDAY, 1)))
-    earlier = table.read()
+    old_files, rows = set(table.read().inputFiles()), readings(spark, (MONDAY, 2))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.append(failing(rows), once="feed-1")
+
+    assert [table.append(rows, once="feed-1") for _ in range(2)] == [1, 0]
+    assert values(table.read()) == [(MONDAY, 1), (MONDAY, 2)]
+    (new_file,) = set(table.read().inputFiles()) - old_files
+    assert values(spark.read.parquet(new_file)) == [(2,)]
+
 
-    Table(spark, table.path, "day").overwrite(readings(spark, (MONDAY, 2)), progress={"feed": 7})
+@pytest.mark.parametrize("moves", range(5))
+def test_a_swap_that_breaks_off_is_never_read_and_can_be_finished(spark, lake, monkeypatch, moves):
+    table, move, allowed = lake.table("readings", "day"), Folder.move, iter(range(moves))
+    table.append(readings(spark, (None, 0), (MONDAY, 1), (TUESDAY, 2)))
+
+    def move_until_crash(*arguments):
+        if next(allowed, None) is None:
+            raise ConnectionError
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move", move_until_crash)
+        table.replace_dates(readings(spark, (MONDAY, 10), (WEDNESDAY, 30)), clear=[TUESDAY])
+    monkeypatch.setattr(swaps, "_PATIENCE_SECONDS", 0)
+    with pytest.raises(TimeoutError):
+        table.read()
 
-    assert values(earlier) == [(MONDAY, 1)]
-    assert values(table.read()) == [(MONDAY, 2)]
-    assert table.has_taken({"feed": 7})
+    Table(spark, table.path, "day").recover()
+    assert values(table.read()) == [(None, 0), (MONDAY, 10), (WEDNESDAY, 30)]
 
 
-def test_changed_dates_include_the_emptied_ones(spark, lake):
+def test_a_plain_parquet_folder_is_a_table(spark, lake):
     table = lake.table("readings", "day")
-    table.append(readings(spark, (MONDAY, 1), (TUESDAY, 2)))
-    seen = table.snapshot().number
+    readings(spark, (MONDAY, 1)).write.partitionBy("day").parquet(table.path)
+
+    table.append(readings(spark, (TUESDAY, 2)))
+
+    assert values(table.read(), "day", "n") == [(MONDAY, 1), (TUESDAY, 2)]
+
 
-    table.exchange({TUESDAY}, readings(spark, (None, 2)))
+def test_changed_dates_include_the_emptied_ones_until_a_job_succeeds(spark, lake):
+    table, derived = lake.table("readings", "day"), lake.table("derived", "day")
+
+    def changed():
+        with catching_up(derived, table, "job") as dates:
+            return dates
+
+    table.append(readings(spark, (MONDAY, 1), (TUESDAY, 2)))
+    assert changed() == {MONDAY, TUESDAY}
+    table.replace_files(table.files_of(table.read({TUESDAY})), readings(spark, (None, 2)))
+    with pytest.raises(ConnectionError), catching_up(derived, table, "job"):
+        raise ConnectionError
 
-    assert table.dates_changed_since(seen) == {TUESDAY, None}
+    assert [changed(), changed()] == [{TUESDAY, None}, set()]
+    assert table.dates() == {MONDAY, None}
 
 
 def test_a_table_must_be_opened_with_its_own_partitioning(spark, lake):

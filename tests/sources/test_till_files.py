@@ -3,18 +3,25 @@
 import math
 
 from tests.support import SALE, configured, csv_line, values, write_till_file
-from tillhouse.sources.till_files import HEADER, malformed_lines, read_lines, read_till_files
+from tillhouse.plans.bronze import from_till_lines
+from tillhouse.session import materialize
+from tillhouse.sources.till_files import HEADER, DropFolder, malformed_lines
+
+
+def read_lines(spark, folder):
+    with DropFolder(spark, folder).lines() as lines:
+        return materialize(lines)
 
 
 def read(spark, tmp_path, *lines):
-    return read_till_files(spark.read, write_till_file(tmp_path, "tills.csv", *lines))
+    return from_till_lines(read_lines(spark, write_till_file(tmp_path, "tills.csv", *lines)))
 
 
 def test_fields_are_typed_and_taken_by_position(spark, tmp_path):
     (tmp_path / "a 1+1%.csv").write_text(f"id,day,shop\n{csv_line()}\n")
     write_till_file(tmp_path, "only_a_header.csv")
 
-    rows = read_till_files(spark.read, str(tmp_path))
+    rows = from_till_lines(read_lines(spark, str(tmp_path)))
 
     assert values(rows, *SALE, "_source_file") == [(*SALE.values(), "a 1+1%.csv")]
 
@@ -86,7 +93,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         write_till_file(tmp_path, name, *lines)
 
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        found = values(read_lines(spark, str(tmp_path)))
+        found = values(read_lines(spark, str(tmp_path)).drop("row_id"))
 
     numbered = list(enumerate([HEADER, *lines], start=1))
     assert found == [(name, *line) for name in ("a.csv", "b.csv") for line in numbered]

@@ -7,8 +7,8 @@ class CrashingRunner(Runner):
     """Fails after a batch has been written but before Spark records it, so that it is replayed."""
 
     def start(self, rows, write, output_mode="append"):
-        def write_and_crash(batch, progress):
-            write(batch, progress)
+        def write_and_crash(batch, name):
+            write(batch, name)
             raise ConnectionError("crash made up for the test")
 
         return super().start(rows, write_and_crash, output_mode)

@@ -1,8 +1,23 @@
+import os
+import time
 from functools import partial
 
-from tests.support import SALE, csv_line, frame, values, write_till_file
+import pytest
+
+from tests.support import (
+    SALE,
+    body,
+    csv_line,
+    frame,
+    posts_of,
+    values,
+    write_awkward_drop,
+    write_till_file,
+)
+from tillhouse.plans.staging import StagingError, stage_posts
 from tillhouse.schemas import STAGED
 from tillhouse.sources.compaction import compact
+from tillhouse.sources.inbox import Inbox
 from tillhouse.streaming.ingest import pick_up_staging, pick_up_till_files
 from tillhouse.streaming.runner import Runner
 
@@ -25,6 +40,41 @@ def test_each_till_file_is_taken_in_once(lake, work_off, tmp_path):
     ]
 
 
+def test_a_file_that_was_last_modified_months_ago_is_taken_in_once(lake, work_off, tmp_path):
+    job = partial(pick_up_till_files, lake, write_till_file(tmp_path, "new.csv", csv_line()))
+    work_off(job)
+    write_till_file(tmp_path, "old.csv", csv_line())
+    os.utime(tmp_path / "old.csv", (0, time.time() - 60 * 86_400))
+    work_off(job)
+    work_off(job)
+
+    assert values(lake.bronze.read(), "_source_file") == [("new.csv",), ("old.csv",)]
+
+
+def test_every_line_of_every_till_file_and_nothing_else_is_taken_in(lake, work_off, tmp_path):
+    expected = write_awkward_drop(tmp_path)
+
+    for crash in (True, False):
+        work_off(partial(pick_up_till_files, lake, str(tmp_path)), crash)
+
+    assert values(lake.bronze.read(), "_source_file", "transaction_id") == expected
+
+
+def test_a_post_that_failed_and_was_sent_again_arrives_once(spark, lake, work_off, monkeypatch):
+    def cut_off(*_):
+        work_off(partial(pick_up_staging, lake))
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StagingError):
+        patch.setattr(Inbox, "_publish", cut_off)
+        stage_posts(lake.staging, posts_of(spark, body()))
+    assert values(lake.bronze.read()) == []
+
+    stage_posts(lake.staging, posts_of(spark, body()))
+    work_off(partial(pick_up_staging, lake))
+    assert values(lake.bronze.read(), "transaction_id") == [("T1",)]
+
+
 def test_a_running_stream_picks_up_files_as_they_appear(lake, tmp_path):
     drop = write_till_file(tmp_path / "drop", "first.csv", csv_line())
     write_till_file(tmp_path, "second.csv", csv_line())
@@ -41,11 +91,11 @@ def test_a_running_stream_picks_up_files_as_they_appear(lake, tmp_path):
     assert values(lake.bronze.read(), "_source_file") == [("first.csv",), ("second.csv",)]
 
 
-def test_each_staged_row_is_taken_in_once_even_if_staging_is_compacted(spark, lake, work_off):
+def test_each_staged_row_is_taken_in_once_even_if_bronze_is_compacted(spark, lake, work_off):
     for stage_id in (1, 2):
         lake.staging.append(frame(spark, STAGED, [{**SALE, "stage_id": stage_id}]))
         work_off(partial(pick_up_staging, lake), crash=stage_id == 2)
-    assert compact(lake.staging) == 2
+    assert compact(lake.bronze) == 2
     work_off(partial(pick_up_staging, lake))
 
     assert values(lake.bronze.read(), "stage_id", "_source_file") == [

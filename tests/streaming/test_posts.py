@@ -5,6 +5,7 @@ from functools import partial
 from tests.support import body, frame, march, values
 from tillhouse.schemas import POSTS
 from tillhouse.streaming import posts
+from tillhouse.streaming.runner import Runner
 
 
 def log(spark, *rows):
@@ -42,12 +43,13 @@ def test_a_posted_sale_counts_in_four_windows_however_late_it_is(spark, lake, wo
     ]
 
 
-def test_a_lateness_bound_ignores_posts_beyond_it(spark, lake, work_off, land):
-    for wave in ([(1, march(9), body())], [(2, march(8), body()), (3, march(1), body())]):
-        arrivals = land(log(spark, *wave))
-        work_off(partial(posts.track_posted_revenue, lake, arrivals, lateness="3 days"))
+def test_no_post_is_too_late_and_the_state_is_kept_on_disk(spark, lake, land, tmp_path):
+    for wave in ([(1, march(31), body())], [(2, march(1), body())]):
+        stream = posts.route_posts(lake, land(log(spark, *wave)), Runner(str(tmp_path)))
+        stream.awaitTermination()
 
-    assert lake.posted_revenue.dates() == {march(8).date(), march(9).date()}
+    assert values(lake.staging.read(), "request_id") == [(1,), (2,)]
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
 
 
 def test_a_late_post_joins_two_bursts_into_one(spark, lake, work_off, land):

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -91,6 +92,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def extract_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the extracts")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -158,6 +161,16 @@ def write_till_file(folder: Path, name: str, *lines: str) -> str:
     return str(folder)
 
 
+def write_awkward_drop(folder: Path) -> list[tuple]:
+    """Till files that Spark's CSV reader gets wrong, among others; returns their rows' keys."""
+    write_till_file(folder, "tab[1].csv", "\t", " ")
+    for name in ("_resent.csv", ".dotted.csv", "half.csv.tmp", "products.parquet"):
+        write_till_file(folder, name, csv_line())
+    (folder / "headless.csv").write_text(f"\n{csv_line()}\n")
+    names = (".dotted.csv", "_resent.csv", "headless.csv")
+    return [*((name, "T1") for name in names), ("tab[1].csv", "\t")]
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with timestamps in UTC."""
     return _sorted_tuples(rows.select(*columns or ["*"]).toArrow())

@@ -6,7 +6,7 @@ from tests.support import body, csv_line, extract_folder, posts_of, products_of,
 from tillhouse.cli import main
 from tillhouse.plans.daily_run import STEPS
 from tillhouse.plans.marts import MARTS
-from tillhouse.plans.run_lock import STAGING, RunInProgressError, exclusive_run
+from tillhouse.plans.run_lock import RunInProgressError, exclusive_run
 from tillhouse.sources.extract import write_product_file
 
 MARCH = ("--start", "2024-03-01", "--end", "2024-03-31")
@@ -59,15 +59,26 @@ def test_catching_up_takes_in_only_what_is_new(spark, tillhouse, tmp_path):
     assert tillhouse("sql", lake, "SELECT count(*) n FROM bronze_sales_transactions") == [{"n": 2}]
 
 
-def test_posts_are_staged_during_a_run_but_not_beside_each_other(tillhouse, lake):
+def test_posts_are_staged_during_a_run_but_the_layers_are_locked(tillhouse, lake):
     with exclusive_run(lake):
         tillhouse("post", lake.root, body())
-    with exclusive_run(lake, STAGING), pytest.raises(RunInProgressError):
-        tillhouse("post", lake.root, body())
+        with pytest.raises(RunInProgressError):
+            tillhouse("compact", lake.root)
 
     assert lake.staging.read().count() == 1
 
 
+def test_a_load_is_taken_in_erased_and_retracted(tillhouse, tmp_path):
+    lake, drop = tmp_path / "lake", write_till_file(tmp_path / "drop", "north.csv", csv_line())
+    assert [file["rows_loaded"] for file in tillhouse("take-in", lake, drop)] == [1]
+    tillhouse("catch-up", lake)
+
+    (erasure,) = tillhouse("erase", lake, "--inactive-since", "9999-01-01")
+    assert erasure["rows_changed"] == {"bronze": 1, "silver": 1, "silver_rejects": 0}
+    outcomes = tillhouse("retract", lake, "--start", "2000-01-01", "--end", "9999-01-01")
+    assert outcomes == [{"outcome": "deleted", "count": 1}]
+
+
 def test_a_query_stores_its_result(spark, tillhouse, tmp_path):
     tillhouse("query", "payment_mix_by_store", extract_folder("sf0.001"), tmp_path / "result")
 

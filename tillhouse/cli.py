@@ -11,11 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import Period
+from tillhouse.plans.bronze import take_in_drop_folder
 from tillhouse.plans.daily_run import STEPS, DailyRun
 from tillhouse.plans.gold import backfill_mart, refresh_mart
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import MARTS, SALES_MARTS
-from tillhouse.plans.run_lock import STAGING, exclusive_run
+from tillhouse.plans.repairs import erase_customers, retract_loads
+from tillhouse.plans.run_lock import exclusive_run
 from tillhouse.plans.silver import update_silver
 from tillhouse.plans.staging import stage_posts, submit
 from tillhouse.queries import ready_made_queries
@@ -24,8 +26,7 @@ from tillhouse.serving.date_ranges import json_records, mart_range
 from tillhouse.serving.health import check_marts
 from tillhouse.session import build_session, side_by_side
 from tillhouse.sources.compaction import compact
-from tillhouse.sources.tables import Table
-from tillhouse.sources.till_files import malformed_lines, read_lines
+from tillhouse.sources.till_files import DropFolder, malformed_lines
 from tillhouse.streaming.ingest import pick_up_staging, pick_up_till_files
 from tillhouse.streaming.runner import Runner
 
@@ -50,8 +51,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _post(spark: SparkSession, options: argparse.Namespace) -> int:
     """Validate one transaction and stage it for the next run."""
     lake, now = _lake(spark, options), datetime.now(timezone.utc)
-    with exclusive_run(lake, STAGING):
-        faults = submit(lake.staging, options.body, now)
+    faults = submit(lake.staging, options.body, now)
     print(json.dumps({"faults": faults} if faults else {"staged_at": now.isoformat()}))
     return 1 if faults else 0
 
@@ -59,18 +59,24 @@ def _post(spark: SparkSession, options: argparse.Namespace) -> int:
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate a Parquet log of posts and stage the accepted ones."""
     lake, posts = _lake(spark, options), spark.read.schema(POSTS).parquet(options.posts)
-    with exclusive_run(lake, STAGING):
-        print(json.dumps({"staged": stage_posts(lake.staging, posts)}))
+    print(json.dumps({"staged": stage_posts(lake.staging, posts)}))
 
 
 def _check_files(spark: SparkSession, options: argparse.Namespace) -> int:
     """Quarantine the lines of till files that don't fit the schema."""
-    faults = malformed_lines(read_lines(spark, options.till_files))
-    count = _lake(spark, options).malformed_lines.append(faults)
+    with DropFolder(spark, options.till_files).lines() as lines:
+        count = _lake(spark, options).malformed_lines.append(malformed_lines(lines))
     print(json.dumps({"malformed_lines": count}))
     return 1 if count else 0
 
 
+def _take_in(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the till files and the product file of one folder, and report on every file in it."""
+    lake = _lake(spark, options)
+    with exclusive_run(lake):
+        _print(take_in_drop_folder(lake, options.folder, datetime.now(timezone.utc)))
+
+
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take new till files and staged posts into bronze, silver and the sales marts, each once."""
     lake = _lake(spark, options)
@@ -109,11 +115,26 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
         print(json.dumps({"rows": backfill_mart(lake, mart, mart.source(lake).read(), period)}))
 
 
+def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the loads of a range of ingestion days back from every layer."""
+    lake, period = _lake(spark, options), Period(options.start, options.end)
+    with exclusive_run(lake):
+        _print(retract_loads(lake, period, datetime.now(timezone.utc)).groupBy("outcome").count())
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the ids of inactive customers, and list the replaced files that still hold them."""
+    lake = _lake(spark, options)
+    with exclusive_run(lake):
+        print(json.dumps(asdict(erase_customers(lake, options.inactive_since))))
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the small files of the transaction tables into large ones."""
     lake = _lake(spark, options)
-    with exclusive_run(lake), exclusive_run(lake, STAGING):
-        for table in (lake.staging, lake.bronze, lake.silver_rejects, lake.silver):
+    with exclusive_run(lake):
+        for table in (lake.bronze, lake.silver_rejects, lake.silver):
+            table.recover()
             if table.exists():
                 print(json.dumps({"table": table.path, "rows_rewritten": compact(table)}))
 
@@ -121,16 +142,19 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no table needs any more. Nothing is deleted."""
     lake = _lake(spark, options)
-    with exclusive_run(lake), exclusive_run(lake, STAGING):
-        for table in _stored_layers(lake):
-            for folder in table.unused_folders():
-                print(json.dumps({"folder": folder}))
+    with exclusive_run(lake):
+        for folder in lake.replaced_folders():
+            print(json.dumps({"folder": folder}))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the result of a Spark SQL statement on the lakehouse's tables."""
-    for table in _stored_layers(_lake(spark, options)):
-        table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+    lake = _lake(spark, options)
+    arrivals = [lake.staging, lake.products, lake.bronze, lake.silver_rejects]
+    derived = [lake.silver, lake.enriched, lake.run_metrics, *(mart.table(lake) for mart in MARTS)]
+    for table in arrivals + derived:
+        if table.exists():
+            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
     _print(spark.sql(options.statement))
 
 
@@ -171,6 +195,11 @@ def _parser() -> argparse.ArgumentParser:
         dated.add_argument("mart", choices=_MARTS)
         for bound in ("--start", "--end"):
             dated.add_argument(bound, type=date.fromisoformat, required=action is _backfill)
+    command("take-in", _take_in).add_argument("folder", help="CSV files and products.parquet")
+    retract = command("retract", _retract)
+    for bound in ("--start", "--end"):
+        retract.add_argument(bound, type=date.fromisoformat, required=True)
+    command("erase", _erase).add_argument("--inactive-since", type=_instant, required=True)
     command("health", _health)
     command("compact", _compact)
     command("unused", _unused)
@@ -187,12 +216,6 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(spark, options.lake, options.namespace)
 
 
-def _stored_layers(lake: Lakehouse) -> list[Table]:
-    arrivals = [lake.staging, lake.products, lake.bronze, lake.silver_rejects]
-    derived = [lake.silver, lake.enriched, *(mart.table(lake) for mart in MARTS)]
-    return [table for table in arrivals + derived if table.exists()]
-
-
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)

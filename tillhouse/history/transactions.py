@@ -12,6 +12,7 @@ from tillhouse.operators.latest import latest
 from tillhouse.plans.merging import rewrite_matching
 from tillhouse.plans.silver import KEY, VERSION_ORDER, identified, typed
 from tillhouse.schemas import SOURCE_FIELDS
+from tillhouse.session import Steps
 from tillhouse.sources.tables import Table
 
 
@@ -73,25 +74,32 @@ def affected_dates(bronze: DataFrame) -> DataFrame:
 def undone_corrections(bronze: DataFrame) -> DataFrame:
     """The transactions that are back at values which a correction had already replaced.
 
-    The newest run wins, so a file that is loaded again silently undoes what was corrected since.
-    Such a transaction's most recently introduced values are not its most recently seen ones.
+    The newest row wins, so a file that is loaded again silently undoes what was corrected since,
+    even within the original's own run. Such a transaction's current values come from a file that
+    had delivered them before the correction. Old values from another source, such as a post, are
+    taken for a deliberate return and are not listed.
     """
-    versions = bronze.select(
-        *KEY, *VERSION_ORDER, "total_amount", fingerprint(SOURCE_FIELDS).alias("fields")
+    seen = F.struct(*VERSION_ORDER)
+    deliveries = (
+        identified(bronze)
+        .groupBy(*KEY, "_source_file", "total_amount", fingerprint(SOURCE_FIELDS).alias("fields"))
+        .agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
     )
     return (
-        run_versions(versions)
-        .groupBy(*KEY, "fields", "total_amount")
-        .agg(F.min("_ingested_at").alias("first_seen"), F.max("_ingested_at").alias("last_seen"))
-        .groupBy(*KEY)
+        deliveries.groupBy(*KEY)
         .agg(
-            F.max("first_seen").alias("corrected_at"),
-            F.max_by("total_amount", "first_seen").alias("corrected_amount"),
-            F.max("last_seen").alias("reloaded_at"),
-            F.max_by("total_amount", "last_seen").alias("current_amount"),
-            F.max_by("first_seen", "last_seen").alias("first_loaded_at"),
+            F.max(F.struct("first", "fields", "total_amount")).alias("correction"),
+            F.max(F.struct("last", "first", "fields", "total_amount")).alias("current"),
+        )
+        .where(F.col("current.fields") != F.col("correction.fields"))
+        .select(
+            *KEY,
+            F.col("correction.first._ingested_at").alias("corrected_at"),
+            F.col("correction.total_amount").alias("corrected_amount"),
+            F.col("current.last._ingested_at").alias("reloaded_at"),
+            F.col("current.total_amount").alias("current_amount"),
+            F.col("current.first._ingested_at").alias("first_loaded_at"),
         )
-        .where(F.col("first_loaded_at") < F.col("corrected_at"))
     )
 
 
@@ -108,6 +116,7 @@ def extend_history(history: Table, bronze: DataFrame) -> int:
         F.lit(True).alias("is_current"),
         "ingestion_date",
     )
+    history.recover()
     if not history.exists():
         return history.overwrite(_chain(arriving))
 
@@ -115,7 +124,9 @@ def extend_history(history: Table, bronze: DataFrame) -> int:
         still_open = stored.where(F.col("is_current")).unionByName(arriving)
         return stored.where(~F.col("is_current")).unionByName(_chain(still_open))
 
-    return rewrite_matching(history, identified(bronze), KEY, merge)
+    with Steps() as steps:
+        arriving = steps.store(arriving)
+        return rewrite_matching(history, arriving.select(*KEY), merge)
 
 
 def _chain(rows: DataFrame) -> DataFrame:

@@ -23,26 +23,39 @@ def merge_rows(
     to ``updated`` or ``inserted`` on the rows concerned. Check ``ambiguous_keys`` first unless
     the source's keys are known to be distinct.
 
-    Spark can neither broadcast a full outer join nor split its frequent keys. A left join and an
-    anti join allow both, and with a small source the target's rows are not shuffled at all.
+    Spark can neither broadcast a full outer join nor split its frequent keys. An anti join allows
+    both, and with a small source the rows that stay are not shuffled at all.
+    """
+    kept, matched = (
+        lookup(target, source.select(*keys), keys, how) for how in ("left_anti", "left_semi")
+    )
+    merged = merged_source(matched, source, keys, update_columns, action_column)
+    return kept.unionByName(merged, allowMissingColumns=True)
+
+
+def merged_source(
+    matched: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    update_columns: Sequence[str] | None = None,
+    action_column: str | None = None,
+) -> DataFrame:
+    """The updated and inserted rows of a merge, given the target's rows that the source matches.
+
+    Of those rows only the keys are read, and the columns that are not updated.
     """
     updated = source.columns if update_columns is None else update_columns
     if unknown := set(updated) - set(source.columns):
         raise ValueError(f"the source lacks the columns to update: {sorted(unknown)}")
-    changes = {name: F.col(name) for name in updated if name not in keys}
+    matched = matched.unionByName(source.limit(0), allowMissingColumns=True)
+    source = matched.limit(0).unionByName(source, allowMissingColumns=True)
 
-    matched = lookup(target.select(*keys), source.select(*keys), keys, "left_semi").distinct()
-    inserted = lookup(source, matched, keys, "left_anti")
+    staying = [name for name in matched.columns if name not in (*keys, *updated)]
+    before = matched.select(*keys, F.struct(*staying).alias("_before"))
+    columns = {name: F.nvl2("_before", F.col("_before")[name], name) for name in staying}
     if action_column:
-        inserted = inserted.withColumn(action_column, F.lit("inserted"))
-        changes[action_column] = F.lit("updated")
-    target = target.unionByName(inserted.limit(0), allowMissingColumns=True)
-
-    change = F.struct(*(value.alias(name) for name, value in changes.items())).alias("_change")
-    merged = lookup(target, source.select(*keys, change), keys, "left").withColumns(
-        {name: F.nvl2("_change", F.col("_change")[name], name) for name in changes}
-    )
-    return merged.drop("_change").unionByName(inserted, allowMissingColumns=True)
+        columns[action_column] = F.nvl2("_before", F.lit("updated"), F.lit("inserted"))
+    return lookup(source, before, keys, "left").withColumns(columns).drop("_before")
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

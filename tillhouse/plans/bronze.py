@@ -2,30 +2,42 @@
 
 Within a run, ``row_id`` rises with arrival and so decides between versions of a transaction: till
 files by name and line, then staged posts, so that a posted correction beats the till's original.
-The ids have gaps, which lets every task number its own rows.
 """
 
+import logging
+from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.joins import lookup
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.schemas import LINEAGE_FIELDS, PRODUCTS
-from tillhouse.session import materialize
-from tillhouse.sources.tables import Progress, Table
-from tillhouse.sources.till_files import FILE_OFFSET, read_till_files
+from tillhouse.schemas import BIGINT, LINEAGE_FIELDS, PRODUCTS, SOURCE_FIELDS, TEXT, struct_of
+from tillhouse.session import report_of
+from tillhouse.sources.extract import read_product_file
+from tillhouse.sources.tables import Table, Totals
+from tillhouse.sources.till_files import DropFolder, parse_lines
+
+log = logging.getLogger(__name__)
 
 STAGING_SOURCE = "staging"
+PRODUCT_FILE = "products.parquet"
 
 _STAGING_ORDER = ("staged_at", "request_id", "stage_id")
 _FIRST_STAGED_ID = 2**62
 
-# monotonically_increasing_id counts each task's rows up from a multiple of this.
-_IDS_PER_TASK = 2**33
+
+@dataclass(frozen=True)
+class IngestReport:
+    """What a run took in. Malformed lines are among the ``csv_rows``, and loaded all the same."""
+
+    rows_written: int = 0
+    csv_rows: int = 0
+    csv_malformed: int = 0
+    staged_rows: int = 0
 
 
 def load_products(table: Table, delivery: DataFrame, run_at: datetime) -> int:
@@ -34,47 +46,81 @@ def load_products(table: Table, delivery: DataFrame, run_at: datetime) -> int:
 
 
 def ingest(
-    lake: Lakehouse, csv_folder: str | None, run_at: datetime, progress: Progress | None = None
-) -> int:
-    """Append a folder of till files and all of staging to bronze; return the rows written.
+    lake: Lakehouse, csv_folder: str | None, run_at: datetime, once: str | None = None
+) -> IngestReport:
+    """Append a folder's till files and all of staging to bronze, at most ``once`` under a name.
 
     Either may be missing. Neither is cleared, so a later run appends the same rows again and
     silver absorbs them; the streaming jobs take each row in only once.
     """
-    arrivals = []
-    if csv_folder:
-        arrivals.append(from_till_files(read_till_files(lake.spark.read, csv_folder)))
-    if lake.staging.exists():
-        arrivals.append(from_staging(lake.staging.read()))
-    if not arrivals:
-        return 0
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), arrivals)
-    return append_run(lake.bronze, rows, run_at, progress)
-
-
-def append_run(
-    bronze: Table, rows: DataFrame, run_at: datetime, progress: Progress | None = None
-) -> int:
-    """Stamp the rows of one run and append them, unless ``progress`` shows that it is done."""
-    if progress and bronze.has_taken(progress):
-        return 0
-    # The rows of a run share one date, so there is nothing to bring together.
-    return bronze.append(stamp(rows, run_at), progress=progress, as_is=True)
+    with ExitStack() as reading:
+        arrivals = []
+        if csv_folder:
+            drop = DropFolder(lake.spark, csv_folder)
+            warn_of_other_files(drop)
+            arrivals.append(from_till_lines(reading.enter_context(drop.lines())))
+        if lake.staging.exists():
+            staged = from_staging(lake.staging.read())
+            arrivals.append(staged.withColumn("_malformed", F.lit(False)))
+        if not arrivals:
+            return IngestReport()
+
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), arrivals)
+        is_staged = F.col("row_id") >= _FIRST_STAGED_ID
+        counts = [
+            F.count_if(~is_staged).alias("csv_rows"),
+            F.count_if("_malformed").alias("csv_malformed"),
+            F.count_if(is_staged).alias("staged_rows"),
+        ]
+        if once and lake.bronze.has_appended(once):
+            return IngestReport(0, *rows.agg(*counts).first())
+        seen = Observation()
+        written = append_run(lake.bronze, rows.observe(seen, *counts), run_at, once)
+        return IngestReport(written, **seen.get)
+
+
+def take_in_drop_folder(lake: Lakehouse, folder: str, run_at: datetime) -> DataFrame:
+    """Load a folder's till files and its product file, and report what became of every file."""
+    drop = DropFolder(lake.spark, folder)
+    with drop.lines() as lines:
+        append_run(lake.bronze, from_till_lines(lines), run_at)
+    files = [(name, "transactions", 0) for name in drop.till_files]
+    for name in drop.other_files:
+        if name == PRODUCT_FILE:
+            products = read_product_file(lake.spark, f"{folder}/{name}")
+            files.append((name, "products", load_products(lake.products, products, run_at)))
+        else:
+            files.append((name, "skipped", 0))
 
+    instant = F.lit(run_at)
+    loaded = lake.bronze.read().where(F.col("ingestion_date") == utc_date(instant))
+    loaded = loaded.where(F.col("_ingested_at") == instant)
+    totals = loaded.groupBy(F.col("_source_file").alias("file_name")).agg(*Totals.of(loaded))
+    files = report_of(lake.spark, struct_of(file_name=TEXT, outcome=TEXT, known=BIGINT), files)
+    return files.join(totals, "file_name", "left").select(
+        "file_name", "outcome", F.coalesce("row_count", "known").alias("rows_loaded"), "amount"
+    )
 
-def from_till_files(rows: DataFrame) -> DataFrame:
-    """Number the rows of ``read_till_files`` by file name and line, without sorting them.
 
-    A split's rows are read in order, so only the splits need ranking. The rows stay where they are
-    as long as the list of splits is small enough for Spark to broadcast.
-    """
-    split = ["_source_file", FILE_OFFSET]
-    rank = F.row_number().over(Window.orderBy(*split))
-    splits = rows.select(*split).distinct().withColumn("_first_id", rank * _IDS_PER_TASK)
-    lines = rows.withColumn("_line", F.monotonically_increasing_id() % _IDS_PER_TASK)
-    row_id = (F.col("_first_id") + F.col("_line")).alias("row_id")
-    ranked = lookup(lines, materialize(splits), split, "left")
-    return ranked.select(row_id, *rows.drop(FILE_OFFSET).columns)
+def warn_of_other_files(drop: DropFolder) -> None:
+    if drop.other_files:
+        log.warning("left out, not being till files: %s", ", ".join(drop.other_files))
+
+
+def append_run(bronze: Table, rows: DataFrame, run_at: datetime, once: str | None = None) -> int:
+    """Stamp the rows of one run and append them, at most ``once`` under a name."""
+    # The rows of a run share one date, so there is nothing to bring together.
+    return bronze.append(stamp(rows.drop("_malformed"), run_at), once=once, as_is=True)
+
+
+def from_till_lines(lines: DataFrame) -> DataFrame:
+    """A transaction for each numbered line but blank ones and headers, marked if ``_malformed``."""
+    return parse_lines(lines.where(F.col("line_no") > 1)).select(
+        "row_id",
+        *SOURCE_FIELDS,
+        F.col("file_name").alias("_source_file"),
+        F.col("reason").isNotNull().alias("_malformed"),
+    )
 
 
 def from_staging(staged: DataFrame) -> DataFrame:

@@ -7,26 +7,26 @@ them all; a workflow tool can instead call it once for each step, in the order o
 import json
 import logging
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import finite
 from tillhouse.plans.bronze import ingest, load_products
 from tillhouse.plans.gold import refresh_mart
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, MARTS, REGION_SALES
+from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, MARTS, REGION_SALES, Mart
 from tillhouse.plans.run_lock import exclusive_run
 from tillhouse.plans.silver import rebuild_enriched, update_silver
-from tillhouse.session import side_by_side
+from tillhouse.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, struct_of
+from tillhouse.session import report_of, side_by_side
 from tillhouse.sources.extract import read_product_file
 from tillhouse.sources.files import Folder
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, Totals
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,12 @@ STAGES = (
 
 STEPS = tuple(step for stage in STAGES for step in stage)
 
+_METRICS = struct_of(run_at=TIMESTAMP, step=TEXT, metric=TEXT, row_count=BIGINT)
+_SUMMARY = struct_of(table_name=TEXT, row_count=BIGINT, amount=DOUBLE)
+
+# The rows that a step's job wrote or merged, and its metrics.
+_Outcome = tuple[int, dict[str, int]]
+
 
 class StepOrderError(RuntimeError):
     """A step was asked for before the steps that it depends on had succeeded."""
@@ -47,12 +53,18 @@ class StepOrderError(RuntimeError):
 
 @dataclass(frozen=True)
 class StepReport:
-    """The rows that a step wrote or merged, and how long its successful attempt took."""
+    """The rows that a step wrote or merged, and how long its successful attempt took.
+
+    ``metrics`` account for the rows that it handled, and ``totals`` are those of the tables that it
+    wrote whole. Both are counted while writing.
+    """
 
     step: str
     rows: int
     seconds: float
     attempts: int
+    metrics: Mapping[str, int]
+    totals: Mapping[str, Totals]
 
 
 @dataclass(frozen=True)
@@ -67,17 +79,29 @@ class DailyRun:
     retry_delay_seconds: float = 180
 
     def execute(self, steps: Collection[str] = STEPS) -> list[StepReport]:
-        """Run those of the steps that aren't finished yet, and report on all of them."""
+        """Run those of the steps that aren't finished yet, and report on all of them.
+
+        After the last step, the metrics of all are added to the lakehouse's ``run_metrics``.
+        """
         reports = []
         with exclusive_run(self.lake):
             for stage in STAGES:
                 wanted = [step for step in stage if step in steps]
                 reports += side_by_side(self.lake.spark, self._run_step, wanted)
+            if STEPS[-1] in steps:
+                self._store_metrics()
         return reports
 
+    @property
+    def _name(self) -> str:
+        return f"{self.run_at.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+    @property
+    def _finished(self) -> Folder:
+        return Folder(self.lake.spark, f"{self.lake.root}/_runs/{self._name}")
+
     def _run_step(self, step: str) -> StepReport:
-        run_id = f"{self.run_at.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"
-        finished = Folder(self.lake.spark, f"{self.lake.root}/_runs/{run_id}")
+        finished = self._finished
         if finished.holds(f"{step}.json"):
             return StepReport(**json.loads(finished.read_text(f"{step}.json")))
         for earlier in chain(*takewhile(lambda stage: step not in stage, STAGES)):
@@ -89,27 +113,17 @@ class DailyRun:
         log.info("%s: %d rows in %.1f s", step, report.rows, report.seconds)
         return report
 
-    def _jobs(self) -> dict[str, Callable[[], int]]:
-        lake, run_at = self.lake, self.run_at
-        this_run = {"daily_run": int(run_at.timestamp() * 1_000_000)}
-        return {
-            "bronze_products": lambda: load_products(
-                lake.products, read_product_file(lake.spark, self.product_file), run_at
-            ),
-            "bronze": lambda: ingest(lake, self.csv_folder, run_at, this_run),
-            "silver": lambda: update_silver(lake, run_at).rows_merged,
-            "silver_enriched": lambda: rebuild_enriched(lake),
-            REGION_SALES.name: lambda: refresh_mart(lake, REGION_SALES),
-            CATEGORY_SALES.name: lambda: refresh_mart(lake, CATEGORY_SALES),
-            CATEGORY_MARGIN.name: lambda: refresh_mart(lake, CATEGORY_MARGIN),
-        }
-
-    def _attempt(self, step: str, job: Callable[[], int]) -> StepReport:
-        attempts = 1
+    def _attempt(self, step: str, job: Callable[[], _Outcome]) -> StepReport:
+        names = [step, "silver_rejects"] if step == "silver" else [step]
+        tables, attempts = {name: _tables(self.lake)[name] for name in names}, 1
         while True:
             started = time.monotonic()
+            for table in tables.values():
+                table.totals = None
             try:
-                return StepReport(step, job(), time.monotonic() - started, attempts)
+                rows, metrics = job()
+                totals = {name: table.totals for name, table in tables.items() if table.totals}
+                return StepReport(step, rows, time.monotonic() - started, attempts, metrics, totals)
             except Exception:
                 if attempts > self.retries:
                     raise
@@ -117,26 +131,64 @@ class DailyRun:
             time.sleep(self.retry_delay_seconds)
             attempts += 1
 
+    def _jobs(self) -> dict[str, Callable[[], _Outcome]]:
+        return {
+            "bronze_products": self._load_products,
+            "bronze": self._ingest,
+            "silver": self._merge,
+            "silver_enriched": self._enrich,
+            **{mart.name: partial(self._refresh, mart) for mart in MARTS},
+        }
+
+    def _load_products(self) -> _Outcome:
+        delivery = read_product_file(self.lake.spark, self.product_file)
+        rows = load_products(self.lake.products, delivery, self.run_at)
+        return rows, {"products_loaded": rows}
+
+    def _ingest(self) -> _Outcome:
+        metrics = asdict(ingest(self.lake, self.csv_folder, self.run_at, f"run-{self._name}"))
+        return metrics.pop("rows_written"), metrics
+
+    def _merge(self) -> _Outcome:
+        merge = update_silver(self.lake, self.run_at)
+        return merge.rows_merged, {
+            "rows_read": merge.rows_read,
+            "null_key": merge.rows_rejected,
+            "superseded": merge.rows_read - merge.rows_rejected - merge.rows_merged,
+            "rows_merged": merge.rows_merged,
+        }
+
+    def _enrich(self) -> _Outcome:
+        fates = rebuild_enriched(self.lake)
+        return sum(fates.values()), fates
+
+    def _refresh(self, mart: Mart) -> _Outcome:
+        return refresh_mart(self.lake, mart), {}
+
+    def _store_metrics(self) -> None:
+        reports = map(self._run_step, STEPS)
+        lines = [(self.run_at, r.step, *metric) for r in reports for metric in r.metrics.items()]
+        self.lake.run_metrics.append(report_of(self.lake.spark, _METRICS, lines), once=self._name)
+
+
+def run_summary(lake: Lakehouse, reports: Iterable[StepReport] = ()) -> DataFrame:
+    """Rows and money in every table of the daily run, to see at a glance that they agree.
 
-def run_summary(lake: Lakehouse) -> DataFrame:
-    """Rows and money in every table of the daily run, to see at a glance that they agree."""
+    Given the reports of the latest run, the tables that it wrote whole are not read again.
+    """
+    counted = {name: totals for report in reports for name, totals in report.totals.items()}
+    others = {name: table.read() for name, table in _tables(lake).items() if name not in counted}
+    scans = (rows.select(F.lit(name), *Totals.of(rows)) for name, rows in others.items())
+    lines = [(name, *totals) for name, totals in counted.items()]
+    return reduce(DataFrame.union, scans, report_of(lake.spark, _SUMMARY, lines))
 
-    def totals(name: str, table: Table, amount: Column) -> DataFrame:
-        return table.read().select(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum(finite(amount)).alias("amount"),
-        )
 
-    transactions = {
+def _tables(lake: Lakehouse) -> dict[str, Table]:
+    return {
+        "bronze_products": lake.products,
         "bronze": lake.bronze,
         "silver_rejects": lake.silver_rejects,
         "silver": lake.silver,
         "silver_enriched": lake.enriched,
+        **{mart.name: mart.table(lake) for mart in MARTS},
     }
-    tables = [
-        totals("bronze_products", lake.products, F.lit(None).cast("double")),
-        *(totals(name, table, F.col("total_amount")) for name, table in transactions.items()),
-        *(totals(mart.name, mart.table(lake), F.col("total_revenue")) for mart in MARTS),
-    ]
-    return reduce(DataFrame.union, tables)

@@ -1,11 +1,23 @@
-"""Short cuts from an extract to sales and marts, without storing the layers in between."""
+"""Short cuts from an extract to its sales, and to stored layers and marts."""
+
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.gold import replace_mart_dates
+from tillhouse.plans.bronze import load_products
+from tillhouse.plans.gold import refresh_mart, replace_mart_dates
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import Mart
-from tillhouse.plans.silver import current_sales, current_transactions, enrich
+from tillhouse.plans.silver import (
+    current_sales,
+    current_transactions,
+    enrich,
+    rebuild_enriched,
+    update_silver,
+)
+from tillhouse.session import side_by_side
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.tables import Table
 
@@ -26,8 +38,21 @@ def enriched_sales_in(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_mart(spark: SparkSession, folder: str, mart: Mart, named: bool = False) -> Table:
-    """Build one mart of an extract in a fresh lakehouse."""
+    """Build one mart of an extract in a fresh lakehouse, without the layers below it."""
     lake = Lakehouse.scratch(spark, named)
     sales = enriched_sales_in if mart.needs_products else sales_in
     replace_mart_dates(lake, mart, sales(spark, folder))
     return mart.table(lake)
+
+
+def store_layers(
+    spark: SparkSession, folder: str, run_at: datetime, marts: Sequence[Mart] = ()
+) -> Lakehouse:
+    """A fresh lakehouse with an extract's bronze and products, and the layers built from them."""
+    extract, lake = Extract(spark, folder), Lakehouse.scratch(spark)
+    load_products(lake.products, extract.products(), run_at)
+    lake.bronze.append(extract.bronze())
+    update_silver(lake, run_at)
+    rebuild_enriched(lake)
+    side_by_side(spark, partial(refresh_mart, lake), marts)
+    return lake

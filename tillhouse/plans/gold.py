@@ -13,7 +13,8 @@ from tillhouse.periods import Period
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import Mart
 from tillhouse.plans.merging import upsert
-from tillhouse.session import materialize
+from tillhouse.session import Steps
+from tillhouse.sources.changes import catching_up
 from tillhouse.sources.compaction import compact
 from tillhouse.sources.tables import Table
 
@@ -21,15 +22,11 @@ from tillhouse.sources.tables import Table
 def refresh_mart(lake: Lakehouse, mart: Mart) -> int:
     """Recompute the days on which the mart's source table has changed; return the rows written.
 
-    The result equals a full rebuild. The mart itself records which state of its source it
-    reflects, so a refresh that was missed or failed is made up for by the next.
+    The result equals a full rebuild, even if earlier refreshes were missed or have failed.
     """
     source, table = mart.source(lake), mart.table(lake)
-    progress = {"source": source.snapshot().number}
-    if table.has_taken(progress):
-        return 0
-    dates = source.dates_changed_since(table.snapshot().progress.get("source", 0))
-    rows = table.replace_dates(mart.aggregate(source.read(dates)), clear=dates, progress=progress)
+    with catching_up(table, source, "refreshed") as dates:
+        rows = table.replace_dates(mart.aggregate(source.read(dates)), clear=dates)
     compact(table)
     return rows
 
@@ -54,17 +51,15 @@ def merge_mart(lake: Lakehouse, mart: Mart) -> int:
     kept in ``unkeyed_groups`` instead.
     """
     source, table = mart.source(lake), mart.table(lake)
-    progress = {"merged_source": source.snapshot().number}
-    dates = source.dates_changed_since(table.snapshot().progress.get("merged_source", 0))
-    groups = materialize(mart.aggregate(source.read(dates)))
-    keyed = all_present(mart.keys)
-
-    aside, unkeyed = unkeyed_groups(lake, mart), groups.where(~keyed)
-    if aside.exists():
-        unkeyed = unkeyed.union(aside.read().where(~is_one_of(F.col("event_date"), dates)))
-    aside.overwrite(unkeyed.hint("rebalance"))
-
-    rows = upsert(table, groups.where(keyed), mart.keys, distinct_keys=True, progress=progress)
+    aside, keyed = unkeyed_groups(lake, mart), all_present(mart.keys)
+    aside.recover()
+    with catching_up(table, source, "merged") as dates, Steps() as steps:
+        groups = steps.store(mart.aggregate(source.read(dates)))
+        unkeyed = groups.where(~keyed)
+        if aside.exists():
+            unkeyed = unkeyed.union(aside.read().where(~is_one_of(F.col("event_date"), dates)))
+        aside.overwrite(unkeyed.hint("rebalance"))
+        rows = upsert(table, groups.where(keyed), mart.keys, distinct_keys=True)
     compact(table)
     return rows
 

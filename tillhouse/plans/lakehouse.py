@@ -4,8 +4,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tillhouse.schemas import STAGING
 from tillhouse.session import scratch_folder
 from tillhouse.sources.catalog import NamedTable
+from tillhouse.sources.files import Folder
+from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.swaps import REPLACED
 from tillhouse.sources.tables import Table
 
 
@@ -22,10 +26,11 @@ class Lakehouse:
         self.namespace = namespace
         self._tables: dict[tuple, Table] = {}
 
-        self.staging = Table(spark, f"{self.root}/staging_transactions")
+        self.staging = Inbox(spark, f"{self.root}/staging_transactions", STAGING)
         self.rejected_posts = Table(spark, f"{self.root}/quarantine_posts")
         self.malformed_lines = Table(spark, f"{self.root}/quarantine_lines")
         self.silver_rejects = Table(spark, f"{self.root}/silver_rejects")
+        self.run_metrics = Table(spark, f"{self.root}/run_metrics")
 
         self.products = self.table("bronze_products")
         self.bronze = self.table("bronze_sales_transactions", "ingestion_date")
@@ -51,3 +56,8 @@ class Lakehouse:
                 else Table(self.spark, f"{self.root}/{name}", partition_by, cluster_by)
             )
         return self._tables[key]
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that keep what writes have replaced. No table needs them any more."""
+        kept = Folder(self.spark, f"{self.root}/{REPLACED}")
+        return [f"{self.root}/{REPLACED}/{name}" for name in kept.names() if (kept / name).names()]

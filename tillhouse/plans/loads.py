@@ -14,6 +14,7 @@ from tillhouse.plans.marts import SALES_MARTS, Mart
 from tillhouse.plans.silver import update_silver
 from tillhouse.schemas import BIGINT, DOUBLE, INT, struct_of
 from tillhouse.session import many_small_files, report_of, side_by_side
+from tillhouse.sources.changes import catching_up
 
 _LOAD_REPORT = struct_of(
     load_no=INT, bronze_rows=BIGINT, silver_rows=BIGINT, mart_rows=BIGINT, mart_revenue=DOUBLE
@@ -37,11 +38,10 @@ def apply_loads(
     """
     sizes = []
     for number, load in enumerate(loads, start=1):
-        silver_before = lake.silver.snapshot().number
         lake.bronze.append(load)
         update_silver(lake, run_at)
-        changed = lake.silver.read(lake.silver.dates_changed_since(silver_before))
-        replace_mart_dates(lake, mart, changed)
+        with catching_up(mart.table(lake), lake.silver, "replaced") as dates:
+            replace_mart_dates(lake, mart, lake.silver.read(dates))
 
         totals = mart.table(lake).read().agg(F.count("*"), sum_or_zero("total_revenue")).first()
         sizes.append((number, lake.bronze.read().count(), lake.silver.read().count(), *totals))

@@ -1,21 +1,71 @@
-"""Keyed changes to stored tables, rewriting only the dates that they concern."""
+"""Keyed changes to stored tables, at a cost that follows the batch.
+
+Only the keys of the stored rows are scanned, and only the files that hold a changed one are
+rewritten. If the batch's keys are small enough to broadcast, the other rows of those files go
+straight from the old files to the new ones without being shuffled.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.dates import is_one_of
+from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
 from tillhouse.operators.latest import latest
-from tillhouse.operators.merge import ambiguous_keys, merge_rows
-from tillhouse.session import materialize
-from tillhouse.sources.tables import Day, Progress, Table
+from tillhouse.operators.merge import ambiguous_keys, merged_source
+from tillhouse.session import Steps
+from tillhouse.sources.tables import Table
 
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one stored row, so the result would depend on their order."""
 
 
+class Batch:
+    """Stored rows that are joined to a table's by ``keys``, in a broadcast if they are small."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], is_small: bool | None = None):
+        self.rows, self.keys = rows, keys
+        self.is_small = fits_broadcast(rows, BROADCAST_BYTES) if is_small is None else is_small
+
+    def joined(self, stored: DataFrame, how: str) -> DataFrame:
+        rows = F.broadcast(self.rows) if self.is_small else self.rows
+        return lookup(stored, rows, self.keys, how)
+
+    def reach(self, table: Table) -> DataFrame:
+        """The stored rows that could have the batch's keys, with their ``_file``."""
+        stored, day = table.read().withColumn("_file", table.file_column()), table.partition_by
+        if day not in self.keys:
+            return stored
+        dates = {value for (value,) in self.rows.select(day).distinct().collect()}
+        return stored.where(is_one_of(F.col(day), dates))
+
+    def files(self, table: Table) -> list[str]:
+        """The table's files that hold a key of the batch."""
+        return _files(self.joined(self.reach(table), "left_semi"))
+
+    def replace(self, table: Table, files: Sequence[str], rows: DataFrame) -> int:
+        """Put rows in the place of those with the batch's keys; return the rows written."""
+        kept = self.joined(table.read_files(files), "left_anti")
+        if self.is_small:
+            return table.replace_files(files, kept.unionByName(table.laid_out(rows), True))
+        return table.replace_files(files, table.laid_out(kept.unionByName(rows, True)))
+
+
+def rewrite_matching(
+    table: Table, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
+) -> int:
+    """Exchange the rows with some stored keys for what ``rewrite`` makes of them.
+
+    Returns the number of rows written, those copied from the rewritten files included.
+    """
+    table.recover()
+    batch = Batch(keys, keys.columns)
+    files = batch.files(table)
+    return batch.replace(table, files, rewrite(batch.joined(table.read_files(files), "left_semi")))
+
+
 def upsert(
     table: Table,
     source: DataFrame,
@@ -24,80 +74,59 @@ def upsert(
     *,
     action_column: str | None = None,
     distinct_keys: bool = False,
-    progress: Progress | None = None,
 ) -> int:
     """Merge rows into a table by key, or create the table from them; return the rows written.
 
     ``merge_rows`` states the rules. An ambiguous merge is refused before anything is written;
     ``distinct_keys`` spares that check for a source that was just grouped by the keys.
     """
+    table.recover()
     if not table.exists():
         inserted = {action_column: F.lit("inserted")} if action_column else {}
-        return table.overwrite(source.withColumns(inserted), progress=progress)
-    # The source is read several times, and its measured size decides whether it is broadcast.
-    source = materialize(source)
-    if not distinct_keys:
-        example = ambiguous_keys(table.read(), source, keys).first()
+        return table.overwrite(source.withColumns(inserted))
+
+    def merge(matched: DataFrame) -> DataFrame:
+        example = None if distinct_keys else ambiguous_keys(matched, source, keys).first()
         if example is not None:
             raise AmbiguousMergeError(f"several source rows match {example.asDict()}")
+        return merged_source(matched, source, keys, update_columns, action_column)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return merge_rows(stored, source, keys, update_columns, action_column)
-
-    return rewrite_matching(table, source, keys, merge, progress)
+    with Steps() as steps:
+        source = steps.store(source)
+        return rewrite_matching(table, source.select(*keys), merge)
 
 
 def upsert_latest(
-    table: Table,
-    versions: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    progress: Progress | None = None,
+    table: Table, versions: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> int:
     """Keep for each key the greatest in ``order`` of its stored row and its arriving versions.
 
-    Versions may repeat and come in any order, so a replay or a late batch does no harm. The
-    merge is one shuffle with no join. Returns the number of keys inserted or replaced.
+    Versions may repeat and come in any order, so a replay or a late batch does no harm. Winners
+    are settled on keys and order alone, and a file in which no row is beaten stays as it is.
+    Returns the number of keys inserted or replaced.
     """
-    arriving = versions.withColumn("_arriving", F.lit(True))
-    merged = Observation()
-
-    def keep_newest(rows: DataFrame) -> DataFrame:
-        newest = latest(rows, keys, [*order, "_arriving"])
-        return newest.observe(merged, F.count("_arriving").alias("rows")).drop("_arriving")
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return keep_newest(stored.unionByName(arriving, allowMissingColumns=True))
-
-    if table.exists():
-        written = rewrite_matching(table, versions, keys, merge, progress)
-    else:
-        written = table.overwrite(keep_newest(arriving), progress=progress)
-    return merged.get["rows"] if written else 0
-
-
-def rewrite_matching(
-    table: Table,
-    source: DataFrame,
-    keys: Sequence[str],
-    merge: Callable[[DataFrame], DataFrame],
-    progress: Progress | None = None,
-) -> int:
-    """Exchange the dates that hold keys of the source for what ``merge`` makes of their rows.
-
-    A date that only gains new keys is added to and not rewritten.
-    """
-    dates = _matching_dates(table, source, keys)
-    return table.exchange(dates, merge(table.read(dates)), progress=progress)
-
-
-def _matching_dates(table: Table, source: DataFrame, keys: Sequence[str]) -> set[Day]:
-    """The dates that the source's keys may be stored under, which need not be the source's own.
-
-    Only the keys and the date are scanned, and one value per partition comes back.
-    """
-    if not table.partition_by:
-        return table.dates()
-    if table.partition_by not in keys:
-        source = lookup(table.read(), source.select(*keys).distinct(), keys, "left_semi")
-    return {day for (day,) in source.select(table.partition_by).distinct().collect()}
+    table.recover()
+    newest = latest(versions, keys, order)
+    if not table.exists():
+        return table.overwrite(newest)
+
+    with Steps() as steps:
+        newest = steps.store(newest)
+        claims = Batch(newest.select(*keys, F.struct(*order).alias("_claim")), keys)
+        is_beaten = (F.struct(*order) <= F.col("_claim")).alias("_beaten")
+        met = claims.joined(claims.reach(table), "inner").select(*keys, "_file", is_beaten)
+        met = steps.store(met)
+
+        # Being among the claims' keys, these fit a broadcast if those did.
+        beaten, upheld = (
+            Batch(met.where(F.col("_beaten") == lost).select(*keys), keys, claims.is_small or None)
+            for lost in (True, False)
+        )
+        winners = upheld.joined(newest, "left_anti")
+        beaten.replace(table, _files(met.where("_beaten")), winners)
+        return winners.count()
+
+
+def _files(rows: DataFrame) -> list[str]:
+    """No more come back than Spark has just listed to plan the scan."""
+    return [path for (path,) in rows.select("_file").distinct().collect()]

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tillhouse.operators.latest import latest, latest_with_ties
 from tillhouse.operators.merge import merge_conflicts
 from tillhouse.periods import CUTOFF, RUN_AT, Period
-from tillhouse.plans import bronze, gold, silver
-from tillhouse.plans.from_extract import store_mart
+from tillhouse.plans import bronze, gold, repairs, silver
+from tillhouse.plans.from_extract import store_layers, store_mart
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.loads import merge_load
-from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, REGION_SALES
+from tillhouse.plans.marts import CATEGORY_MARGIN, CATEGORY_SALES, MARTS, REGION_SALES
 from tillhouse.plans.merging import AmbiguousMergeError, upsert
 from tillhouse.plans.silver import KEY, current_rows, current_sales
 from tillhouse.plans.staging import post_faults, stage_posts
@@ -28,6 +28,8 @@ from tillhouse.sources.tables import Table
 AMOUNT_FIELDS = ("quantity", "unit_price", "discount_pct", "discount_amount", "total_amount")
 BACKFILL_PERIOD = Period(date(2024, 5, 1), date(2024, 6, 30))
 REFRESH_CUTOFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
+FAULTY_WEEK = Period(date(2024, 6, 10), date(2024, 6, 16))
+INACTIVE_SINCE = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
 def bronze_products_load(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -63,7 +65,7 @@ def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table after the log of posts was validated into it."""
     staging = Lakehouse.scratch(spark).staging
     stage_posts(staging, Extract(spark, folder).posts())
-    return staging.read()
+    return staging.read().drop("stage_id")
 
 
 def rejected_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,5 +202,21 @@ def merge_conflict_check(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts
 
 
+def retract_bad_loads(
+    spark: SparkSession, folder: str, period: Period = FAULTY_WEEK, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """What became of each transaction when a week's loads were taken back from all layers."""
+    return repairs.retract_loads(store_layers(spark, folder, run_at, MARTS), period, run_at)
+
+
+def erase_lapsed_customers(
+    spark: SparkSession, folder: str, since: datetime = INACTIVE_SINCE, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Bronze after the ids of long-inactive customers were erased from it and the layers above."""
+    lake = store_layers(spark, folder, run_at)
+    repairs.erase_customers(lake, since)
+    return lake.bronze.read()
+
+
 def _with_kept(table: Table) -> DataFrame:
     return table.read().fillna({"merge_action": "kept"})

@@ -9,25 +9,20 @@ from tillhouse.sources.files import Folder
 
 LEASE_SECONDS = 300
 
-# The areas are held separately, so that posts can be staged during a run.
-LAYERS, STAGING = "layers", "staging"
-
 
 class RunInProgressError(RuntimeError):
     """Another run is writing to the lakehouse."""
 
 
 @contextmanager
-def exclusive_run(
-    lake: Lakehouse, area: str = LAYERS, lease_seconds: float = LEASE_SECONDS
-) -> Iterator[None]:
-    """Hold an area of the lakehouse for the length of a block.
+def exclusive_run(lake: Lakehouse, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+    """Hold the layers from bronze to gold for the length of a block. Staging needs no lock.
 
     A run first announces itself with a marker file and then looks for others, so of two runs that
     start together at most one goes ahead, also on stores without atomic create. The marker is
     renewed in the background; that of a killed run stops counting when its lease is over.
     """
-    markers = Folder(lake.spark, f"{lake.root}/_active_runs/{area}")
+    markers = Folder(lake.spark, f"{lake.root}/_active_runs")
     with markers.temporary_marker() as mine:
         expired = markers.modified_at(mine) - lease_seconds
         for other in markers.names():

@@ -4,17 +4,19 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_date
-from tillhouse.functions.rules import is_sale
+from tillhouse.functions.rules import holds, is_sale
 from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
 from tillhouse.operators.latest import latest
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.merging import upsert_latest
 from tillhouse.schemas import BRONZE
-from tillhouse.sources.tables import Progress, Table
+from tillhouse.session import Steps
+from tillhouse.sources.changes import catching_up
+from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +28,9 @@ VERSION_ORDER = ("_ingested_at", "row_id")
 PRODUCT_ORDER = ("launch_date", "cost_price", "is_active", "supplier")
 """Decides between the rows of a product that one delivery lists more than once."""
 
+FATES = ("invalid", "unknown_product", "inactive_product", "no_cost", "costed")
+"""How far a current transaction can get towards the margin mart. The last two are in it."""
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -89,48 +94,73 @@ def enrich(transactions: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(transactions, product_details(products), ["product_id"], "left")
 
 
-def merge_versions(table: Table, versions: DataFrame, progress: Progress | None = None) -> int:
+def with_fates(transactions: DataFrame, details: DataFrame) -> DataFrame:
+    """Typed transactions with their product's details, and the first of the ``FATES`` that fits."""
+    rows = lookup(transactions, details.withColumn("_known", F.lit(True)), ["product_id"], "left")
+    return rows.withColumn("fate", _fate()).drop("_known")
+
+
+def merge_versions(table: Table, versions: DataFrame) -> int:
     """Upsert silver-shaped rows by transaction. An older version never replaces a newer one."""
-    return upsert_latest(table, versions, KEY, VERSION_ORDER, progress)
+    return upsert_latest(table, versions, KEY, VERSION_ORDER)
 
 
-def merge_into_silver(
-    lake: Lakehouse, bronze: DataFrame, run_at: datetime, progress: Progress | None = None
-) -> MergeReport:
+def merge_into_silver(lake: Lakehouse, bronze: DataFrame, run_at: datetime) -> MergeReport:
     """Upsert bronze rows into silver and set those without an id aside. Safe to repeat."""
-    rows_read, with_id = bronze.agg(F.count("*"), F.count("transaction_id")).first()
-    if with_id < rows_read or not lake.silver_rejects.exists():
-        _set_aside(lake.silver_rejects, bronze.where(F.col("transaction_id").isNull()))
-    rows_merged = merge_versions(lake.silver, silver_versions(bronze, run_at), progress)
-    report = MergeReport(rows_read, rows_read - with_id, rows_merged)
+    rows_read, rows_rejected = _set_aside(lake.silver_rejects, bronze)
+    rows_merged = merge_versions(lake.silver, silver_versions(bronze, run_at))
+    report = MergeReport(rows_read, rows_rejected, rows_merged)
     log.info("silver: %s", report)
     return report
 
 
 def update_silver(lake: Lakehouse, run_at: datetime) -> MergeReport:
-    """Bring silver up to date with stored bronze, reading only the days that have new rows."""
-    taken = lake.silver.snapshot().progress.get("bronze", 0)
-    progress = {"bronze": lake.bronze.snapshot().number}
-    arrivals = lake.bronze.read(lake.bronze.dates_changed_since(taken))
-    return merge_into_silver(lake, arrivals, run_at, progress)
+    """Bring silver up to date with stored bronze, reading only the days that have new files."""
+    with catching_up(lake.silver, lake.bronze, "updated") as dates:
+        return merge_into_silver(lake, lake.bronze.read(dates), run_at)
 
 
-def rebuild_enriched(lake: Lakehouse, broadcast_bytes: int = BROADCAST_BYTES) -> int:
+def rebuild_enriched(lake: Lakehouse, broadcast_bytes: int = BROADCAST_BYTES) -> dict[str, int]:
     """Rewrite the enriched table in full, since a new product file can change any row.
 
     Products that fit in ``broadcast_bytes`` go to silver's rows, which then keep their layout by
-    date and are not shuffled at all. Beyond that the rows go to the products and back.
+    date and are not shuffled at all. Beyond that the rows go to the products and back. Returns the
+    rows written with each fate.
     """
     silver, products = lake.silver.read(), lake.products.read()
     details = product_details(products)
-    if not fits_broadcast(details, broadcast_bytes):
-        return lake.enriched.overwrite(enrich(silver, products))
-    in_place = lookup(silver, F.broadcast(details), ["product_id"], "left")
-    return lake.enriched.overwrite(in_place, as_is=True)
-
-
-def _set_aside(rejects: Table, rows: DataFrame) -> None:
-    rows = rows.select(*BRONZE.names)
-    if rejects.exists():
-        rows = lookup(rows, rejects.read().select(*VERSION_ORDER), VERSION_ORDER, "left_anti")
-    rejects.append(rows.hint("rebalance"))
+    if fits_broadcast(products.select(*details.columns), broadcast_bytes):
+        rows = with_fates(silver, F.broadcast(details))
+    else:
+        rows = lake.enriched.laid_out(with_fates(silver, details))
+    fates = Observation()
+    rows = rows.observe(fates, *(F.count_if(F.col("fate") == fate).alias(fate) for fate in FATES))
+    lake.enriched.overwrite(rows.drop("fate"), as_is=True)
+    return fates.get
+
+
+def _fate() -> Column:
+    failures = (
+        ~F.col("_is_valid"),
+        F.col("_known").isNull(),
+        ~holds(F.col("is_active")),
+        F.col("cost_price").isNull() | F.col("quantity").isNull(),
+    )
+    return F.coalesce(*map(F.when, failures, FATES), F.lit(FATES[-1]))
+
+
+def _set_aside(rejects: Table, bronze: DataFrame) -> tuple[int, int]:
+    """Store the rows without an id once. Returns how many rows there are, and how many of those."""
+    seen, no_id = Observation(), F.col("transaction_id").isNull()
+    rows = bronze.observe(seen, F.count("*").alias("all"), F.count_if(no_id).alias("no_id"))
+    rows = rows.where(no_id).select(*BRONZE.names)
+    rejects.recover()
+    if not rejects.exists():
+        rejects.append(rows)
+    else:
+        with Steps() as steps:
+            rows = steps.store(rows)
+            if seen.get["no_id"]:
+                stored = rejects.read().select(*VERSION_ORDER)
+                rejects.append(lookup(rows, stored, VERSION_ORDER, "left_anti").hint("rebalance"))
+    return seen.get["all"], seen.get["no_id"]

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest
 from tillhouse.session import over_all_cores
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.posts import accepted, fault_list, validate_posts
-from tillhouse.sources.tables import Table
 
 
 class StagingError(RuntimeError):
     """The posts could not be stored. None of them is staged, so they can be sent again."""
 
 
-def stage_posts(staging: Table, posts: DataFrame) -> int:
+def stage_posts(staging: Inbox, posts: DataFrame) -> int:
     """Validate a log of posts and append the accepted ones to staging; return their number.
 
-    A request is staged once, however often the log repeats it.
+    A request is staged once, however often the log repeats it. Any number of writers may stage at
+    the same time.
     """
     rows = accepted(validate_posts(latest(posts, ["request_id"], ["received_at"])))
     try:
@@ -33,7 +34,7 @@ def post_faults(posts: DataFrame) -> DataFrame:
     return fault_list(validate_posts(over_all_cores(posts))).distinct()
 
 
-def submit(staging: Table, body: str, received_at: datetime) -> dict[str, str]:
+def submit(staging: Inbox, body: str, received_at: datetime) -> dict[str, str]:
     """Stage a single post if it is acceptable; return the reason for each faulty field."""
     post = staging.spark.range(1).select(
         F.lit(uuid.uuid4().int % 2**63).cast("bigint").alias("request_id"),

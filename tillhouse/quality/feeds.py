@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import finite, sum_or_zero
-from tillhouse.functions.rules import holds, is_blank
+from tillhouse.functions.numbers import finite
+from tillhouse.functions.rules import is_blank
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import Period
 from tillhouse.plans.silver import (
     KEY,
     VERSION_ORDER,
-    current_products,
     current_rows,
     current_transactions,
     identified,
+    product_details,
     typed,
+    with_fates,
 )
 from tillhouse.schemas import SOURCE_TYPES, TEXT
 
@@ -25,42 +26,38 @@ def file_lineage(bronze: DataFrame) -> DataFrame:
     file = "_source_file"
     loads = bronze.groupBy(file).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("_ingested_at").alias("load_count"),
+        F.size(F.collect_set("_ingested_at")).cast("long").alias("load_count"),
         F.min("_ingested_at").alias("first_ingested_at"),
         F.max("_ingested_at").alias("last_ingested_at"),
+        F.count_distinct("transaction_id").alias("transactions"),
     )
-    ids = bronze.groupBy(file).agg(F.count_distinct("transaction_id").alias("transactions"))
     current = current_rows(bronze).groupBy(file).agg(F.count("*").alias("current_rows"))
-    for counts in (ids, current):
-        loads = lookup(loads, counts, [file], "left", match_nulls=True)
-    return loads.fillna({"current_rows": 0})
+    return lookup(loads, current, [file], "left", match_nulls=True).fillna({"current_rows": 0})
 
 
 def reconcile(bronze: DataFrame, products: DataFrame) -> DataFrame:
-    """The rows and money of each ingestion day, by how far they got towards the margin mart."""
-    fate = (
-        F.when(~F.col("_is_valid"), "invalid")
-        .when(F.col("is_active").isNull(), "unknown_product")
-        .when(~F.col("is_active"), "inactive_product")
-        .when(F.col("cost_price").isNull() | F.col("quantity").isNull(), "no_cost")
-        .otherwise("costed")
-    )
-    known = current_products(products).select(
-        "product_id", "cost_price", holds(F.col("is_active")).alias("is_active")
-    )
-    winners = lookup(current_transactions(bronze), known, ["product_id"], "left")
-    fates = winners.select(*VERSION_ORDER, fate.alias("fate"))
-
-    # Joined back by row and not by transaction, so that a placeholder id is no hot key.
-    otherwise = F.when(F.col("transaction_id").isNull(), "null_key").otherwise("superseded")
-    return (
-        bronze.join(fates, list(VERSION_ORDER), "left")
-        .groupBy("ingestion_date", F.coalesce("fate", otherwise).alias("fate"))
-        .agg(
-            F.count("*").alias("row_count"),
-            sum_or_zero(finite(F.col("total_amount"))).alias("amount"),
-        )
-    )
+    """The rows and money of each ingestion day, by how far they got towards the margin mart.
+
+    What a day has beyond its current rows was superseded, so bronze is never joined to itself.
+    Amounts are summed as decimals, unless they are absurdly large, to make that difference exact.
+    """
+    amount = finite(F.col("total_amount"))
+    exact = amount.try_cast("decimal(28, 12)")
+    sums = {"row_count": F.lit(1), "exact": exact, "huge": F.when(exact.isNull(), amount)}
+
+    def totals(rows: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+        columns = (F.sum(value).alias(name) for name, value in amounts.items())
+        return rows.groupBy("ingestion_date", "fate").agg(*columns)
+
+    unless_current = F.when(F.col("transaction_id").isNull(), "null_key").otherwise("superseded")
+    arrived = totals(bronze.withColumn("fate", unless_current), sums)
+    current = totals(with_fates(current_transactions(bronze), product_details(products)), sums)
+    taken_off = F.struct(F.lit("superseded").alias("fate"), *((-F.col(n)).alias(n) for n in sums))
+    moves = current.select("ingestion_date", F.inline(F.array(F.struct("fate", *sums), taken_off)))
+
+    net = totals(arrived.union(moves), {name: F.col(name) for name in sums})
+    money = F.zeroifnull("exact").cast("double") + F.zeroifnull("huge")
+    return net.where("row_count > 0").withColumn("amount", money).drop("exact", "huge")
 
 
 def arrival_lags(bronze: DataFrame) -> DataFrame:

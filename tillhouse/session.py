@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.sources.files import Folder
@@ -21,11 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps get min/max statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams remember request ids, which would soon outgrow the default store on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A repeated key deep inside one field of a post must not derail the parse of the others.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -55,11 +53,12 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, spread the listing and writing of partition folders evenly over the cores.
 
-    Left alone, Spark starts a task for each folder that it lists, and has one task create all the
-    files of a result that has few bytes.
+    Left alone, Spark starts a job to list a few dozen folders, with a task for each, and has one
+    task create all the files of a result that has few bytes.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
@@ -76,6 +75,14 @@ def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> lis
         return [future.result() for future in started]
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for the files that appear in a folder, however long ago they were last modified.
+
+    By default Spark silently ignores those that are a week older than the newest one.
+    """
+    return spark.readStream.option("maxFileAge", "365000d")
+
+
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Spread rows that are costly to parse, unless their files have enough splits as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

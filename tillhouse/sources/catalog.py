@@ -1,7 +1,6 @@
 """Tables that SQL users can reach by name, as external tables of Spark's catalog."""
 
 import threading
-from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
@@ -11,10 +10,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import is_one_of
 from tillhouse.sources.files import Folder
-from tillhouse.sources.tables import Day, Part, Progress, Snapshot, Table
+from tillhouse.sources.tables import Day, Table
 
 _PATH_PROPERTY = "tillhouse.path"
-_SNAPSHOT_PROPERTY = "tillhouse.snapshot"
 
 
 def _identifier(name: str) -> str:
@@ -26,10 +24,10 @@ def _string(value: object) -> str:
 
 
 class NamedTable(Table):
-    """A table whose catalog entry follows every write, and which is read by its name.
+    """A table that is also an external table over the same folder, and is read by that name.
 
-    The entry is external, so changing or dropping it never touches a file. The catalog keeps one
-    folder per partition, so appending to a partition that has rows writes that partition anew.
+    The catalog is told of new columns and of dates that come or go. Replacing a date's files needs
+    no change to it, and changing or dropping the entry never touches a file.
     """
 
     def __init__(
@@ -44,94 +42,62 @@ class NamedTable(Table):
         self._root = Folder(spark, root).full_path()
         self._namespace = _identifier(namespace)
         self.name = f"{self._namespace}.{_identifier(name)}"
-        self._registered = 0
         self._registering = threading.Lock()
         super().__init__(spark, f"{self._root}/{name}", partition_by, cluster_by)
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
-        """The table by its name. Unlike a read by path, the result follows later writes."""
         self.register()
-        rows = self.spark.table(self.name).select(*self.snapshot().schema.names)
+        rows = self.spark.table(self.name).select(*self.schema().names)
         if dates is None or self.dates() <= set(dates):
             return rows
         return rows.where(is_one_of(F.col(self.partition_by), dates))
 
     def register(self) -> None:
-        """Bring the catalog up to date with what is stored. Safe to repeat after a failure."""
+        """Bring the catalog up to date with the folder. Safe to repeat after a failure."""
         with self._registering:
-            if self._registered != self._existing_snapshot().number:
-                self._update_entry()
-
-    def _update_entry(self) -> None:
-        self._join_split_partitions()
-        current = self.snapshot()
-        registered = self._snapshot_in_catalog()
-        if not registered or self._columns_differ(current.schema):
-            self._create_entry(current.schema)
-            registered = 0
-        if registered != current.number:
-            self._point_to(current, registered)
-            self._alter(f"SET TBLPROPERTIES ('{_SNAPSHOT_PROPERTY}' = '{current.number}')")
-        self.spark.catalog.refreshTable(self.name)
-        self._registered = current.number
-
-    def _publish(
-        self, before: Snapshot, schema: StructType, parts: Iterable[Part], progress: Progress | None
-    ) -> None:
-        super()._publish(before, schema, parts, progress)
+            self._register_columns(self.schema())
+            if self.partition_by:
+                self._register_dates()
+            self.spark.catalog.refreshTable(self.name)
+
+    def _publish(self, draft: Folder, replaced: Iterable[str], once: str | None) -> None:
+        super()._publish(draft, replaced, once)
         self.register()
 
-    def _join_split_partitions(self) -> None:
-        folders = Counter(part.day for part in self.snapshot().parts)
-        if split := {day for day, count in folders.items() if count > 1}:
-            by_path = Table(self.spark, self.path, self.partition_by, self.cluster_by)
-            rewrite = by_path.replace_dates if self.partition_by else by_path.overwrite
-            rewrite(by_path.read(split))
-
-    def _snapshot_in_catalog(self) -> int:
-        if not self.spark.catalog.tableExists(self.name):
-            return 0
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get(_PATH_PROPERTY) != self.path:
-            raise ValueError(f"the name {self.name} belongs to another table")
-        return int(properties.get(_SNAPSHOT_PROPERTY, 0))
-
-    def _columns_differ(self, schema: StructType) -> bool:
-        stored = {(column.name, column.dataType.simpleString()) for column in schema}
-        return set(self.spark.table(self.name).dtypes) != stored
-
-    def _create_entry(self, schema: StructType) -> None:
+    def _register_columns(self, schema: StructType) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if properties.get(_PATH_PROPERTY) != self.path:
+                raise ValueError(f"the name {self.name} belongs to another table")
+            known = dict(self.spark.table(self.name).dtypes)
+            if known.items() <= {(field.name, field.dataType.simpleString()) for field in schema}:
+                if new := [field for field in schema if field.name not in known]:
+                    self._alter(f"ADD COLUMNS ({StructType(new).toDDL()})")
+                return
+            # An overwrite has dropped or retyped a column, which the catalog cannot do in place.
+            self.spark.sql(f"DROP TABLE {self.name}")
+
         partition = self.partition_by and f"PARTITIONED BY ({_identifier(self.partition_by)})"
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} LOCATION {_string(self._root)}"
         )
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet {partition or ''}"
-            f" LOCATION {_string(self._empty_location())}"
+            f" LOCATION {_string(self.path)}"
             f" TBLPROPERTIES ('{_PATH_PROPERTY}' = {_string(self.path)})"
         )
 
-    def _point_to(self, current: Snapshot, registered: int) -> None:
-        folders = {part.day: _string(self._folder(part)) for part in current.parts}
-        if not self.partition_by:
-            self._alter(f"SET LOCATION {folders.get(None) or _string(self._empty_location())}")
-            return
-
+    def _register_dates(self) -> None:
         def spec(day: Day) -> str:
             value = _string(day) if day else "NULL"
             return f"PARTITION ({_identifier(self.partition_by)} = {value})"
 
-        changed = self.dates_changed_since(registered)
-        if changed and registered:
-            self._alter("DROP IF EXISTS " + ", ".join(map(spec, changed)))
-        if added := [f"{spec(day)} LOCATION {folders[day]}" for day in changed & folders.keys()]:
-            self._alter("ADD " + " ".join(added))
-
-    def _empty_location(self) -> str:
-        location = f"{self.path}/_catalog/empty"
-        Folder(self.spark, location).touch("_keep")
-        return location
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        known, stored = {self.day_of(name) for (name,) in listed}, self.dates()
+        if stored - known:
+            self._alter("ADD IF NOT EXISTS " + " ".join(map(spec, stored - known)))
+        if known - stored:
+            self._alter("DROP IF EXISTS " + ", ".join(map(spec, known - stored)))
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")

@@ -45,9 +45,10 @@ def layout_by_date(table: Table, cluster_by: Sequence[str] = ()) -> dict[Day, La
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the partitions whose files are small or not clustered; return the rows rewritten.
 
-    The other partitions are left alone, so compacting twice does the work once. Readers keep
-    seeing the old files until the new ones are complete.
+    The other partitions are left alone, so compacting twice does the work once. The old files
+    stay in place until the new ones are complete.
     """
+    table.recover()
     with many_small_files(table.spark):
         if len(table.read().inputFiles()) <= len(table.dates()):
             return 0

@@ -1,4 +1,4 @@
-"""Small bookkeeping files, on whichever file system Spark reaches a path through."""
+"""Folders and small files, on whichever file system Spark reaches a path through."""
 
 import uuid
 from collections.abc import Iterator
@@ -7,33 +7,48 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, self._child(name).toString())
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def holds_file(self, name: str) -> bool:
+        return self._fs.isFile(self._child(name))
+
     def full_path(self) -> str:
         """The absolute path, with its file system's scheme."""
         return self._fs.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """What the folder holds, sorted, without the entries that Spark treats as hidden."""
+    def names(self, hidden_too: bool = False) -> list[str]:
+        """What the folder holds, sorted."""
         if not self._fs.exists(self._path):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden_too or not is_hidden(name))
 
     def modified_at(self, name: str) -> float | None:
         """When a file was last written, in seconds on the file system's clock; None if gone."""
         found = self._fs.globStatus(self._child(name))
         return found[0].getModificationTime() / 1000 if found else None
 
+    def make(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -41,17 +56,17 @@ class Folder:
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a file in place. A crash can leave it empty."""
+        self._write(self._child(name), text.encode())
+
     def create_text(self, name: str, text: str) -> None:
         self.create_file(name, text.encode())
 
     def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. An existing one is never replaced."""
         with self.draft() as draft:
-            stream = self._fs.create(self._path_class(draft), False)
-            try:
-                stream.write(content)
-            finally:
-                stream.close()
+            self._write(self._path_class(draft), content)
             self.publish(draft, name)
 
     @contextmanager
@@ -65,13 +80,23 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its name, in one rename. An existing name is never replaced."""
-        final = self._child(name)
-        if self._fs.exists(final) or not self._fs.rename(self._path_class(draft), final):
-            raise FileExistsError(final.toString())
+        self._rename(self._path_class(draft), self._child(name))
+
+    def move(self, name: str, to: "Folder", new_name: str | None = None) -> None:
+        """Move an entry to another existing folder. Nothing there is ever replaced."""
+        self._rename(self._child(name), to._child(new_name or name))
+
+    def copy(self, name: str, to: "Folder", new_name: str) -> None:
+        """Copy a file, so that the copy appears whole or not at all."""
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        with to.draft() as draft:
+            target = self._path_class(draft)
+            copy(self._fs, self._child(name), to._fs, target, False, self._fs.getConf())
+            to.publish(draft, new_name)
 
     def touch(self, name: str) -> None:
         """Write an empty marker file, or write it again to renew its time."""
-        self._fs.create(self._child(name), True).close()
+        self.write_text(name, "")
 
     @contextmanager
     def temporary_marker(self) -> Iterator[str]:
@@ -84,4 +109,17 @@ class Folder:
             self._fs.delete(self._child(name), False)
 
     def _child(self, name: str):
-        return self._path_class(self._path, name)
+        return self._path_class(self._path, f"./{name}")
+
+    def _write(self, path, content: bytes) -> None:
+        stream = self._fs.create(path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def _rename(self, source, target) -> None:
+        if self._fs.exists(target):
+            raise FileExistsError(target.toString())
+        if not self._fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")

@@ -1,64 +1,55 @@
-"""Parquet tables that a failed job cannot damage.
+"""Tables that are ordinary Parquet folders, which any reader can be pointed at::
 
-Spark's overwrite modes delete the old files before the new ones are in place, and a merge has to
-read the very table it replaces. So every write here goes to a fresh folder, and only afterwards
-does a small snapshot file name the folders that now make up the table::
+    silver/event_date=2024-01-15/part-....parquet
+    silver/event_date=2024-02-10/part-....parquet
 
-    silver/_snapshots/00000002.json
-    silver/write_id=rewrite-3f2a/event_date=2024-01-15/part-....parquet
-    silver/write_id=rewrite-9c41/event_date=2024-02-10/part-....parquet
-
-Dates that a write leaves alone keep their folders. Nothing is deleted: ``unused_folders`` lists
-what a retention policy may take away. A table has one writer at a time.
+Spark writes to a fresh hidden folder, which is then swapped in. So a job may read the table that it
+replaces, and changes nothing if it fails. There are no versions: a table is what its folder holds,
+and it has one writer at a time.
 """
 
 import json
 import logging
-import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import struct_of
-from tillhouse.session import many_small_files
+from tillhouse.functions.numbers import finite
+from tillhouse.schemas import AMOUNT_COLUMNS, struct_of
+from tillhouse.session import file_stream, many_small_files
 from tillhouse.sources.files import Folder
+from tillhouse.sources.swaps import await_swap, begin_swap, finish_swap, was_appended
 
 log = logging.getLogger(__name__)
 
 Day = date | None
 """The value of a date partition. Rows without a date have a partition of their own."""
 
-Progress = Mapping[str, int]
-"""How far each named input has been taken into a table, such as a stream's last batch id."""
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spares readers from merging the footers of all files, and gives an empty table its columns.
+_SCHEMA_FILE = "_schema.json"
 
-class Part(NamedTuple):
-    """The folder in which one write put one date. An unpartitioned write has a single part."""
-
-    write: str
-    day: Day
 
+class Totals(NamedTuple):
+    """The number of some rows, and the sum of their finite amounts if they have any."""
 
-@dataclass(frozen=True)
-class Snapshot:
-    """A table after one of its writes. Number 0 is the table that does not exist yet."""
+    row_count: int
+    amount: float | None
 
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    parts: frozenset[Part] = frozenset()
-    progress: Progress = field(default_factory=dict)
-
-    def parts_except(self, dates: Collection[Day]) -> set[Part]:
-        return {part for part in self.parts if part.day not in dates}
+    @staticmethod
+    def of(rows: DataFrame) -> list[Column]:
+        """The two aggregates."""
+        amounts = [finite(F.col(name)) for name in AMOUNT_COLUMNS if name in rows.columns]
+        amount = F.coalesce(*amounts, F.lit(None).cast("double"))
+        return [F.count("*").alias("row_count"), F.sum(amount).alias("amount")]
 
 
 class Table:
@@ -66,6 +57,7 @@ class Table:
 
     Writes return the number of rows written, counted by the writing job itself. They size their
     files by shuffling on the date, unless ``as_is`` says that the caller has laid the rows out.
+    If a write has made up the whole table, ``totals`` holds what it counted, and otherwise None.
     """
 
     def __init__(
@@ -79,194 +71,151 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
-        self._last_snapshot = Snapshot()
-        self._last_read: tuple[tuple, DataFrame | None] = ((), None)
+        self.totals: Totals | None = None
+
+    @cached_property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def exists(self) -> bool:
-        return self.snapshot().number > 0
-
-    def snapshot(self) -> Snapshot:
-        """What the table consists of now."""
-        files, number = self._snapshot_files, self._last_snapshot.number
-        if number == 0:
-            number = max((int(name.removesuffix(".json")) for name in files.names()), default=0)
-        while files.holds(_snapshot_name(number + 1)):
-            number += 1
-        if self._last_snapshot.number != number:
-            self._last_snapshot = self._load_snapshot(number)
-        return self._last_snapshot
+        await_swap(self.folder)
+        return self.folder.holds(_SCHEMA_FILE) or bool(self.folder.names())
+
+    def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        if not self.folder.holds(_SCHEMA_FILE):
+            return self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+        return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
 
     def dates(self) -> set[Day]:
-        """The dates for which the table has rows."""
-        return {part.day for part in self.snapshot().parts}
+        """The dates for which the table has files. An unpartitioned one has just None."""
+        return set(map(self.day_of, self.folder.names()))
 
-    def dates_changed_since(self, number: int) -> set[Day]:
-        """The dates added to, replaced or emptied after the snapshot with that number."""
-        return {part.day for part in self.snapshot().parts ^ self._load_snapshot(number).parts}
+    def day_of(self, path: str) -> Day:
+        """The date of a file or folder, given its path within the table."""
+        column, _, value = path.partition("/")[0].rpartition("=")
+        if column != (self.partition_by or ""):
+            raise ValueError(f"{self.path} is partitioned by {column or 'nothing'}")
+        return date.fromisoformat(value) if column and value != _NULL_PARTITION else None
 
-    def has_taken(self, progress: Progress) -> bool:
-        """Whether the write that carries this progress has happened already."""
-        return progress.items() <= self.snapshot().progress.items()
+    def files_of(self, rows: DataFrame) -> list[str]:
+        """The paths within the table of the files behind a ``read``."""
+        return ["/".join(path.split("/")[-self._depth :]) for path in rows.inputFiles()]
 
-    def unused_folders(self) -> list[str]:
-        """The folders that were replaced, and those that failed writes left behind."""
-        writes = (name.removeprefix("write_id=") for name in Folder(self.spark, self.path).names())
-        written = {part for write in writes for part in self._parts_of(write)}
-        return sorted(map(self._folder, written - self.snapshot().parts))
+    def file_column(self) -> Column:
+        """The same path for each row of a ``read``."""
+        return F.substring_index("_metadata.file_path", "/", -self._depth)
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
-        """The table as it is now, or only the given dates. Later writes don't affect the result."""
-        current = self._existing_snapshot()
-        parts = {part for part in current.parts if dates is None or part.day in dates}
-        # Folders never change, so reading the same ones again needs no second listing.
-        wanted, (known, rows) = (current.schema, parts), self._last_read
-        if known != wanted:
-            rows = self._scan(*wanted)
-            self._last_read = wanted, rows
-        return rows
+        """The table, or only the given dates. The rows must be used before they are replaced."""
+        schema, days = self.schema(), {name: self.day_of(name) for name in self.folder.names()}
+        wanted = [name for name, day in days.items() if dates is None or day in dates]
+        return self._scan(schema, [""] if days and len(wanted) == len(days) else wanted)
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        return self._scan(self.schema(), paths)
 
     def read_stream(self) -> DataFrame:
-        """Appended rows as a stream. An append that failed at its very end may show up twice."""
-        schema = self._existing_snapshot().schema
-        reader = self.spark.readStream.schema(schema).option("basePath", self.path)
-        return reader.parquet(f"{self.path}/write_id=append-*").select(*schema.names)
+        """The rows of new files as a stream. Rows that are rewritten come again."""
+        schema = self.schema()
+        date_last = StructType(sorted(schema, key=lambda column: column.name == self.partition_by))
+        # A file can only go missing by being rewritten, and its successor will then be read.
+        reader = file_stream(self.spark).schema(date_last).option("ignoreMissingFiles", True)
+        return reader.parquet(self.path).select(*schema.names)
+
+    def recover(self) -> None:
+        """Complete a write that broke off while it was swapped in. Jobs begin their writes so."""
+        finish_swap(self.folder)
 
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it exists already."""
+        self.recover()
         if not self.exists():
-            self._publish(Snapshot(), schema, (), None)
+            self.append(self._scan(schema, ()))
 
-    def append(
-        self, rows: DataFrame, *, progress: Progress | None = None, as_is: bool = False
-    ) -> int:
-        """Add rows, creating the table or widening its schema as needed."""
-        before = self.snapshot()
-        schema = _widen(before.schema, rows.schema)
-        added, count = self._write(rows, "append", as_is)
-        self._publish(before, schema, before.parts | added, progress)
-        return count
-
-    def overwrite(
-        self, rows: DataFrame, *, progress: Progress | None = None, as_is: bool = False
-    ) -> int:
+    def append(self, rows: DataFrame, *, once: str | None = None, as_is: bool = False) -> int:
+        """Add rows, creating the table or widening its schema as needed.
+
+        Of several appends with the same name ``once``, only the first writes anything.
+        """
+        return 0 if once and self.has_appended(once) else self._write(rows, as_is, once=once)
+
+    def has_appended(self, once: str) -> bool:
+        self.recover()
+        return was_appended(self.folder, once)
+
+    def overwrite(self, rows: DataFrame, *, as_is: bool = False) -> int:
         """Replace all rows, and the schema with them."""
-        before = self.snapshot()
-        added, count = self._write(rows, "rewrite", as_is)
-        self._publish(before, _widen(StructType(), rows.schema), added, progress)
-        return count
+        return self._write(rows, as_is, lambda old, _: old, widen=False)
 
     def replace_dates(
-        self,
-        rows: DataFrame,
-        *,
-        clear: Iterable[Day] = (),
-        progress: Progress | None = None,
-        as_is: bool = False,
+        self, rows: DataFrame, *, clear: Collection[Day] = (), as_is: bool = False
     ) -> int:
         """Replace the dates that occur in ``rows``, and empty the other dates in ``clear``."""
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        before = self.snapshot()
-        schema = _widen(before.schema, rows.schema)
-        added, count = self._write(rows, "rewrite", as_is)
-        replaced = {*clear, *(part.day for part in added)}
-        self._publish(before, schema, before.parts_except(replaced) | added, progress)
-        return count
-
-    def exchange(
-        self, dates: Collection[Day], rows: DataFrame, *, progress: Progress | None = None
-    ) -> int:
-        """Take the given dates out and put rows in. Rows of any other date are added to it."""
-        before = self.snapshot()
-        schema = _widen(before.schema, rows.schema)
-        added, count = self._write(rows, "rewrite", as_is=False)
-        self._publish(before, schema, before.parts_except(dates) | added, progress)
-        return count
-
-    def _scan(self, schema: StructType, parts: Collection[Part]) -> DataFrame:
-        if not parts:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
+
+        def replaced(old: set[str], new: set[str]) -> set[str]:
+            return {name for name in old if name in new or self.day_of(name) in clear}
+
+        return self._write(rows, as_is, replaced)
+
+    def replace_files(self, paths: Collection[str], rows: DataFrame) -> int:
+        """Take some files out and put rows in, which the caller has laid out."""
+        sizes = Counter(path.partition("/")[0] for path in paths)
+        whole = {name for name, size in sizes.items() if size == len((self.folder / name).names())}
+        single = {path for path in paths if path.partition("/")[0] not in whole}
+        return self._write(rows, True, lambda *_: whole | single)
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled so that a small date is in one task and a large one is split over many."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    @property
+    def _depth(self) -> int:
+        return 2 if self.partition_by else 1
+
+    def _scan(self, schema: StructType, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return self.spark.read.schema(schema).parquet()
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         with many_small_files(self.spark):
-            return reader.parquet(*sorted(map(self._folder, parts))).select(*schema.names)
+            return reader.parquet(*(f"{self.path}/{path}" for path in paths)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, as_is: bool) -> tuple[set[Part], int]:
+    def _write(
+        self,
+        rows: DataFrame,
+        as_is: bool,
+        replaced: Callable[[set[str], set[str]], set[str]] = lambda old, new: set(),
+        widen: bool = True,
+        once: str | None = None,
+    ) -> int:
+        self.recover()
+        stored = self.schema() if widen and self.exists() else StructType()
+        schema, totals = _widen(stored, rows.schema), Observation()
         partition = [self.partition_by] if self.partition_by else []
-        if partition and not as_is:
-            # A rebalance brings a small date into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition)
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
+        rows = (rows if as_is else self.laid_out(rows)).observe(totals, *Totals.of(rows))
         if partition or self.cluster_by:
             rows = rows.sortWithinPartitions(*partition, *self.cluster_by)
 
-        write = f"{kind}-{uuid.uuid4().hex}"
-        with many_small_files(rows.sparkSession) if partition else nullcontext():
-            rows.write.partitionBy(*partition).parquet(f"{self.path}/write_id={write}")
-        count = written.get["rows"]
-        log.info("wrote %d rows to %s", count, self.path)
-        return (self._parts_of(write) if count else set()), count
-
-    def _parts_of(self, write: str) -> set[Part]:
-        if not self.partition_by:
-            return {Part(write, None)}
-        names = Folder(self.spark, f"{self.path}/write_id={write}").names()
-        return {Part(write, _parse_day(name.rpartition("=")[2])) for name in names}
-
-    def _folder(self, part: Part) -> str:
-        partition = f"/{self.partition_by}={_name_day(part.day)}" if self.partition_by else ""
-        return f"{self.path}/write_id={part.write}{partition}"
-
-    @cached_property
-    def _snapshot_files(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_snapshots")
-
-    def _existing_snapshot(self) -> Snapshot:
-        current = self.snapshot()
-        if current.number == 0:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return current
-
-    def _load_snapshot(self, number: int) -> Snapshot:
-        if number == 0:
-            return Snapshot()
-        stored = json.loads(self._snapshot_files.read_text(_snapshot_name(number)))
-        if stored["partition_by"] != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {stored['partition_by']}")
-        writes = stored["writes"]
-        parts = frozenset(Part(write, _parse_day(day)) for write in writes for day in writes[write])
-        return Snapshot(number, StructType.fromJson(stored["schema"]), parts, stored["progress"])
-
-    def _publish(
-        self, before: Snapshot, schema: StructType, parts: Iterable[Part], progress: Progress | None
-    ) -> None:
-        """Make a write visible. Fails if another writer has published since ``before``."""
-        progress = {**before.progress, **(progress or {})}
-        after = Snapshot(before.number + 1, schema, frozenset(parts), progress)
-        writes = {}
-        for write, day in sorted((part.write, _name_day(part.day)) for part in after.parts):
-            writes.setdefault(write, []).append(day)
-        stored = {
-            "partition_by": self.partition_by,
-            "schema": schema.jsonValue(),
-            "writes": writes,
-            "progress": progress,
-        }
-        self._snapshot_files.create_text(_snapshot_name(after.number), json.dumps(stored))
-        self._last_snapshot = after
-
-
-def _snapshot_name(number: int) -> str:
-    return f"{number:08}.json"
-
-
-def _name_day(day: Day) -> str:
-    return day.isoformat() if day else _NULL_PARTITION
-
-
-def _parse_day(name: str) -> Day:
-    return None if name == _NULL_PARTITION else date.fromisoformat(name)
+        with self.folder.draft() as path:
+            with many_small_files(rows.sparkSession) if partition else nullcontext():
+                rows.write.partitionBy(*partition).parquet(path)
+            draft, old = Folder(self.spark, path), set(self.folder.names())
+            going = replaced(old, set(draft.names()))
+            if schema != stored:
+                draft.write_text(_SCHEMA_FILE, schema.json())
+                going = going | set(filter(self.folder.holds, [_SCHEMA_FILE]))
+            self._publish(draft, going, once)
+        written = Totals(**totals.get)
+        self.totals = written if old <= going else None
+        log.info("wrote %d rows to %s", written.row_count, self.path)
+        return written.row_count
+
+    def _publish(self, draft: Folder, replaced: Iterable[str], once: str | None) -> None:
+        begin_swap(self.folder, draft, replaced, once)
+        finish_swap(self.folder)
 
 
 def _widen(stored: StructType, arriving: StructType) -> StructType:

@@ -1,63 +1,110 @@
-"""The CSV files that tills drop: a lenient read for bronze, and a strict check beside it."""
+"""The CSV files that tills drop: finding them, numbering their lines, and parsing those."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.numbers import finite, parse_double, parse_int
 from tillhouse.functions.rules import is_blank
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import DOUBLE, INT, SOURCE_FIELDS, SOURCE_TYPES, TEXT, struct_of
-from tillhouse.session import materialize
+from tillhouse.schemas import DOUBLE, INT, SOURCE_FIELDS, SOURCE_TYPES, TEXT
+from tillhouse.session import Steps, file_stream, shared_folder
+from tillhouse.sources.files import Folder, is_hidden
 
 HEADER = ",".join(SOURCE_FIELDS)
 
-FILE_OFFSET = "_file_offset"
-"""The byte at which a row's split of its file starts. Within a split, rows come in line order."""
-
+_SUFFIX = ".csv"
+_COPY_PREFIX = "copy-of-"
 _DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 _NOT_A_NUMBER = "NaN"
 
 
-def read_till_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Transactions from a folder of CSV files, through ``spark.read`` or ``spark.readStream``.
+class DropFolder:
+    """A folder in which every file whose name ends in ``.csv`` is a till file. It is only read.
 
-    The declared fields are taken by position, whatever a file's header says. Missing fields and
-    unreadable numbers are null and the row stays. Numbers are converted after the read because
-    the CSV reader itself would take ``10f`` or ``Inf`` for an amount.
+    Files are read as plain lines, since Spark's CSV reader would pass over those of white space and
+    take the next for the header. No reader of Spark opens a name that starts with ``_`` or ``.``,
+    so such a file is read from a copy.
     """
-    as_text = struct_of(**dict.fromkeys(SOURCE_FIELDS, TEXT))
-    fields = reader.schema(as_text).options(header=True, **_DIALECT).csv(folder)
-    return fields.select(
-        *(_typed(name).alias(name) for name in SOURCE_FIELDS),
-        _file_name().alias("_source_file"),
-        F.col("_metadata.file_block_start").alias(FILE_OFFSET),
-    )
 
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The physical lines of a folder's files, numbered from 1, without sorting any file."""
-    split = ["file_name", FILE_OFFSET]
-    lines = spark.read.text(folder).select(
-        _file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias(FILE_OFFSET),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("raw_line"),
-    )
-    lines = materialize(lines)
-    through_split = F.sum("lines").over(Window.partitionBy("file_name").orderBy(FILE_OFFSET))
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._folder = spark, path, Folder(spark, path)
+
+    @cached_property
+    def names(self) -> list[str]:
+        """All that the folder held when this was first asked."""
+        if not self._folder.holds(""):
+            raise FileNotFoundError(self._path)
+        return self._folder.names(hidden_too=True)
+
+    @cached_property
+    def till_files(self) -> list[str]:
+        return [n for n in self.names if n.endswith(_SUFFIX) and self._folder.holds_file(n)]
+
+    @property
+    def other_files(self) -> list[str]:
+        return sorted(set(self.names) - set(self.till_files))
+
+    @contextmanager
+    def lines(self) -> Iterator[DataFrame]:
+        """The ``numbered`` lines of all till files, for use within the block."""
+        scratch = Folder(self._spark, shared_folder(self._spark))
+        with scratch.draft("copies") as copies, Steps() as steps:
+            plain = [f"{self._path}/{name}" for name in self.till_files if not is_hidden(name)]
+            scans = (
+                self._spark.read.text([re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths])
+                for paths in (plain, self.copy_hidden_files(copies))
+            )
+            yield numbered(_with_origins(*scans), steps)
+
+    def stream_lines(self, copies: str) -> DataFrame:
+        """A stream of the lines of new till files, here and among the ``copies`` of hidden ones."""
+        Folder(self._spark, copies).make()
+        reader = file_stream(self._spark).option("pathGlobFilter", f"*{_SUFFIX}")
+        return _with_origins(reader.text(self._path), reader.text(copies))
+
+    def copy_hidden_files(self, copies: str) -> list[str]:
+        """See that a folder has a copy of each hidden till file, and return their paths."""
+        folder, hidden = Folder(self._spark, copies), list(filter(is_hidden, self.till_files))
+        for name in hidden:
+            if not folder.holds(_COPY_PREFIX + name):
+                self._folder.copy(name, folder, _COPY_PREFIX + name)
+        return [f"{copies}/{_COPY_PREFIX}{name}" for name in hidden]
+
+
+def numbered(lines: DataFrame, steps: Steps) -> DataFrame:
+    """Freshly read lines as ``row_id``, ``file_name``, ``line_no`` and ``raw_line``.
+
+    ``line_no`` counts from 1 in each file, and ``row_id`` through all files in the order of their
+    names. The files are scanned once and nothing is sorted but one row for each of their splits,
+    so the numbers are the same however the files were split.
+    """
+    lines = steps.store(lines.withColumn("position", F.monotonically_increasing_id()))
+    split, read = ["file_name", "split_start"], F.sum("lines")
+    through_split = {
+        "row_id": read.over(Window.orderBy(*split)),
+        "line_no": read.over(Window.partitionBy("file_name").orderBy("split_start")),
+    }
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        .select(*split, (through_split - F.col("last")).alias("shift"))
+        .select(*split, *((n - F.col("last")).alias(name) for name, n in through_split.items()))
     )
-    line_no = F.col("position") + F.col("shift")
-    return lookup(lines, shifts, split).select("file_name", line_no.alias("line_no"), "raw_line")
+    numbers = {name: F.col(name) + F.col("position") for name in through_split}
+    lines = lookup(lines, shifts, split).withColumns(numbers)
+    return lines.select("row_id", "file_name", "line_no", "raw_line")
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that the lenient read would patch up silently, each with its first fault."""
-    width = len(SOURCE_FIELDS)
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed source fields, and as ``reason`` a line's first fault if it has one.
+
+    Fields are taken by position, whatever a file's header says. Missing fields and unreadable
+    numbers are null. Line 1 is only compared with the header, and later blank lines are left out.
+    """
     # The parser gives null for empty and missing fields alike. A last field that no line can
     # contain shows where the line really ended.
     columns = [*SOURCE_FIELDS, "line_end"]
@@ -65,23 +112,39 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         F.concat("raw_line", F.lit(",\n")), ", ".join(f"{c} string" for c in columns), _DIALECT
     )
     is_header = F.col("line_no") == 1
-    fields = lines.where(is_header | ~is_blank(F.col("raw_line"))).select(
-        "file_name", "line_no", "raw_line", F.inline(F.array(parsed))
-    )
+    fields = lines.where(is_header | ~is_blank(F.col("raw_line")))
+    fields = fields.select("*", F.inline(F.array(parsed)))
     end = F.array_position(F.array(*(F.col(name).endswith("\n") for name in columns)), True)
     numbers = [name for name, kind in SOURCE_TYPES.items() if kind != TEXT]
     reason = (
         F.when(is_header, F.when(F.col("raw_line") != HEADER, "header"))
-        .when(end.between(1, width), "too_few_fields")
+        .when(end.between(1, len(SOURCE_FIELDS)), "too_few_fields")
         .when(end == 0, "too_many_fields")
         .when(F.greatest(*map(_is_bad_number, numbers)), "bad_number")
     )
-    faults = fields.select("file_name", "line_no", reason.alias("reason"), "raw_line")
-    return faults.where(F.col("reason").isNotNull())
+    typed = (_typed(name).alias(name) for name in SOURCE_FIELDS)
+    return fields.select(*lines.columns, *typed, reason.alias("reason"))
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that ingestion would patch up silently, each with its first fault."""
+    faults = parse_lines(lines).where(F.col("reason").isNotNull())
+    return faults.select("file_name", "line_no", "reason", "raw_line")
+
+
+def _with_origins(plain: DataFrame, copied: DataFrame) -> DataFrame:
+    # Spark reports names percent-encoded, but with a plus sign standing for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    original = F.substr(name, F.lit(len(_COPY_PREFIX) + 1))
+    rest = "_metadata.file_block_start", "value"
+    lines = plain.select(name, *rest).union(copied.select(original, *rest))
+    return lines.toDF("file_name", "split_start", "raw_line")
 
 
 def _typed(name: str) -> Column:
-    text = F.col(name)
+    """Numbers are converted here because the parser would take ``10f`` or ``Inf`` for amounts."""
+    before_end = F.nullif(F.regexp_replace(name, r",?\n", ""), F.lit(""))
+    text = F.when(F.col(name).endswith("\n"), before_end).otherwise(F.col(name))
     if SOURCE_TYPES[name] == INT:
         return parse_int(text)
     if SOURCE_TYPES[name] == DOUBLE:
@@ -94,8 +157,3 @@ def _is_bad_number(name: str) -> Column:
     if SOURCE_TYPES[name] == INT:
         return text.isNotNull() & parse_int(text).isNull()
     return text.isNotNull() & (text != _NOT_A_NUMBER) & parse_double(text).isNull()
-
-
-def _file_name() -> Column:
-    """Spark reports names percent-encoded, but with a plus sign standing for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

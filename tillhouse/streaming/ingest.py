@@ -1,36 +1,43 @@
 """Till files and staged transactions into bronze as they arrive, each row once."""
 
-from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.bronze import append_run, from_staging, from_till_files
+from tillhouse.plans.bronze import append_run, from_staging, from_till_lines, warn_of_other_files
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.schemas import BRONZE
-from tillhouse.sources.tables import Progress
-from tillhouse.sources.till_files import read_till_files
+from tillhouse.session import Steps
+from tillhouse.sources.till_files import DropFolder, numbered
 from tillhouse.streaming.runner import Runner
 
 
 def pick_up_till_files(lake: Lakehouse, csv_folder: str, runner: Runner) -> StreamingQuery:
-    """Append the files that appear in a folder to bronze."""
-    rows = read_till_files(lake.spark.readStream, csv_folder)
-    return _into_bronze(lake, rows, from_till_files, runner)
+    """Append the till files that appear in a folder to bronze, whatever their age.
 
+    Those whose names start with ``_`` or ``.`` are looked for at the start and after each batch.
+    """
+    drop, copies = DropFolder(lake.spark, csv_folder), f"{runner.checkpoint}/hidden-files"
 
-def pick_up_staging(lake: Lakehouse, runner: Runner) -> StreamingQuery:
-    """Append newly staged transactions to bronze, instead of all of staging on every run."""
-    return _into_bronze(lake, lake.staging.read_stream(), from_staging, runner)
+    def append(batch: DataFrame, name: str) -> None:
+        with Steps() as steps:
+            _append(lake, from_till_lines(numbered(batch, steps)), name)
+        DropFolder(lake.spark, csv_folder).copy_hidden_files(copies)
 
+    warn_of_other_files(drop)
+    drop.copy_hidden_files(copies)
+    # Streams that follow bronze can then be started before anything has arrived.
+    lake.bronze.create(BRONZE)
+    return runner.start(drop.stream_lines(copies), append)
 
-def _into_bronze(
-    lake: Lakehouse, rows: DataFrame, number: Callable[[DataFrame], DataFrame], runner: Runner
-) -> StreamingQuery:
-    def append(batch: DataFrame, progress: Progress) -> None:
-        append_run(lake.bronze, number(batch), datetime.now(timezone.utc), progress)
 
-    # Streams that follow bronze can then be started before anything has arrived.
+def pick_up_staging(lake: Lakehouse, runner: Runner) -> StreamingQuery:
+    """Append newly staged transactions to bronze, instead of all of staging on every run."""
     lake.bronze.create(BRONZE)
-    return runner.start(rows, append)
+    staged = lake.staging.read_stream()
+    return runner.start(staged, lambda batch, name: _append(lake, from_staging(batch), name))
+
+
+def _append(lake: Lakehouse, rows: DataFrame, name: str) -> None:
+    append_run(lake.bronze, rows, datetime.now(timezone.utc), once=name)

@@ -1,7 +1,6 @@
 """Posted transactions as they arrive: routed, totalled, and watched for retries.
 
-By default no post is too late, so Spark's state keeps every request id. Passing a ``lateness``
-such as ``"3 days"`` bounds the state, and ignores posts that are logged later than that.
+No post is ever too late, so Spark's state keeps every request id, on disk.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,26 +13,23 @@ from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.merging import upsert_latest
 from tillhouse.session import cached
 from tillhouse.sources.posts import accepted, is_accepted, rejected, validate_posts
-from tillhouse.sources.tables import Progress, Table
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import Runner
 
 BURST_GAP_SECONDS = 600
 
 
-def route_posts(
-    lake: Lakehouse, posts: DataFrame, runner: Runner, lateness: str | None = None
-) -> StreamingQuery:
+def route_posts(lake: Lakehouse, posts: DataFrame, runner: Runner) -> StreamingQuery:
     """Append each request once: to staging if it is accepted, else to the quarantine."""
 
-    def route(batch: DataFrame, progress: Progress) -> None:
+    def route(batch: DataFrame, name: str) -> None:
         with cached(validate_posts(batch)) as validated:
             # A replayed batch may have nothing left to write, but must be read to save its state.
             validated.count()
-            for table, share in ((lake.staging, accepted), (lake.rejected_posts, rejected)):
-                if not table.has_taken(progress):
-                    table.append(share(validated), progress=progress)
+            lake.staging.append(accepted(validated), once=name)
+            lake.rejected_posts.append(rejected(validated), once=name)
 
-    return runner.start(_once_each(posts, lateness), route)
+    return runner.start(_once_each(posts), route)
 
 
 def hourly_outcomes(lake: Lakehouse) -> DataFrame:
@@ -50,13 +46,11 @@ def hourly_outcomes(lake: Lakehouse) -> DataFrame:
     )
 
 
-def track_posted_revenue(
-    lake: Lakehouse, posts: DataFrame, runner: Runner, lateness: str | None = None
-) -> StreamingQuery:
+def track_posted_revenue(lake: Lakehouse, posts: DataFrame, runner: Runner) -> StreamingQuery:
     """Keep each region's posted sales in one-hour windows that start every quarter hour."""
     sales = validate_posts(posts).where(is_accepted() & is_sale())
     windows = (
-        _once_each(sales.select("request_id", "received_at", "region", "total_amount"), lateness)
+        _once_each(sales.select("request_id", "received_at", "region", "total_amount"))
         .groupBy(F.window("received_at", "1 hour", "15 minutes"), "region")
         .agg(F.count("*").alias("posts"), F.sum("total_amount").alias("posted_amount"))
         .select(F.col("window.start").alias("window_start"), "region", "posts", "posted_amount")
@@ -64,9 +58,7 @@ def track_posted_revenue(
     return _keep_totals(lake.posted_revenue, windows, "window_start", "region", "posts", runner)
 
 
-def track_attempts(
-    lake: Lakehouse, posts: DataFrame, runner: Runner, lateness: str | None = None
-) -> StreamingQuery:
+def track_attempts(lake: Lakehouse, posts: DataFrame, runner: Runner) -> StreamingQuery:
     """Keep count of the requests with the same body, in slots as long as a burst's greatest gap.
 
     The requests of one slot always belong to one burst, so nothing is lost by adding them up
@@ -76,7 +68,7 @@ def track_attempts(
         "request_id", "received_at", F.unhex(F.sha2("body", 256)).alias("body_digest")
     )
     slots = (
-        _once_each(digests, lateness)
+        _once_each(digests)
         .groupBy(F.window("received_at", f"{BURST_GAP_SECONDS} seconds"), "body_digest")
         .agg(
             F.count("*").alias("attempts"),
@@ -112,9 +104,7 @@ def retry_bursts(lake: Lakehouse) -> DataFrame:
     )
 
 
-def _once_each(posts: DataFrame, lateness: str | None) -> DataFrame:
-    if lateness:
-        posts = posts.withWatermark("received_at", lateness)
+def _once_each(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["request_id", "received_at"])
 
 
@@ -123,8 +113,8 @@ def _keep_totals(
 ) -> StreamingQuery:
     """Store the totals that each batch changes. Counts only grow, so the greater one is newer."""
 
-    def store(batch: DataFrame, progress: Progress) -> None:
-        with cached(batch.withColumn(table.partition_by, utc_date(F.col(time)))) as changed:
-            upsert_latest(table, changed, [table.partition_by, time, key], [count], progress)
+    def store(batch: DataFrame, _name: str) -> None:
+        changed = batch.withColumn(table.partition_by, utc_date(F.col(time)))
+        upsert_latest(table, changed, [table.partition_by, time, key], [count])
 
     return runner.start(totals, store, "update")

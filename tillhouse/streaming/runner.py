@@ -1,12 +1,22 @@
 """How a stream is started and where it remembers its position."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.tables import Progress
+from tillhouse.session import defaults
+from tillhouse.sources.files import Folder
+
+# Streams remember request ids, which would soon outgrow the default store on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -23,23 +33,25 @@ class Runner:
     def start(
         self,
         rows: DataFrame,
-        write: Callable[[DataFrame, Progress], object],
+        write: Callable[[DataFrame, str], object],
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Hand each batch to ``write``.
 
-        Spark replays the last batch after a failure. ``write`` gets the batch's identity as
-        progress to store with its rows, so that it can tell when it has written them before.
+        Spark replays the last batch after a failure. ``write`` gets a name that only this batch of
+        this stream has, so that it can tell when it has written the rows before.
         """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            write(batch, {f"stream {self.checkpoint}": batch_id})
+            stream = json.loads(Folder(batch.sparkSession, self.checkpoint).read_text("metadata"))
+            write(batch, f"{stream['id']}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(write_batch)
-            .start()
-        )
+        with defaults(rows.sparkSession, _STATE_ON_DISK):
+            return (
+                rows.writeStream.outputMode(output_mode)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(**trigger)
+                .foreachBatch(write_batch)
+                .start()
+            )

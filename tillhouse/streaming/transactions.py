@@ -1,8 +1,8 @@
 """Silver and the marts, kept current from a stream of bronze rows in any order.
 
 A correction may come at any time, so no watermark could ever release state. The stored table is
-the state instead: each batch rewrites only the days it concerns, and the marts recompute just
-those days. Taking a sale back therefore leaves no residue in a sum.
+the state instead: each batch rewrites only the files it concerns, and the marts recompute just
+their days. Taking a sale back therefore leaves no residue in a sum, and a replay does no harm.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,6 @@ from tillhouse.plans.gold import refresh_mart
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.marts import CATEGORY_MARGIN, Mart
 from tillhouse.plans.silver import enrich, merge_into_silver, merge_versions, silver_versions
-from tillhouse.sources.tables import Progress
 from tillhouse.streaming.runner import Runner
 
 
@@ -24,9 +23,8 @@ def maintain_silver(
 ) -> StreamingQuery:
     """Upsert each batch into silver, and bring the given sales marts up to date after it."""
 
-    def apply(batch: DataFrame, progress: Progress) -> None:
-        if not lake.silver.has_taken(progress):
-            merge_into_silver(lake, batch, datetime.now(timezone.utc), progress)
+    def apply(batch: DataFrame, _name: str) -> None:
+        merge_into_silver(lake, batch, datetime.now(timezone.utc))
         for mart in marts:
             refresh_mart(lake, mart)
 
@@ -39,10 +37,9 @@ def maintain_margin(lake: Lakehouse, bronze: DataFrame, runner: Runner) -> Strea
     A new product file applies to the rows that arrive after it; the daily run restates the rest.
     """
 
-    def apply(batch: DataFrame, progress: Progress) -> None:
-        if not lake.enriched.has_taken(progress):
-            versions = silver_versions(batch, datetime.now(timezone.utc))
-            merge_versions(lake.enriched, enrich(versions, lake.products.read()), progress)
+    def apply(batch: DataFrame, _name: str) -> None:
+        versions = silver_versions(batch, datetime.now(timezone.utc))
+        merge_versions(lake.enriched, enrich(versions, lake.products.read()))
         refresh_mart(lake, CATEGORY_MARGIN)
 
     return runner.start(bronze, apply)
