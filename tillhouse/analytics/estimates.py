@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import sales_month
 from tillhouse.functions.sketches import SKETCH_BITS, distinct_sketch
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
 
 PERCENTILES = (50, 90, 99)
 
@@ -77,7 +76,7 @@ def category_overlap(sales: DataFrame) -> DataFrame:
     Sales are reduced to one theta sketch per category, and only the sketches are combined, once
     for each row of the result.
     """
-    sketches = materialize(
+    sketches = (
         sales.where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS))

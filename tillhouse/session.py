@@ -114,9 +114,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
     This cuts lineage in a way that survives lost executors. Later steps also get column pruning
-    and a measured size from which Spark chooses their joins.
+    and a measured size from which Spark chooses their joins. The files go with the application.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"), {})
+    spark = rows.sparkSession
+    return _written(rows, f"{Folder(spark, shared_folder(spark)).temporary_path('step')}/rows", {})
 
 
 class Steps(AbstractContextManager):

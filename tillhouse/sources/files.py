@@ -78,6 +78,13 @@ class Folder:
         finally:
             self._fs.delete(path, True)
 
+    def temporary_path(self, prefix: str) -> str:
+        """A new, empty folder in this one, which is removed when the application ends."""
+        path = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+        return path.toString()
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its name, in one rename. An existing name is never replaced."""
         self._rename(self._path_class(draft), self._child(name))
