@@ -1 +1,4 @@
-"""Preparing a text corpus for training language models: filtering, deduplication and packing."""
+"""Preparing a text corpus for training language models: filtering, deduplication and packing.
+
+Most operators read their documents more than once, so give them stored ones.
+"""

@@ -3,8 +3,8 @@
 A walk writes down the symbol that it stands on, then stays or moves on by a coin that depends only
 on the step and that symbol (Chakraborty, Goldenberg and Koucký, STOC 2016). Two walks that an edit
 has put out of step drift at random until they meet again, so a small edit distance becomes a small
-Hamming distance. Sampling places of the walks then hashes alike sequences alike (Zhang and Zhang,
-KDD 2017).
+Hamming distance. Bit sampling, with a word in the place of each bit, then hashes alike sequences
+alike (Zhang and Zhang, KDD 2017).
 """
 
 from dataclasses import dataclass

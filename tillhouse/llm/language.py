@@ -1,6 +1,5 @@
 """Language identification by a sparse, calibrated logistic regression on character n-grams."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -21,7 +20,7 @@ UNDETERMINED = "und"
 # The model takes a megabyte for each language, and twice that while it is trained.
 MAX_LANGUAGES = 256
 
-_SHARD_EXAMPLES = 1000
+_SHARD_EXAMPLES, _SHARD_BYTES = 1000, 32 * 1024 * 1024
 _STEP_EXAMPLES = 16
 _CALIBRATION_SHARE = 0.2
 # A language with fewer examples needs them all for training.
@@ -72,10 +71,10 @@ def train_language_model(
     if not counts:
         return LanguageModel((), tf_idf, ftrl.weights(state).T)
 
-    size = sum(min(count, examples_per_language) for count in counts.values())
     with Steps() as steps:
         sample = steps.store(_sample(labelled, counts, examples_per_language))
-        shard = F.pmod("draw", F.lit(math.ceil(size / _SHARD_EXAMPLES)))
+        size = F.count("*") / _SHARD_EXAMPLES, F.sum(F.octet_length("text")) / _SHARD_BYTES
+        shard = F.pmod("draw", F.lit(sample.agg(F.ceil(F.greatest(*size))).first()[0] or 1))
         examples = sample.where(~F.col("kept_back")).withColumn("shard", shard)
         for _ in range(epochs):
             state = _epoch(examples, tf_idf, ftrl, state)

@@ -1,6 +1,7 @@
 """Running this package's NumPy code in Spark tasks, on batches of a bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tillhouse.llm.arrays import Ragged, changes
-from tillhouse.session import scratch_folder
+from tillhouse.session import shared_folder
 from tillhouse.sources.files import Folder
 
 BATCH_BYTES = 1024 * 1024
@@ -35,6 +36,7 @@ def per_text(
     function: Callable[[Ragged], pa.Array],
     returns: str,
     max_bytes: int = BATCH_BYTES,
+    text: str = "text",
 ) -> Column:
     """The column that ``function`` computes from batches of the documents' ``text`` as UTF-8."""
     _prepare(docs.sparkSession)
@@ -45,7 +47,7 @@ def per_text(
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # Spark would otherwise evaluate the function a second time for a filter on its result.
-    return F.arrow_udf(in_batches, returns).asNondeterministic()(docs["text"].cast("binary"))
+    return F.arrow_udf(in_batches, returns).asNondeterministic()(docs[text].cast("binary"))
 
 
 def map_batches(
@@ -112,7 +114,8 @@ def _prepare(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for path in library.rglob("*.py"):
             archive.write(path, path.relative_to(library.parent))
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create_file("tillhouse-code.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.full_path()}/tillhouse-code.zip")
+    folder = Folder(spark, Folder(spark, shared_folder(spark)).temporary_path("code"))
+    name = f"tillhouse-{uuid.uuid4().hex}.zip"
+    folder.create_file(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.full_path()}/{name}")
     _prepared.add(spark.sparkContext)

@@ -13,6 +13,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.session import Steps
 
 _LINKS_AT_ONCE = 1_000_000
+_FOREST = "node long, parent long, moved boolean"
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,17 +48,14 @@ def find_roots(links: DataFrame, steps: Steps) -> DataFrame:
             F.coalesce("grandparent", "parent").alias("parent"),
             F.isnotnull("grandparent").alias("moved"),
         )
-        united = map_groups(
-            _united_in_place(shortened), "node", _unite, _FOREST, together=_LINKS_AT_ONCE
-        )
+        # Sorted, so that a task which is run again after a failure sends the very same links.
+        shortened = _united_in_place(shortened.sortWithinPartitions(*shortened.columns))
+        united = map_groups(shortened, "node", _unite, _FOREST, together=_LINKS_AT_ONCE)
         earlier, forest = forest, steps.store(united)
         steps.release(earlier)
     return forest.select("node", F.col("parent").alias("root"))
 
 
-_FOREST = "node long, parent long, moved boolean"
-
-
 def _united_in_place(links: DataFrame) -> DataFrame:
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         held = []
