@@ -26,13 +26,14 @@ def corpus_order(*within: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", *within)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join each document to the stored row with its ``key``.
+def wrapped(docs: DataFrame) -> DataFrame:
+    """Each document's ``key``, and its own columns in the struct ``doc`` so that none can clash."""
+    return docs.select(F.struct("*").alias("doc"), document_key())
+
 
-    The document's own columns are wrapped in the struct ``doc``, so that no names can clash.
-    """
-    wrapped = docs.select(F.struct("*").alias("doc"), document_key())
-    return wrapped.join(broadcast_if_small(findings, FINDINGS_BROADCAST_BYTES), "key", how)
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join the ``wrapped`` documents to stored rows about a few of them."""
+    return wrapped(docs).join(broadcast_if_small(findings, FINDINGS_BROADCAST_BYTES), "key", how)
 
 
 def unwrapped(rows: DataFrame, /, **columns: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.llm.documents import (
     corpus_order,
     document_key,
     unwrapped,
-    with_findings,
+    wrapped,
 )
 from tillhouse.llm.jaccard import similar_links
 from tillhouse.llm.minhash import MinHash, shared_buckets
@@ -90,7 +90,9 @@ def _first_of_families(lines: DataFrame, nodes: DataFrame, roots: DataFrame) ->
 
 
 def _with_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    rows = with_findings(docs, kept).withColumns(
+    # Nearly every document has a row here, so these grow with the corpus and are never broadcast.
+    rows = wrapped(docs).join(kept.hint("shuffle_hash"), "key", "left")
+    rows = rows.withColumns(
         {"lines": F.split("doc.text", "\n"), "places": F.coalesce("places", F.array())}
     )
     blanks = F.array_compact(F.transform("lines", lambda line, at: F.when(_is_blank(line), at)))
