@@ -19,6 +19,7 @@ from tillhouse.session import Steps, materialize
 
 # Together these 96 bits stand for a line's content.
 _DIGEST = ["line_hash", "line_check"]
+_SHARD_DOCUMENTS = 2000
 
 
 def dedup_lines(
@@ -42,7 +43,7 @@ def dedup_lines(
     """
     lines = _lines(docs)
     with Steps() as steps:
-        members = steps.store(shared_buckets(lines, minhash))
+        members = steps.store(shared_buckets(lines, minhash, docs.count() // _SHARD_DOCUMENTS))
         wanted = steps.store(members.select("line_hash", F.lit(True).alias("wanted")).distinct())
         wanted = broadcast_if_small(wanted, FINDINGS_BROADCAST_BYTES)
         lines = lines.join(wanted, "line_hash", "left")

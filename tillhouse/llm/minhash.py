@@ -52,14 +52,15 @@ class MinHash:
         return combined_hash([band, *np.reshape(minima, (self.rows, self.bands, len(lines)))]).T
 
 
-def shared_buckets(lines: DataFrame, minhash: MinHash) -> DataFrame:
+def shared_buckets(lines: DataFrame, minhash: MinHash, shards: int) -> DataFrame:
     """The ``bucket`` and ``line_hash`` of each ``line`` that shares a band with a different one.
 
     Nearly all buckets hold a single line, so entries cross the shuffle in packed arrays, not as
     rows. Of the lines that already meet in a batch, only one goes to the bucket's task and the
     others are spread by their own hash. A crowded bucket therefore never gathers in one task.
+    Entries are dealt into at least so many ``shards``, of which a task holds one at a time.
     """
-    shards = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(shards, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = lines.select("line_hash", F.col("line").cast("binary"))
     sign = partial(_packed_entries, minhash=minhash, shards=shards)
     entries = map_batches(rows, sign, "shard long, buckets binary, lines binary, shared binary")
