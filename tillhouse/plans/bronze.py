@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.schemas import BIGINT, LINEAGE_FIELDS, PRODUCTS, SOURCE_FIELDS, TEXT, struct_of
-from tillhouse.session import report_of
+from tillhouse.schemas import LINEAGE_FIELDS, PRODUCTS, SOURCE_FIELDS
 from tillhouse.sources.extract import read_product_file
 from tillhouse.sources.tables import Table, Totals
 from tillhouse.sources.till_files import DropFolder, parse_lines
@@ -84,21 +83,25 @@ def take_in_drop_folder(lake: Lakehouse, folder: str, run_at: datetime) -> DataF
     drop = DropFolder(lake.spark, folder)
     with drop.lines() as lines:
         append_run(lake.bronze, from_till_lines(lines), run_at)
-    files = [(name, "transactions", 0) for name in drop.till_files]
-    for name in drop.other_files:
-        if name == PRODUCT_FILE:
-            products = read_product_file(lake.spark, f"{folder}/{name}")
-            files.append((name, "products", load_products(lake.products, products, run_at)))
-        else:
-            files.append((name, "skipped", 0))
+    products = 0
+    if PRODUCT_FILE in drop.names:
+        delivery = read_product_file(lake.spark, f"{folder}/{PRODUCT_FILE}")
+        products = load_products(lake.products, delivery, run_at)
 
     instant = F.lit(run_at)
     loaded = lake.bronze.read().where(F.col("ingestion_date") == utc_date(instant))
     loaded = loaded.where(F.col("_ingested_at") == instant)
     totals = loaded.groupBy(F.col("_source_file").alias("file_name")).agg(*Totals.of(loaded))
-    files = report_of(lake.spark, struct_of(file_name=TEXT, outcome=TEXT, known=BIGINT), files)
-    return files.join(totals, "file_name", "left").select(
-        "file_name", "outcome", F.coalesce("row_count", "known").alias("rows_loaded"), "amount"
+    name = F.col("file_name")
+    outcome = F.when(name == PRODUCT_FILE, "products").when(name.isin(drop.other_files), "skipped")
+    rows = F.when(name == PRODUCT_FILE, products).otherwise(F.zeroifnull("row_count"))
+    # No name has a slash, so any number of them can travel as one literal.
+    files = lake.spark.tvf.explode(F.split(F.lit("/".join(drop.names)), "/")).toDF("file_name")
+    return (
+        files.where(name != "")
+        .join(totals, "file_name", "left")
+        .select(name, outcome.otherwise("transactions"), rows, "amount")
+        .toDF("file_name", "outcome", "rows_loaded", "amount")
     )
 
 

@@ -25,7 +25,10 @@ def refresh_mart(lake: Lakehouse, mart: Mart) -> int:
     The result equals a full rebuild, even if earlier refreshes were missed or have failed.
     """
     source, table = mart.source(lake), mart.table(lake)
+    table.recover()
     with catching_up(table, source, "refreshed") as dates:
+        if not dates and table.exists():
+            return 0
         rows = table.replace_dates(mart.aggregate(source.read(dates)), clear=dates)
     compact(table)
     return rows

@@ -41,10 +41,6 @@ class Batch:
         dates = {value for (value,) in self.rows.select(day).distinct().collect()}
         return stored.where(is_one_of(F.col(day), dates))
 
-    def files(self, table: Table) -> list[str]:
-        """The table's files that hold a key of the batch."""
-        return _files(self.joined(self.reach(table), "left_semi"))
-
     def replace(self, table: Table, files: Sequence[str], rows: DataFrame) -> int:
         """Put rows in the place of those with the batch's keys; return the rows written."""
         kept = self.joined(table.read_files(files), "left_anti")
@@ -54,16 +50,24 @@ class Batch:
 
 
 def rewrite_matching(
-    table: Table, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
+    table: Table,
+    keys: DataFrame,
+    rewrite: Callable[[DataFrame], DataFrame],
+    needs_values: bool = True,
 ) -> int:
-    """Exchange the rows with some stored keys for what ``rewrite`` makes of them.
+    """Exchange the rows with some stored keys for what ``rewrite`` makes of them, or of their keys.
 
     Returns the number of rows written, those copied from the rewritten files included.
     """
     table.recover()
     batch = Batch(keys, keys.columns)
-    files = batch.files(table)
-    return batch.replace(table, files, rewrite(batch.joined(table.read_files(files), "left_semi")))
+    with Steps() as steps:
+        met = batch.joined(batch.reach(table), "left_semi")
+        met = steps.store(met.select(*batch.keys, "_file"))
+        files, matched = _files(met), met.drop("_file")
+        if needs_values:
+            matched = batch.joined(table.read_files(files), "left_semi")
+        return batch.replace(table, files, rewrite(matched))
 
 
 def upsert(
@@ -91,9 +95,11 @@ def upsert(
             raise AmbiguousMergeError(f"several source rows match {example.asDict()}")
         return merged_source(matched, source, keys, update_columns, action_column)
 
+    updated = source.columns if update_columns is None else update_columns
+    staying = set(table.schema().names) - {*keys, *updated, action_column}
     with Steps() as steps:
         source = steps.store(source)
-        return rewrite_matching(table, source.select(*keys), merge)
+        return rewrite_matching(table, source.select(*keys), merge, needs_values=bool(staying))
 
 
 def upsert_latest(

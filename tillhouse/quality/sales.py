@@ -78,12 +78,18 @@ def wrong_amounts(sales: DataFrame, tolerance: float = AMOUNT_TOLERANCE) -> Data
 
 
 def product_mismatches(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """For each product, the sales that the product file doesn't know or contradicts."""
+    """For each product, the sales that the product file doesn't know or contradicts.
+
+    Sales are totalled by day first, so a best seller brings no more rows to the joins than others.
+    """
+    days = sales.groupBy("product_id", "category", "event_date").agg(
+        F.count("*").alias("sales"), F.sum("total_amount").alias("total_amount")
+    )
     listed = products.groupBy("product_id").agg(
         F.min("launch_date").alias("launched"), F.count("category").alias("categorised")
     )
     categories = products.select("product_id", "category", F.lit(True).alias("agrees")).distinct()
-    compared = lookup(sales, listed, ["product_id"], "left")
+    compared = lookup(days, listed, ["product_id"], "left")
     compared = lookup(compared, categories, ["product_id", "category"], "left")
     disputed = F.col("category").isNotNull() & (F.col("categorised") > 0) & F.col("agrees").isNull()
     issues = F.array(
@@ -92,10 +98,10 @@ def product_mismatches(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.when(F.col("event_date") < F.col("launched"), "before_launch"),
     )
     return (
-        compared.select("product_id", "total_amount", F.explode(issues).alias("issue"))
+        compared.select("product_id", "sales", "total_amount", F.explode(issues).alias("issue"))
         .where(F.col("issue").isNotNull())
         .groupBy("product_id", "issue")
-        .agg(F.count("*").alias("transactions"), F.sum("total_amount").alias("revenue"))
+        .agg(F.sum("sales").alias("transactions"), F.sum("total_amount").alias("revenue"))
     )
 
 

@@ -43,7 +43,7 @@ class DropFolder:
 
     @cached_property
     def till_files(self) -> list[str]:
-        return [n for n in self.names if n.endswith(_SUFFIX) and self._folder.holds_file(n)]
+        return list(filter(self._is_till_file, self.names))
 
     @property
     def other_files(self) -> list[str]:
@@ -69,12 +69,16 @@ class DropFolder:
 
     def copy_hidden_files(self, copies: str) -> list[str]:
         """See that a folder has a copy of each hidden till file, and return their paths."""
-        folder, hidden = Folder(self._spark, copies), list(filter(is_hidden, self.till_files))
+        folder = Folder(self._spark, copies)
+        hidden = [name for name in self.names if is_hidden(name) and self._is_till_file(name)]
         for name in hidden:
             if not folder.holds(_COPY_PREFIX + name):
                 self._folder.copy(name, folder, _COPY_PREFIX + name)
         return [f"{copies}/{_COPY_PREFIX}{name}" for name in hidden]
 
+    def _is_till_file(self, name: str) -> bool:
+        return name.endswith(_SUFFIX) and self._folder.holds_file(name)
+
 
 def numbered(lines: DataFrame, steps: Steps) -> DataFrame:
     """Freshly read lines as ``row_id``, ``file_name``, ``line_no`` and ``raw_line``.
