@@ -1,9 +1,10 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpora import ODD_ROWS, documents, prose, token_ids
+from tests.llm.corpora import ODD_ROWS, assert_extras_intact, documents, prose, token_ids
 from tests.support import frame
 from tillhouse.session import materialize
 
@@ -45,6 +46,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert not any(missing.values())
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("quality_rules", [9000, 9001, 9002, None, -9007, 9009]),
+        ("line_dedup", []),
+        ("simhash_near_dedup", [9001, 9002, None, 9004]),
+        ("benchmark_decontamination", []),
+    ],
+)
+def test_each_filter_takes_odd_rows_on_its_own(spark, tmp_path, stage, dropped):
+    docs = write_tables(spark, tmp_path, ODD_ROWS).withColumn("lang", F.lit(None).cast("string"))
+    kept = dict(STAGES)[stage](spark, docs, str(tmp_path)).collect()
+    assert Counter([*(row.doc_id for row in kept), *dropped]) == Counter(i for i, _ in ODD_ROWS)
+    assert_extras_intact(kept)
+
+
+def test_packing_takes_odd_rows_on_its_own(spark, tmp_path):
+    pieces = STAGES[-1][1](spark, documents(spark, ODD_ROWS), str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in pieces if not row.piece) == Counter(i for i, _ in ODD_ROWS)
+    assert [row.length for row in pieces if row.doc_id in (9000, 9001)] == [1, 1]
+
+
 def test_no_documents(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert run(spark, str(tmp_path)).collect() == []
