@@ -18,7 +18,8 @@ def iso_date(text: Column) -> Column:
 
 def is_one_of(day: Column, dates: Collection[date | None]) -> Column:
     """Whether a date is among the given ones, where None stands for null. Never null itself."""
-    listed = day.isin([value for value in dates if value is not None])
+    # As text, since Java's calendar would move the days that it skips in October 1582.
+    listed = day.isin([value.isoformat() for value in dates if value is not None])
     return day.isNull() | listed if None in dates else day.isNotNull() & listed
 
 

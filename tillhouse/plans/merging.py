@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_one_of
 from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
 from tillhouse.operators.latest import latest
 from tillhouse.operators.merge import ambiguous_keys, merged_source
@@ -35,11 +34,10 @@ class Batch:
 
     def reach(self, table: Table) -> DataFrame:
         """The stored rows that could have the batch's keys, with their ``_file``."""
-        stored, day = table.read().withColumn("_file", table.file_column()), table.partition_by
-        if day not in self.keys:
-            return stored
-        dates = {value for (value,) in self.rows.select(day).distinct().collect()}
-        return stored.where(is_one_of(F.col(day), dates))
+        dates = None
+        if table.partition_by in self.keys:
+            dates = {day for (day,) in self.rows.select(table.partition_by).distinct().collect()}
+        return table.read(dates).withColumn("_file", table.file_column())
 
     def replace(self, table: Table, files: Sequence[str], rows: DataFrame) -> int:
         """Put rows in the place of those with the batch's keys; return the rows written."""
