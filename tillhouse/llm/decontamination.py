@@ -19,7 +19,7 @@ from tillhouse.llm.tasks import per_text
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import Steps, materialize
 
-_SEARCH_BATCH_BYTES = 4 * 1024 * 1024
+_SEARCH_BATCH_BYTES = 2 * 1024 * 1024
 _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
 
 

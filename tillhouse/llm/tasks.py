@@ -44,6 +44,7 @@ def per_text(
 
     def in_batches(texts: pa.Array) -> pa.Array:
         results = [function(batch).cast(arrow_type) for batch in text_batches(texts, max_bytes)]
+        _hand_back_memory()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # Spark would otherwise evaluate the function a second time for a filter on its result.
@@ -63,6 +64,7 @@ def map_batches(
         for columns in function(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=schema)
+        _hand_back_memory()
 
     return rows.mapInArrow(to_arrow, returns)
 
@@ -103,6 +105,11 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int) -> It
         yield pa.Table.from_batches(held)
 
 
+def _hand_back_memory() -> None:
+    """Workers outlive their tasks, and Arrow would hold on to the most that one ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Keep transfers to Python small, and send the executors this library in case they lack it."""
     if spark.conf.get(_TRANSFER_LIMIT, None) is None:

@@ -18,10 +18,10 @@ from tokenizers import Tokenizer
 from tillhouse.llm.arrays import Ragged
 
 # Larger than other batches, since a larger batch has fewer distinct words for its size.
-ENCODING_BATCH_BYTES = 10 * 1024 * 1024
+ENCODING_BATCH_BYTES = 4_500_000
 
 _CALL_BYTES = 16 * 1024
-_MEMORY_BYTES = 10 * 1024 * 1024
+_MEMORY_BYTES = 6 * 1024 * 1024
 # What a word's uses still count for one batch later.
 _FADING = 0.97
 

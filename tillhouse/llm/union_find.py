@@ -39,8 +39,8 @@ def find_roots(links: DataFrame, steps: Steps) -> DataFrame:
     links before they are shuffled too: a node with very many links then has only a few per task.
     The result is stored among ``steps``.
     """
-    links = links.toDF("node", "parent").withColumn("moved", F.lit(True))
-    forest = steps.store(_united_in_place(links))
+    downwards = links.select(F.greatest(*links.columns), F.least(*links.columns), F.lit(True))
+    forest = steps.store(downwards.toDF("node", "parent", "moved").where("node != parent"))
     while not forest.where("moved").isEmpty():
         above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         shortened = lookup(forest, above, ["parent"], "left").select(
