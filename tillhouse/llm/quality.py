@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import document_key, unwrapped, with_findings
+from tillhouse.llm.documents import unwrapped
 from tillhouse.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from tillhouse.llm.text_measures import MEASURES, text_measures
 from tillhouse.session import materialize
@@ -79,7 +79,7 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> Label
 def judge_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
 ) -> DataFrame:
-    """For each row its ``doc_id``, all text measures, the verdict and the document's ``key``.
+    """For each row its ``doc_id``, all text measures and the verdict.
 
     ``base_failed`` marks texts of under ten words, or with over a fifth of their words in repeated
     five-word windows. The others are ``kept`` if ``quality``, the posterior probability of being
@@ -88,26 +88,31 @@ def judge_quality(
     Null and empty texts have no words and fail. A null id stays null, repeated rows are each
     reported, long texts are measured whole, other columns are ignored, and no rows give no rows.
     """
-    measured = docs.select("doc_id", text_measures(docs).alias("measures"), document_key())
-    measured = materialize(measured.select("doc_id", "measures.*", "key"))
-    quality = fit_label_model(measured, rules).posterior([rule.vote() for rule in rules])
-    words = F.col("n_words")
-    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
+    measured = materialize(_measured(docs).select("doc.doc_id", *MEASURES))
     objections = F.array(*(F.when(rule.vote() == BAD, rule.name) for rule in rules))
-    return measured.withColumns({"base_failed": failed, "quality": quality}).select(
-        "doc_id",
-        *MEASURES,
-        "base_failed",
-        (~F.col("base_failed") & (F.col("quality") >= threshold)).alias("kept"),
-        "quality",
-        F.array_compact(objections).alias("objections"),
-        "key",
-    )
+    judged = _with_verdicts(measured, rules, threshold)
+    return judged.withColumn("objections", F.array_compact(objections))
 
 
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns as they are."""
-    rejected = judge_quality(docs, rules, threshold).where(~F.col("kept")).select("key")
-    return unwrapped(with_findings(docs, rejected, "left_anti"))
+    """The rows that ``judge_quality`` keeps, with all their columns as they are.
+
+    Texts are measured once to fit the model and again to be judged. Joining stored verdicts to
+    them instead would shuffle the whole corpus.
+    """
+    return unwrapped(_with_verdicts(_measured(docs), rules, threshold).where("kept"))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    rows = docs.select(F.struct("*").alias("doc"), text_measures(docs).alias("measures"))
+    return rows.select("doc", "measures.*")
+
+
+def _with_verdicts(measured: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFrame:
+    quality = fit_label_model(measured, rules).posterior([rule.vote() for rule in rules])
+    words = F.col("n_words")
+    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
+    rows = measured.withColumns({"base_failed": failed, "quality": quality})
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
