@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, assert_extras_intact, documents, prose, with_word_changed
 from tests.support import frame
-from tillhouse.llm.blocks import pack, unpack
+from tillhouse.llm.blocks import SortSizes, pack, unpack
 from tillhouse.llm.difference_cover import sorted_suffixes
 from tillhouse.llm.substring_dedup import remove_repeats
 
@@ -29,13 +29,14 @@ def assert_matches_counting(found, rows, length):
     assert Counter(found) == Counter(by_counting_windows(rows, length))
 
 
-def test_suffixes_of_all_blocks_are_ranked_by_their_prefixes(spark):
+@pytest.mark.parametrize("fan_out", [4, 2], ids=["directly", "by_coarse_ranges"])
+def test_suffixes_of_all_blocks_are_ranked_by_their_prefixes(spark, fan_out):
     dice, depth = random.Random(5), 70
     texts = [bytes(dice.choices(b"ab\xff", [60, 2, 1], k=size)) for size in (400, 401, 402, 70)]
     wanted = [np.arange(len(text)) <= len(text) - depth for text in texts]
     payloads = [pack([np.frombuffer(text, np.uint8), marks]) for text, marks in zip(texts, wanted)]
     blocks = frame(spark, "block long, payload binary", enumerate(payloads))
-    with sorted_suffixes(blocks, depth, range_records=100) as suffixes:
+    with sorted_suffixes(blocks, depth, SortSizes(100, fan_out)) as suffixes:
         ranked = suffixes.to_blocks(blocks, lambda _, order: [order.ranks(), order.tied()])
         ranks, tied = map(np.concatenate, zip(*(unpack(p) for _, p in sorted(ranked.collect()))))
 
@@ -54,7 +55,7 @@ def test_removal_matches_counting_all_windows(spark):
     texts += [with_word_changed(prose(4, 300), place, "odd") for place in range(20, 300, 35)]
     rows = [*enumerate(texts), *ODD_ROWS, (1, "! " + prose(9008, 20_000, line_words=5000))]
 
-    found = remove_repeats(documents(spark, rows), task_records=2000).collect()
+    found = remove_repeats(documents(spark, rows), sizes=SortSizes(2000)).collect()
     assert_matches_counting(found, rows, 200)
     assert_extras_intact(found)
     texts = {row.doc_id: row.text for row in found}
@@ -65,7 +66,7 @@ def test_removal_matches_counting_all_windows(spark):
 def test_short_repeats_in_a_small_alphabet(spark, length):
     dice = random.Random(length)
     rows = [(n, "".join(dice.choices("ab", k=dice.randrange(80))) + chr(n)) for n in range(40)]
-    found = remove_repeats(documents(spark, rows), length, task_records=200).collect()
+    found = remove_repeats(documents(spark, rows), length, SortSizes(200)).collect()
     assert_matches_counting(found, rows, length)
 
 

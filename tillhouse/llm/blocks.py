@@ -2,8 +2,12 @@
 
 Data lies in *blocks*: rows of a ``block`` number and a ``payload`` of compressed integer arrays.
 A sort sends each block's records to the ranges in which they belong and returns their ranks.
+Where there are too many ranges for a block to send to, records go to coarse ranges first, are
+gathered into new blocks there, and those are sorted in the same way. So neither a task's memory
+nor a list of splitters grows with the data.
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -15,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import combined_hash
 from tillhouse.llm.tasks import map_batches, map_groups
 from tillhouse.session import Steps
 
@@ -43,6 +48,18 @@ _LARGE_VALUES = {
 }
 
 
+@dataclass(frozen=True)
+class SortSizes:
+    """About how many ``records`` a task sorts at once, and to how many ranges a block sends."""
+
+    records: int = 2**19
+    fan_out: int = 1024
+
+    def __post_init__(self):
+        if self.records < _SAMPLES_PER_RANGE or self.fan_out < 2:
+            raise ValueError(f"{self} is too small")
+
+
 def pack(arrays: Arrays) -> bytes:
     """Non-negative integers, compressed with their bytes grouped by significance."""
     parts = []
@@ -77,14 +94,14 @@ def store_blocks(blocks: DataFrame, steps: Steps) -> DataFrame:
 
 
 def map_blocks(
-    blocks: DataFrame, function: Callable[[int, Arrays], Iterable[Sequence]], returns: str = _BLOCKS
+    blocks: DataFrame, function: Callable[..., Iterable[Sequence]], returns: str = _BLOCKS
 ) -> DataFrame:
-    """The rows, yielded as lists of columns, that come from each block's number and arrays."""
+    """The rows, yielded as lists of columns, that come from each block's number and payloads."""
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            for number, payload in zip(batch["block"].to_pylist(), batch["payload"]):
-                yield from function(number, unpack(payload.as_buffer()))
+            for number, *payloads in zip(*batch.columns):
+                yield from function(number.as_py(), *_unpacked(payloads))
 
     return map_batches(blocks, each_block, returns)
 
@@ -107,9 +124,11 @@ class Ranking:
         return self._tied.view(bool)[self._slots]
 
     def leading(self) -> np.ndarray:
-        """Marks the first of all equal records, by block and then by position."""
+        """Marks just one of all equal records, as far as possible in the same block."""
+        first = np.full(len(self._leading), len(self._slots))
+        np.minimum.at(first, self._slots, np.arange(len(self._slots)))
         leading = np.zeros(len(self._slots), bool)
-        leading[np.unique(self._slots, return_index=True)[1]] = self._leading
+        leading[first] = self._leading
         return leading
 
 
@@ -123,17 +142,19 @@ class Sorted:
         self, blocks: DataFrame, function: Callable[[Arrays, Ranking], Sequence], returns: str
     ) -> DataFrame:
         """The columns that ``function`` makes of each block and the ranking under its number."""
-        return self._joined(blocks, lambda _, *both: function(*both), returns)
+        return self.with_blocks(blocks, lambda _, *both: function(*both), returns)
 
     def to_blocks(
         self, blocks: DataFrame, function: Callable[[Arrays, Ranking], Arrays]
     ) -> DataFrame:
         """Likewise, but the arrays that ``function`` makes are the blocks' new payloads."""
-        return self._joined(blocks, lambda n, *both: ([n], [pack(function(*both))]), _BLOCKS)
+        return self.with_blocks(blocks, lambda n, *both: ([n], [pack(function(*both))]), _BLOCKS)
+
+    def with_blocks(self, blocks: DataFrame, function: Callable, returns: str) -> DataFrame:
+        """Like ``to_rows``, but ``function`` gets the block's number first."""
 
-    def _joined(self, blocks: DataFrame, function: Callable, returns: str) -> DataFrame:
         def receive(messages: pa.Table) -> Iterator[Sequence]:
-            own, (slots,), *answers = (unpack(each.as_buffer()) for each in messages["payload"])
+            own, (slots,), *answers = _unpacked(messages["payload"])
             ranking = Ranking(slots, *_stacked(answers or [[slots] * 3]))
             yield function(messages["receiver"][0].as_py(), own, ranking)
 
@@ -145,81 +166,116 @@ def sample_sort(
     blocks: DataFrame,
     records_of: Callable[[Arrays], Arrays],
     order: Callable[[Arrays], np.ndarray],
-    range_records: int,
+    sizes: SortSizes,
+    steps: Steps,
+    part_blocks: int | None = None,
 ) -> Sorted:
-    """Sort the records of all stored blocks, in ranges of about ``range_records``.
+    """Sort the records of all stored blocks.
 
     ``records_of`` gives a block's records as unsigned columns. ``order`` ranks any records among
-    themselves with numbers below their count. A block sends equal records only once, so that even
-    a record that makes up most of the data reaches its range once for each block.
-    """
-    range_records = max(range_records, _SAMPLES_PER_RANGE)
-    splitters = _splitters(blocks, records_of, order, range_records)
-    splitters = blocks.sparkSession.sparkContext.broadcast(splitters)
-
-    def send(number: int, arrays: Arrays) -> Iterator[Sequence]:
-        messages = dict(_split(records_of(arrays), splitters.value, order, number))
-        yield list(messages), [number] * len(messages), list(messages.values())
-
-    answer = partial(_rank_range, order=order, stride=_RANGE_SLACK * range_records)
-    messages = map_blocks(blocks, send, _MESSAGES)
-    return Sorted(map_groups(messages, "receiver", answer, _MESSAGES, ["sender"]))
-
+    themselves with numbers below their count. A block sends equal records only once, so even a
+    record that makes up most of the data reaches a task no more often than that has senders.
 
-def _splitters(
-    blocks: DataFrame, records_of: Callable, order: Callable, range_records: int
-) -> list[Arrays]:
-    """The records at which ranges begin, as a list of one table, or of none for a single range."""
-
-    def draw(number: int, arrays: Arrays) -> Iterator[Sequence]:
-        records, random = records_of(arrays), np.random.default_rng(number)
-        count = random.binomial(len(records[0]), _SAMPLES_PER_RANGE / range_records)
-        drawn = random.choice(len(records[0]), count, replace=False)
-        yield [number], [pack([column[drawn] for column in records])]
-
-    sample = _stacked([unpack(row.payload) for row in map_blocks(blocks, draw).collect()])
-    if not sample or len(sample[0]) <= _SAMPLES_PER_RANGE:
-        return []
-    chosen = np.argsort(order(sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
-    return [[column[chosen] for column in sample]]
-
-
-def _split(
-    records: Arrays, splitters: list[Arrays], order: Callable, number: int
-) -> Iterator[tuple[int, bytes]]:
-    """A block's distinct records for each range, and a note of which of them each record is.
-
-    The note goes to a receiver of its own, below zero, which only hands it back.
+    With ``part_blocks``, every so many block numbers are a part that precedes the next already.
     """
-    ranks, borders = np.split(order(_stacked([records, *splitters])), [len(records[0])])
+    lanes = math.ceil((part_blocks or blocks.count()) / sizes.fan_out) or 1
+    part_ranges = _RANGE_SLACK * sizes.fan_out
+    part = F.lit(0) if part_blocks is None else F.expr(f"block div {part_blocks}")
+
+    draw = partial(_draw, records_of=records_of, rate=_SAMPLES_PER_RANGE / (lanes * sizes.records))
+    choose = partial(_splitters, order=order, most=part_ranges - 1)
+    sample = map_blocks(blocks, draw).withColumn("part", part)
+    splitters = map_groups(sample, "part", choose, "part long, splitters binary", ["block"])
+    # A single part has one row of splitters.
+    splitters = F.broadcast(splitters) if part_blocks is None else splitters
+
+    def send(number: int, arrays: Arrays, splitters: Arrays) -> Iterator[Sequence]:
+        slots, shares = _split(records_of(arrays), splitters, order)
+        first = number // part_blocks * part_ranges if part_blocks else 0
+        lane = (int(combined_hash([np.array([number])])[0]) >> 32) % lanes
+        # The slots go to a receiver of their own, below zero, which only hands them back.
+        receivers = [-1 - number, *((first + place) * lanes + lane for place in shares)]
+        yield receivers, [number] * len(receivers), [pack([slots]), *shares.values()]
+
+    guided = blocks.withColumn("part", part).join(splitters, "part").drop("part")
+    messages = map_blocks(guided, send, _MESSAGES)
+    if lanes == 1:
+        rank = partial(_rank_range, order=order, stride=_RANGE_SLACK * sizes.records)
+        return Sorted(map_groups(messages, "receiver", rank, _MESSAGES, ["sender"]))
+
+    gathered = store_blocks(map_groups(messages, "receiver", _gather, _BLOCKS, ["sender"]), steps)
+    slots, gathered = gathered.where("block < 0"), gathered.where("block >= 0")
+    finer = sample_sort(gathered, lambda block: block[:-3], order, sizes, steps, part_blocks=lanes)
+    answers = finer.with_blocks(gathered, _pass_back, _MESSAGES)
+    return Sorted(answers.union(slots.select(-1 - F.col("block"), "block", "payload")))
+
+
+def _draw(number: int, arrays: Arrays, records_of: Callable, rate: float) -> Iterator[Sequence]:
+    records, random = records_of(arrays), np.random.default_rng(number)
+    count = len(records[0])
+    drawn = random.choice(count, random.binomial(count, rate), replace=False)
+    yield [number], [pack([column[drawn] for column in records])]
+
+
+def _splitters(samples: pa.Table, order: Callable, most: int) -> Iterator[Sequence]:
+    """The records at which a part's ranges begin."""
+    sample = _stacked(_unpacked(samples["payload"]))
+    step = max(_SAMPLES_PER_RANGE, math.ceil(len(sample[0]) / most))
+    chosen = np.argsort(order(sample))[step::step]
+    yield samples["part"][:1].to_pylist(), [pack([column[chosen] for column in sample])]
+
+
+def _split(records: Arrays, splitters: Arrays, order: Callable) -> tuple[np.ndarray, dict]:
+    """Which of the distinct records each record is, and each range's packed share of those."""
+    ranks, borders = np.split(order(_stacked([records, splitters])), [len(records[0])])
     slots, copies = _without_gaps(ranks)
     examples = np.empty(len(copies), np.int64)
     examples[slots] = np.arange(len(slots))
     distinct = [*(column[examples] for column in records), copies > 1]
     cuts = [0, *np.searchsorted(ranks[examples], borders), len(copies)]
-    for receiver, (begin, end) in enumerate(pairwise(cuts)):
-        if begin < end:
-            yield receiver, pack([column[begin:end] for column in distinct])
-    yield -1 - number, pack([slots])
+    return slots, {
+        place: pack([column[begin:end] for column in distinct])
+        for place, (begin, end) in enumerate(pairwise(cuts))
+        if begin < end
+    }
+
+
+def _merged_shares(messages: pa.Table) -> Arrays:
+    """The records that a receiver got and their marks of ties; and who sent how many."""
+    shares = _unpacked(messages["payload"])
+    counts = np.array([len(share[0]) for share in shares])
+    return [*_stacked(shares), messages["sender"].to_numpy(), counts]
+
+
+def _gather(messages: pa.Table) -> Iterator[Sequence]:
+    number = messages["receiver"][0].as_py()
+    payload = messages["payload"][0].as_py() if number < 0 else pack(_merged_shares(messages))
+    yield [number], [payload]
 
 
 def _rank_range(messages: pa.Table, order: Callable, stride: int) -> Iterator[Sequence]:
-    receivers, senders, payloads = (column.combine_chunks() for column in messages.columns)
-    number = receivers[0].as_py()
-    if number >= 0:
-        parts = [unpack(payload.as_buffer()) for payload in payloads]
-        *records, tied_at_home = _stacked(parts)
-        ranks, copies = _without_gaps(order(records))
-        if len(copies) > stride:
-            raise OverflowError(f"range {number} has {len(copies)} distinct records")
-        first = np.full(len(copies), len(ranks))
-        np.minimum.at(first, ranks, np.arange(len(ranks)))
-        leading = np.zeros(len(ranks), bool)
-        leading[first] = True
-        found = (number * stride + ranks, tied_at_home | (copies > 1)[ranks], leading)
-        cuts = np.cumsum([0, *(len(part[0]) for part in parts)])
-        payloads = [pack([column[begin:end] for column in found]) for begin, end in pairwise(cuts)]
-    yield senders, receivers, payloads
+    number = messages["receiver"][0].as_py()
+    if number < 0:
+        yield [-1 - number], [number], messages["payload"].combine_chunks()
+        return
+    merged = _merged_shares(messages)
+    slots, copies = _without_gaps(order(merged[:-3]))
+    if len(copies) > stride:
+        raise OverflowError(f"range {number} has {len(copies)} distinct records")
+    ranks = number * stride + np.arange(len(copies))
+    yield _pass_back(number, merged, Ranking(slots, ranks, copies > 1, copies > 0))
+
+
+def _pass_back(number: int, merged: Arrays, ranking: Ranking) -> Sequence:
+    *_, tied_at_home, senders, counts = merged
+    found = ranking.ranks(), ranking.tied() | tied_at_home, ranking.leading()
+    cuts = [0, *np.cumsum(counts)]
+    payloads = [pack([column[begin:end] for column in found]) for begin, end in pairwise(cuts)]
+    return senders, [number] * len(senders), payloads
+
+
+def _unpacked(payloads: Iterable[pa.Scalar]) -> list[Arrays]:
+    return [unpack(payload.as_buffer()) for payload in payloads]
 
 
 def _without_gaps(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,6 +23,7 @@ from tillhouse.llm.blocks import (
     Arrays,
     Ranking,
     Sorted,
+    SortSizes,
     map_blocks,
     pack,
     sample_sort,
@@ -36,27 +37,27 @@ _DIRECT_DEPTH = 6
 
 @contextmanager
 def sorted_suffixes(
-    blocks: DataFrame, depth: int, range_records: int, of_bytes: bool = True
+    blocks: DataFrame, depth: int, sizes: SortSizes, of_bytes: bool = True
 ) -> Iterator[Sorted]:
     """The order of the wanted suffixes of all stored blocks, for use within the ``with`` block.
 
     A block's first two arrays are its symbols and marks at the wanted positions, each of which
     must have ``depth`` symbols from there on.
     """
-    sort = partial(sample_sort, range_records=range_records)
-    if depth <= _DIRECT_DEPTH:
-        yield sort(blocks, partial(_prefixes, depth=depth), dense_ranks)
-        return
-
-    # So many triples are within a suffix's depth even after it has been shifted by two symbols.
-    triples = (depth - 2) // 3
     with Steps() as steps:
+        sort = partial(sample_sort, sizes=sizes, steps=steps)
+        if depth <= _DIRECT_DEPTH:
+            yield sort(blocks, partial(_prefixes, depth=depth), dense_ranks)
+            return
+
+        # So many triples are within a suffix's depth even after it is shifted by two symbols.
+        triples = (depth - 2) // 3
         if of_bytes:
             named = map_blocks(blocks, _named_by_value)
         else:
             named = sort(blocks, _sample_triples, dense_ranks).to_blocks(blocks, _named_by_rank)
         named = store_blocks(named, steps)
-        with sorted_suffixes(named, triples, range_records, of_bytes=False) as sample:
+        with sorted_suffixes(named, triples, sizes, of_bytes=False) as sample:
             ranked = store_blocks(sample.to_blocks(blocks, _with_sample_ranks), steps)
         steps.release(named)
         yield sort(ranked, partial(_merge_records, depth=depth, covered=3 * triples), _merged)

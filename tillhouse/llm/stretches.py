@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import SCATTER, Ragged, changes, dense_ranks, ranges, slice_hashes
-from tillhouse.llm.blocks import Arrays, Ranking, pack, sample_sort, store_blocks
+from tillhouse.llm.blocks import Arrays, Ranking, SortSizes, pack, sample_sort, store_blocks
 from tillhouse.llm.documents import KEY_BYTES, document_key
 from tillhouse.llm.tasks import map_batches, text_batches
 from tillhouse.session import Steps
@@ -28,14 +28,14 @@ _HASHING_BYTES = 64 * 1024
 _SPAN_BYTES = 64 * 1024
 
 
-def narrowed_spans(docs: DataFrame, length: int, range_records: int, steps: Steps) -> DataFrame:
+def narrowed_spans(docs: DataFrame, length: int, sizes: SortSizes, steps: Steps) -> DataFrame:
     """Stored spans of bytes, by document ``key``, outside which no window of that length repeats.
 
     A span is either ``collapsed``, made of stretches that have copies, or is to be sorted.
     """
     rows = docs.select(document_key(), F.col("text").cast("binary"))
-    sort = partial(sample_sort, order=dense_ranks, range_records=range_records)
     with Steps() as own:
+        sort = partial(sample_sort, order=dense_ranks, sizes=sizes, steps=own)
         found = map_batches(rows, partial(_stretch_blocks, length=length), "payload binary")
         found = store_blocks(found, own)
         by_content = sort(found, lambda block: block[-2:])

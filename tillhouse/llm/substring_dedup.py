@@ -14,28 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, ranges
-from tillhouse.llm.blocks import Arrays, Ranking, pack, store_blocks
+from tillhouse.llm.blocks import Arrays, Ranking, SortSizes, pack, store_blocks
 from tillhouse.llm.difference_cover import sorted_suffixes
-from tillhouse.llm.documents import unwrapped, with_findings
+from tillhouse.llm.documents import unwrapped, wrapped
 from tillhouse.llm.stretches import SPANS, key_column, narrowed_spans
 from tillhouse.llm.tasks import map_batches
 from tillhouse.session import Steps, materialize
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, task_records: int = 2**19) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, sizes: SortSizes = SortSizes()) -> DataFrame:
     """Every row without the bytes covered by a ``length``-byte string that starts elsewhere too.
 
     All occurrences go, also those within one text or overlapping. Strings are judged on the input
     and never cross documents. ``removed_spans`` lists the maximal runs of removed UTF-8 bytes as
     ``start`` and ``end``, ``n_bytes`` is the original size and ``kept_bytes`` exactly what is left.
     ``text`` becomes those bytes, with a replacement character where a span has cut a character.
-    Columns of these names are replaced and all others stay. A task sorts about ``task_records``
-    records at a time.
+    Columns of these names are replaced and all others stay.
 
     A null text counts as empty, and its ``text`` stays null. Ids may be null. Repeated rows are
     repeats of each other. Long texts are searched whole, and no rows give no rows.
     """
-    rows = with_findings(docs, repeated_spans(docs, length, task_records)).withColumns(
+    rows = wrapped(docs).join(repeated_spans(docs, length, sizes), "key", "left")
+    rows = rows.withColumns(
         {
             "bytes": F.coalesce(F.col("doc.text").cast("binary"), F.lit(b"")),
             "starts": F.coalesce("starts", F.array()),
@@ -58,18 +58,18 @@ def remove_repeats(docs: DataFrame, length: int = 200, task_records: int = 2**19
     )
 
 
-def repeated_spans(docs: DataFrame, length: int, task_records: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, sizes: SortSizes) -> DataFrame:
     """The ``starts`` and ``ends`` of the repeated runs of each document ``key`` that has any."""
     if length < 1:
         raise ValueError("a repeat has at least one byte")
     with Steps() as steps:
-        narrowed = narrowed_spans(docs, length, task_records, steps)
+        narrowed = narrowed_spans(docs, length, sizes, steps)
         excerpts = steps.store(_by_document(narrowed.where(~F.col("collapsed"))))
         text = F.col("doc.text").cast("binary").alias("text")
-        excerpts = with_findings(docs, excerpts, "inner").select("key", text, "starts", "ends")
-        cut = partial(_excerpt_blocks, length=length, block_bytes=2 * task_records)
+        excerpts = wrapped(docs).join(excerpts, "key").select("key", text, "starts", "ends")
+        cut = partial(_excerpt_blocks, length=length, block_bytes=2 * sizes.records)
         blocks = store_blocks(map_batches(excerpts, cut, "payload binary"), steps)
-        with sorted_suffixes(blocks, length, task_records) as suffixes:
+        with sorted_suffixes(blocks, length, sizes) as suffixes:
             matched = suffixes.to_rows(blocks, partial(_matched_spans, length=length), SPANS)
             spans = matched.unionByName(narrowed.where("collapsed").drop("collapsed"))
             return materialize(_joined_up(_by_document(spans)))
