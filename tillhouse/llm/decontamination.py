@@ -1,19 +1,18 @@
 """Finding the documents that hold a benchmark item, word for word or lightly edited.
 
 The benchmark is indexed in blocks of a bounded size. Each block is broadcast and every text is
-searched with it where it lies, so no text is shuffled.
+searched with it where it lies, so no text is shuffled or joined at any size of the corpus.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
-from tillhouse.llm.documents import document_key, unwrapped, with_findings
+from tillhouse.llm.documents import unwrapped
 from tillhouse.llm.passage_index import PassageIndex, Tolerance
 from tillhouse.llm.tasks import per_text
 from tillhouse.operators.ranking import running_totals
@@ -39,12 +38,12 @@ def flag_contamination(
     listed, and equal items are all listed. Document ids may be null, repeated rows get the same
     answer, and long texts are searched whole. No documents give no rows, and no items no findings.
     """
-    leaks = find_leaks(docs, benchmark, tolerance, block_bytes)
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("found.item_id")))
     return unwrapped(
-        with_findings(docs, leaks),
-        contaminated=F.isnotnull("least_edits"),
-        item_ids=F.coalesce("item_ids", F.array()),
-        least_edits=F.col("least_edits"),
+        _searched(docs, benchmark, tolerance, block_bytes),
+        contaminated=F.array_size("found") > 0,
+        item_ids=item_ids,
+        least_edits=F.array_min("found.edits"),
     )
 
 
@@ -55,22 +54,27 @@ def drop_contaminated(
     block_bytes: int = 8 * 1024 * 1024,
 ) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns as they are."""
-    leaks = find_leaks(docs, benchmark, tolerance, block_bytes)
-    return unwrapped(with_findings(docs, leaks.select("key"), "left_anti"))
+    rows = _searched(docs, benchmark, tolerance, block_bytes)
+    return unwrapped(rows.where(F.array_size("found") == 0))
 
 
-def find_leaks(
+def _searched(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int
 ) -> DataFrame:
-    """The ``item_ids`` and ``least_edits`` of each contaminated document's ``key``."""
+    """Each ``doc`` with the items ``found`` in it.
+
+    With several blocks, the rows are stored after each, so that a task holds one index at a time.
+    """
+    blocks = _blocks(benchmark, block_bytes)
+    found = _search(docs, "text", next(blocks), tolerance)
+    rows, stored = docs.select(F.struct("*").alias("doc"), found.alias("found")), []
     with Steps() as steps:
-        blocks = _blocks(benchmark, block_bytes)
-        found = reduce(DataFrame.unionByName, (_search(docs, b, tolerance, steps) for b in blocks))
-        leaks = found.groupBy("key").agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.min("edits").alias("least_edits"),
-        )
-        return materialize(leaks)
+        for items in blocks:
+            rows = steps.store(rows)
+            steps.release(*stored)
+            found, stored = _search(rows, "doc.text", items, tolerance), [rows]
+            rows = rows.withColumn("found", F.concat("found", found))
+        return materialize(rows) if stored else rows
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -89,7 +93,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.col("block") == number).toArrow()
 
 
-def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance, steps: Steps) -> DataFrame:
+def _search(docs: DataFrame, text: str, items: pa.Table, tolerance: Tolerance) -> Column:
     index = PassageIndex(items["text"].combine_chunks(), tolerance)
     shared = docs.sparkSession.sparkContext.broadcast((index, items["item_id"].to_pylist()))
 
@@ -99,8 +103,4 @@ def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance, steps: Steps
         return pa.array([[(ids[item], n) for item, n in each.items()] for each in found], _FOUND)
 
     returns = "array<struct<item_id: long, edits: int>>"
-    found = per_text(docs, search, returns, _SEARCH_BATCH_BYTES)
-    rows = docs.select(document_key(), found.alias("found"))
-    rows = steps.store(rows.select("key", F.inline("found")))
-    shared.unpersist()
-    return rows
+    return per_text(docs, search, returns, _SEARCH_BATCH_BYTES, text)
