@@ -36,11 +36,18 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame, key: str) -> DataFrame:
         """All rows whose key is in the filter, and a few others. No row is shuffled."""
+        return self._probed(rows, key, "left_semi")
+
+    def certain_misses(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rest of the rows."""
+        return self._probed(rows, key, "left_anti")
+
+    def _probed(self, rows: DataFrame, key: str, how: str) -> DataFrame:
         blocks = F.broadcast(self.blocks)
         tests = [_block(rows[key], self.block_count) == blocks["block"]]
         for word, bit in enumerate(_bits(rows[key])):
             tests.append(blocks["words"][word].bitwiseAND(bit) != 0)
-        return rows.join(blocks, reduce(operator.and_, tests), "left_semi")
+        return rows.join(blocks, reduce(operator.and_, tests), how)
 
 
 def _block(key: Column, count: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.bloom import BlockedBloomFilter
 from tillhouse.llm.documents import FINDINGS_BROADCAST_BYTES, unwrapped
-from tillhouse.operators.joins import broadcast_if_small, fits_broadcast
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -83,9 +83,8 @@ def judge_urls(
     found = materialize(found.select("url", "best.rule", "best.verdict", "listed"))
 
     url = F.col("url")
-    rows = pages.select(F.struct("*").alias("doc"), url)
     return unwrapped(
-        rows.join(broadcast_if_small(found, FINDINGS_BROADCAST_BYTES), "url", "left"),
+        _with_hits(pages.select(F.struct("*").alias("doc"), url), found),
         host=url_host(url),
         path=url_path(url),
         rule=F.col("rule"),
@@ -94,6 +93,15 @@ def judge_urls(
     )
 
 
+def _with_hits(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Even if too many URLs were found to broadcast, the other pages are spared the shuffle."""
+    if fits_broadcast(found, FINDINGS_BROADCAST_BYTES):
+        return rows.join(F.broadcast(found), "url", "left")
+    bloom = BlockedBloomFilter.build(found, "url")
+    joined = bloom.possible_hits(rows, "url").join(found, "url", "left")
+    return joined.unionByName(bloom.certain_misses(rows, "url"), allowMissingColumns=True)
+
+
 def _part(url: Column, number: int) -> Column:
     parts = r"://([^/?#]*)([^?#]*)\??([^#]*)"
     return F.regexp_extract(F.coalesce(url, F.lit("")), parts, number)
