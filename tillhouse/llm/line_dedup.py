@@ -73,8 +73,9 @@ def _is_blank(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    keyed = docs.select("doc_id", document_key(), F.split("text", "\n").alias("lines"))
-    lines = keyed.select("doc_id", "key", F.posexplode("lines").alias("place", "line"))
+    # Exploding a named column instead would make Spark split twice more, to filter on its size.
+    each_line = F.posexplode(F.split("text", "\n")).alias("place", "line")
+    lines = docs.select("doc_id", document_key(), "text").select("doc_id", "key", each_line)
     digest = {"line_hash": F.xxhash64("line"), "line_check": F.crc32("line")}
     return lines.where(~_is_blank(F.col("line"))).withColumns(digest)
 
