@@ -2,9 +2,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import configured, executed_plan, failing, frame, values
+from tests.extracts import write_extract
+from tests.support import SALE, configured, executed_plan, failing, frame, values, version
 from tillhouse.plans import merging
 from tillhouse.plans.merging import AmbiguousMergeError, upsert, upsert_latest
+from tillhouse.plans.queries import merge_conflict_check
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
 
@@ -47,6 +49,18 @@ def test_the_rows_that_a_small_batch_leaves_cross_no_exchange(spark, lake, monke
     assert "ReadSchema: struct<key:string,n:int>" in scan.splitlines()[0]
 
 
+def test_a_large_batch_shuffles_the_rows_that_stay_just_once(spark, lake, monkeypatch):
+    table, plans = lake.table("keyed", "day"), []
+    table.append(rows(spark, ("a", MONDAY, 1), ("b", MONDAY, 1)))
+    monkeypatch.setattr(merging, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(table, "replace_files", lambda _, new: plans.append(executed_plan(new)))
+
+    upsert(table, rows(spark, ("a", TUESDAY, 2)), ["key"])
+
+    above_kept_rows = plans[0].partition("FileScan")[0]
+    assert above_kept_rows.count("Exchange") == 1 and "hashpartitioning(_file" in above_kept_rows
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "shuffled"])
 def test_only_files_with_a_beaten_row_are_rewritten(spark, any_lake, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(merging, "BROADCAST_BYTES", broadcast_bytes)
@@ -82,3 +96,12 @@ def test_an_ambiguous_or_failed_merge_leaves_the_table_unchanged(spark, lake):
         upsert(table, failing(rows(spark, ("a", MONDAY, 2))), ["key"])
 
     assert values(table.read()) == [("a", MONDAY, 1)]
+
+
+def test_conflicts_are_those_before_a_merge_that_goes_through(spark, tmp_path):
+    ids = enumerate(["T1", "NEW", "NEW"])
+    staged = [{**SALE, "stage_id": number, "transaction_id": name} for number, name in ids]
+    bronze = [version("T1")]
+    extract = write_extract(tmp_path, bronze_transactions=bronze, staged_transactions=staged)
+
+    assert values(merge_conflict_check(spark, extract)) == [("NEW", 2, 1, 2, "duplicate_insert")]

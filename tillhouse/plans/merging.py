@@ -1,13 +1,13 @@
 """Keyed changes to stored tables, at a cost that follows the batch.
 
 Only the keys of the stored rows are scanned, and only the files that hold a changed one are
-rewritten. If the batch's keys are small enough to broadcast, the other rows of those files go
-straight from the old files to the new ones without being shuffled.
+rewritten. If the changed keys are few enough to broadcast, the other rows of those files go
+straight from the old files to the new ones. Beyond that they are shuffled once, file by file.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
@@ -32,6 +32,10 @@ class Batch:
         rows = F.broadcast(self.rows) if self.is_small else self.rows
         return lookup(stored, rows, self.keys, how)
 
+    def narrowed(self, rows: DataFrame) -> "Batch":
+        """The batch of some of these keys, which need no measuring if all were small."""
+        return Batch(rows.select(*self.keys), self.keys, self.is_small or None)
+
     def reach(self, table: Table) -> DataFrame:
         """The stored rows that could have the batch's keys, with their ``_file``."""
         dates = None
@@ -39,13 +43,6 @@ class Batch:
             dates = {day for (day,) in self.rows.select(table.partition_by).distinct().collect()}
         return table.read(dates).withColumn("_file", table.file_column())
 
-    def replace(self, table: Table, files: Sequence[str], rows: DataFrame) -> int:
-        """Put rows in the place of those with the batch's keys; return the rows written."""
-        kept = self.joined(table.read_files(files), "left_anti")
-        if self.is_small:
-            return table.replace_files(files, kept.unionByName(table.laid_out(rows), True))
-        return table.replace_files(files, table.laid_out(kept.unionByName(rows, True)))
-
 
 def rewrite_matching(
     table: Table,
@@ -65,7 +62,7 @@ def rewrite_matching(
         files, matched = _files(met), met.drop("_file")
         if needs_values:
             matched = batch.joined(table.read_files(files), "left_semi")
-        return batch.replace(table, files, rewrite(matched))
+        return _replace(table, files, met, batch, rewrite(matched))
 
 
 def upsert(
@@ -121,16 +118,29 @@ def upsert_latest(
         met = claims.joined(claims.reach(table), "inner").select(*keys, "_file", is_beaten)
         met = steps.store(met)
 
-        # Being among the claims' keys, these fit a broadcast if those did.
-        beaten, upheld = (
-            Batch(met.where(F.col("_beaten") == lost).select(*keys), keys, claims.is_small or None)
-            for lost in (True, False)
-        )
-        winners = upheld.joined(newest, "left_anti")
-        beaten.replace(table, _files(met.where("_beaten")), winners)
+        upheld = claims.narrowed(met.where(~F.col("_beaten")))
+        beaten, winners = met.where("_beaten").drop("_beaten"), upheld.joined(newest, "left_anti")
+        _replace(table, _files(beaten), beaten, claims.narrowed(beaten), winners)
         return winners.count()
 
 
+def _replace(
+    table: Table, files: Sequence[str], going: DataFrame, batch: Batch, rows: DataFrame
+) -> int:
+    """Put rows in the place of those with the batch's keys, which ``going`` lists by ``_file``."""
+    stored = table.read_files(files)
+    if batch.is_small:
+        kept = batch.joined(stored, "left_anti")
+    else:
+        # A join would scatter the rows by key, and a second shuffle would have to regroup them.
+        marks = going.withColumn("_goes", F.lit(True))
+        stored = stored.withColumn("_file", table.file_column()).unionByName(marks, True)
+        goes = F.max("_goes").over(Window.partitionBy("_file", *batch.keys))
+        kept = stored.repartition("_file").withColumn("_goes", goes)
+        kept = kept.where(F.isnull("_goes")).drop("_file", "_goes")
+    return table.replace_files(files, kept.unionByName(table.laid_out(rows), True))
+
+
 def _files(rows: DataFrame) -> list[str]:
     """No more come back than Spark has just listed to plan the scan."""
     return [path for (path,) in rows.select("_file").distinct().collect()]

@@ -22,6 +22,7 @@ from tillhouse.plans.merging import AmbiguousMergeError, upsert
 from tillhouse.plans.silver import KEY, current_rows, current_sales
 from tillhouse.plans.staging import post_faults, stage_posts
 from tillhouse.schemas import SOURCE_FIELDS
+from tillhouse.session import materialize
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.tables import Table
 
@@ -196,7 +197,7 @@ def merge_conflict_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     extract, table = Extract(spark, folder), Lakehouse.scratch(spark).table("transactions")
     upsert(table, current_rows(extract.bronze()).select(*SOURCE_FIELDS), KEY)
-    conflicts = merge_conflicts(table.read(), extract.staged(), KEY, "stage_id")
+    conflicts = materialize(merge_conflicts(table.read(), extract.staged(), KEY, "stage_id"))
     with suppress(AmbiguousMergeError):
         upsert(table, extract.staged().select(*SOURCE_FIELDS), KEY)
     return conflicts
