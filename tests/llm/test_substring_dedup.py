@@ -66,7 +66,7 @@ def test_removal_matches_counting_all_windows(spark):
 def test_short_repeats_in_a_small_alphabet(spark, length):
     dice = random.Random(length)
     rows = [(n, "".join(dice.choices("ab", k=dice.randrange(80))) + chr(n)) for n in range(40)]
-    found = remove_repeats(documents(spark, rows), length, SortSizes(200)).collect()
+    found = remove_repeats(documents(spark, rows), length, SortSizes(200, fan_out=2)).collect()
     assert_matches_counting(found, rows, length)
 
 

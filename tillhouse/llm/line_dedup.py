@@ -23,10 +23,7 @@ _SHARD_DOCUMENTS = 2000
 
 
 def dedup_lines(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    minhash: MinHash = MinHash(),
-    block_lines: int = 512,
+    docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash(), block_lines: int = 512
 ) -> DataFrame:
     """Every row with only the first of each family of lines left in its ``text``.
 
@@ -41,6 +38,25 @@ def dedup_lines(
     text are one document and get the same result. Long lines are compared whole, and no rows give
     no rows.
     """
+    rows = _with_kept_lines(docs, threshold, minhash, block_lines)
+    n_lines = F.zeroifnull(F.array_size("lines") - F.array_size("blanks")).cast("long")
+    n_removed_lines = n_lines - F.array_size("places")
+    return unwrapped(rows, text=_remaining_text(), n_lines=n_lines, n_removed_lines=n_removed_lines)
+
+
+def drop_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash(), block_lines: int = 512
+) -> DataFrame:
+    """Like ``dedup_lines``, but no column is added and a document that loses every line goes."""
+    rows = _with_kept_lines(docs, threshold, minhash, block_lines)
+    had_none = F.isnull("doc.text") | _is_blank(F.col("doc.text"))
+    return unwrapped(rows.where((F.array_size("places") > 0) | had_none), text=_remaining_text())
+
+
+def _with_kept_lines(
+    docs: DataFrame, threshold: float, minhash: MinHash, block_lines: int
+) -> DataFrame:
+    """Each ``doc`` with its ``lines``, the ``places`` of those that stay, and of ``blanks``."""
     lines = _lines(docs)
     with Steps() as steps:
         members = steps.store(shared_buckets(lines, minhash, docs.count() // _SHARD_DOCUMENTS))
@@ -55,17 +71,20 @@ def dedup_lines(
         members = members.join(nodes.drop("line"), "line_hash")
         links = similar_links(nodes, members, minhash, threshold, steps, block_lines)
         kept = materialize(_first_of_families(lines, nodes, find_roots(links, steps)))
-    return _with_lines(docs, kept)
+
+    # Nearly every document has a row here, so these grow with the corpus and are never broadcast.
+    rows = wrapped(docs).join(kept.hint("shuffle_hash"), "key", "left")
+    rows = rows.withColumn("lines", F.split("doc.text", "\n"))
+    blanks = F.array_compact(F.transform("lines", lambda line, at: F.when(_is_blank(line), at)))
+    return rows.withColumns({"places": F.coalesce("places", F.array()), "blanks": blanks})
 
 
-def drop_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()
-) -> DataFrame:
-    """Like ``dedup_lines``, but no column is added and a document that loses every line goes."""
-    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
-    rows = dedup_lines(rows, threshold, minhash)
-    emptied = (F.col("n_lines") > 0) & (F.col("n_removed_lines") == F.col("n_lines"))
-    return unwrapped(rows.where(~emptied), text=F.col("text"))
+def _remaining_text() -> Column:
+    staying = F.sort_array(F.concat("places", "blanks"))
+    chosen = F.transform(staying, lambda place: F.col("lines")[place])
+    # Using the lines twice also keeps Spark from moving their split into the loop over places.
+    whole = F.array_size(staying) == F.array_size("lines")
+    return F.when(whole, F.col("doc.text")).otherwise(F.array_join(chosen, "\n"))
 
 
 def _is_blank(line: Column) -> Column:
@@ -89,21 +108,3 @@ def _first_of_families(lines: DataFrame, nodes: DataFrame, roots: DataFrame) ->
     family = F.coalesce("family", F.struct(*_DIGEST))
     first = first.groupBy(family).agg(F.min("first").alias("first")).select("first.*")
     return first.groupBy("key").agg(F.collect_list("place").alias("places"))
-
-
-def _with_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    # Nearly every document has a row here, so these grow with the corpus and are never broadcast.
-    rows = wrapped(docs).join(kept.hint("shuffle_hash"), "key", "left")
-    rows = rows.withColumns(
-        {"lines": F.split("doc.text", "\n"), "places": F.coalesce("places", F.array())}
-    )
-    blanks = F.array_compact(F.transform("lines", lambda line, at: F.when(_is_blank(line), at)))
-    rows = rows.withColumn("blanks", blanks)
-    staying = F.sort_array(F.concat("places", "blanks"))
-    n_lines = F.zeroifnull(F.array_size("lines") - F.array_size("blanks")).cast("long")
-    return unwrapped(
-        rows,
-        text=F.array_join(F.transform(staying, lambda place: F.col("lines")[place]), "\n"),
-        n_lines=n_lines,
-        n_removed_lines=n_lines - F.array_size("places"),
-    )

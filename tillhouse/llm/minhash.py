@@ -60,11 +60,12 @@ def shared_buckets(lines: DataFrame, minhash: MinHash, shards: int) -> DataFrame
     others are spread by their own hash. A crowded bucket therefore never gathers in one task.
     Entries are dealt into at least so many ``shards``, of which a task holds one at a time.
     """
-    shards = max(shards, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = lines.select("line_hash", F.col("line").cast("binary"))
-    sign = partial(_packed_entries, minhash=minhash, shards=shards)
+    sign = partial(_packed_entries, minhash=minhash, shards=(shards // partitions + 1) * partitions)
     entries = map_batches(rows, sign, "shard long, buckets binary, lines binary, shared binary")
-    return map_groups(entries, "shard", _collisions, "bucket long, line_hash long")
+    returns = "bucket long, line_hash long"
+    return map_groups(entries, "shard", _collisions, returns, partitions=partitions)
 
 
 def _packed_entries(

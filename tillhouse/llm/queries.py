@@ -20,9 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, *also: str) -> DataFrame:
+    """The documents' ids and texts. Operators carry along whichever columns they are given."""
+    return read_table(spark, folder, "documents").select("doc_id", "text", *also)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and why."""
-    return judge_quality(read_table(spark, folder, "documents")).select(
+    return judge_quality(read_texts(spark, folder)).select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         *["base_failed", "kept", "quality", "objections"],
     )
@@ -30,20 +35,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_texts(spark, folder))
     hexadecimal = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
 
 
 def line_deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without its repeated lines, and how many lines it had and lost."""
-    docs = dedup_lines(read_table(spark, folder, "documents"))
+    docs = dedup_lines(read_texts(spark, folder))
     return docs.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
 def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
-    return remove_repeats(read_table(spark, folder, "documents"), length=200).select(
+    return remove_repeats(read_texts(spark, folder), length=200).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
@@ -54,7 +59,7 @@ def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out third of them."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder, "lang")
     held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 3, F.lit(1))
     docs = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -62,14 +67,13 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which, and how nearly."""
-    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    flagged = flag_contamination(docs, benchmark)
+    flagged = flag_contamination(read_texts(spark, folder), read_table(spark, folder, "benchmark"))
     return flagged.select("doc_id", "contaminated", "item_ids", "least_edits")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    return packing_layout(read_texts(spark, folder))
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
@@ -80,6 +84,6 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 def token_shard_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the documents' ids in the shared folder, and reports on each from the files."""
-    docs, shards = read_table(spark, folder, "documents"), scratch_folder(spark, "token-shards")
+    docs, shards = read_texts(spark, folder), scratch_folder(spark, "token-shards")
     write_token_shards(docs, shards, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return checksums(read_token_shards(spark, shards))

@@ -76,17 +76,23 @@ def map_groups(
     returns: str,
     order: Sequence[str] = (),
     together: int = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Shuffle rows by an integer key and call ``function`` on each group, which must be bounded.
 
-    Small groups are handed over ``together``, sorted by key, until they have that many rows.
+    Small groups are handed over ``together``, sorted by key, until they have that many rows. A few
+    large ones with consecutive keys are best dealt in turn to so many ``partitions``.
     """
 
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for groups in _whole_groups(batches, key, together):
             yield from function(groups)
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), by_group, returns)
+    if partitions:
+        rows = rows.repartitionById(partitions, F.col(key).cast("int"))
+    else:
+        rows = rows.repartition(key)
+    return map_batches(rows.sortWithinPartitions(key, *order), by_group, returns)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int) -> Iterator[pa.Table]:
