@@ -2,9 +2,15 @@ from datetime import date
 
 import pytest
 
-from tests.support import SALE, bronze_of, frame, sales_of, values, version
-from tillhouse.history.restatements import pending_changes, restated_figures, stale_groups
+from tests.support import SALE, bronze_of, executed_plan, frame, march, sales_of, values, version
+from tillhouse.history.restatements import (
+    pending_changes,
+    restated_figures,
+    sales_then_and_now,
+    stale_groups,
+)
 from tillhouse.schemas import STAGED
+from tillhouse.session import materialize
 
 FRIDAY, MONDAY = date(2024, 3, 1), date(2024, 3, 4)
 
@@ -43,3 +49,13 @@ def test_staged_posts_move_money_out_of_the_group_that_they_correct(spark):
         (MONDAY, "North", -1, -20.0),
         (MONDAY, "West", 2, 40.0),
     ]
+
+
+def test_earlier_and_current_sales_come_from_one_scan(spark):
+    versions = version("VOIDED", 5), version("VOIDED", 7, total_amount=0.0)
+    bronze = materialize(bronze_of(spark, *versions, version("LATE", 7, region="West")))
+
+    stale = stale_groups(*sales_then_and_now(bronze, march(6)))
+
+    assert values(stale) == [(MONDAY, "North", 1, 20.0, True)]
+    assert executed_plan(stale).count("FileScan") == 1

@@ -48,12 +48,14 @@ def staged_revenue_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_restatements(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The region figures reported at the cutoff that late rows and corrections have changed."""
-    return restatements.restated_figures(*_sales_then_and_now(spark, folder, cutoff), cutoff.date())
+    sales = restatements.sales_then_and_now(Extract(spark, folder).bronze(), cutoff)
+    return restatements.restated_figures(*sales, cutoff.date())
 
 
 def mart_stale_rows(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The region mart's rows at the cutoff that have lost all their sales since."""
-    return restatements.stale_groups(*_sales_then_and_now(spark, folder, cutoff))
+    sales = restatements.sales_then_and_now(Extract(spark, folder).bronze(), cutoff)
+    return restatements.stale_groups(*sales)
 
 
 def product_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,11 +68,3 @@ def margin_at_historic_cost(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     sales = products.enrich_as_of_sale(current_sales(extract.bronze()), extract.product_snapshots())
     return margin_by_category(sales)
-
-
-def _sales_then_and_now(
-    spark: SparkSession, folder: str, cutoff: datetime
-) -> tuple[DataFrame, DataFrame]:
-    extract = Extract(spark, folder)
-    earlier, _ = extract.bronze_split(cutoff)
-    return current_sales(earlier), current_sales(extract.bronze())

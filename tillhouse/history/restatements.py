@@ -1,6 +1,6 @@
 """How the daily region figures that were reported earlier differ from today's."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest
-from tillhouse.plans.silver import KEY, current_sales, typed, valid
+from tillhouse.plans.silver import KEY, VERSION_ORDER, current_sales, identified, typed, valid
+
+
+def sales_then_and_now(bronze: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The day, region and amount of the sales as of an instant, and of the current ones.
+
+    Both come from the same aggregation, so a query that uses both reads and shuffles bronze once.
+    """
+    version = F.struct(*VERSION_ORDER, "event_date", "region", "total_amount", "_is_valid")
+    newest = F.array(F.max(F.when(F.col("_ingested_at") < cutoff, version)), F.max(version))
+    both = typed(identified(bronze)).groupBy(*KEY).agg(newest.alias("newest"))
+    both = both.select(F.posexplode("newest").alias("period", "sale"))
+    then, now = (valid(both.where(F.col("period") == n).select("sale.*")) for n in range(2))
+    return then, now
 
 
 def restated_figures(old_sales: DataFrame, new_sales: DataFrame, before: date) -> DataFrame:
