@@ -65,7 +65,7 @@ def product_recommendations(
 
 
 def suspicious_sale_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """All sales, ranked by how unusual their quantity, price, discount, payment and margin are."""
+    """All sales, ranked by how unusual quantity, price, discount, payment, margin and sums are."""
     return suspicion_scores(enriched_sales_in(spark, folder))
 
 

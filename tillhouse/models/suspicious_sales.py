@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import is_finite
+from tillhouse.functions.numbers import finite, is_finite
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.latest import latest
 from tillhouse.operators.ranking import running_totals
+from tillhouse.quality.sales import AMOUNT_TOLERANCE
 from tillhouse.session import Steps, materialize
 
 PEERS = {
@@ -15,13 +16,22 @@ PEERS = {
     "discount": "category",
     "payment": "store_id",
     "margin": "category",
+    "arithmetic": "category",
 }
 """Among which sales each aspect is judged. By store, the web shop's transfers are ordinary."""
 
 MIN_PRICE_OBSERVATIONS = 2
 
 _REPORTED = ("transaction_id", "event_date", "store_id", "product_id", "total_amount")
-_EVIDENCE = ("category", "quantity", "unit_price", "discount_pct", "payment_method", "cost_price")
+_EVIDENCE = (
+    "category",
+    "quantity",
+    "unit_price",
+    "discount_pct",
+    "discount_amount",
+    "payment_method",
+    "cost_price",
+)
 
 
 def suspicion_scores(enriched_sales: DataFrame) -> DataFrame:
@@ -105,12 +115,18 @@ def _bins() -> dict[str, Column]:
         return F.when(ratio <= 0, float("-inf")).otherwise(step)
 
     cost = F.col("cost_price") * F.col("quantity")
+    list_price = F.col("quantity") * F.col("unit_price")
+    discrepancy = F.greatest(
+        F.abs(list_price * F.col("discount_pct") / 100 - F.col("discount_amount")),
+        F.abs(list_price - F.col("discount_amount") - F.col("total_amount")),
+    )
     values = {
         "quantity": log_scale(F.col("quantity"), 2),
         "price": log_scale(F.try_divide("unit_price", "usual_price"), 2),
         "discount": F.floor(F.col("discount_pct") / 10),
         "payment": F.lower(F.trim("payment_method")),
         "margin": log_scale(F.try_divide("total_amount", F.when(cost > 0, cost)), 1),
+        "arithmetic": finite(discrepancy) > AMOUNT_TOLERANCE,
     }
     return {
         f"{aspect}_bin": F.when(value.isNotNull(), F.xxhash64(F.lit(aspect), PEERS[aspect], value))
