@@ -5,8 +5,11 @@ Cheap filters come first, and packing last, so that only what will be trained on
 
 Every stage takes null ids, texts and other values, repeated rows, long texts and empty tables as
 its operator describes. All but the last keep the columns that they are given, whatever their names.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import packing_layout, read_table
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.session import Steps, materialize
+from tillhouse.session import Steps, build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             steps.release(*stored)
             stored = [docs]
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
