@@ -1,5 +1,6 @@
 """Small corpora and plain restatements of definitions. All texts here are made up for the tests."""
 
+import os
 import random
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -7,6 +8,7 @@ from functools import cache
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +17,10 @@ from tests.support import frame
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.tokens import tokenizer_file
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the vocabularies' folder"
+)
+
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = "key doc node root line lines place bucket count found bytes starts a.b".split()
 

@@ -4,10 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpora import ODD_ROWS, assert_extras_intact, documents, prose, token_ids
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_extras_intact,
+    documents,
+    needs_tokenizers,
+    prose,
+    token_ids,
+)
 from tests.support import frame
 from tillhouse.session import materialize
 
+pytestmark = needs_tokenizers
+
 ITEM = prose(99, 30)
 
 

@@ -3,11 +3,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_ROWS, documents, token_ids
+from tests.llm.corpora import ODD_ROWS, documents, needs_tokenizers, token_ids
 from tests.support import failing, frame, values
 from tillhouse.llm.token_counts import TokenRollup, count_tokens
 from tillhouse.llm.tokens import tokenizer_file
 
+pytestmark = needs_tokenizers
+
 FILES = {"bytes": "byte_bpe_50k.json", "words": "word_bpe_49k.json"}
 
 

@@ -7,11 +7,20 @@ import pytest
 from pyarrow import orc
 from pyspark.errors import AnalysisException
 
-from tests.llm.corpora import ODD_ROWS, corpus_position, documents, prose, token_ids
+from tests.llm.corpora import (
+    ODD_ROWS,
+    corpus_position,
+    documents,
+    needs_tokenizers,
+    prose,
+    token_ids,
+)
 from tests.support import configured
 from tillhouse.llm.token_shards import checksums, read_token_shards, write_token_shards
 from tillhouse.llm.tokens import tokenizer_file
 
+pytestmark = needs_tokenizers
+
 TOKENIZER = "word_bpe_49k.json"
 ROWS = [*((n * 7919 % 8000 * 2, prose(n, 12)) for n in range(8000)), *ODD_ROWS]
 

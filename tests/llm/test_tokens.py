@@ -7,10 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import batch_of, prose, token_ids
+from tests.llm.corpora import batch_of, needs_tokenizers, prose, token_ids
 from tillhouse.llm import tokens
 from tillhouse.llm.tokens import Vocabulary, tokenizer_file
 
+pytestmark = needs_tokenizers
+
 PARTS = [*"   \n\n\t\r.,'!-aZé×ß1Σ漢🙂\u00a0\u2003\u3000\u0085\u0301\x1c\x00", "'s", "'ll", "the"]
 TEXTS = st.lists(st.sampled_from([*PARTS, "<|endoftext|>"]), max_size=30).map("".join)
 

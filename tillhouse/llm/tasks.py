@@ -22,6 +22,7 @@ from tillhouse.sources.files import Folder
 BATCH_BYTES = 1024 * 1024
 BATCH_TEXTS = 4096
 
+_HELD_BYTES = 32 * 1024 * 1024
 _TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _prepared: WeakSet[SparkContext] = WeakSet()
 
@@ -80,8 +81,8 @@ def map_groups(
 ) -> DataFrame:
     """Shuffle rows by an integer key and call ``function`` on each group, which must be bounded.
 
-    Small groups are handed over ``together``, sorted by key, until they have that many rows. A few
-    large ones with consecutive keys are best dealt in turn to so many ``partitions``.
+    Small groups are handed over ``together``, sorted by key, until they have that many rows or are
+    large. A few large ones with consecutive keys are best dealt in turn to so many ``partitions``.
     """
 
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -98,6 +99,8 @@ def map_groups(
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int) -> Iterator[pa.Table]:
     held, count, last_key = [], 0, None
     for batch in filter(len, batches):
+        if sum(part.nbytes for part in held) > _HELD_BYTES:
+            count = least
         keys = batch[key].to_numpy()
         begins = changes(keys)
         begins[0] = keys[0] != last_key
