@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -69,3 +70,19 @@ def test_a_batch_counts_once_through_failures_and_replays(spark, rollup):
     assert values(rollup.totals()) == [("web", "en", "v1", 1, 10)]
     with pytest.raises(ValueError, match="comes after"):
         rollup.commit(4, inserted=batch)
+
+
+def test_folded_entries_give_the_totals_of_a_recount(spark, tmp_path):
+    rollup, dice, live = TokenRollup(spark, str(tmp_path), open_batches=1), random.Random(1), {}
+    for batch_id in range(6):
+        gone, changed = (dice.sample([None, *range(9)], size) for size in (batch_id % 3, 4))
+        fresh = {each: (dice.choice("ab"), "en", "v1", dice.randrange(50)) for each in changed}
+        revised = counts(spark, *((doc_id, *row) for doc_id, row in fresh.items()))
+        rollup.commit(batch_id, revised=revised, deleted=ids(spark, *gone))
+        live = {doc_id: row for doc_id, row in live.items() if doc_id not in gone} | fresh
+
+        sizes = {source: [row[3] for row in live.values() if row[0] == source] for source in "ab"}
+        expected = [(source, "en", "v1", len(n), sum(n)) for source, n in sizes.items() if n]
+        assert values(rollup.totals()) == expected
+    assert sorted(path.name for path in tmp_path.glob("balances-*")) == ["balances-1", "balances-3"]
+    assert rollup.batch_ids() == list(range(6)) and not rollup.commit(1, deleted=ids(spark, 1))

@@ -2,6 +2,8 @@
 
 Each batch of changes becomes signed entries: plus for what it adds, minus for what it takes back.
 Their sums are added to the totals of the batch before, so no text is ever tokenized twice.
+Every so often the entries are folded into one balance for each document, so that the cost of taking
+a document back does not grow with the length of the history.
 """
 
 from collections.abc import Mapping
@@ -41,21 +43,25 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, str]) -> DataFrame:
 
 
 class TokenRollup:
-    """The totals in a folder that one job maintains, for instance from ``foreachBatch``."""
+    """The totals in a folder that one job maintains, for instance from ``foreachBatch``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    No commit searches the entries of more than ``open_batches``; it folds them first.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, open_batches: int = 32):
         self._spark, self._path, self._folder = spark, folder, Folder(spark, folder)
+        self._open_batches = open_batches
 
     def batch_ids(self) -> list[int]:
         """The batches that have been committed, in order."""
-        return sorted(int(name.removeprefix("batch-")) for name in self._folder.names())
+        return self._numbered("batch-")
 
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` by ``source``, ``lang`` and ``tokenizer``.
 
         Null is a source or language like any other. Groups without documents are left out.
         """
-        return self._read("totals", _TOTALS, self.batch_ids()[-1:])
+        return self._read(_TOTALS, [f"batch-{last}/totals" for last in self.batch_ids()[-1:]])
 
     def commit(
         self,
@@ -79,18 +85,18 @@ class TokenRollup:
         if earlier and batch_id < earlier[-1]:
             raise ValueError(f"batch {batch_id} comes after batch {earlier[-1]}")
 
+        entries = [self._read(_ENTRIES, [])]
+        ledger = entries[0] if revised is None and deleted is None else self._ledger(earlier)
         with Steps() as steps, self._folder.draft() as draft:
-            ledger = self._read("entries", _ENTRIES, earlier)
-            entries = [ledger.limit(0)]
             if inserted is not None:
                 entries.append(_added(inserted))
             if deleted is not None:
                 gone = steps.store(deleted.select("doc_id").distinct())
-                entries.append(_taken_back(_matching(ledger, gone, "left_semi")))
+                entries.append(_taken_back(_entries_of(ledger, gone)))
                 ledger = _matching(ledger, gone, "left_anti")
             if revised is not None:
                 fresh = steps.store(_added(revised))
-                stale = _matching(ledger, fresh.select("doc_id", "tokenizer"), "left_semi")
+                stale = _entries_of(ledger, fresh.select("doc_id", "tokenizer"))
                 entries += [fresh, _taken_back(stale)]
             reduce(DataFrame.unionByName, entries).write.parquet(f"{draft}/entries")
 
@@ -99,9 +105,26 @@ class TokenRollup:
             self._folder.publish(draft, f"batch-{batch_id}")
         return True
 
-    def _read(self, table: str, schema: str, batch_ids: list[int]) -> DataFrame:
-        paths = [f"{self._path}/batch-{batch_id}/{table}" for batch_id in batch_ids]
-        return self._spark.read.schema(schema).parquet(*paths)
+    def _ledger(self, batch_ids: list[int]) -> DataFrame:
+        """Entries that add up to those of the batches: the last balances and what came after."""
+        folded = self._numbered("balances-")[-1:]
+        later = [f"batch-{each}/entries" for each in batch_ids if not folded or each > folded[0]]
+        ledger = self._read(_ENTRIES, [*(f"balances-{each}" for each in folded), *later])
+        if len(later) <= self._open_batches:
+            return ledger
+        # In the order of the ids, so that the files' statistics tell which can hold a document.
+        balances = _net(ledger, ["doc_id", *_GROUP]).orderBy("doc_id")
+        with self._folder.draft() as draft:
+            balances.write.parquet(draft)
+            self._folder.publish(draft, name := f"balances-{batch_ids[-1]}")
+        return self._read(_ENTRIES, [name])
+
+    def _numbered(self, prefix: str) -> list[int]:
+        names = (name for name in self._folder.names() if name.startswith(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in names)
+
+    def _read(self, schema: str, names: list[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{name}" for name in names))
 
 
 def _lengths(vocabulary: Vocabulary, texts: Ragged) -> pa.Array:
@@ -117,6 +140,14 @@ def _added(counts: DataFrame) -> DataFrame:
     )
 
 
+def _entries_of(ledger: DataFrame, keys: DataFrame) -> DataFrame:
+    """The range of the ids goes to the scan, which skips the row groups outside it."""
+    doc_id = F.col("doc_id")
+    least, most, unnamed = keys.agg(F.min(doc_id), F.max(doc_id), F.some(doc_id.isNull())).first()
+    wanted = doc_id.between(least, most) | (doc_id.isNull() & F.lit(bool(unnamed)))
+    return _matching(ledger.where(wanted), keys, "left_semi")
+
+
 def _matching(ledger: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same = [F.equal_null(f"ledger.{name}", f"keys.{name}") for name in keys.columns]
     keys = broadcast_if_small(keys, FINDINGS_BROADCAST_BYTES)
