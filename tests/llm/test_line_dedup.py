@@ -1,6 +1,9 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
+from itertools import combinations
+from string import ascii_lowercase
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -16,9 +19,12 @@ from tests.llm.corpora import (
     with_word_changed,
     words_of,
 )
+from tests.support import frame
 from tillhouse.llm.characters import code_points
 from tillhouse.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tillhouse.llm.minhash import MinHash
+from tillhouse.llm.rare_shingles import rare_shingle_buckets
+from tillhouse.session import Steps
 
 
 @cache
@@ -61,7 +67,9 @@ def test_lines_match_a_comparison_of_all_pairs(spark):
     assert_extras_intact(found)
 
 
-def test_a_crowded_neighbourhood_loses_no_link_between_its_blocks(spark):
+@pytest.mark.parametrize("cost", [0, np.inf], ids=["regrouped", "visited"])
+def test_a_crowded_neighbourhood_loses_no_link_between_its_blocks(spark, monkeypatch, cost):
+    monkeypatch.setattr("tillhouse.llm.jaccard._REGROUPING_COST", cost)
     dice, lines = random.Random(4), [prose(2, 24)] * 3
     while len(lines) < 150:
         line = dice.choice(lines)
@@ -75,6 +83,48 @@ def test_a_crowded_neighbourhood_loses_no_link_between_its_blocks(spark):
     assert 20 < sum(row.n_removed_lines for row in found) < 130
 
 
+def filled_templates(count, shortest, longest):
+    dice, template = random.Random(count), prose(3, 24)
+    names = (dice.choices(ascii_lowercase, k=dice.randint(shortest, longest)) for _ in range(count))
+    return [with_word_changed(template, 12, "".join(name)) for name in names]
+
+
+def buckets_by_line(spark, lines):
+    found = defaultdict(set)
+    with Steps() as steps:
+        nodes = frame(spark, "node long, line string", enumerate(lines))
+        for row in rare_shingle_buckets(nodes, MinHash(), 0.8, steps).collect():
+            found[lines[row.node]].add(row.bucket)
+    return found
+
+
+def test_rare_shingles_bring_every_similar_pair_together(spark):
+    at_the_threshold = [ascii_lowercase, ascii_lowercase[:-4], ascii_lowercase[4:]]
+    assert jaccard(*at_the_threshold[:2]) == 0.8
+    lines = [*filled_templates(200, 2, 40), *at_the_threshold, "é" * 7, "é" * 900]
+    buckets = buckets_by_line(spark, lines)
+    similar = [(a, b) for a, b in combinations(lines, 2) if jaccard(a, b) >= 0.8]
+    assert len(similar) > 1000 and all(buckets[a] & buckets[b] for a, b in similar)
+
+
+def test_rare_shingles_scatter_the_fillings_of_a_template(spark):
+    lines = filled_templates(3000, 18, 22)
+    assert 0.7 < jaccard(*lines[:2]) < 0.8
+    sizes = Counter(bucket for each in buckets_by_line(spark, lines).values() for bucket in each)
+    assert max(sizes.values(), default=0) < 10
+
+
+def test_a_flood_of_filled_templates_is_regrouped_and_loses_no_link(spark, monkeypatch):
+    regroup = Mock(wraps=rare_shingle_buckets)
+    monkeypatch.setattr("tillhouse.llm.jaccard.rare_shingle_buckets", regroup)
+    rows = list(enumerate(filled_templates(160, 6, 30)))
+    loose = MinHash(bands=12, rows=1)
+    found = dedup_lines(documents(spark, rows), minhash=loose, block_lines=8).collect()
+    assert Counter((row.doc_id, row.text) for row in found) == deduplicated(rows)
+    assert 20 < sum(row.n_removed_lines for row in found) < 140
+    regroup.assert_called_once()
+
+
 def test_banding_finds_nearly_all_pairs_at_the_threshold():
     pairs = [(line := prose(seed, 40), line[: len(line) * 81 // 100]) for seed in range(1500)]
     assert np.mean([jaccard(*pair) for pair in pairs]) == pytest.approx(0.8, abs=0.01)

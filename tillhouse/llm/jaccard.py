@@ -5,7 +5,7 @@ neighbourhood, so that a line is not shipped and shingled again for every band.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, changes, dense_ranks, shifted
 from tillhouse.llm.characters import code_points
 from tillhouse.llm.minhash import MinHash
+from tillhouse.llm.rare_shingles import rare_shingle_buckets
 from tillhouse.llm.tasks import map_groups
 from tillhouse.llm.union_find import spanning_stars
 from tillhouse.operators.joins import lookup
@@ -25,6 +26,9 @@ _BLOCK_BYTES = 512 * 1024
 _SHINGLING_BYTES = 64 * 1024
 _SHINGLES_AT_ONCE = 4096
 
+# Regrouping a line by its shingles takes about as long as having it host so many blocks.
+_REGROUPING_COST = 12
+
 
 def similar_links(
     lines: DataFrame,
@@ -36,42 +40,68 @@ def similar_links(
 ) -> DataFrame:
     """Links that connect all lines of a bucket whose Jaccard similarity reaches the threshold.
 
-    ``lines`` has ``node`` and ``line``, and ``members`` has ``bucket``, ``node``, ``copies`` and
-    ``bytes``. Only enough links to connect each component are returned.
+    ``lines`` has ``node`` and ``line``. ``members`` has ``bucket``, ``node``, ``bytes`` and the
+    ``precedence`` by which pivots are chosen. Only enough links to connect each component are
+    returned.
 
     A crowded neighbourhood is cut into blocks, each of which is checked together with the pivot.
     Lines that turn out to be connected to the pivot need no comparison with each other, which
-    settles a flood of near copies in linear time. The rest are checked against every block.
+    settles a flood of near copies in linear time. The rest visit every block. Where that would
+    cost more, the lines are first regrouped by their rare shingles. Neither way loses a link.
     """
+    lines = lines.select("node", "line")
 
     def verified(tiles: DataFrame) -> DataFrame:
         tile = F.xxhash64("pivot", "block", "visiting_block").alias("tile")
-        rows = lookup(tiles.select(tile, "pivot", "node"), lines.select("node", "line"), ["node"])
+        rows = lookup(tiles.select(tile, "pivot", "node"), lines, ["node"])
         check = partial(_connect_tiles, minhash=minhash, threshold=threshold)
         returns = "pivot long, node long, root long, adrift boolean"
         return steps.store(map_groups(rows, "tile", check, returns, ["node"], together=1000))
 
-    pivot = F.max_by("node", F.struct("copies", "node")).alias("pivot")
-    neighbours = lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
-    neighbours = neighbours.select("pivot", "node", "bytes").distinct()
-    neighbours = steps.store(_in_blocks(neighbours, "block", block_lines))
-
-    is_pivot = F.col("node") == F.col("pivot")
-    blocks = F.when(is_pivot, _every("block")).otherwise(F.array("block"))
-    with_pivots = neighbours.withColumn("block", F.explode(blocks))
-    links = verified(with_pivots.withColumn("visiting_block", F.lit(0)))
+    def connected(members: DataFrame, regrouped: bool) -> Iterator[DataFrame]:
+        neighbours = steps.store(_in_blocks(_neighbourhoods(members), "block", block_lines))
+        yield (links := verified(_beside_pivots(neighbours)))
 
-    crowded = neighbours.where(F.col("blocks") > 1)
-    if not crowded.isEmpty():
+        crowded = neighbours.where(F.col("blocks") > 1)
+        if crowded.isEmpty():
+            return
         adrift = crowded.join(links.where("adrift"), ["pivot", "node"], "left_semi")
         visitors = steps.store(_in_blocks(adrift, "visiting_block", block_lines))
         hosts = lookup(crowded, visitors.select("pivot", "visiting_blocks").distinct(), ["pivot"])
-        hosts = hosts.withColumn("visiting_block", F.explode(_every("visiting_block")))
-        visitors = visitors.withColumn("block", F.explode(_every("block")))
-        links = links.unionByName(verified(hosts.unionByName(visitors)))
+        many = F.col("visiting_blocks") > 1
+        if not regrouped and _visits_per_line(hosts.where(many)) > _REGROUPING_COST:
+            alike = steps.store(lines.join(hosts.where(many), "node", "left_semi"))
+            yield from connected(rare_shingle_buckets(alike, minhash, threshold, steps), True)
+            hosts, visitors = hosts.where(~many), visitors.where(~many)
+        yield verified(_visits(hosts, visitors))
+
+    links = reduce(DataFrame.unionByName, connected(members, False))
     return links.where(F.col("node") != F.col("root")).select("node", "root")
 
 
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    pivot = F.max_by("node", F.struct("precedence", "node")).alias("pivot")
+    neighbours = lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
+    return neighbours.select("pivot", "node", "bytes").distinct()
+
+
+def _beside_pivots(neighbours: DataFrame) -> DataFrame:
+    """A tile for each block and its pivot."""
+    blocks = F.when(F.col("node") == F.col("pivot"), _every("block")).otherwise(F.array("block"))
+    return neighbours.withColumn("block", F.explode(blocks)).withColumn("visiting_block", F.lit(0))
+
+
+def _visits_per_line(hosts: DataFrame) -> float:
+    visits = F.try_divide(F.sum("visiting_blocks"), F.approx_count_distinct("node"))
+    return hosts.agg(F.zeroifnull(visits)).first()[0]
+
+
+def _visits(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
+    """A tile for each block of hosts and each block of visitors with the same pivot."""
+    hosts = hosts.withColumn("visiting_block", F.explode(_every("visiting_block")))
+    return hosts.unionByName(visitors.withColumn("block", F.explode(_every("block"))))
+
+
 def _in_blocks(neighbours: DataFrame, name: str, block_lines: int) -> DataFrame:
     """Add how many blocks each pivot's lines need, and the block of each line."""
     needed = F.greatest(F.count("*") / block_lines, F.sum("bytes") / _BLOCK_BYTES)

@@ -69,6 +69,7 @@ def _with_kept_lines(
         numbered = {"node": F.monotonically_increasing_id(), "bytes": F.octet_length("line")}
         nodes = steps.store(nodes.withColumns(numbered))
         members = members.join(nodes.drop("line"), "line_hash")
+        members = members.withColumn("precedence", F.struct("copies", "line_hash"))
         links = similar_links(nodes, members, minhash, threshold, steps, block_lines)
         kept = materialize(_first_of_families(lines, nodes, find_roots(links, steps)))
 
