@@ -81,6 +81,18 @@ def test_false_positives_of_a_saturated_filter_block_nothing(spark, monkeypatch,
     assert blocked == {f"https://a.test/{n}" for n in range(0, 900, 3)}
 
 
+def test_a_long_list_judges_its_frequent_and_its_rare_keys_alike(spark, monkeypatch):
+    monkeypatch.setattr(urls, "FINDINGS_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(urls, "_HOT_KEYS", 2)
+    starts = {"a.net/": 300, "b.org/fr/": 30, "example.net/en/": 3, "example.com/de/": 2, "c/": 9}
+    addresses = [f"x://{start}{n}" for start, count in starts.items() for n in range(count)] * 2
+    listed = pages_of(spark, ["x://a.net/7", "x://example.com/de/1"])
+    judged = judge_urls(pages_of(spark, addresses), rules_of(spark, RULES), listed)
+    found = values(judged, "url", "host", "path", "rule", "verdict")
+    assert Counter(found) == Counter(map(by_trying_every_rule, addresses))
+    assert values(judged.where("listed"), "url") == sorted(values(listed, "url") * 2)
+
+
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(60_000).select("id", F.col("id").cast("string").alias("key"))
     bloom = BlockedBloomFilter.build(keys.where("id < 10000"), "key")

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.bloom import BlockedBloomFilter
 from tillhouse.llm.documents import FINDINGS_BROADCAST_BYTES, unwrapped
-from tillhouse.operators.joins import fits_broadcast
-from tillhouse.session import materialize
+from tillhouse.operators.joins import broadcast_if_small, fits_broadcast
+from tillhouse.session import Steps, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 # Query parameters that say where a visitor came from, not which page is meant.
 TRACKING_PARAMETERS = ("utm_[^&=]*", "fbclid", "gclid")
 
+_HOT_KEYS = 10_000
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
@@ -72,15 +74,14 @@ def judge_urls(
 
     bloom = BlockedBloomFilter.build(entries, "key", bits_per_key)
     possible = bloom.possible_hits(_probes(pages, entries), "key")
-    small = fits_broadcast(entries, FINDINGS_BROADCAST_BYTES)
-    hits = possible.join(entries.hint("broadcast" if small else "shuffle_hash"), "key")
 
     is_rule = F.isnotnull("verdict")
     precedence = F.struct(F.length("key"), "labels", "verdict", F.col("key").alias("rule"))
-    found = hits.groupBy("url").agg(
-        F.max(F.when(is_rule, precedence)).alias("best"), F.bool_or(~is_rule).alias("listed")
-    )
-    found = materialize(found.select("url", "best.rule", "best.verdict", "listed"))
+    best = F.max(F.when(is_rule, precedence)).alias("best")
+    with Steps() as steps:
+        hits = _exact_hits(possible, entries, steps)
+        found = hits.groupBy("url").agg(best, F.bool_or(~is_rule).alias("listed"))
+        found = materialize(found.select("url", "best.rule", "best.verdict", "listed"))
 
     url = F.col("url")
     return unwrapped(
@@ -93,6 +94,22 @@ def judge_urls(
     )
 
 
+def _exact_hits(possible: DataFrame, entries: DataFrame, steps: Steps) -> DataFrame:
+    """The hash join that removes the filter's false positives.
+
+    One rule may fit a third of all pages. Of a list that is too long to broadcast, the most probed
+    entries therefore still are, which leaves no frequent key in the shuffle.
+    """
+    if fits_broadcast(entries, FINDINGS_BROADCAST_BYTES):
+        return possible.join(F.broadcast(entries), "key")
+    possible = steps.store(possible)
+    hot = possible.groupBy("key").count().orderBy(F.desc("count"), "key").limit(_HOT_KEYS)
+    hot = broadcast_if_small(steps.store(hot.select("key")))
+    hot_entries = broadcast_if_small(steps.store(entries.join(hot, "key", "left_semi")))
+    others = possible.join(hot, "key", "left_anti").join(entries.hint("shuffle_hash"), "key")
+    return possible.join(hot_entries, "key").unionByName(others)
+
+
 def _with_hits(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Even if too many URLs were found to broadcast, the other pages are spared the shuffle."""
     if fits_broadcast(found, FINDINGS_BROADCAST_BYTES):
