@@ -2,7 +2,16 @@ from datetime import date
 
 import pytest
 
-from tests.support import bronze_of, march, products_of, values, version
+from tests.support import (
+    BULKY_BYTES,
+    bronze_of,
+    bulky_bronze,
+    march,
+    products_of,
+    shuffled_bytes,
+    values,
+    version,
+)
 from tillhouse.operators.joins import BROADCAST_BYTES
 from tillhouse.plans.bronze import load_products
 from tillhouse.plans.silver import (
@@ -105,3 +114,16 @@ def test_enrichment_keeps_every_transaction_exactly_once(spark, lake, broadcast_
         ("NONE", "Kitchenware", None, None),
         ("UNKNOWN", "Kitchenware", None, None),
     ]
+
+
+def test_best_sellers_are_enriched_unshuffled_when_not_all_products_fit(spark, lake):
+    rare = bronze_of(spark, version("RARE", product_id="P2"), version("NONE", product_id=None))
+    merge_into_silver(lake, bulky_bronze(spark, range(2_000)).union(rare), march(5))
+    products = products_of(spark, {}, {"product_id": "P2", "supplier": "Other"})
+    load_products(lake.products, products, march(5))
+
+    shuffled = shuffled_bytes(spark, lambda: rebuild_enriched(lake, broadcast_bytes=60))
+
+    by_supplier = values(lake.enriched.read().groupBy("supplier").count())
+    assert 0 < shuffled < 2_000 * BULKY_BYTES / 3
+    assert by_supplier == [(None, 1), ("Acme", 2_000), ("Other", 1)]

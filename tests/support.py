@@ -58,6 +58,8 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
+BULKY_BYTES = 256
+
 _row_ids = itertools.count(1)
 
 
@@ -132,6 +134,21 @@ def bronze_of(spark: SparkSession, *versions: dict) -> DataFrame:
     return frame(spark, schemas.BRONZE, versions)
 
 
+def bulky_bronze(spark: SparkSession, ids: range, run: int = 5) -> DataFrame:
+    """A run's sales, two days in two tasks, with names of ``BULKY_BYTES`` that hardly compress."""
+    number = F.col("id")
+    name = F.concat(*(F.sha2(F.concat(number, F.lit(f"{run}{half}")), 512) for half in "ab"))
+    columns = {column: F.lit(value) for column, value in version("", run).items()} | {
+        "row_id": number,
+        "transaction_id": F.concat(F.lit("T"), number),
+        "event_date": F.concat(F.lit("2024-03-0"), F.spark_partition_id() + 1),
+        "product_name": name,
+    }
+    rows = spark.range(ids.start, ids.stop, ids.step, numPartitions=2)
+    # As in stored bronze, every column is nullable.
+    return rows.select(*(F.when(number >= 0, columns[c]).alias(c) for c in schemas.BRONZE.names))
+
+
 def sales_of(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
     """One sale for each set of changes to the standard sale."""
     versions = (version(f"T{number:06}", **change) for number, change in enumerate(changes))
@@ -188,6 +205,15 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return the bytes that its tasks wrote to shuffles."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    written = executor.head().metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    job()
+    return written.getCount() - before
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -48,6 +48,19 @@ def broadcast_if_small(stored: DataFrame, limit_bytes: int = BROADCAST_BYTES) ->
     return F.broadcast(stored) if fits_broadcast(stored, limit_bytes) else stored
 
 
+def most_used(stored: DataFrame, uses: str, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The stored rows with the highest counts in ``uses`` that are within the limit together.
+
+    The window has a row for each distinct count, so about the root of the counts' sum at most.
+    """
+    rows = stored.drop(uses)
+    size = F.sum(_size_in_bytes(F.struct(*rows.columns), rows.schema))
+    sizes = stored.groupBy(uses).agg(size.alias("_size"))
+    sizes = sizes.withColumn("_size", F.sum("_size").over(Window.orderBy(F.desc(uses))))
+    (fewest,) = sizes.where(F.col("_size") <= limit_bytes).agg(F.min(uses)).first()
+    return stored.where(F.col(uses) >= F.lit(fewest)).drop(uses)
+
+
 def _size_in_bytes(value: Column, kind: DataType) -> Column:
     """A slot of eight bytes for every value, and the content of those that need more."""
     slot = F.lit(8).cast("long")

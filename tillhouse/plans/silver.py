@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_date
 from tillhouse.functions.rules import holds, is_sale
-from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
+from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup, most_used
 from tillhouse.operators.latest import latest
+from tillhouse.plans.bulk import is_bulk, upsert_latest_in_bulk
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.merging import upsert_latest
 from tillhouse.schemas import BRONZE
@@ -100,15 +101,16 @@ def with_fates(transactions: DataFrame, details: DataFrame) -> DataFrame:
     return rows.withColumn("fate", _fate()).drop("_known")
 
 
-def merge_versions(table: Table, versions: DataFrame) -> int:
+def merge_versions(table: Table, versions: DataFrame, in_bulk: bool = False) -> int:
     """Upsert silver-shaped rows by transaction. An older version never replaces a newer one."""
-    return upsert_latest(table, versions, KEY, VERSION_ORDER)
+    upsert = upsert_latest_in_bulk if in_bulk else upsert_latest
+    return upsert(table, versions, KEY, VERSION_ORDER)
 
 
 def merge_into_silver(lake: Lakehouse, bronze: DataFrame, run_at: datetime) -> MergeReport:
     """Upsert bronze rows into silver and set those without an id aside. Safe to repeat."""
     rows_read, rows_rejected = _set_aside(lake.silver_rejects, bronze)
-    rows_merged = merge_versions(lake.silver, silver_versions(bronze, run_at))
+    rows_merged = merge_versions(lake.silver, silver_versions(bronze, run_at), is_bulk(rows_read))
     report = MergeReport(rows_read, rows_rejected, rows_merged)
     log.info("silver: %s", report)
     return report
@@ -124,18 +126,21 @@ def rebuild_enriched(lake: Lakehouse, broadcast_bytes: int = BROADCAST_BYTES) ->
     """Rewrite the enriched table in full, since a new product file can change any row.
 
     Products that fit in ``broadcast_bytes`` go to silver's rows, which then keep their layout by
-    date and are not shuffled at all. Beyond that the rows go to the products and back. Returns the
-    rows written with each fate.
+    date and are not shuffled at all. Beyond that the best sellers do, and the rows of the others go
+    to their products and back. Returns the rows written with each fate.
     """
     silver, products = lake.silver.read(), lake.products.read()
     details = product_details(products)
-    if fits_broadcast(products.select(*details.columns), broadcast_bytes):
-        rows = with_fates(silver, F.broadcast(details))
-    else:
-        rows = lake.enriched.laid_out(with_fates(silver, details))
-    fates = Observation()
-    rows = rows.observe(fates, *(F.count_if(F.col("fate") == fate).alias(fate) for fate in FATES))
-    lake.enriched.overwrite(rows.drop("fate"), as_is=True)
+    fates, counts = Observation(), [F.count_if(F.col("fate") == fate).alias(fate) for fate in FATES]
+    with Steps() as steps:
+        if fits_broadcast(products.select(*details.columns), broadcast_bytes):
+            rows = with_fates(silver, F.broadcast(details))
+        else:
+            sold = steps.store(details.join(silver.groupBy("product_id").count(), "product_id"))
+            best = F.broadcast(most_used(sold, "count", broadcast_bytes))
+            common, rare = (lookup(silver, best, ["product_id"], how) for how in ("semi", "anti"))
+            rows = with_fates(common, best).union(lake.enriched.laid_out(with_fates(rare, details)))
+        lake.enriched.overwrite(rows.observe(fates, *counts).drop("fate"), as_is=True)
     return fates.get
 
 

@@ -26,6 +26,8 @@ _SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+SPLIT_BYTES = 16 * 1024 * 1024
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,12 +67,25 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, settings)
 
 
+def short_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, give a task no more of its files than it can sort in memory.
+
+    Rows take up to twenty times the room that they have in Parquet. The cost of opening a file
+    shrinks with the splits, so that a task still takes as many small files.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.files.openCostInBytes": str(SPLIT_BYTES // 32),
+    }
+    return defaults(spark, settings)
+
+
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:
     """Run a job for all arguments at once, so that no core idles while one of them is planned.
 
     A failure is raised only when the other jobs have ended too.
     """
-    with many_small_files(spark), ThreadPoolExecutor() as pool:
+    with many_small_files(spark), short_splits(spark), ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
         return [future.result() for future in started]
 

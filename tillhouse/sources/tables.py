@@ -12,7 +12,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.numbers import finite
 from tillhouse.schemas import AMOUNT_COLUMNS, struct_of
-from tillhouse.session import file_stream, many_small_files
+from tillhouse.session import file_stream, many_small_files, short_splits
 from tillhouse.sources.files import Folder
 from tillhouse.sources.swaps import await_swap, begin_swap, finish_swap, was_appended
 
@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 Day = date | None
 """The value of a date partition. Rows without a date have a partition of their own."""
 
+FILE_ROWS = 50_000
+"""So many rows are worth a file of their own, however many more their date has."""
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Spares readers from merging the footers of all files, and gives an empty table its columns.
@@ -141,6 +144,22 @@ class Table:
         """
         return 0 if once and self.has_appended(once) else self._write(rows, as_is, once=once)
 
+    def append_scan(self, rows: DataFrame) -> int:
+        """Add rows that are cheap to read twice, without a shuffle if they lie together by date.
+
+        They do if their tasks would write few files for each date, or files of a fair size.
+        """
+        if not self.partition_by:
+            return self.append(rows)
+        with short_splits(rows.sparkSession):
+            day = F.struct(self.partition_by).alias("day")
+            pieces = rows.select(F.spark_partition_id().alias("task"), day).groupBy("task", "day")
+            sizes = F.count("*"), F.count_distinct("day"), F.count_distinct("task"), F.sum("count")
+            files, dates, tasks, row_count = pieces.count().agg(*sizes).first()
+            # A lone task would have to create the files of all dates.
+            as_is = tasks > 1 and files <= max(2 * dates, row_count / FILE_ROWS)
+            return self.append(rows, as_is=as_is)
+
     def has_appended(self, once: str) -> bool:
         self.recover()
         return was_appended(self.folder, once)
@@ -200,7 +219,10 @@ class Table:
             rows = rows.sortWithinPartitions(*partition, *self.cluster_by)
 
         with self.folder.draft() as path:
-            with many_small_files(rows.sparkSession) if partition else nullcontext():
+            with ExitStack() as tuning:
+                if partition:
+                    tuning.enter_context(many_small_files(rows.sparkSession))
+                    tuning.enter_context(short_splits(rows.sparkSession))
                 rows.write.partitionBy(*partition).parquet(path)
             draft, old = Folder(self.spark, path), set(self.folder.names())
             going = replaced(old, set(draft.names()))
