@@ -3,7 +3,15 @@ from datetime import date
 
 import pytest
 
-from tests.support import bronze_of, march, values, version
+from tests.support import (
+    BULKY_BYTES,
+    bronze_of,
+    bulky_bronze,
+    march,
+    shuffled_bytes,
+    values,
+    version,
+)
 from tillhouse.history.transactions import (
     affected_dates,
     change_feed,
@@ -11,6 +19,7 @@ from tillhouse.history.transactions import (
     merge_metrics,
     undone_corrections,
 )
+from tillhouse.plans import bulk
 
 
 @pytest.fixture
@@ -70,6 +79,22 @@ def test_history_is_the_same_however_runs_are_split_into_loads(lake, bronze, loa
     ]
 
 
+def test_large_loads_shuffle_only_the_transactions_with_several_rows(spark, lake, monkeypatch):
+    resent, corrected = bulky_bronze(spark, range(20)), bulky_bronze(spark, range(50), run=6)
+    first = bulky_bronze(spark, range(20, 8_000)).union(resent).union(resent).union(corrected)
+    loads = first, bulky_bronze(spark, range(7_950, 16_000), run=7)
+    expected = lake.table("expected", "ingestion_date")
+    for load in loads:
+        extend_history(expected, load)
+    monkeypatch.setattr(bulk, "BULK_ROWS", 0)
+
+    shuffled = shuffled_bytes(spark, lambda: [extend_history(lake.history, x) for x in loads])
+    extend_history(lake.history, loads[-1])
+
+    assert 0 < shuffled < 16_000 * BULKY_BYTES / 3
+    assert values(lake.history.read()) == values(expected.read())
+
+
 def test_a_correction_is_undone_only_while_the_older_values_are_current(bronze):
     assert values(undone_corrections(bronze)) == [("T1", march(7), 20.0, march(8), 20.0, march(5))]
     assert values(undone_corrections(bronze.where(bronze["_ingested_at"] < march(8)))) == []

@@ -3,7 +3,18 @@ from datetime import date
 import pytest
 
 from tests.extracts import write_extract
-from tests.support import SALE, configured, executed_plan, failing, frame, values, version
+from tests.support import (
+    BULKY_BYTES,
+    SALE,
+    bulky_bronze,
+    configured,
+    executed_plan,
+    failing,
+    frame,
+    shuffled_bytes,
+    values,
+    version,
+)
 from tillhouse.plans import merging
 from tillhouse.plans.merging import AmbiguousMergeError, upsert, upsert_latest
 from tillhouse.plans.queries import merge_conflict_check
@@ -49,6 +60,22 @@ def test_the_rows_that_a_small_batch_leaves_cross_no_exchange(spark, lake, monke
     assert "ReadSchema: struct<key:string,n:int>" in scan.splitlines()[0]
 
 
+def test_rows_stay_unshuffled_when_only_marks_fit_a_broadcast(spark, any_lake, monkeypatch):
+    table, stored = any_lake.table("keyed", "ingestion_date"), bulky_bronze(spark, range(20_000))
+    table.append(stored, as_is=True)
+    going = stored["row_id"] % 4 == 0
+    keys = stored.where(going).select("transaction_id")
+    monkeypatch.setattr(merging, "BROADCAST_BYTES", 20_000)
+
+    def keep_one(matched):
+        return matched.where(matched["row_id"] < 4)
+
+    shuffled = shuffled_bytes(spark, lambda: merging.rewrite_matching(table, keys, keep_one))
+
+    assert 0 < shuffled < 20_000 * BULKY_BYTES / 3
+    assert values(table.read()) == values(stored.where(~going | (stored["row_id"] == 0)))
+
+
 def test_a_large_batch_shuffles_the_rows_that_stay_just_once(spark, lake, monkeypatch):
     table, plans = lake.table("keyed", "day"), []
     table.append(rows(spark, ("a", MONDAY, 1), ("b", MONDAY, 1)))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sketches import fingerprint
 from tillhouse.operators.latest import latest
+from tillhouse.operators.marks import POSITION
+from tillhouse.plans.bulk import BulkLoad, is_bulk
 from tillhouse.plans.merging import rewrite_matching
 from tillhouse.plans.silver import KEY, VERSION_ORDER, identified, typed
 from tillhouse.schemas import SOURCE_FIELDS
@@ -108,25 +110,52 @@ def extend_history(history: Table, bronze: DataFrame) -> int:
 
     Loads must come in time order. Repeating one changes nothing. Returns the rows written.
     """
-    arriving = run_versions(bronze).select(
+    history.recover()
+    with Steps() as steps:
+        opened = None
+        if is_bulk(bronze.count()):
+            single, bronze = _split_off_single(history, bronze, steps)
+            opened = _as_current(single, version_no=1)
+        arriving = _as_current(run_versions(bronze))
+        if not history.exists():
+            rows = history.laid_out(_chain(arriving))
+            return history.overwrite(rows if opened is None else rows.union(opened), as_is=True)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            still_open = stored.where(F.col("is_current")).unionByName(arriving)
+            return stored.where(~F.col("is_current")).unionByName(_chain(still_open))
+
+        arriving = steps.store(arriving)
+        return rewrite_matching(history, arriving.select(*KEY), merge, added=opened)
+
+
+def _split_off_single(
+    history: Table, bronze: DataFrame, steps: Steps
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are their transaction's only one so far, laid out, and the other rows.
+
+    The former have nothing to be compared with, so they need not be shuffled by transaction.
+    """
+    rows = identified(bronze).select(*SOURCE_FIELDS, *VERSION_ORDER, "ingestion_date")
+    load = BulkLoad(history, rows, steps)
+    seen = load.rows.select(*KEY, *POSITION)
+    if history.exists():
+        seen = seen.unionByName(history.read().select(*KEY), allowMissingColumns=True)
+    seen = seen.groupBy(*KEY).agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in POSITION))
+    single = load.marks(seen.where((F.col("n") == 1) & F.isnotnull("_file")))
+    return load.laid_out(single), single.unmarked(load.rows).drop(*POSITION)
+
+
+def _as_current(versions: DataFrame, version_no: int | None = None) -> DataFrame:
+    """Bronze rows in the shape of the history, each with an open period."""
+    return versions.select(
         *SOURCE_FIELDS,
-        F.lit(None).cast("int").alias("version_no"),
+        F.lit(version_no).cast("int").alias("version_no"),
         F.col("_ingested_at").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("is_current"),
         "ingestion_date",
     )
-    history.recover()
-    if not history.exists():
-        return history.overwrite(_chain(arriving))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        still_open = stored.where(F.col("is_current")).unionByName(arriving)
-        return stored.where(~F.col("is_current")).unionByName(_chain(still_open))
-
-    with Steps() as steps:
-        arriving = steps.store(arriving)
-        return rewrite_matching(history, arriving.select(*KEY), merge)
 
 
 def _chain(rows: DataFrame) -> DataFrame:

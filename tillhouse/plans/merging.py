@@ -1,8 +1,8 @@
 """Keyed changes to stored tables, at a cost that follows the batch.
 
 Only the keys of the stored rows are scanned, and only the files that hold a changed one are
-rewritten. If the changed keys are few enough to broadcast, the other rows of those files go
-straight from the old files to the new ones. Beyond that they are shuffled once, file by file.
+rewritten. If the changed keys, or else a bit for each row of those files, fit a broadcast, the
+other rows go straight from the old files to the new ones. Beyond that they are shuffled once.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
 from tillhouse.operators.latest import latest
+from tillhouse.operators.marks import POSITION, Marks, with_positions
 from tillhouse.operators.merge import ambiguous_keys, merged_source
 from tillhouse.session import Steps
 from tillhouse.sources.tables import Table
@@ -37,11 +38,11 @@ class Batch:
         return Batch(rows.select(*self.keys), self.keys, self.is_small or None)
 
     def reach(self, table: Table) -> DataFrame:
-        """The stored rows that could have the batch's keys, with their ``_file``."""
+        """The stored rows that could have the batch's keys, with their ``POSITION``."""
         dates = None
         if table.partition_by in self.keys:
             dates = {day for (day,) in self.rows.select(table.partition_by).distinct().collect()}
-        return table.read(dates).withColumn("_file", table.file_column())
+        return with_positions(table.read(dates), table.file_column())
 
 
 def rewrite_matching(
@@ -49,20 +50,24 @@ def rewrite_matching(
     keys: DataFrame,
     rewrite: Callable[[DataFrame], DataFrame],
     needs_values: bool = True,
+    added: DataFrame | None = None,
 ) -> int:
     """Exchange the rows with some stored keys for what ``rewrite`` makes of them, or of their keys.
 
-    Returns the number of rows written, those copied from the rewritten files included.
+    The rows ``added``, which the caller has laid out, go in with the same write. Returns the number
+    of rows written, those copied from the rewritten files included.
     """
     table.recover()
     batch = Batch(keys, keys.columns)
     with Steps() as steps:
         met = batch.joined(batch.reach(table), "left_semi")
-        met = steps.store(met.select(*batch.keys, "_file"))
-        files, matched = _files(met), met.drop("_file")
-        if needs_values:
-            matched = batch.joined(table.read_files(files), "left_semi")
-        return _replace(table, files, met, batch, rewrite(matched))
+        met = steps.store(met.select(*batch.keys, *POSITION))
+        files = _files(met)
+        matched, kept = _split(table, files, met, batch, steps)
+        rows = table.laid_out(rewrite(matched if needs_values else met.drop(*POSITION)))
+        if added is not None:
+            rows = rows.unionByName(added, True)
+        return table.replace_files(files, kept.unionByName(rows, True))
 
 
 def upsert(
@@ -115,30 +120,38 @@ def upsert_latest(
         newest = steps.store(newest)
         claims = Batch(newest.select(*keys, F.struct(*order).alias("_claim")), keys)
         is_beaten = (F.struct(*order) <= F.col("_claim")).alias("_beaten")
-        met = claims.joined(claims.reach(table), "inner").select(*keys, "_file", is_beaten)
+        met = claims.joined(claims.reach(table), "inner").select(*keys, *POSITION, is_beaten)
         met = steps.store(met)
 
         upheld = claims.narrowed(met.where(~F.col("_beaten")))
         beaten, winners = met.where("_beaten").drop("_beaten"), upheld.joined(newest, "left_anti")
-        _replace(table, _files(beaten), beaten, claims.narrowed(beaten), winners)
+        files = _files(beaten)
+        _, kept = _split(table, files, beaten, claims.narrowed(beaten), steps)
+        table.replace_files(files, kept.unionByName(table.laid_out(winners), True))
         return winners.count()
 
 
-def _replace(
-    table: Table, files: Sequence[str], going: DataFrame, batch: Batch, rows: DataFrame
-) -> int:
-    """Put rows in the place of those with the batch's keys, which ``going`` lists by ``_file``."""
+def _split(
+    table: Table, files: Sequence[str], going: DataFrame, batch: Batch, steps: Steps
+) -> tuple[DataFrame, DataFrame]:
+    """The files' rows with the batch's keys, which ``going`` lists by position, and the others."""
     stored = table.read_files(files)
+    if not files:
+        return stored, stored
     if batch.is_small:
-        kept = batch.joined(stored, "left_anti")
+        return batch.joined(stored, "left_semi"), batch.joined(stored, "left_anti")
+
+    stored = with_positions(stored, table.file_column())
+    marks = Marks(going, steps, BROADCAST_BYTES)
+    if marks.is_small:
+        kept = marks.unmarked(stored)
     else:
-        # A join would scatter the rows by key, and a second shuffle would have to regroup them.
-        marks = going.withColumn("_goes", F.lit(True))
-        stored = stored.withColumn("_file", table.file_column()).unionByName(marks, True)
-        goes = F.max("_goes").over(Window.partitionBy("_file", *batch.keys))
-        kept = stored.repartition("_file").withColumn("_goes", goes)
-        kept = kept.where(F.isnull("_goes")).drop("_file", "_goes")
-    return table.replace_files(files, kept.unionByName(table.laid_out(rows), True))
+        # A join would scatter a file's rows, and a second shuffle would have to regroup them.
+        flags = going.select(*POSITION, F.lit(True).alias("_goes"))
+        goes = F.max("_goes").over(Window.partitionBy(*POSITION))
+        kept = stored.unionByName(flags, True).repartition("_file").withColumn("_goes", goes)
+        kept = kept.where(F.isnull("_goes")).drop("_goes")
+    return marks.marked(stored).drop(*POSITION), kept.drop(*POSITION)
 
 
 def _files(rows: DataFrame) -> list[str]:
