@@ -1,7 +1,10 @@
+from datetime import date
+
 import pytest
 
-from tests.support import BULKY_BYTES, bulky_bronze, march, shuffled_bytes, values
+from tests.support import BULKY_BYTES, bulky_bronze, frame, march, shuffled_bytes, values
 from tillhouse.plans import bulk
+from tillhouse.plans.merging import upsert_latest
 from tillhouse.plans.silver import current_rows, merge_into_silver, silver_versions
 
 
@@ -18,3 +21,34 @@ def test_a_large_first_load_shuffles_its_keys_and_stragglers_only(spark, lake):
     assert 0 < shuffled < 8_000 * BULKY_BYTES / 3
     assert values(lake.silver.read()) == values(silver_versions(current_rows(bronze), march(6)))
     assert len(lake.silver.read().inputFiles()) == 4
+
+
+def test_a_large_later_load_shuffles_neither_its_rows_nor_the_stored_ones(spark, lake):
+    first, later = bulky_bronze(spark, range(8_000)), bulky_bronze(spark, range(2_000, 10_000), 6)
+    merge_into_silver(lake, first, march(6))
+
+    shuffled = shuffled_bytes(spark, lambda: merge_into_silver(lake, later, march(6)))
+
+    expected = silver_versions(current_rows(first.union(later)), march(6))
+    assert 0 < shuffled < 8_000 * BULKY_BYTES / 3
+    assert values(lake.silver.read()) == values(expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_a_large_load_merges_like_a_small_one(spark, any_lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(bulk, "BROADCAST_BYTES", broadcast_bytes)
+    day, schema = date(2024, 3, 4), "key string, day date, n int, origin string"
+    stored = [("older", 5), ("tied", 5), ("moved", 5), ("idle", 5), (None, 5), ("unranked", None)]
+    stored += [("twice", 1), ("twice", 2), ("between", 1), ("between", 9)]
+    arriving = [("older", 4), ("tied", 5), ("tied", 5), ("moved", 6), (None, 1), (None, 2)]
+    arriving += [("unranked", 0), ("twice", 5), ("between", 5), ("new", None)]
+    arriving = [(key, day, n, "load") for key, n in arriving] + [("moved", None, 7, "load")]
+    outcomes = []
+    for merge in (bulk.upsert_latest_in_bulk, upsert_latest):
+        table = any_lake.table(merge.__name__, "day")
+        table.append(frame(spark, schema, [(key, day, n, "table") for key, n in stored]))
+
+        merged = merge(table, frame(spark, schema, arriving), ["key"], ["n"])
+
+        outcomes.append((merged, values(table.read())))
+    assert outcomes[0] == outcomes[1] and merged == 6

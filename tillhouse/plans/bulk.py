@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import BROADCAST_BYTES, lookup
 from tillhouse.operators.latest import latest
 from tillhouse.operators.marks import POSITION, Marks, with_positions
-from tillhouse.plans.merging import upsert_latest
 from tillhouse.session import SPLIT_BYTES, Steps, short_splits
 from tillhouse.sources.tables import FILE_ROWS, Table
 
@@ -34,6 +33,9 @@ class BulkLoad:
             self.rows = with_positions(steps.store(rows, options))
         self._table, self._steps = table, steps
 
+    def files(self) -> set[str]:
+        return {path.rpartition("/")[2] for path in self.rows.inputFiles()}
+
     def marks(self, positions: DataFrame) -> Marks:
         with short_splits(positions.sparkSession):
             return Marks(positions, self._steps, BROADCAST_BYTES)
@@ -66,9 +68,33 @@ def upsert_latest_in_bulk(
 ) -> int:
     """Do for a large load what ``upsert_latest`` does; return the keys inserted or replaced."""
     table.recover()
-    if table.exists():
-        return upsert_latest(table, versions, keys, order)
     with Steps() as steps:
         load = BulkLoad(table, versions, steps)
         claims = latest(load.rows.select(*keys, *order, *POSITION), keys, order)
-        return table.overwrite(load.laid_out(load.marks(claims)), as_is=True)
+        if not table.exists():
+            return table.overwrite(load.laid_out(load.marks(claims)), as_is=True)
+
+        stored = with_positions(table.read(), table.file_column())
+        changing = load.marks(_winners_and_beaten(claims, stored, keys, order))
+        counts = changing.by_file()
+        files = counts.keys() - load.files()
+        kept = changing.unmarked(with_positions(table.read_files(files), table.file_column()))
+        kept = kept.drop(*POSITION) if changing.is_small else table.laid_out(kept.drop(*POSITION))
+        table.replace_files(files, kept.unionByName(load.laid_out(changing), True))
+        return sum(count for name, count in counts.items() if name not in files)
+
+
+def _winners_and_beaten(
+    claims: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The positions of the claims that no stored row outranks, and of the stored rows they beat."""
+
+    def versions(rows: DataFrame, name: str) -> DataFrame:
+        version = F.struct(F.struct(*order).alias("rank"), F.struct(*POSITION).alias("at"))
+        return rows.select(*keys, version.alias(name))
+
+    met = versions(claims, "_claim").join(versions(stored, "_held"), list(keys), "left")
+    is_beaten = F.col("_held.rank") <= F.col("_claim.rank")
+    wins = F.bool_and(F.isnull("_held") | is_beaten).over(Window.partitionBy(*keys))
+    both = F.array(F.when(F.col("_wins"), F.col("_claim.at")), F.when(is_beaten, F.col("_held.at")))
+    return met.withColumn("_wins", wins).select(F.inline(both)).where(F.isnotnull("_file"))
