@@ -51,7 +51,7 @@ def store_layers(
     """A fresh lakehouse with an extract's bronze and products, and the layers built from them."""
     extract, lake = Extract(spark, folder), Lakehouse.scratch(spark)
     load_products(lake.products, extract.products(), run_at)
-    lake.bronze.append(extract.bronze())
+    lake.bronze.append_scan(extract.bronze())
     update_silver(lake, run_at)
     rebuild_enriched(lake)
     side_by_side(spark, partial(refresh_mart, lake), marts)

@@ -24,7 +24,7 @@ _LOAD_REPORT = struct_of(
 def merge_load(lake: Lakehouse, load: DataFrame, run_at: datetime) -> None:
     """Carry a load through bronze and silver, and merge what it changes into both sales marts."""
     with many_small_files(lake.spark):
-        lake.bronze.append(load)
+        lake.bronze.append_scan(load)
         update_silver(lake, run_at)
         side_by_side(lake.spark, partial(merge_mart, lake), SALES_MARTS)
 
@@ -38,7 +38,7 @@ def apply_loads(
     """
     sizes = []
     for number, load in enumerate(loads, start=1):
-        lake.bronze.append(load)
+        lake.bronze.append_scan(load)
         update_silver(lake, run_at)
         with catching_up(mart.table(lake), lake.silver, "replaced") as dates:
             replace_mart_dates(lake, mart, lake.silver.read(dates))

@@ -48,7 +48,7 @@ def bronze_schema_evolution(
 ) -> DataFrame:
     """Bronze after a batch with new columns was appended; they are null on the older rows."""
     extract, table = Extract(spark, folder), Lakehouse.scratch(spark).bronze
-    table.append(extract.bronze().drop("row_id"))
+    table.append_scan(extract.bronze().drop("row_id"))
     bronze.append_run(table, bronze.from_source(extract.extended(), "extended"), run_at)
     return table.read()
 
@@ -149,7 +149,7 @@ def catalog_run(
 def posted_to_gold(spark: SparkSession, folder: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The region mart after posted sales and corrections went through staging and the next run."""
     extract, lake = Extract(spark, folder), Lakehouse.scratch(spark)
-    lake.bronze.append(extract.bronze())
+    lake.bronze.append_scan(extract.bronze())
     stage_posts(lake.staging, extract.posts())
     bronze.ingest(lake, None, run_at)
     silver.update_silver(lake, run_at)
