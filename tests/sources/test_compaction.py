@@ -47,6 +47,31 @@ def test_a_large_date_becomes_even_files_with_disjoint_regions(spark, lake):
     assert max(rows_by_file.values()) < 12_000 / 3
 
 
+def test_a_task_sorts_a_bounded_number_of_rows_however_well_they_compress(spark, lake, monkeypatch):
+    table, days = lake.table("sales", "day", "region"), 4 * spark.sparkContext.defaultParallelism
+    day = F.explode(F.sequence(F.lit(MONDAY), F.date_add(F.lit(MONDAY), days - 1)))
+    table.append(scattered(spark, MONDAY, 60, 2).withColumn("day", day), as_is=True)
+    before = values(table.read())
+    monkeypatch.setattr(compaction, "TASK_ROWS", 60)
+
+    compact(table)
+
+    task = F.substring_index("_metadata.file_name", "-", 2)
+    assert max(rows for _, rows in values(table.read().groupBy(task).count())) <= 120
+    assert (values(table.read()), len(table.read().inputFiles())) == (before, days)
+
+
+def test_a_date_of_many_rows_and_few_bytes_is_split_too(spark, lake, monkeypatch):
+    table = lake.table("sales", "day", "region")
+    table.append(scattered(spark, MONDAY, 1_200, 16), as_is=True)
+    monkeypatch.setattr(compaction, "TARGET_FILE_ROWS", 300)
+
+    assert [compact(table), compact(table)] == [1_200, 0]
+
+    layout = layout_by_date(table, ["region"])[MONDAY]
+    assert layout.files == 4 and not layout.overlapping
+
+
 def test_an_unpartitioned_table_keeps_its_rows_and_schema(spark, any_lake):
     table, rows = any_lake.table("posts"), scattered(spark, MONDAY, 40, 10)
     table.append(rows)

@@ -13,6 +13,10 @@ from tillhouse.sources.tables import Day, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# A task sorts its rows uncompressed, so their bytes on disk say little about the memory it needs.
+TARGET_FILE_ROWS = 2_000_000
+TASK_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -21,6 +25,11 @@ class Layout:
     files: int
     size: int
     overlapping: bool
+    rows: int
+
+    def full_files(self, target_bytes: int) -> float:
+        """How many files the partition would fill, by bytes or by rows."""
+        return max(self.size / target_bytes, self.rows / TARGET_FILE_ROWS)
 
 
 def layout_by_date(table: Table, cluster_by: Sequence[str] = ()) -> dict[Day, Layout]:
@@ -31,13 +40,13 @@ def layout_by_date(table: Table, cluster_by: Sequence[str] = ()) -> dict[Day, La
         table.read()
         .select(day.alias("day"), key.alias("key"), "_metadata.file_path", "_metadata.file_size")
         .groupBy("day", "file_path", "file_size")
-        .agg(F.min("key").alias("low"), F.max("key").alias("high"))
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
     )
     overlaps = F.lag("high").over(Window.partitionBy("day").orderBy("low", "high")) > F.col("low")
     partitions = (
         files.withColumn("overlaps", overlaps)
         .groupBy("day")
-        .agg(F.count("*"), F.sum("file_size"), F.count_if("overlaps") > 0)
+        .agg(F.count("*"), F.sum("file_size"), F.count_if("overlaps") > 0, F.sum("rows"))
     )
     return {day: Layout(*layout) for day, *layout in partitions.collect()}
 
@@ -52,28 +61,31 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     with many_small_files(table.spark):
         if len(table.read().inputFiles()) <= len(table.dates()):
             return 0
+    layouts = layout_by_date(table, table.cluster_by)
     sizes = {
-        day: layout.size
-        for day, layout in layout_by_date(table, table.cluster_by).items()
-        if layout.overlapping or layout.files > max(1, 2 * layout.size / target_bytes)
+        day: layout.full_files(target_bytes)
+        for day, layout in layouts.items()
+        if layout.overlapping or layout.files > max(1, 2 * layout.full_files(target_bytes))
     }
     if not sizes:
         return 0
     if not table.partition_by:
-        files = math.ceil(sizes[None] / target_bytes)
+        files = math.ceil(sizes[None])
         return table.overwrite(_in_ranges(table.read(), table.cluster_by, files), as_is=True)
 
-    large = {day for day, size in sizes.items() if size > 2 * target_bytes}
+    large = {day for day, size in sizes.items() if size > 2}
     small = sizes.keys() - large
     pieces = []
     if small:
         tasks = max(
             table.spark.sparkContext.defaultParallelism,
-            math.ceil(sum(sizes[day] for day in small) / target_bytes),
+            math.ceil(sum(sizes[day] for day in small)),
+            math.ceil(sum(layouts[day].rows for day in small) / TASK_ROWS),
         )
-        pieces.append(table.read(small).repartition(tasks, table.partition_by))
+        # Ranges of whole dates come out even, where a hash would heap several on one task.
+        pieces.append(table.read(small).repartitionByRange(tasks, table.partition_by))
     if large:
-        files = math.ceil(sum(sizes[day] for day in large) / target_bytes)
+        files = math.ceil(sum(sizes[day] for day in large))
         pieces.append(_in_ranges(table.read(large), [table.partition_by, *table.cluster_by], files))
     return table.replace_dates(reduce(DataFrame.union, pieces), as_is=True)
 
