@@ -119,14 +119,18 @@ def upsert_latest(
     with Steps() as steps:
         newest = steps.store(newest)
         claims = Batch(newest.select(*keys, F.struct(*order).alias("_claim")), keys)
-        is_beaten = (F.struct(*order) <= F.col("_claim")).alias("_beaten")
-        met = claims.joined(claims.reach(table), "inner").select(*keys, *POSITION, is_beaten)
-        met = steps.store(met)
+        is_beaten = F.struct(*order) <= F.col("_claim")
+        met = claims.joined(claims.reach(table), "inner")
+        met = steps.store(met.select(*keys, *POSITION, is_beaten.alias("_beaten")))
 
         upheld = claims.narrowed(met.where(~F.col("_beaten")))
         beaten, winners = met.where("_beaten").drop("_beaten"), upheld.joined(newest, "left_anti")
         files = _files(beaten)
-        _, kept = _split(table, files, beaten, claims.narrowed(beaten), steps)
+        if claims.is_small:
+            stored = table.read_files(files)
+            kept = lookup(stored, F.broadcast(claims.rows), keys, "left_anti", where=is_beaten)
+        else:
+            _, kept = _split(table, files, beaten, claims, steps)
         table.replace_files(files, kept.unionByName(table.laid_out(winners), True))
         return winners.count()
 
